@@ -1,0 +1,239 @@
+"""Follow foreign keys through a whole database: cascades, purges and closed extracts.
+
+Tables are visited once each, in the order of their references, and only a table that refers to
+itself needs a loop. Tables that refer to each other in a cycle are refused.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from keywarden.functions.columns import column, columns, total, union_all
+from keywarden.model import AuditError, Schema, TableKeys, Tables, parents_first
+from keywarden.operators.checks import key_counts
+from keywarden.operators.entity import pk_violation_rows
+from keywarden.operators.graph import longest_walks, reachable
+from keywarden.operators.referential import bind, orphan_rows
+from keywarden.operators.skew import find_hot_keys, spread_join
+from keywarden.sources.scratch import stage
+from keywarden.sources.store import ResultStore
+
+
+def cascade_delete(
+    tables: Tables, schema: Schema, origin: str, condition: Column, row_id: str = "row_id"
+) -> DataFrame:
+    """Every row that must go if the rows of ``origin`` that meet ``condition`` are deleted.
+
+    Returns ``table_name``, the row id and ``wave``: 0 for the rows asked for, and for any other
+    one more than the wave in which the last of its parent rows goes. So a child stays while any
+    copy of its parent does, and existing orphans stay. Nothing is really deleted.
+    """
+    waves: dict[str, DataFrame] = {}
+    gone_keys: dict[str, DataFrame] = {}
+    for table in parents_first(schema):
+        inherited = [fk for fk in table.outward_keys if fk.parent in waves]
+        if table.name != origin and not inherited:
+            continue
+        if len(table.self_keys) > (table.name == origin):
+            raise AuditError(f"a cascade cannot follow the self-references of {table.name}")
+        rows = tables[table.name]
+        asked = F.coalesce(condition, F.lit(False)) if table.name == origin else F.lit(False)
+        for fk in table.self_keys:
+            gone_keys[fk.target] = _gone_in_chain(rows, fk.parent_column, fk.column, asked)
+        marked = rows.withColumn("_wave", F.when(asked, 0))
+        targets = [
+            fk.parent_column for t in schema for fk in t.outward_keys if fk.parent == table.name
+        ]
+        marked = marked.select(*columns([row_id, *table.key_columns, *targets]), "_wave")
+        for fk in [*inherited, *table.self_keys]:
+            if fk.target not in gone_keys:
+                gone_keys[fk.target] = _gone_with_all_copies(waves[fk.parent], fk.parent_column)
+            gone = gone_keys[fk.target].toDF(fk.column, "_parent_wave")
+            marked = spread_join(marked, gone, [fk.column], hot=find_hot_keys(rows, [fk.column]))
+            earliest = F.least(F.col("_wave"), F.col("_parent_wave") + 1)
+            marked = marked.withColumn("_wave", earliest).drop("_parent_wave")
+        waves[table.name] = marked
+    return union_all(
+        marked.where(F.col("_wave").isNotNull()).select(
+            F.lit(name).alias("table_name"), column(row_id), F.col("_wave").cast("int").alias("wave")
+        )
+        for name, marked in waves.items()
+    )
+
+
+def _gone_with_all_copies(marked: DataFrame, key: str) -> DataFrame:
+    """``(value, wave)`` for each key all of whose rows are marked."""
+    per_key = marked.groupBy(column(key).alias("value")).agg(
+        F.max("_wave").alias("wave"), F.bool_and(F.col("_wave").isNotNull()).alias("gone")
+    )
+    return stage(per_key.where(F.col("gone") & F.col("value").isNotNull()).drop("gone")).rows
+
+
+def _gone_in_chain(rows: DataFrame, key: str, parent_key: str, asked: Column) -> DataFrame:
+    """``(value, wave)`` for each key of a self-referencing table that loses all its rows.
+
+    A key waits for the parents of all its rows that aren't deleted outright, so its wave is its
+    longest walk along those references. One that waits for a missing parent waits for ever, which
+    an edge to itself expresses.
+    """
+    keyed = rows.select(
+        column(key).alias("node"), column(parent_key).alias("next"), asked.alias("asked")
+    ).where(F.col("node").isNotNull())
+    keys = keyed.groupBy("node").agg(F.bool_and("asked").alias("outright"))
+    waiting = keyed.where(~F.col("asked")).drop("asked")
+    hot = find_hot_keys(waiting, ["next"])
+    edges = spread_join(waiting.distinct(), keys.toDF("next", "outright"), ["next"], hot=hot).select(
+        "node", F.nvl2("outright", "next", "node").alias("next")
+    )
+    outright = keys.where("outright").select("node", F.lit(0).alias("steps"))
+    return stage(outright.unionByName(longest_walks(edges))).rows
+
+
+def purge(
+    tables: Tables,
+    schema: Schema,
+    store: ResultStore,
+    optional: Collection[str] = (),
+    row_id: str = "row_id",
+) -> DataFrame:
+    """Publish a copy of the database on which every key could be enforced.
+
+    Rows with a null key and all but the first copy of a key go first, then every row whose
+    references no longer hold, however far that spreads. Null is allowed only in the ``optional``
+    foreign keys, given as 'table.column'. Dropped rows go to ``NAME_rejected``. The copy is audited
+    before it is published. Returns what happened to the rows of each table.
+    """
+    ordered = parents_first(schema)
+    primary_keys = {table.name: table.primary_key for table in schema}
+    for fk in (fk for table in schema for fk in table.foreign_keys):
+        if primary_keys.get(fk.parent) != (fk.parent_column,):
+            raise AuditError(f"{fk.target} is not a whole primary key, so it cannot be enforced")
+    kept: dict[str, DataFrame] = {}
+    fates = []
+    with store.draft() as draft:
+        for table in ordered:
+            rows, rejected = tables[table.name], f"{table.name}_rejected"
+            drops = stage(_purged_rows(rows, table, kept, optional, row_id))
+            draft.route(
+                rows.join(drops.rows, row_id, "left"),
+                to=F.when(F.col("reject_reason").isNull(), table.name).otherwise(rejected),
+                tables={table.name: rows.columns, rejected: [*rows.columns, "reject_reason"]},
+            )
+            drops.discard()
+            kept[table.name] = draft.read(table.name)
+            both = union_all([kept[table.name], draft.read(rejected)])
+            fates.append(_count_fates(table.name, both))
+        _require_consistent(kept, schema, optional)
+    return union_all(fates)
+
+
+def _purged_rows(
+    rows: DataFrame, table: TableKeys, kept: Tables, optional: Collection[str], row_id: str
+) -> DataFrame:
+    """The row id and ``reject_reason``, 'key' or 'reference', of each row that a purge drops."""
+    bad_keys = rows.select(column(row_id)).limit(0)
+    if table.primary_key:
+        bad_keys = pk_violation_rows(rows, table.primary_key, row_id).select(column(row_id))
+    drops = [bad_keys.withColumn("for_key", F.lit(True))]
+    if table.foreign_keys:
+        may_be_null = F.concat(F.lit(f"{table.name}."), "fk_column").isin(*optional)
+        orphans = orphan_rows(rows, bind(table.foreign_keys, {**kept, table.name: rows}), row_id)
+        orphans = orphans.where(~may_be_null | (F.col("reason") != "null")).select(column(row_id))
+        if table.self_keys:
+            sound = rows.select(*columns([row_id, *table.key_columns])).join(bad_keys, row_id, "anti")
+            orphans = _with_descendants(stage(sound).rows, orphans, table, row_id)
+        drops.append(orphans.withColumn("for_key", F.lit(False)))
+    reason = F.when(F.bool_or("for_key"), "key").otherwise("reference")
+    return union_all(drops).groupBy(column(row_id)).agg(reason.alias("reject_reason"))
+
+
+def _with_descendants(
+    sound: DataFrame, dropped: DataFrame, table: TableKeys, row_id: str
+) -> DataFrame:
+    """The ids of the uniquely keyed rows that are dropped, or that hang below one that is."""
+    (key,) = table.primary_key
+    downward = union_all(
+        sound.select(column(key).alias("next"), column(fk.column).alias("node"))
+        for fk in table.self_keys
+    )
+    lost = reachable(sound.join(dropped, row_id, "semi").select(column(key).alias("node")), downward)
+    return sound.join(lost.toDF(key), key, "semi").select(column(row_id))
+
+
+def _count_fates(name: str, rows: DataFrame) -> DataFrame:
+    reason = F.col("reject_reason")
+    return rows.agg(
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("rows_in"),
+        F.count_if(reason == "key").alias("key_drops"),
+        F.count_if(reason == "reference").alias("reference_drops"),
+        F.count_if(reason.isNull()).alias("rows_kept"),
+    )
+
+
+def _require_consistent(tables: Tables, schema: Schema, optional: Collection[str]) -> None:
+    is_optional = F.concat_ws(".", "table_name", "key_columns").isin(*optional)
+    is_key, nulls = F.col("role") == "pk", F.col("null_rows")
+    errors = (
+        total(F.col("surplus_rows") + F.col("orphans") + F.col("ambiguous"))
+        + total(nulls, is_key)
+        - total(nulls, is_optional & ~is_key)
+    )
+    (remaining,) = key_counts(tables, schema).agg(errors).first()
+    if remaining:
+        raise AuditError(f"the purged copy still has {remaining} key errors; is the row id unique?")
+
+
+def closed_subset(
+    tables: Tables,
+    schema: Schema,
+    seeds: Mapping[str, Column],
+    store: ResultStore,
+    row_id: str = "row_id",
+) -> DataFrame:
+    """Publish the rows that meet their table's condition in ``seeds``, with all their ancestors.
+
+    Every copy of a repeated parent comes along, so each reference in the extract matches as many
+    rows as in the whole database. Parents never pull in their other children. Returns the
+    ``table_name`` and row id of each extracted row.
+    """
+    wanted: dict[str, dict[str, list[DataFrame]]] = {table.name: {} for table in schema}
+    with store.draft() as draft:
+        for table in reversed(parents_first(schema)):
+            name = table.name
+            rows = _wanted_rows(tables[name], table, seeds.get(name), wanted[name])
+            extract = draft.write(name, rows)
+            for fk in table.outward_keys:
+                values = extract.select(column(fk.column).alias("node"))
+                wanted[fk.parent].setdefault(fk.parent_column, []).append(values)
+    return union_all(
+        store.latest(table.name).select(F.lit(table.name).alias("table_name"), column(row_id))
+        for table in schema
+    )
+
+
+def _wanted_rows(
+    rows: DataFrame, table: TableKeys, seed: Column | None, wanted: Mapping[str, list[DataFrame]]
+) -> DataFrame:
+    """The seed rows, the rows with a wanted value, and their ancestors within the table."""
+    if len({*wanted, *(fk.parent_column for fk in table.self_keys)}) > 1 and table.self_keys:
+        raise AuditError(f"{table.name} refers to itself, so all its children must use one target")
+    seed = F.lit(False) if seed is None else F.coalesce(seed, F.lit(False))
+    values = {key: union_all(parts).dropna().distinct() for key, parts in wanted.items()}
+    if table.self_keys:
+        key = table.self_keys[0].parent_column
+        upward = union_all(
+            rows.select(column(key).alias("node"), column(fk.column).alias("next"), seed.alias("seed"))
+            for fk in table.self_keys
+        )
+        seeds_parents = upward.where("seed").select(F.col("next").alias("node"))
+        values = {key: reachable(union_all([seeds_parents, *wanted.get(key, [])]), upward)}
+    parts, rest = [rows.where(seed)], rows.where(~seed)
+    for key, held in values.items():
+        hot = find_hot_keys(rows, [key])
+        parts.append(spread_join(rest, held.toDF(key), [key], "semi", hot=hot))
+        rest = spread_join(rest, held.toDF(key), [key], "anti", hot=hot)
+    return union_all(parts)
