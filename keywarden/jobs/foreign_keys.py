@@ -268,9 +268,9 @@ _CELLS = sql.union(
     FROM (
         UNPIVOT (
             SELECT {{'type': typeof(COLUMNS(*)), 'value': COLUMNS(*)::VARCHAR}} FROM {table.name}
-        ) ON COLUMNS(* EXCLUDE (row_id)) INTO NAME name VALUE cell
+        ) ON COLUMNS(*) INTO NAME name VALUE cell
     )
-    WHERE cell.type IN ('BIGINT', 'VARCHAR') AND cell.value IS NOT NULL
+    WHERE name <> 'row_id' AND cell.type IN ('BIGINT', 'VARCHAR') AND cell.value IS NOT NULL
     """
     for table in CARRIER_SCHEMA
 )

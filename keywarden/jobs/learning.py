@@ -25,15 +25,13 @@ def learn_key_roles(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Learn from declared tables which columns are keys, and propose roles for the undeclared."""
     lines, catalog = read(spark, data_dir, "estate_declarations", "estate_columns")
     described = stage(key_roles.describe_columns(catalog, parsed_once(lines))).rows
-    model = key_roles.fit_key_roles(described)
-    classifier.save_model(model, output_store(spark, output_dir))
+    model = key_roles.fit_key_roles(described, output_store(spark, output_dir))
     return key_roles.predict_key_roles(model, described)
 
 
 def _learn_outcome(examples: DataFrame, outcome: str, output_dir: str | None) -> DataFrame:
     examples = stage(examples).rows
-    model = triage.fit_outcome(examples, outcome)
-    classifier.save_model(model, output_store(examples.sparkSession, output_dir))
+    model = triage.fit_outcome(examples, outcome, output_store(examples.sparkSession, output_dir))
     return triage.predict_outcome(model, examples)
 
 

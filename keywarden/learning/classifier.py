@@ -35,8 +35,8 @@ def magnitude(amount: Column) -> Column:
     return (F.signum(amount) * F.ceil(F.log2(F.abs(amount.cast("double")) + 1))).cast("int")
 
 
-def fit(examples: DataFrame, label: Column, classes: int = 2) -> PipelineModel:
-    """Learn ``label``, a class number from 0, from the examples' ``traits``.
+def fit(examples: DataFrame, label: Column, store: ResultStore, classes: int = 2) -> PipelineModel:
+    """Learn ``label``, a class number from 0, from the examples' ``traits``, and publish the model.
 
     One example without traits is added per class, so a model comes out however little there is to
     learn. If the examples show fewer than two classes, it gives every row the same chances.
@@ -66,7 +66,11 @@ def fit(examples: DataFrame, label: Column, classes: int = 2) -> PipelineModel:
     )
     model = PipelineModel([hashing, regression.fit(hashing.transform(training))])
     seen.discard()
-    return model
+    with store.draft() as draft:
+        model.write().save(f"{draft.path}/model")
+        draft.notes["model"] = f"{draft.path.removeprefix(store.path)}/model"
+    # A freshly fitted model holds on to the session, which cannot be sent to executors.
+    return load_model(store)
 
 
 def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -79,13 +83,6 @@ def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def save_model(model: PipelineModel, store: ResultStore) -> None:
-    """Publish a model as the store's next version."""
-    with store.draft() as draft:
-        model.write().save(f"{draft.path}/model")
-        draft.notes["model"] = f"{draft.path.removeprefix(store.path)}/model"
-
-
 def load_model(store: ResultStore) -> PipelineModel:
     """The model that was published last."""
     for folder in store.notes("model"):

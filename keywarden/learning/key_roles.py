@@ -16,6 +16,7 @@ from keywarden.learning import classifier
 from keywarden.operators.estate import DATABASE, mark_key_columns
 from keywarden.operators.skew import find_hot_keys, spread_join
 from keywarden.sources.scratch import stage
+from keywarden.sources.store import ResultStore
 
 ROLES = ["none", "pk", "fk"]
 
@@ -95,10 +96,11 @@ def describe_columns(
     )
 
 
-def fit_key_roles(described: DataFrame) -> PipelineModel:
-    """Learn the roles from the 'train' columns."""
+def fit_key_roles(described: DataFrame, store: ResultStore) -> PipelineModel:
+    """Learn the roles from the 'train' columns, and publish the model."""
     role_number = F.array_position(F.lit(ROLES), F.col("label")) - 1
-    return classifier.fit(described.where(F.col("split") == "train"), role_number, len(ROLES))
+    training = described.where(F.col("split") == "train")
+    return classifier.fit(training, role_number, store, len(ROLES))
 
 
 def predict_key_roles(model: PipelineModel, described: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from keywarden.operators.entity import with_copies
 from keywarden.operators.referential import Reference
 from keywarden.operators.skew import find_hot_keys, spread_join
 from keywarden.sources.scratch import stage
+from keywarden.sources.store import ResultStore
 
 # A text's similarity becomes one trait per level, so that neighbouring values share what is learnt.
 SIMILARITY_LEVELS = (0.2, 0.4, 0.6, 0.8)
@@ -85,9 +86,10 @@ def copy_pairs(
     )
 
 
-def fit_outcome(examples: DataFrame, outcome: str) -> PipelineModel:
-    """Learn a true-or-false column from the examples whose ``split`` is 'train'."""
-    return classifier.fit(examples.where(F.col("split") == "train"), column(outcome).cast("int"))
+def fit_outcome(examples: DataFrame, outcome: str, store: ResultStore) -> PipelineModel:
+    """Learn a true-or-false column from the 'train' ``split``, and publish the model."""
+    training = examples.where(F.col("split") == "train")
+    return classifier.fit(training, column(outcome).cast("int"), store)
 
 
 def predict_outcome(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ pre-aggregates, so a value on a third of all rows crosses the network as one row
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keywarden.functions.columns import columns, union_all
+from keywarden.functions.columns import columns
 
 
 def key_census(sources: Mapping[str, DataFrame], key: Sequence[str]) -> DataFrame:
@@ -20,10 +21,9 @@ def key_census(sources: Mapping[str, DataFrame], key: Sequence[str]) -> DataFram
 
     Each source holds just the key's columns, in order; ``key`` names them in the result.
     """
-    stacked = union_all(
-        rows.toDF(*key).withColumn("_source", F.lit(place))
-        for place, rows in enumerate(sources.values())
-    )
-    source = F.col("_source")
-    counts = [F.count_if(source == place).alias(name) for place, name in enumerate(sources)]
+    tagged = (rows.selectExpr("*", str(place)) for place, rows in enumerate(sources.values()))
+    stacked = reduce(lambda top, bottom: top.union(bottom), tagged).toDF(*key, "_source")
+    counts = [
+        F.expr(f"count_if(_source = {place})").alias(name) for place, name in enumerate(sources)
+    ]
     return stacked.groupBy(*columns(key)).agg(*counts)

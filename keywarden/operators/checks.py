@@ -12,6 +12,7 @@ The rules:
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -24,7 +25,18 @@ from keywarden.operators.census import key_census
 
 # The columns of :func:`key_counts`: what describes a key, and what is counted for it.
 KEY_LABELS = ("table_name", "foreign_keys", "role", "key_columns", "parent")
-KEY_MEASURES = ("row_count", "null_rows", "surplus_rows", "orphans", "ambiguous")
+_LABELS_TYPE = (
+    "array<array<struct<"
+    "table_name: string, foreign_keys: int, role: string, key_columns: string, parent: string>>>"
+)
+_MEASURES = {
+    "row_count": ("rows", "true"),
+    "null_rows": ("rows", "is_null"),
+    "surplus_rows": ("rows - keys", "_key.role = 'pk' AND holders > 1"),
+    "orphans": ("rows", "_key.role = 'fk' AND (is_null OR holders = 0)"),
+    "ambiguous": ("rows", "_key.role = 'fk' AND NOT is_null AND holders > 1"),
+}
+KEY_MEASURES = tuple(_MEASURES)
 
 
 @dataclass
@@ -55,41 +67,15 @@ class KeyDomain:
         sources = [tables[name].select(*map(column, [*by, *key])) for name, key in members]
         return key_census(dict(zip(self.count_columns, sources)), [*by, *self.value_columns])
 
-    def tally(self, census: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Reduce a census to one row per key, as in :func:`key_counts`."""
-        own_rows, *child_rows = columns(self.count_columns)
-        is_null = any_null(self.value_columns)
-        is_orphan, is_ambiguous = is_null | (own_rows == 0), ~is_null & (own_rows > 1)
-        keys = [
-            _key_row(
-                (child.name, child.foreign_key_count, "fk", fk.column, fk.target),
-                row_count=total(rows),
-                null_rows=total(rows, is_null),
-                orphans=total(rows, is_orphan),
-                ambiguous=total(rows, is_ambiguous),
-            )
-            for (child, fk), rows in zip(self.referrers, child_rows)
+    @property
+    def labels(self) -> list[dict | None]:
+        """What describes the key behind each of the count columns, if it is audited."""
+        keys = [(self.owner, "pk" if self.key else "keyless", ",".join(self.key), "")]
+        keys += [(child, "fk", fk.column, fk.target) for child, fk in self.referrers]
+        return [
+            table and dict(zip(KEY_LABELS, (table.name, table.foreign_key_count, *rest)))
+            for table, *rest in keys
         ]
-        if self.owner:
-            role = "pk" if self.key else "keyless"
-            keys.append(
-                _key_row(
-                    (self.table, self.owner.foreign_key_count, role, ",".join(self.key), ""),
-                    row_count=total(own_rows),
-                    null_rows=total(own_rows, is_null),
-                    surplus_rows=total(own_rows - 1, own_rows > 1),
-                )
-            )
-        tallied = census.groupBy(*columns(by)).agg(F.array(*keys).alias("_keys"))
-        return tallied.select(*columns(by), F.inline("_keys"))
-
-
-def _key_row(labels: tuple, **measures: Column) -> Column:
-    zero = F.lit(0).cast("bigint")
-    return F.struct(
-        *(F.lit(label).alias(name) for name, label in zip(KEY_LABELS, labels)),
-        *(measures.get(name, zero).alias(name) for name in KEY_MEASURES),
-    )
 
 
 def key_domains(schema: Schema) -> list[KeyDomain]:
@@ -114,7 +100,47 @@ def key_counts(tables: Tables, schema: Schema, by: Sequence[str] = ()) -> DataFr
     ``orphans`` includes ``null_rows``. With ``by``, columns that all tables have, every group of
     rows is audited as a database of its own.
     """
-    return union_all(domain.tally(domain.census(tables, by), by) for domain in key_domains(schema))
+    return tally([(domain, domain.census(tables, by)) for domain in key_domains(schema)], by)
+
+
+def tally(censuses: Sequence[tuple[KeyDomain, DataFrame]], by: Sequence[str] = ()) -> DataFrame:
+    """Reduce censuses to :func:`key_counts`.
+
+    All that matters about a value is whether it is null and whether its own table has it never,
+    once or more often. So the values of all censuses are summed into those few classes in one step.
+    """
+    group = columns(by)
+    values = [
+        census.select(
+            *group,
+            F.lit(place).alias("_domain"),
+            any_null(domain.value_columns).alias("is_null"),
+            *domain.count_columns,
+        )
+        for place, (domain, census) in enumerate(censuses)
+    ]
+    if not by:
+        every_domain = values[0].sparkSession.range(len(censuses), numPartitions=1)
+        values.append(every_domain.selectExpr("int(id) AS _domain"))
+    members = max((domain.count_columns for domain, _ in censuses), key=len)
+    classes = (
+        union_all(values)
+        .groupBy(*group, "_domain", "is_null", F.expr("least(own_rows, 2) AS holders"))
+        .agg(F.count("*").alias("keys"), F.array(*map(F.sum, members)).alias("rows"))
+        .select(*group, "_domain", "is_null", "holders", "keys", F.posexplode("rows"))
+        .withColumnsRenamed({"pos": "member", "col": "rows"})
+    )
+    labels = F.from_json(F.lit(json.dumps([domain.labels for domain, _ in censuses])), _LABELS_TYPE)
+    sums = [
+        F.expr(f"zeroifnull(sum({amount}) FILTER (WHERE {condition})) AS {name}")
+        for name, (amount, condition) in _MEASURES.items()
+    ]
+    return (
+        classes.withColumn("_key", F.get(F.get(labels, "_domain"), "member"))
+        .where("_key IS NOT NULL")
+        .groupBy(*group, *(f"_key.{name}" for name in KEY_LABELS))
+        .agg(*sums)
+    )
 
 
 def table_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keywarden.functions.columns import columns, total, union_all
+from keywarden.functions.columns import union_all
 from keywarden.model import DEFAULT_THRESHOLD, AuditError, Schema, Tables
 from keywarden.operators.checks import (
     KEY_LABELS,
@@ -18,6 +18,7 @@ from keywarden.operators.checks import (
     KeyDomain,
     key_domains,
     table_counts,
+    tally,
 )
 from keywarden.operators.scoring import report
 from keywarden.operators.sketches import estimate_entity_errors, key_summaries, merge_key_summaries
@@ -51,23 +52,22 @@ def audit_load(
         draft.notes.update(load_id=load_id, keys=keys)
         draft.write_all({name: domain.census(load) for name, domain in domains.items()})
         if KEY_COUNTS in store:
-            parts = [store.latest(KEY_COUNTS)]
-            parts += [
-                _correction(domain, store.history(name), draft.read(name))
+            censuses = [
+                (domain, _with_and_without(domain, store.history(name), draft.read(name)))
                 for name, domain in domains.items()
             ]
+            counts = _corrected(store.latest(KEY_COUNTS), tally(censuses, ["sign"]))
         else:
-            parts = [domain.tally(draft.read(name)) for name, domain in domains.items()]
-        sums = [F.sum(name).alias(name) for name in KEY_MEASURES]
-        counts = draft.write(KEY_COUNTS, union_all(parts).groupBy(*KEY_LABELS).agg(*sums))
+            counts = tally([(domain, draft.read(name)) for name, domain in domains.items()])
+        counts = draft.write(KEY_COUNTS, counts)
         labelled = table_counts(counts).withColumn("load_id", F.lit(load_id))
         leading = ["load_id", "tableName", "row_count"]
         draft.write(REPORT_HISTORY, report(labelled, threshold, leading))
     return store.history(REPORT_HISTORY)
 
 
-def _correction(domain: KeyDomain, earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """The key counts of the load's values with the load, minus their key counts without it."""
+def _with_and_without(domain: KeyDomain, earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The census of the load's values with the load (``sign`` 1) and without it (``sign`` -1)."""
     same_value = [
         F.col(f"earlier.{name}").eqNullSafe(F.col(f"new.{name}")) for name in domain.value_columns
     ]
@@ -76,15 +76,17 @@ def _correction(domain: KeyDomain, earlier: DataFrame, new: DataFrame) -> DataFr
     signed = union_all(
         [earlier.withColumn("sign", F.explode(F.lit([1, -1]))), new.withColumn("sign", F.lit(1))]
     )
-    census = signed.groupBy("sign", *domain.value_columns).agg(
-        *(total(name).alias(name) for name in domain.count_columns)
-    )
-    measures = zip(KEY_MEASURES, columns(KEY_MEASURES))
-    return domain.tally(census, ["sign"]).select(
-        *KEY_LABELS, *((measure * F.col("sign")).alias(name) for name, measure in measures)
+    return signed.groupBy("sign", *domain.value_columns).agg(
+        *(F.sum(name).alias(name) for name in domain.count_columns)
     )
 
 
+def _corrected(counts: DataFrame, signed_counts: DataFrame) -> DataFrame:
+    sums = [F.expr(f"sum({name} * sign)").alias(name) for name in KEY_MEASURES]
+    stacked = signed_counts.unionByName(counts.withColumn("sign", F.lit(1)))
+    return stacked.groupBy(*KEY_LABELS).agg(*sums)
+
+
 def estimate_load(load: Tables, load_id: str, schema: Schema, store: ResultStore) -> DataFrame:
     """Merge a load into the stored key sketches, and estimate the entity errors of all loads.
 

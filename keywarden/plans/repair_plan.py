@@ -194,7 +194,7 @@ class _WorkingCopies:
 
     def _settled(self, name: str, key: str, values: DataFrame) -> DataFrame:
         copy, live = self.copies[name], self.live[name]
-        sides = {"_held": live.select(column(key)), "_wanted": values.dropna()}
+        sides = {"_held": live.select(column(key)), "_wanted": values.toDF("value").dropna()}
         counts = key_census(sides, [key]).where(F.col("_wanted") > 0)
         repeated = counts.where(F.col("_held") > 1).select(column(key))
         keepers = live.groupBy(column(key)).agg(F.min(_ROW).alias("_keeper")).join(repeated, key)
