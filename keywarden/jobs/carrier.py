@@ -40,6 +40,13 @@ def read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return list(open_tables(spark, ParquetDatabase(spark, data_dir), names).values())
 
 
+def read_for_all_cores(spark: SparkSession, data_dir: str, name: str, row_id: str) -> DataFrame:
+    """A table whose rows are costly to process, shared out if its files would leave cores idle."""
+    (rows,) = read(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, row_id) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def read_tables(spark: SparkSession, data_dir: str, schema: Schema) -> dict[str, DataFrame]:
     """The schema's tables and their parents, by name."""
     names = [table.name for table in schema]
@@ -61,9 +68,14 @@ def declaration_file(spark: SparkSession, data_dir: str, file_name: str) -> Data
     return lines.where(F.col("file_name") == file_name)
 
 
-def parsed_once(lines: DataFrame) -> DataFrame:
-    """The lines' declarations, written down so that each use of them doesn't parse them again."""
-    return stage(parse_declarations(lines)).rows
+def estate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declaration lines of the carrier's other databases."""
+    return read_for_all_cores(spark, data_dir, "estate_declarations", "line_id")
+
+
+def estate_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those lines' declarations, written down so that each use doesn't parse them again."""
+    return stage(parse_declarations(estate_lines(spark, data_dir))).rows
 
 
 def agreement_periods(agreements: DataFrame) -> Periods:

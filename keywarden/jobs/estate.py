@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keywarden.jobs import sql
-from keywarden.jobs.carrier import output_store, parsed_once, read
+from keywarden.jobs.carrier import estate_declarations, estate_lines, output_store, read
 from keywarden.operators import declarations, estate
 from keywarden.sources.scratch import stage
 
@@ -15,7 +15,7 @@ def parse_declarations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store one row per declared key column of every database, and set malformed lines aside."""
-    (lines,) = read(spark, data_dir, "estate_declarations")
+    lines = estate_lines(spark, data_dir)
     store = output_store(spark, output_dir)
     store.publish(
         {
@@ -31,8 +31,7 @@ PARSE_DECLARATIONS_SQL = f"WITH {sql.ESTATE} FROM tags"
 
 def declaration_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines that are malformed, declare a table again, or leave it without a key."""
-    (lines,) = read(spark, data_dir, "estate_declarations")
-    return declarations.declaration_problems(lines)
+    return declarations.declaration_problems(estate_lines(spark, data_dir))
 
 
 DECLARATION_PROBLEMS_SQL = rf"""
@@ -63,8 +62,8 @@ CATALOG_COLUMNS_SQL = f"WITH {sql.ESTATE} FROM listed"
 
 def resolve_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every declaration against its catalog, also those of tables without keys."""
-    lines, catalog = read(spark, data_dir, "estate_declarations", "estate_columns")
-    return estate.resolve_keys(parsed_once(lines), catalog)
+    (catalog,) = read(spark, data_dir, "estate_columns")
+    return estate.resolve_keys(estate_declarations(spark, data_dir), catalog)
 
 
 RESOLVE_KEYS_SQL = f"""
@@ -123,8 +122,8 @@ VALIDATE_FK_TARGETS_SQL = f"""
 
 def fk_type_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find foreign keys whose type differs from their target's, before any data is compared."""
-    lines, catalog = read(spark, data_dir, "estate_declarations", "estate_columns")
-    return estate.fk_type_mismatches(parsed_once(lines), catalog)
+    (catalog,) = read(spark, data_dir, "estate_columns")
+    return estate.fk_type_mismatches(estate_declarations(spark, data_dir), catalog)
 
 
 FK_TYPE_MISMATCHES_SQL = f"""
@@ -144,7 +143,7 @@ FK_TYPE_MISMATCHES_SQL = f"""
 
 def declaration_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per database how many tables an audit would cover, miss or fail to find."""
-    lines, catalog = read(spark, data_dir, "estate_declarations", "estate_columns")
+    lines, (catalog,) = estate_lines(spark, data_dir), read(spark, data_dir, "estate_columns")
     return estate.declaration_coverage(declarations.parse_declarations(lines), catalog, lines)
 
 
@@ -183,8 +182,7 @@ _TABLE_REFERENCES = f"""
 
 def table_load_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order each database's tables so that parents come before children, and expose cycles."""
-    (lines,) = read(spark, data_dir, "estate_declarations")
-    return estate.table_load_order(parsed_once(lines))
+    return estate.table_load_order(estate_declarations(spark, data_dir))
 
 
 TABLE_LOAD_ORDER_SQL = f"""
@@ -216,8 +214,7 @@ TABLE_LOAD_ORDER_SQL = f"""
 
 def table_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every table that a broken key can affect, directly or through other tables."""
-    (lines,) = read(spark, data_dir, "estate_declarations")
-    return estate.table_dependents(parsed_once(lines))
+    return estate.table_dependents(estate_declarations(spark, data_dir))
 
 
 TABLE_DEPENDENTS_SQL = f"""

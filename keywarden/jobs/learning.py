@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from keywarden.functions.text import clean_code
 from keywarden.functions.times import day_of, seconds_between
-from keywarden.jobs.carrier import SCANS, output_store, parsed_once, read, read_child, stored
+from keywarden.jobs.carrier import (
+    SCANS,
+    estate_declarations,
+    output_store,
+    read,
+    read_child,
+    stored,
+)
 from keywarden.learning import anomalies, classifier, key_roles, rules, triage
 from keywarden.operators.referential import failing_rows_by
 from keywarden.sources.scratch import stage
@@ -23,8 +30,9 @@ RULE_ATTRIBUTES = ("feed", "device", "depot_code", "load_date")
 
 def learn_key_roles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from declared tables which columns are keys, and propose roles for the undeclared."""
-    lines, catalog = read(spark, data_dir, "estate_declarations", "estate_columns")
-    described = stage(key_roles.describe_columns(catalog, parsed_once(lines))).rows
+    (catalog,) = read(spark, data_dir, "estate_columns")
+    declarations = estate_declarations(spark, data_dir)
+    described = stage(key_roles.describe_columns(catalog, declarations)).rows
     model = key_roles.fit_key_roles(described, output_store(spark, output_dir))
     return key_roles.predict_key_roles(model, described)
 

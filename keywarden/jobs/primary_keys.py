@@ -16,6 +16,7 @@ from keywarden.jobs.carrier import (
     TARIFFS,
     agreement_periods,
     read,
+    read_for_all_cores,
     read_tables,
     stored,
 )
@@ -196,7 +197,7 @@ KEY_PERIOD_OVERLAPS_SQL = """
 
 def discover_candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the smallest sets of parcel columns that would pass the audit as a primary key."""
-    (parcels,) = read(spark, data_dir, "parcels")
+    parcels = read_for_all_cores(spark, data_dir, "parcels", "row_id")
     return candidate_keys(parcels, PARCEL_KEY_CANDIDATES, max_size=3)
 
 

@@ -1,8 +1,8 @@
 """The one kind of classifier used here: logistic regression over a row's traits.
 
 A trait is a named fact with few values, such as ``feed=mobile``. Rows with the same traits are
-counted once and weighted, so the full table is read once and the optimizer's many passes run over
-a table that doesn't grow with it.
+counted once and weighted, so the full table is read once, and both the optimizer's many passes and
+the predictions run over a table that doesn't grow with it.
 """
 
 from __future__ import annotations
@@ -16,18 +16,26 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keywarden.operators.skew import spread_join
 from keywarden.sources.scratch import stage
 from keywarden.sources.store import ResultStore
 
-HASHED_TRAITS = 1 << 14
+HASHED_TRAITS = 1 << 12
 REGULARIZATION = 1e-4
 MAX_ITERATIONS = 40
 
+_EXAMPLES_PER_TASK = 100_000
+
 
 def traits(facts: Mapping[str, Column]) -> Column:
     """The ``traits`` column of a row. Null is a value of its own."""
-    named = [F.concat_ws("=", F.lit(name), fact.cast("string")) for name, fact in facts.items()]
-    return F.array(*named).alias("traits")
+    return F.struct(*(fact.alias(name) for name, fact in facts.items())).alias("traits")
+
+
+def _with_words(rows: DataFrame) -> DataFrame:
+    names = rows.schema["traits"].dataType.names
+    words = [F.concat_ws("=", F.lit(name), F.col("traits")[name].cast("string")) for name in names]
+    return rows.withColumn("_words", F.array(*words))
 
 
 def magnitude(amount: Column) -> Column:
@@ -44,15 +52,15 @@ def fit(examples: DataFrame, label: Column, store: ResultStore, classes: int = 2
     counted = examples.groupBy("traits", label.cast("double").alias("label")).agg(
         F.count("*").cast("double").alias("weight")
     )
-    seen = stage(counted, lowest=F.min("label"), highest=F.max("label"))
+    seen = stage(_with_words(counted).drop("traits"), lowest=F.min("label"), highest=F.max("label"))
     training = examples.sparkSession.range(0, classes, numPartitions=1).select(
-        F.array().cast("array<string>").alias("traits"),
+        F.array().cast("array<string>").alias("_words"),
         F.col("id").cast("double").alias("label"),
         F.lit(1.0).alias("weight"),
     )
     if seen.measures["lowest"] != seen.measures["highest"]:
-        training = training.unionByName(seen.rows)
-    hashing = HashingTF(inputCol="traits", outputCol="_features", numFeatures=HASHED_TRAITS)
+        training = training.unionByName(seen.rows).coalesce(seen.row_count // _EXAMPLES_PER_TASK + 1)
+    hashing = HashingTF(inputCol="_words", outputCol="_features", numFeatures=HASHED_TRAITS)
     regression = LogisticRegression(
         featuresCol="_features",
         weightCol="weight",
@@ -75,12 +83,12 @@ def fit(examples: DataFrame, label: Column, store: ResultStore, classes: int = 2
 
 def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Replace the rows' ``traits`` by ``chances``, one per class, and the ``likeliest`` class."""
-    kept = [name for name in rows.columns if name != "traits"]
-    return model.transform(rows).select(
-        *kept,
+    judged = model.transform(_with_words(rows.select("traits").distinct())).select(
+        "traits",
         vector_to_array(F.col("_chances")).alias("chances"),
         F.col("_class").cast("int").alias("likeliest"),
     )
+    return spread_join(rows, stage(judged).rows, ["traits"]).drop("traits")
 
 
 def load_model(store: ResultStore) -> PipelineModel:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keywarden.learning import classifier
 from keywarden.operators.estate import DATABASE, mark_key_columns
-from keywarden.operators.skew import find_hot_keys, spread_join
+from keywarden.operators.skew import spread_join
 from keywarden.sources.scratch import stage
 from keywarden.sources.store import ResultStore
 
@@ -62,7 +62,7 @@ def describe_columns(
     as_stems = tables.select(*by, F.col("table_name").alias("stem"), F.lit(True).alias("is_table"))
     rows = listed.rows
     for facts, on in ((tables.join(first_lines, table, "left"), table), (as_stems, [*by, "stem"])):
-        rows = spread_join(rows, facts, on, hot=find_hot_keys(listed.rows, on, listed.row_count))
+        rows = spread_join(rows, facts, on, like=listed.rows)
 
     naming = (
         F.when(names_own_table, "own_table")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keywarden.functions.columns import any_null, column, columns, total, union_all
 from keywarden.functions.times import day_of, seconds_between
 from keywarden.operators.census import key_census
-from keywarden.operators.ordered import Running, with_running
+from keywarden.operators.ordered import with_running_sums
 from keywarden.operators.referential import Reference
 from keywarden.operators.skew import spread_join
 
@@ -143,15 +143,8 @@ def late_parent_lag(
             F.count_if(parents.isNull()).alias("never_rows"),
         )
     )
-    ranked = with_running(
-        waits,
-        ["wait"],
-        by,
-        shorter=Running("sum", "late_rows"),
-        longer=Running("sum", "late_rows", after=True),
-    )
-    no_longer = F.col("shorter") + F.col("late_rows")
-    all_late = no_longer + F.col("longer")
+    ranked = with_running_sums(waits, "late_rows", ["wait"], by)
+    no_longer, all_late = F.col("sum_before") + F.col("late_rows"), F.col("sum_overall")
     return ranked.groupBy(*columns(by)).agg(
         *(F.sum(name).alias(name) for name in ("on_time_rows", "late_rows", "never_rows")),
         *(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from keywarden.functions.columns import columns
 from keywarden.operators.skew import spread_join
+from keywarden.sources.scratch import stage
 from keywarden.sources.text import read_lines
 
 # Every repetition is possessive, so that a line of any length is matched without backtracking.
@@ -63,9 +64,9 @@ def parse_declarations(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     carried = columns(name for name in lines.columns if name != "line_text")
-    tagged = lines.where(is_well_formed(line)).select(
-        *carried, _table_of(line).alias("table_name"), _tags_of(line).alias("_tags")
-    )
+    parts = F.struct(_table_of(line).alias("table_name"), _tags_of(line).alias("_tags"))
+    # Unlike a filter, this test is not moved ahead of a shuffle that shares the lines out.
+    tagged = lines.select(*carried, F.inline(F.when(is_well_formed(line), F.array(parts))))
     tag = F.col("_tag.tag")
     target = F.when(tag != "pk", F.substring_index(tag, ":", -1))
     return tagged.select("*", F.posexplode_outer("_tags").alias("_place", "_tag")).select(
@@ -97,9 +98,11 @@ def declaration_problems(lines: DataFrame, by: Sequence[str] = ("db_name",)) ->
     """
     line, line_id = F.col("line_text"), F.col("line_id")
     table = [*by, "_table"]
-    declaring = lines.where(is_well_formed(line)).withColumn("_table", F.lower(_table_of(line)))
     # The first bracket is the table's own: "t(pk)" lists a column named pk.
-    has_key = line.rlike(r"\A[^(]*+\((?s:.*?)\(pk\)")
+    has_key = F.substr(line, F.instr(line, "(") + 1).contains("(pk)")
+    name = F.when(is_well_formed(line), F.lower(_table_of(line)))
+    judged = stage(lines.where(~line.rlike(_BLANK)).withColumn("_table", name)).rows
+    declaring = judged.where(F.col("_table").isNotNull())
     suspects = (
         declaring.groupBy(*columns(table))
         .agg(
@@ -117,5 +120,5 @@ def declaration_problems(lines: DataFrame, by: Sequence[str] = ("db_name",)) ->
         return rows.select("line_id", *columns(by), problem.alias("problem"), "line_text")
 
     readable = listed(spread_join(declaring, suspects, table, "inner"), problem)
-    unreadable = listed(malformed_lines(lines), F.lit("malformed"))
+    unreadable = listed(judged.where(F.col("_table").isNull()), F.lit("malformed"))
     return readable.where(F.col("problem").isNotNull()).unionByName(unreadable)

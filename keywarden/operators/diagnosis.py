@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, IntegralType
 
 from keywarden.functions.columns import (
     any_null,
@@ -17,8 +17,8 @@ from keywarden.functions.columns import (
     total,
     union_all,
 )
+from keywarden.model import KeyTypeError
 from keywarden.operators.census import key_census
-from keywarden.operators.ordered import Running, with_running
 from keywarden.operators.referential import (
     Reference,
     failing_rows_by,
@@ -133,29 +133,58 @@ def _both_sides(child: DataFrame, reference: Reference) -> DataFrame:
 
 
 def orphan_key_gaps(child: DataFrame, reference: Reference) -> DataFrame:
-    """The holes in the parent's sequence of keys that child rows point into.
+    """The holes in the parent's sequence of integer keys that child rows point into.
 
     A hole lies between ``below_key`` and ``above_key``, either null at an end of the sequence.
+
+    The keys are never sorted as a whole. Neighbours are first sought within blocks of 65,536
+    numbers, then within blocks of that many blocks, and so on. A block hands on at most three
+    open stretches, so no window grows with the table.
     """
     value = F.col("value")
-    keys = _both_sides(child, reference).select(
-        value, "child_rows", F.when(F.col("parent_rows") > 0, value).alias("parent_key")
-    )
-    placed = with_running(
-        keys,
-        ["value"],
-        below_key=Running("max", "parent_key"),
-        above_key=Running("min", "parent_key", after=True),
+    stretches = _both_sides(child, reference).select(
+        (F.col("parent_rows") > 0).alias("is_parent"),
+        *(F.when(F.lit(False), value).alias(name) for name in ("below_key", "above_key")),
+        value.alias("first"),
+        value.alias("last"),
+        F.lit(1).alias("orphan_keys"),
+        F.col("child_rows").alias("orphan_rows"),
     )
+    if not isinstance(stretches.schema["first"].dataType, IntegralType):
+        raise KeyTypeError(f"{reference.column} is not an integer key, so it has no sequence")
+    number = F.col("first").cast("bigint")
+    for block in (*(F.shiftright(number, bits) for bits in (16, 32, 48)), F.lit(0)):
+        stretches = _merge_stretches(stretches, block)
+    holes = stretches.where(~F.col("is_parent")).drop("is_parent")
+    return holes.withColumnsRenamed({"first": "first_missing", "last": "last_missing"})
+
+
+def _merge_stretches(stretches: DataFrame, block: Column) -> DataFrame:
+    """Bound the orphans of each block by its parents, and merge the stretches that belong together.
+
+    All the block's parents become one stretch. A hole that has both its bounds stays on its own.
+    """
+    is_parent, below, above = columns(["is_parent", "below_key", "above_key"])
+    is_bounded = below.isNotNull() & above.isNotNull()
+    in_block = Window.partitionBy("block").orderBy("first")
+    nearest_below = F.max(F.when(is_parent, F.col("last"))).over(in_block)
+    nearest_above = F.expr("lead(if(is_parent, first, NULL)) IGNORE NULLS").over(in_block)
     return (
-        placed.where(F.col("parent_key").isNull())
-        .groupBy("below_key", "above_key")
+        stretches.withColumn("block", F.when(is_bounded, F.col("first")).otherwise(block))
+        .withColumns(
+            {
+                "below_key": F.when(~is_parent, F.coalesce(below, nearest_below)),
+                "above_key": F.when(~is_parent, F.coalesce(above, nearest_above)),
+            }
+        )
+        .groupBy("block", is_parent, below, above)
         .agg(
-            F.min(value).alias("first_missing"),
-            F.max(value).alias("last_missing"),
-            F.count("*").alias("orphan_keys"),
-            F.sum("child_rows").alias("orphan_rows"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("orphan_keys").alias("orphan_keys"),
+            F.sum("orphan_rows").alias("orphan_rows"),
         )
+        .drop("block")
     )
 
 

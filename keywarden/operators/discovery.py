@@ -9,7 +9,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keywarden.functions.columns import any_null, column, columns, total, union_all
+from keywarden.functions.columns import any_of, column, columns, total, union_all
 from keywarden.functions.rates import exceeds, percent
 from keywarden.model import DEFAULT_THRESHOLD, Tables
 from keywarden.operators.census import key_census
@@ -25,20 +25,31 @@ def candidate_keys(
 ) -> DataFrame:
     """Audit every set of up to ``max_size`` of the ``candidates`` as the table's primary key.
 
-    A set ``passes`` at the threshold, and ``is_minimal`` if no smaller part of it does.
+    A set ``passes`` at the threshold, and ``is_minimal`` if no smaller part of it does. The table
+    is read once, but each row is counted under every set, so the work grows with their number.
     """
     keys = [key for size in range(1, max_size + 1) for key in combinations(candidates, size)]
-    copies = F.col("_copies")
-    audited = union_all(
-        rows.groupBy(*columns(key))
-        .agg(F.count("*").alias("_copies"))
+    copies, parts = F.col("_copies"), columns(candidates)
+    has_null = any_of((F.grouping(part) == 0) & part.isNull() for part in parts)
+    values = (
+        rows.groupingSets([columns(key) for key in keys], *parts)
+        .agg(F.grouping_id().alias("_set"), has_null.alias("_null"), F.count("*").alias("_copies"))
+        .select("_set", "_null", copies)
+    )
+    # A grouping id has a 1 for each column that is left out, the first column highest.
+    bits = {name: 1 << place for place, name in enumerate(reversed(candidates))}
+    set_ids = [sum(bit for name, bit in bits.items() if name not in key) for key in keys]
+    every_set = rows.sparkSession.tvf.explode(F.lit(set_ids)).toDF("_set")
+    members = [F.when(F.col("_set").bitwiseAND(bits[name]) == 0, name) for name in candidates]
+    audited = (
+        union_all([values, every_set])
+        .groupBy("_set")
         .agg(
-            F.lit(list(key)).alias("key"),
+            F.array_compact(F.array(*members)).alias("key"),
             total(copies).alias("row_count"),
-            total(copies, any_null(key)).alias("null_rows"),
+            total(copies, F.col("_null")).alias("null_rows"),
             total(copies - 1).alias("surplus_rows"),
         )
-        for key in keys
     )
     rate = percent(F.col("null_rows") + F.col("surplus_rows"), F.col("row_count"))
     judged = audited.withColumn("passes", ~exceeds(rate, threshold))

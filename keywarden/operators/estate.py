@@ -17,8 +17,7 @@ from keywarden.functions.columns import union_all
 from keywarden.functions.types import same_sql_family
 from keywarden.model import Tables
 from keywarden.operators.graph import longest_walks, shortest_paths
-from keywarden.operators.skew import find_hot_keys, spread_join
-from keywarden.session import concurrently
+from keywarden.operators.skew import spread_join
 
 DATABASE = ("db_name",)
 
@@ -78,7 +77,7 @@ def resolve_keys(
     matched = declared_keys(declarations, by).join(
         listed.withColumn("_has_column", F.lit(True)), [*by, *_COLUMN], "left"
     )
-    matched = spread_join(matched, tables, table, hot=find_hot_keys(_lowered(declarations), table))
+    matched = spread_join(matched, tables, table, like=_lowered(declarations))
     status = (
         F.when(F.col("_has_table").isNull(), "missing_table")
         .when(F.col("_has_column") | F.col("role").isNull(), "ok")
@@ -98,14 +97,8 @@ def validate_fk_targets(resolved: DataFrame, by: Sequence[str] = DATABASE) -> Da
     foreign_keys = resolved.where((F.col("role") == "fk") & exists).select(*by, *_COLUMN, *_TARGET)
     parents = resolved.groupBy(*by, "table_name").agg(F.count_if(is_key & exists).alias("_size"))
     targets = resolved.where(is_key).select(*by, *_COLUMN, exists.alias("_exists"))
-    parent_key, target_key = [*by, "parent_table"], [*by, *_TARGET]
-    hot_parents, hot_targets = concurrently(
-        resolved.sparkSession,
-        lambda key: find_hot_keys(foreign_keys, key),
-        [parent_key, target_key],
-    )
-    judged = spread_join(foreign_keys, _as_target(parents), parent_key, hot=hot_parents)
-    judged = spread_join(judged, _as_target(targets), target_key, hot=hot_targets)
+    judged = spread_join(foreign_keys, _as_target(parents), [*by, "parent_table"])
+    judged = spread_join(judged, _as_target(targets), [*by, *_TARGET], like=foreign_keys)
     reason = (
         F.when(F.col("_size").isNull(), "undeclared_parent")
         .when(F.col("_exists").isNull(), "not_a_key")
@@ -130,14 +123,8 @@ def fk_type_mismatches(
     types = _lowered(catalog).select(*by, *_COLUMN, "data_type").distinct()
     foreign_keys = declared_keys(declarations, by).where(F.col("role") == "fk").drop("role")
     typed = foreign_keys.join(types.withColumnRenamed("data_type", "child_type"), [*by, *_COLUMN])
-    target = [*by, *_TARGET]
-    both = spread_join(
-        typed,
-        _as_target(types).withColumnRenamed("data_type", "parent_type"),
-        target,
-        "inner",
-        hot=find_hot_keys(_lowered(declarations), target),
-    )
+    targets = _as_target(types).withColumnRenamed("data_type", "parent_type")
+    both = spread_join(typed, targets, [*by, *_TARGET], "inner", like=_lowered(declarations))
     child_type, parent_type = F.col("child_type"), F.col("parent_type")
     differing = both.where(child_type != parent_type)
     return differing.withColumn("comparable", same_sql_family(child_type, parent_type))
@@ -185,8 +172,7 @@ def _table_references(declarations: DataFrame, by: Sequence[str]) -> DataFrame:
         *by, F.lower("table_name").alias("node"), F.lower("parent_table").alias("next")
     )
     parents = _declared_tables(declarations, by).withColumnRenamed("node", "next")
-    hot = find_hot_keys(named, [*by, "next"])
-    return spread_join(named.distinct(), parents, [*by, "next"], "inner", hot=hot)
+    return spread_join(named.distinct(), parents, [*by, "next"], "inner", like=named)
 
 
 def table_load_order(declarations: DataFrame, by: Sequence[str] = DATABASE) -> DataFrame:

@@ -12,25 +12,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keywarden.functions.columns import union_all
-from keywarden.operators.skew import find_hot_keys, spread_join
+from keywarden.operators.skew import spread_join
 from keywarden.sources.scratch import Staged, stage
 
 
 def _step(
-    rows: DataFrame, onward: DataFrame, row_count: int, by: Sequence[str] = (), how: str = "inner"
+    rows: DataFrame, onward: DataFrame, by: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
     """Join each row to the rows of ``onward`` for its ``next``, their columns named ``then_*``."""
-    renamed = {name: f"then_{name}" for name in onward.columns if name not in by}
-    on = [*by, "next"]
-    onward = onward.toDF(*({**renamed, "node": "next"}.get(name, name) for name in onward.columns))
-    return spread_join(rows, onward, on, how, hot=find_hot_keys(rows, on, row_count))
+    keys = {"node": "next", **{name: name for name in by}}
+    onward = onward.toDF(*(keys.get(name, f"then_{name}") for name in onward.columns))
+    return spread_join(rows, onward, list(keys.values()), how)
 
 
-def _advance(previous: Staged, rows: DataFrame, **measures) -> Staged:
+def _advance(previous: Staged, rows: DataFrame, **measures: Column) -> Staged:
     following = stage(rows, **measures)
     previous.discard()
     return following
@@ -55,7 +54,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     # Distances to an end have no gaps, so after a pass in which no walk ends, none ever will.
     while 0 < state.measures["walking"] < state.row_count:
         walkers = state.rows.where(walking)
-        jumped = _step(walkers, union_all([walkers, *arrived]), state.measures["walking"]).select(
+        jumped = _step(walkers, union_all([walkers, *arrived])).select(
             "node",
             F.col("then_next").alias("next"),
             (F.col("hops") + F.col("then_hops")).alias("hops"),
@@ -78,7 +77,7 @@ def cycle_members(links: DataFrame) -> DataFrame:
     while state.row_count:
         rows, before = state.rows.select("node", "next", "cycle"), state.row_count
         landed_on = rows.join(rows.select(F.col("next").alias("node")).distinct(), "node", "semi")
-        jumped = _step(landed_on, rows, before).select(
+        jumped = _step(landed_on, rows).select(
             "node",
             F.col("then_next").alias("next"),
             F.least("cycle", "then_cycle").alias("cycle"),
@@ -101,7 +100,7 @@ def longest_walks(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     pairs, pair_count, span = state.rows, state.row_count, 1
     settled = [pairs.select(*by, "node", F.lit(0).cast("bigint").alias("steps")).limit(0)]
     while pair_count:
-        walks = _step(pairs, union_all([pairs, *settled]), pair_count, by, "left").select(
+        walks = _step(pairs, union_all([pairs, *settled]), by, "left").select(
             *by,
             "node",
             F.col("then_next").alias("next"),
@@ -135,7 +134,7 @@ def shortest_paths(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     known, farthest, span = state.rows, state.row_count, 1
     while farthest:
         extended = (
-            _step(state.rows.where(F.col("hops") == span), known, farthest, by)
+            _step(state.rows.where(F.col("hops") == span), known, by)
             .groupBy(*by, "node", F.col("then_next").alias("next"))
             .agg((F.min("then_hops") + span).alias("hops"))
         )
@@ -152,13 +151,12 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     useful = edges.select("node", "next").dropna().distinct()
     jumps = stage(spread_join(useful, reached.toDF("next"), ["next"], "anti"))
     while jumps.row_count:
-        hot = find_hot_keys(jumps.rows, ["node"], jumps.row_count)
-        landed = spread_join(jumps.rows, reached, ["node"], "semi", hot=hot).select("next")
+        landed = spread_join(jumps.rows, reached, ["node"], "semi").select("next")
         found = stage(landed.toDF("node").distinct().join(reached, "node", "anti"))
         if not found.row_count:
             break
         reached = reached.union(found.rows)
-        doubled = _step(jumps.rows, jumps.rows, jumps.row_count).select("node", "then_next")
+        doubled = _step(jumps.rows, jumps.rows).select("node", "then_next")
         jumps = _advance(jumps, doubled.toDF("node", "next").distinct())
     jumps.discard()
     return reached
@@ -186,7 +184,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     moved = state.row_count
     while moved:
         # Large star: an edge skips ahead to the lowest neighbour of the node it leads to.
-        skipped = _step(state.rows, lowest_next(state.rows), state.row_count, how="left").select(
+        skipped = _step(state.rows, lowest_next(state.rows), how="left").select(
             node,
             F.coalesce("then_lowest", following).alias("next"),
             F.col("then_lowest").isNotNull().alias("moved"),
@@ -194,9 +192,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = rewire(state, skipped)
         moved = state.measures["moved"]
         # Small star: a node keeps only its lowest neighbour, and hands the others over to it.
-        hot = find_hot_keys(state.rows, ["node"], state.row_count)
         is_other = following != F.col("lowest")
-        handed_over = spread_join(state.rows, lowest_next(state.rows), ["node"], hot=hot).select(
+        handed_over = spread_join(state.rows, lowest_next(state.rows), ["node"]).select(
             F.when(is_other, following).otherwise(node).alias("node"),
             F.col("lowest").alias("next"),
             is_other.alias("moved"),

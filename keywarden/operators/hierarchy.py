@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keywarden.functions.columns import column, columns
 from keywarden.operators.entity import with_copies
 from keywarden.operators.graph import connected_components, cycle_members, follow_chains
-from keywarden.operators.skew import find_hot_keys, spread_join
+from keywarden.operators.skew import spread_join
 from keywarden.sources.scratch import stage
 
 
@@ -36,11 +36,11 @@ def chain_ends(rows: DataFrame, key: str, parent_key: str, row_id: str = "row_id
             column(key).alias("key"),
             stop.alias("outcome"),
         )
-    )
-    walks = follow_chains(links.rows)
-    stops = links.rows.where(F.col("next").isNull()).select(F.col("node").alias("end"), "outcome")
-    ended = spread_join(walks, stops, ["end"], hot=find_hot_keys(walks, ["end"], links.row_count))
-    return ended.join(links.rows.select("node", "key"), "node").select(
+    ).rows
+    walks = follow_chains(links)
+    stops = links.where(F.col("next").isNull()).select(F.col("node").alias("end"), "outcome")
+    ended = spread_join(walks, stops, ["end"])
+    return ended.join(links.select("node", "key"), "node").select(
         F.col("node").alias(row_id),
         F.col("key").alias(key),
         F.coalesce("outcome", F.lit("cycle")).alias("outcome"),
@@ -94,9 +94,8 @@ def duplicate_clusters(
     held = held.where(F.col("value").isNotNull())
     links = with_copies(held, ["kind", "value"], "inner", next=F.min("node"))
     components = connected_components(links).toDF(row_id, "cluster_id")
-    members = stage(rows.select(*columns([row_id, key])).join(components, row_id))
-    sizes = members.rows.groupBy("cluster_id").agg(
+    members = stage(rows.select(*columns([row_id, key])).join(components, row_id)).rows
+    sizes = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_rows"), F.count_distinct(column(key)).alias("cluster_keys")
     )
-    hot = find_hot_keys(members.rows, ["cluster_id"], members.row_count)
-    return spread_join(members.rows, sizes, ["cluster_id"], hot=hot)
+    return spread_join(members, sizes, ["cluster_id"])

@@ -1,73 +1,42 @@
-"""Running aggregates over an order that is too long for one task."""
+"""Running sums over an order that is too long for one task."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from keywarden.functions.columns import column, columns
+from keywarden.functions.columns import column, columns, total
 from keywarden.sources.scratch import stage
 
-_FUNCTIONS: dict[str, tuple[Callable[..., Column], Callable[..., Column]]] = {
-    "sum": (F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far)),
-    "min": (F.min, F.least),
-    "max": (F.max, F.greatest),
-}
 
+def _sum_before(amount: Column, ordered: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
 
-@dataclass(frozen=True)
-class Running:
-    """The 'sum', 'min' or 'max' of a column over all rows before a row, or all rows after it."""
 
-    function: str
-    of: str
-    after: bool = False
-
-    def aggregate(self, values: Column) -> Column:
-        return _FUNCTIONS[self.function][0](values)
-
-    def combine(self, near: Column, far: Column) -> Column:
-        return _FUNCTIONS[self.function][1](near, far)
-
-    def over(self, values: Column, group: WindowSpec, order: Sequence[Column]) -> Column:
-        # Spark evaluates a growing frame in linear time, but a shrinking one in quadratic time.
-        ordered = group.orderBy(*(part.desc() if self.after else part for part in order))
-        return self.aggregate(values).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-
-
-def with_running(
-    rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), **wanted: Running
+def with_running_sums(
+    rows: DataFrame, amount: str, order: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add running aggregates in ascending ``order`` within each ``by`` group, own row excluded.
+    """Add ``sum_before``, the ``amount`` of the group's earlier rows, and its ``sum_overall``.
 
-    Over no rows a sum is 0 and the others are null. The rows are cut into ranges of about equal
-    size, however uneven the groups are. Each range is scanned on its own, and only one row of
-    totals per range is passed along to the others.
+    The rows are cut into ranges of about equal size, however uneven the ``by`` groups are. Each
+    range is summed up on its own, and only one row per range is passed along to the others.
     """
-    sliced = rows.repartitionByRange(*columns([*by, *order]))
-    sliced = stage(sliced.withColumn("_slice", F.spark_partition_id())).rows
-    slice_key = columns([*by, "_slice"])
-    totals = sliced.groupBy(*slice_key).agg(
-        *(running.aggregate(column(running.of)).alias(name) for name, running in wanted.items())
-    )
-    group = Window.partitionBy(*columns(by))
-    from_other_slices = totals.select(
-        F.struct(*slice_key).alias("_slice_key"),
-        *(
-            running.over(column(name), group, [F.col("_slice")]).alias(name)
-            for name, running in wanted.items()
-        ),
-    )
-    own_slice = Window.partitionBy("_slice_key")
-    results = {
-        name: running.combine(
-            running.over(column(running.of), own_slice, columns(order)), column(name)
+    ranges = rows.repartitionByRange(*columns([*by, *order]))
+    # The ranges come from a sample, so they are written down before they are used twice.
+    piece = F.struct(*columns(by), F.spark_partition_id().alias("_range"))
+    pieces = stage(ranges.withColumn("_piece", piece)).rows
+    group = Window.partitionBy(*(F.col("_piece")[name] for name in by))
+    offsets = (
+        pieces.groupBy("_piece")
+        .agg(total(amount).alias("amount"))
+        .select(
+            "_piece",
+            _sum_before(F.col("amount"), group.orderBy("_piece._range")).alias("sum_before"),
+            F.sum("amount").over(group).alias("sum_overall"),
         )
-        for name, running in wanted.items()
-    }
-    keyed = sliced.withColumn("_slice_key", F.struct(*slice_key))
-    joined = keyed.join(from_other_slices, "_slice_key", "left")
-    return joined.withColumns(results).drop("_slice_key", "_slice")
+    )
+    within = _sum_before(column(amount), Window.partitionBy("_piece").orderBy(*columns(order)))
+    placed = pieces.join(offsets, "_piece", "left")
+    return placed.withColumn("sum_before", F.col("sum_before") + within).drop("_piece")

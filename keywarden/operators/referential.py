@@ -17,8 +17,7 @@ from keywarden.functions.columns import any_null, any_of, column, columns, total
 from keywarden.functions.types import can_compare
 from keywarden.model import ForeignKey, KeyTypeError, Tables
 from keywarden.operators.census import key_census
-from keywarden.operators.skew import HotKeys, find_hot_keys, spread_join
-from keywarden.session import concurrently
+from keywarden.operators.skew import spread_join
 
 
 @dataclass(frozen=True, eq=False)
@@ -115,12 +114,6 @@ def reference_counts(
     )
 
 
-def _hot_values(child: DataFrame, references: Sequence[Reference]) -> list[HotKeys]:
-    return concurrently(
-        child.sparkSession, lambda reference: find_hot_keys(child, [reference.column]), references
-    )
-
-
 def with_parent_rows(
     child: DataFrame, references: Sequence[Reference], carried: Sequence[str]
 ) -> tuple[DataFrame, list[Column]]:
@@ -131,10 +124,11 @@ def with_parent_rows(
     """
     rows = child.select(*columns([*carried, *(reference.column for reference in references)]))
     matches = []
-    for place, (reference, hot) in enumerate(zip(references, _hot_values(child, references))):
-        name = f"_parent_rows_{place}"
-        rows = rows.withColumn("_value", reference.value_in(child))
-        rows = spread_join(rows, reference.parent_keys.toDF("_value", name), ["_value"], hot=hot)
+    for place, reference in enumerate(references):
+        name, value = f"_parent_rows_{place}", reference.value_in(child).alias("_value")
+        parents = reference.parent_keys.toDF("_value", name)
+        rows = rows.withColumn("_value", value)
+        rows = spread_join(rows, parents, ["_value"], like=child.select(value))
         matches.append(F.coalesce(name, F.lit(0)))
     return rows.drop("_value"), matches
 
@@ -155,9 +149,9 @@ def _each_reference(
 ) -> DataFrame:
     """Join each foreign key on its own, so that only a row id and one value are shuffled."""
     listings = []
-    for (reference, keys), hot in zip(partners.items(), _hot_values(child, list(partners))):
+    for reference, keys in partners.items():
         values = child.select(column(row_id), reference.value_in(child))
-        joined = spread_join(values, keys, ["value"], how, hot=hot)
+        joined = spread_join(values, keys, ["value"], how)
         listings.append(
             joined.select(
                 column(row_id),
@@ -210,11 +204,8 @@ def composite_fk_violations(
     parents = parent.select(*columns(parent_key)).toDF(*key)
     parent_keys = parents.groupBy(*columns(key)).agg(F.count("*").alias("parent_rows"))
     groups = parents.select(*columns(group)).distinct().withColumn("_known", F.lit(True))
-    hot_keys, hot_groups = concurrently(
-        child.sparkSession, lambda part: find_hot_keys(rows, part), [key, group]
-    )
     failing = (
-        spread_join(rows, parent_keys, key, hot=hot_keys)
+        spread_join(rows, parent_keys, key)
         .fillna(0, "parent_rows")
         .where(F.col("parent_rows") != 1)
     )
@@ -225,7 +216,7 @@ def composite_fk_violations(
         .when(F.col("_known"), "unknown_member")
         .otherwise("unknown_group")
     )
-    judged = spread_join(failing, groups, group, hot=hot_groups)
+    judged = spread_join(failing, groups, group, like=rows)
     return judged.withColumn("status", status).drop("_known")
 
 

@@ -1,41 +1,27 @@
-"""Row-by-row verdicts and corrected tables.
-
-Checks run on just the key columns, and their few findings are joined back by row id. So a table's
-wide rows are shuffled at most once however many checks there are, and never by a skewed key.
-"""
+"""Row-by-row verdicts and corrected tables."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keywarden.functions.columns import any_null, column, columns, names_where, union_all
 from keywarden.operators.census import key_census
 from keywarden.operators.entity import pk_violation_rows, with_copies
-from keywarden.operators.referential import Reference, broken_references
+from keywarden.operators.referential import Reference, broken_references, with_parent_rows
 from keywarden.sources.scratch import stage
 
 
-def _with_findings(
-    rows: DataFrame, findings: DataFrame, name: str, labels: Mapping[str, Column], row_id: str
-) -> DataFrame:
-    """Add a column that lists the labels whose condition holds on any finding for the row."""
-    listed = names_where({label: F.bool_or(holds) for label, holds in labels.items()})
-    flagged = stage(findings.groupBy(column(row_id)).agg(listed.alias(name))).rows
-    return rows.join(flagged, row_id, "left").select(
-        *columns(rows.columns), F.coalesce(column(name), F.lit("")).alias(name)
-    )
-
-
 def with_reasons(
     rows: DataFrame, key: Sequence[str], references: Mapping[str, Reference], row_id: str = "row_id"
 ) -> DataFrame:
     """Add ``reasons``: every check that the row fails, joined with commas, or '' if none.
 
     These are 'pk_null', 'pk_duplicate' (not on a key's first row), and for each named reference
-    'NAME_orphan' or 'NAME_ambiguous'.
+    'NAME_orphan' or 'NAME_ambiguous'. The checks run on just the key columns and their findings are
+    joined back by row id, so the wide rows are shuffled at most once, and never by a skewed key.
     """
     findings = [pk_violation_rows(rows, key, row_id).select(row_id, "is_null_key", "is_surplus")]
     labels = {"pk_null": F.col("is_null_key"), "pk_duplicate": F.col("is_surplus")}
@@ -45,16 +31,20 @@ def with_reasons(
         is_this = F.col("fk_column") == reference.column
         labels[f"{name}_orphan"] = is_this & (F.col("parent_rows") == 0)
         labels[f"{name}_ambiguous"] = is_this & (F.col("parent_rows") > 1)
-    return _with_findings(rows, union_all(findings), "reasons", labels, row_id)
+    reasons = names_where({label: F.bool_or(holds) for label, holds in labels.items()})
+    flagged = stage(union_all(findings).groupBy(column(row_id)).agg(reasons.alias("reasons"))).rows
+    judged = rows.join(flagged, row_id, "left").fillna("", "reasons")
+    return judged.select(*columns(rows.columns), "reasons")
 
 
-def with_failed_columns(
-    rows: DataFrame, references: Sequence[Reference], row_id: str = "row_id"
-) -> DataFrame:
-    """Add ``failed_columns``: the row's failing foreign keys, joined with commas, or '' if none."""
-    labels = {ref.column: F.col("fk_column") == ref.column for ref in references}
-    findings = broken_references(rows, references, row_id)
-    return _with_findings(rows, findings, "failed_columns", labels, row_id)
+def with_failed_columns(rows: DataFrame, references: Sequence[Reference]) -> DataFrame:
+    """Add ``failed_columns``: the row's failing foreign keys, joined with commas, or '' if none.
+
+    Whole rows pass from parent to parent, so none needs an id. That suits a stream's batches.
+    """
+    judged, matches = with_parent_rows(rows, references, rows.columns)
+    fails = {ref.column: parent_rows != 1 for ref, parent_rows in zip(references, matches)}
+    return judged.select(*columns(rows.columns), names_where(fails).alias("failed_columns"))
 
 
 def rank_copies(

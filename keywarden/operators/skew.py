@@ -14,40 +14,38 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keywarden.functions.columns import column, columns
+from keywarden.functions.columns import columns
 from keywarden.functions.types import has_equality
 
 HOT_KEY_ROWS_SETTING = "spark.keywarden.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+DEFAULT_HOT_KEY_ROWS = 20_000
 
 # A value outside the top thousand holds under 0.1% of the rows; Spark splits what skew remains.
 MAX_HOT_KEYS = 1000
 
-_SAMPLED_ROWS_PER_HOT_KEY = 100
-_SALTS_PER_PARTITION = 4
+_SAMPLED_ROWS_PER_HOT_KEY = 40
+_SALTS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a key's most frequent values, and over how many tasks to spread each."""
+    """The hashes of a key's most frequent values, and into how many parts to split each."""
 
-    hashes: tuple[int, ...] = ()
-    salts: int = 1
+    hashes: tuple[int, ...]
+    salts: int
 
     def holds(self, key: Sequence[Column]) -> Column:
         return F.xxhash64(*key).isin(*self.hashes)
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str], row_count: int | None = None) -> HotKeys:
+def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     """Find the values of ``key`` that are too frequent for one task, null included.
 
-    This runs one small job over a sample of the key columns, unless ``row_count`` (an upper bound
-    will do) rules hot values out. The answer decides where rows are joined, never what they join.
+    This runs one small job over a sample of the key columns. The answer decides only where rows
+    are joined, never what they are joined to.
     """
     settings = rows.sparkSession.conf
     hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if row_count is not None and row_count < hot_rows:
-        return HotKeys()
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     hottest = (
         rows.select(*columns(key))
@@ -59,10 +57,16 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], row_count: int | None = N
         .take(MAX_HOT_KEYS)
     )
     if not hottest:
-        return HotKeys()
+        return None
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
     tasks = min(math.ceil(hottest[0].rows / hot_rows), partitions)
-    return HotKeys(tuple(value.hash for value in hottest), tasks * _SALTS_PER_PARTITION)
+    return HotKeys(tuple(value.hash for value in hottest), tasks * _SALTS_PER_TASK)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's broadcast limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def spread_join(
@@ -72,28 +76,30 @@ def spread_join(
     how: str = "left",
     *,
     null_safe: bool = False,
-    hot: HotKeys | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may be skewed, to ``other`` on same-named columns.
 
     The result is that of the plain inner, left, semi or anti join, with the columns of ``rows``
-    first. A row with a hot value takes one of several salts, and its partners are repeated for
-    each. The salt is a hash of the row, so a retried task sends it the same way again; ``rows``
-    should therefore carry a column that tells them apart, such as a row id.
+    first. If ``other`` is small enough, it is broadcast and the rows stay where they are. Else a
+    row with a hot value takes one of several salts, and its partners are repeated for each. The
+    salt is a hash of the row, so a retried task sends it the same way again; ``rows`` should
+    therefore carry a column that tells them apart, such as a row id.
 
-    Pass ``hot`` when ``rows`` is costly and a cheaper frame has the same key values.
+    If ``rows`` is costly, pass a cheaper frame with the same key values as ``like``, to be sampled
+    in its place.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join cannot be spread")
-    if hot is None:
-        hot = find_hot_keys(rows, on)
     partners = {name: f"_partner_{place}" for place, name in enumerate(on)}
     other = other.withColumnsRenamed(partners)
     matches = [
         own.eqNullSafe(partner) if null_safe else own == partner
         for own, partner in zip(columns(partners), columns(partners.values()))
     ]
-    if hot.hashes:
+    if fits_broadcast(other):
+        other = F.broadcast(other)
+    elif hot := find_hot_keys(rows if like is None else like, on):
         content = F.xxhash64(*columns(f.name for f in rows.schema if has_equality(f.dataType)))
         salt = F.when(hot.holds(columns(on)), F.pmod(content, hot.salts)).otherwise(0)
         # Equal numbers of different widths hash differently.

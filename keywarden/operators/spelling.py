@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keywarden.functions.text import clean_code
 from keywarden.operators.referential import Reference
+from keywarden.operators.skew import spread_join
 from keywarden.sources.scratch import stage
 
 _DIGEST_LENGTH = 64
@@ -67,6 +70,34 @@ def _variants(values: DataFrame, last_place: Column) -> DataFrame:
     )
 
 
+def _without_a_third(text: Column, length: Column) -> Column:
+    """Three hashes: of what lies before and after each third of a text that is ``length`` long."""
+    cuts = [(length * third / 3).cast("int") for third in range(4)]
+    return F.array(
+        *(
+            F.xxhash64(length, F.lit(third), F.left(text, start), F.right(text, length - end))
+            for third, (start, end) in enumerate(pairwise(cuts))
+        )
+    )
+
+
+def _roughly_alike(parents: DataFrame, missing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The values of each side that could be one edit away from any of the other.
+
+    An edit lies in one third of the parent and leaves the rest as it is. That test takes three
+    hashes per parent rather than one text per character, and it never drops a true neighbour.
+    """
+    value, length = F.col("value"), F.length("value")
+    parent_hashes = parents.select(value, F.explode(_without_a_third(value, length)).alias("hash"))
+    missing_hashes = missing.select(
+        value, F.explode(F.sequence(length - 1, length + 1)).alias("length")
+    ).select(value, F.explode(_without_a_third(value, F.col("length"))).alias("hash"))
+    wanted = missing_hashes.select("hash").distinct()
+    near = stage(spread_join(parent_hashes, wanted, ["hash"], "semi")).rows
+    hopeful = spread_join(missing_hashes, near.select("hash").distinct(), ["hash"], "semi")
+    return near.select(value).distinct(), hopeful.select(value).distinct()
+
+
 def one_edit_suggestions(child: DataFrame, reference: Reference) -> DataFrame:
     """For each missing ``value``, the parent keys one inserted, lost or replaced character away.
 
@@ -79,7 +110,7 @@ def one_edit_suggestions(child: DataFrame, reference: Reference) -> DataFrame:
     """
     value, place, leads_run = F.col("value"), F.col("place"), F.col("leads_run")
     missing = stage(missing_values(child, reference)).rows
-    parents = reference.parent_keys.select(value)
+    parents, hopeful = _roughly_alike(reference.parent_keys, missing)
 
     def probe(at: Column, text: str, once_per_run: bool) -> Column:
         return F.struct(
@@ -90,11 +121,10 @@ def one_edit_suggestions(child: DataFrame, reference: Reference) -> DataFrame:
     replaced = F.when(is_shortened, probe(place, "variant", False))
     inserted = F.when(is_shortened & leads_run, probe(F.lit(0), "variant", False))
     lost = F.when(place > 0, probe(place, "id", True))
-    probes = _variants(missing, F.length(value) + 1).select(
+    probes = _variants(hopeful, F.length(value) + 1).select(
         "id", F.inline(F.array_compact(F.array(replaced, inserted, lost)))
     )
     probes = stage(probes).rows
-
     entry = ["place", "variant"]
     entries = (
         _variants(parents, F.length(value))

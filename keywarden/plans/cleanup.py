@@ -14,7 +14,7 @@ from keywarden.functions.columns import column, columns, union_all
 from keywarden.operators.changes import ChangeLog, live_rows
 from keywarden.operators.referential import Reference
 from keywarden.operators.repair import rank_copies, with_placeholder_parents, with_reasons
-from keywarden.operators.skew import find_hot_keys, spread_join
+from keywarden.operators.skew import spread_join
 from keywarden.operators.spelling import respellings
 from keywarden.sources.scratch import stage
 from keywarden.sources.store import ResultStore
@@ -82,10 +82,9 @@ def respell_references(
     """
     name = reference.column
     matches = stage(respellings(rows, reference).withColumnRenamed("value", name))
-    hot = find_hot_keys(rows, [name])
-    log = spread_join(rows.select(*columns([row_id, name])), matches.rows, [name], "inner", hot=hot)
+    log = spread_join(rows.select(*columns([row_id, name])), matches.rows, [name], "inner")
     mended = matches.rows.select(column(name), F.col("new_value").alias("_mended")).dropna()
-    copy = spread_join(rows, mended, [name], hot=hot)
+    copy = spread_join(rows, mended, [name])
     copy = copy.withColumn(name, F.coalesce("_mended", column(name))).drop("_mended")
     store.publish({REPAIRED: copy, REPAIR_LOG: log})
     matches.discard()

@@ -17,7 +17,7 @@ from keywarden.operators.checks import key_counts
 from keywarden.operators.entity import pk_violation_rows
 from keywarden.operators.graph import longest_walks, reachable
 from keywarden.operators.referential import bind, orphan_rows
-from keywarden.operators.skew import find_hot_keys, spread_join
+from keywarden.operators.skew import spread_join
 from keywarden.sources.scratch import stage
 from keywarden.sources.store import ResultStore
 
@@ -52,7 +52,7 @@ def cascade_delete(
             if fk.target not in gone_keys:
                 gone_keys[fk.target] = _gone_with_all_copies(waves[fk.parent], fk.parent_column)
             gone = gone_keys[fk.target].toDF(fk.column, "_parent_wave")
-            marked = spread_join(marked, gone, [fk.column], hot=find_hot_keys(rows, [fk.column]))
+            marked = spread_join(marked, gone, [fk.column], like=rows)
             earliest = F.least(F.col("_wave"), F.col("_parent_wave") + 1)
             marked = marked.withColumn("_wave", earliest).drop("_parent_wave")
         waves[table.name] = marked
@@ -84,10 +84,8 @@ def _gone_in_chain(rows: DataFrame, key: str, parent_key: str, asked: Column) ->
     ).where(F.col("node").isNotNull())
     keys = keyed.groupBy("node").agg(F.bool_and("asked").alias("outright"))
     waiting = keyed.where(~F.col("asked")).drop("asked")
-    hot = find_hot_keys(waiting, ["next"])
-    edges = spread_join(waiting.distinct(), keys.toDF("next", "outright"), ["next"], hot=hot).select(
-        "node", F.nvl2("outright", "next", "node").alias("next")
-    )
+    matched = spread_join(waiting.distinct(), keys.toDF("next", "exists"), ["next"], like=waiting)
+    edges = matched.select("node", F.nvl2("exists", "next", "node").alias("next"))
     outright = keys.where("outright").select("node", F.lit(0).alias("steps"))
     return stage(outright.unionByName(longest_walks(edges))).rows
 
@@ -233,7 +231,6 @@ def _wanted_rows(
         values = {key: reachable(union_all([seeds_parents, *wanted.get(key, [])]), upward)}
     parts, rest = [rows.where(seed)], rows.where(~seed)
     for key, held in values.items():
-        hot = find_hot_keys(rows, [key])
-        parts.append(spread_join(rest, held.toDF(key), [key], "semi", hot=hot))
-        rest = spread_join(rest, held.toDF(key), [key], "anti", hot=hot)
+        parts.append(spread_join(rest, held.toDF(key), [key], "semi", like=rows))
+        rest = spread_join(rest, held.toDF(key), [key], "anti", like=rows)
     return union_all(parts)

@@ -8,7 +8,8 @@ as a table's excess over the threshold calls for:
    rows that refer to it at once.
 2. Delete rows with a null or surplus primary key.
 3. Mend single references: respell them where exactly one parent fits, else point them at the
-   parent's "unknown" member. A row whose failing reference is part of its primary key is deleted.
+   parent's "unknown" member. A row is deleted instead if the reference is part of its primary key,
+   or if that mends several references and nothing refers to the row.
 
 The copies are audited again after each step, and the last two steps repeat until all tables pass,
 so a plan that is returned is known to work.
@@ -16,44 +17,28 @@ so a plan that is returned is known to work.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StringType
 
-from keywarden.functions.columns import any_of, column, columns, how_many, union_all
+from keywarden.functions.columns import any_of, columns, how_many, union_all
 from keywarden.functions.rates import exceeds
-from keywarden.model import (
-    DEFAULT_THRESHOLD,
-    KeyTypeError,
-    Schema,
-    TableKeys,
-    Tables,
-    parents_first,
-)
-from keywarden.operators.census import key_census
-from keywarden.operators.checks import key_counts, table_counts
+from keywarden.functions.text import clean_code
+from keywarden.model import DEFAULT_THRESHOLD, ForeignKey, Schema, TableKeys, Tables
+from keywarden.operators.checks import KeyDomain, key_counts, key_domains, table_counts
 from keywarden.operators.entity import pk_violation_rows
-from keywarden.operators.ordered import Running, with_running
-from keywarden.operators.referential import Reference, bind, with_parent_rows
+from keywarden.operators.ordered import with_running_sums
+from keywarden.operators.referential import bind, with_parent_rows
 from keywarden.operators.scoring import error_rates
-from keywarden.operators.skew import spread_join
 from keywarden.operators.spelling import respellings
 from keywarden.plans.audit import Declarations, prepare
+from keywarden.plans.working_copy import ROW, WorkingCopy
 from keywarden.session import concurrently
 from keywarden.sources.scratch import Staged, stage
 
-# The key of the member that stands for "unknown" in a parent table, by the key's type.
-UNKNOWN_MEMBERS = (
-    (T.NumericType, "-1"),
-    (T.StringType, "UNKNOWN"),
-    ((T.DateType, T.TimestampType, T.TimestampNTZType), "1900-01-01"),
-)
-
-# A working copy has the key columns and these: a number for the row, the row as it was (null if
-# the plan adds it), and whether the plan deletes it.
-_ROW, _ORIGINAL, _DELETED = "_row", "_original", "_deleted"
+_ENTITY, _REFERENTIAL = "entity", "referential"
 
 
 def plan_repairs(
@@ -67,284 +52,239 @@ def plan_repairs(
 
     ``action`` is 'delete_row', 'correct_key' (``column_name`` goes from ``old_value`` to
     ``new_value``) or 'add_parent'. ``row_key`` holds the row's key columns as JSON; for a table
-    without ``row_id``, any one row with those values is meant.
+    without ``row_id``, any one row with those values is meant. Actions on the same row of a table
+    share a ``row_no``.
     """
     tables, schema = prepare(spark, database, declarations)
-    copies = _WorkingCopies(spark, tables, parents_first(schema), threshold, row_id)
-    copies.mend_parents()
-    while any(copies.excess.values()):
-        copies.delete_bad_keys()
-        copies.mend_references()
-    return union_all(copies.actions(table) for table in schema)
-
-
-def _unknown(data_type: T.DataType) -> Column:
-    for family, text in UNKNOWN_MEMBERS:
-        if isinstance(data_type, family):
-            return F.lit(text).cast(data_type)
-    raise KeyTypeError(f"there is no unknown member for keys of type {data_type.simpleString()}")
-
-
-class _WorkingCopies:
-    """The key columns of all tables, as the moves chosen so far would leave them."""
+    copies = concurrently(
+        spark, lambda table: WorkingCopy(tables[table.name], table, row_id), schema
+    )
+    search = _Search(spark, schema, {copy.table.name: copy for copy in copies}, threshold)
+    search.mend_parents()
+    while any(search.excess.values()):
+        before = search.excess
+        search.delete_bad_keys()
+        search.mend_references()
+        if search.excess == before:
+            # Where no unknown member can be made unique, only deletions help. They always do.
+            search.may_correct = False
+    return union_all(copy.actions() for copy in copies)
+
+
+class _Search:
+    """Finds, weighs and applies moves. ``excess`` holds how many errors too many a table has.
+
+    A move is a row with the ``table_name`` that it helps, its ``gain`` in errors mended, its
+    ``cost`` in rows changed, and a number that breaks ties.
+    """
 
     def __init__(
-        self, spark: SparkSession, tables: Tables, schema: Schema, threshold: float, row_id: str
+        self,
+        spark: SparkSession,
+        schema: Schema,
+        copies: Mapping[str, WorkingCopy],
+        threshold: float,
     ) -> None:
-        self.spark, self.schema, self.threshold, self.row_id = spark, schema, threshold, row_id
-        self.copies: dict[str, Staged] = {}
-        self._replace({table.name: self._first_copy(tables[table.name], table) for table in schema})
-        self._audit()
-
-    def _first_copy(self, rows: DataFrame, table: TableKeys) -> DataFrame:
-        own_id = column(self.row_id) if self.row_id in rows.columns else F.lit(None).cast("bigint")
-        keys = columns(table.key_columns)
-        return rows.select(
-            *keys,
-            F.monotonically_increasing_id().alias(_ROW),
-            F.struct(own_id.alias("_id"), *keys).alias(_ORIGINAL),
-            F.lit(False).alias(_DELETED),
-        )
-
-    def _replace(self, changed: Mapping[str, DataFrame]) -> None:
-        written = concurrently(
-            self.spark, lambda rows: stage(rows, last_row=F.max(_ROW)), changed.values()
-        )
-        for name, copy in zip(changed, written):
-            if name in self.copies:
-                self.copies[name].discard()
-            self.copies[name] = copy
-        self.live = {name: copy.rows.where(~F.col(_DELETED)) for name, copy in self.copies.items()}
-
-    def _audit(self) -> None:
-        """Note, per kind of error, how many too many each failing table has."""
-        rows = F.col("row_count")
-        kinds = {
-            "entity": ("entityError", "entity_errors", rows),
-            "referential": ("referentialError", "referential_errors", rows * F.col("foreign_keys")),
-        }
-        rated = error_rates(table_counts(key_counts(self.live, self.schema))).select(
-            "table_name",
-            *(
-                F.when(exceeds(F.col(rate), self.threshold), F.col(errors) - self.threshold * base)
-                .alias(kind)
-                for kind, (rate, errors, base) in kinds.items()
-            ),
-        )
-        per_table = rated.collect()
-        self.excess = {
-            kind: {row.table_name: row[kind] for row in per_table if row[kind] is not None}
-            for kind in kinds
-        }
-
-    def _failing(self, kind: str) -> list[TableKeys]:
-        return [table for table in self.schema if table.name in self.excess[kind]]
+        self.spark, self.schema, self.copies, self.threshold = spark, schema, copies, threshold
+        self.with_unknown_member: set[tuple[str, str]] = set()
+        self.may_correct = True
+        self.excess = self._audit()
 
-    def _choose(self, moves: Iterable[DataFrame], kind: str) -> DataFrame:
-        """Per ``table_name``, the moves of best ``gain`` per ``cost`` that just cover its excess."""
-        ranked = union_all(moves).withColumn("_rank", -F.col("gain") / F.col("cost"))
-        earlier = Running("sum", "gain")
-        summed = with_running(ranked, ["_rank", _ROW], ["table_name"], earlier=earlier)
-        excess = F.create_map(*(F.lit(part) for item in self.excess[kind].items() for part in item))
-        is_needed = (F.col("earlier") < excess[F.col("table_name")]) | (F.col("earlier") == 0)
-        return stage(summed.where(is_needed & (F.col("gain") > 0))).rows
+    @property
+    def tables(self) -> Tables:
+        return {name: copy.live for name, copy in self.copies.items()}
 
     def mend_parents(self) -> None:
         """Give exactly one parent row to the values that the most failing rows refer to."""
-        failing = self._failing("referential")
+        failing = self._failing(_REFERENTIAL)
         if not failing:
             return
+        referred_to = [domain for domain in key_domains(failing) if domain.referrers]
+        domains = {f"value_of_{place}": domain for place, domain in enumerate(referred_to)}
         chosen = self._choose(
-            (
-                self._parent_moves(table, reference).withColumnRenamed("value", fk.target)
-                for table in failing
-                for fk, reference in zip(table.foreign_keys, bind(table.foreign_keys, self.live))
-            ),
-            "referential",
-        )
-        targets = {fk.target: fk for table in failing for fk in table.foreign_keys}
-        wanted: dict[str, dict[str, DataFrame]] = {}
-        for target, fk in targets.items():
-            wanted.setdefault(fk.parent, {})[fk.parent_column] = chosen.select(column(target))
-        self._settle(wanted)
-        self._settle_unknown_members()
-        self._audit()
-
-    def _parent_moves(self, table: TableKeys, reference: Reference) -> DataFrame:
-        child = self.live[table.name]
-        values = reference.matched(reference.child_keys(child)).dropna()
-        if _is_text(reference):
-            # A placeholder for a mere misspelling would leave the parent with near-duplicate keys.
-            values = values.join(respellings(child, reference).dropna(), "value", "anti")
-        moves = values.select(
-            F.lit(table.name).alias("table_name"),
-            F.xxhash64("value").alias(_ROW),
-            F.col("child_rows").alias("gain"),
-            F.abs(F.col("parent_rows") - 1).alias("cost"),
-            "value",
+            (self._parent_moves(domain, name) for name, domain in domains.items()),
+            self.excess[_REFERENTIAL],
+            grown=F.collect_set("adds_to"),
         )
-        return moves.where(F.col("cost").between(1, F.col("gain")))
-
-    def _settle(self, wanted: Mapping[str, Mapping[str, DataFrame]]) -> None:
-        """Make the given values of each table's columns occur on exactly one of its rows."""
-        pending = {name: list(by_column.items()) for name, by_column in wanted.items()}
-        while pending:
-            self._replace({name: self._settled(name, *due.pop()) for name, due in pending.items()})
-            pending = {name: due for name, due in pending.items() if due}
-
-    def _settled(self, name: str, key: str, values: DataFrame) -> DataFrame:
-        copy, live = self.copies[name], self.live[name]
-        sides = {"_held": live.select(column(key)), "_wanted": values.toDF("value").dropna()}
-        counts = key_census(sides, [key]).where(F.col("_wanted") > 0)
-        repeated = counts.where(F.col("_held") > 1).select(column(key))
-        keepers = live.groupBy(column(key)).agg(F.min(_ROW).alias("_keeper")).join(repeated, key)
-        is_extra = F.coalesce(F.col(_ROW) != F.col("_keeper"), F.lit(False))
-        kept = spread_join(copy.rows, keepers, [key]).withColumn(_DELETED, F.col(_DELETED) | is_extra)
-        others = [f for f in live.schema if f.name not in (key, _ROW, _ORIGINAL, _DELETED)]
-        added = counts.where(F.col("_held") == 0).select(
-            column(key),
-            *(_unknown(field.dataType).alias(field.name) for field in others),
-            (F.monotonically_increasing_id() + (copy.measures["last_row"] or 0) + 1).alias(_ROW),
-            F.lit(False).alias(_DELETED),
-        )
-        return union_all([kept.drop("_keeper"), added])
-
-    def _settle_unknown_members(self) -> None:
-        """Provide each unknown member that a changed row refers to, and those it refers to."""
-        uses = union_all(
-            self.live[table.name]
-            .where(column(fk.column) == _unknown(self.live[table.name].schema[fk.column].dataType))
-            .where(~column(fk.column).eqNullSafe(F.col(_ORIGINAL)[fk.column]))
-            .select(F.lit(fk.parent).alias("parent"), F.lit(fk.parent_column).alias("key"))
-            for table in self.schema
-            for fk in table.foreign_keys
+        grown = [table for table in self.schema if table.name in chosen.measures["grown"]]
+        self._give_one_parent_each(
+            {(domain.table, *domain.key): chosen.rows.select(name) for name, domain in domains.items()},
+            unknown_for=[fk for table in grown for fk in table.foreign_keys],
         )
-        needed = {(row.parent, row.key) for row in uses.distinct().collect()}
-        for table in reversed(self.schema):
-            if any(parent == table.name for parent, _ in needed):
-                needed |= {(fk.parent, fk.parent_column) for fk in table.foreign_keys}
-        wanted: dict[str, dict[str, DataFrame]] = {}
-        for parent, key in sorted(needed):
-            member = _unknown(self.live[parent].schema[key].dataType)
-            wanted.setdefault(parent, {})[key] = self.spark.range(1, numPartitions=1).select(member)
-        self._settle(wanted)
+        self._finish(chosen)
 
     def delete_bad_keys(self) -> None:
         """Delete rows with a null or surplus key, first those that are both."""
-        failing = self._failing("entity")
+        failing = self._failing(_ENTITY)
         if not failing:
             return
-        # A smaller table is allowed fewer errors, which takes a little off each deletion's gain.
+        # A smaller table is allowed fewer errors. That takes a little off each deletion's gain, and
+        # calls for a margin for the rows that the next step may delete.
         gain = how_many(columns(["is_null_key", "is_surplus"])) - self.threshold
-        chosen = self._choose(
-            (
-                pk_violation_rows(self.live[table.name], table.primary_key, _ROW).select(
-                    *_row_move(table, F.lit(None).cast("string"), gain)
-                )
-                for table in failing
-            ),
-            "entity",
+        with_margin = {
+            name: excess + 2 * self.threshold * self.excess[_REFERENTIAL].get(name, 0)
+            for name, excess in self.excess[_ENTITY].items()
+        }
+        moves = (
+            _row_moves(pk_violation_rows(self.tables[table.name], table.primary_key, ROW), table, gain)
+            for table in failing
         )
-        self._replace({table.name: self._edited(table, chosen, []) for table in failing})
-        self._audit()
+        chosen = self._choose(moves, with_margin)
+        self._for_each(failing, lambda copy: copy.edit(_moves_of(chosen, copy.table), {}))
+        self._finish(chosen)
 
     def mend_references(self) -> None:
         """Correct failing references one by one, or delete the rows that hold them."""
-        failing = self._failing("referential")
+        failing = self._failing(_REFERENTIAL)
         if not failing:
             return
-        chosen = self._choose(concurrently(self.spark, self._reference_moves, failing), "referential")
-        self._replace(
-            {
-                table.name: self._edited(table, chosen, bind(table.foreign_keys, self.live))
-                for table in failing
-            }
+        chosen = self._choose(
+            concurrently(self.spark, self._reference_moves, failing),
+            self.excess[_REFERENTIAL],
+            corrected=F.collect_set(F.concat("table_name", F.lit("."), "column_name")),
         )
-        self._settle_unknown_members()
-        self._audit()
+        corrected = {
+            table.name: [
+                fk
+                for fk in table.foreign_keys
+                if f"{table.name}.{fk.column}" in chosen.measures["corrected"]
+            ]
+            for table in failing
+        }
+        spellings = {name: self._spellings(name, keys) for name, keys in corrected.items()}
+        self._for_each(
+            failing, lambda copy: copy.edit(_moves_of(chosen, copy.table), spellings[copy.table.name])
+        )
+        self._give_one_parent_each({}, [fk for keys in corrected.values() for fk in keys])
+        self._finish(chosen)
+
+    def _parent_moves(self, domain: KeyDomain, value_name: str) -> DataFrame:
+        """Per referring table and value: what giving the value one parent row costs and mends."""
+        values = domain.census(self.tables).toDF(value_name, *domain.count_columns).dropna()
+        value, parent_rows = F.col(value_name), F.col("own_rows")
+        if isinstance(values.schema[value_name].dataType, StringType):
+            # A placeholder for a mere misspelling would leave the parent with near-duplicate keys.
+            known = values.where(parent_rows > 0).select(clean_code(value).alias("known"))
+            values = values.join(known, [clean_code(value) == known.known, parent_rows == 0], "anti")
+        gains = [
+            F.struct(F.lit(child.name).alias("table_name"), F.col(child_rows).alias("gain"))
+            for (child, _), child_rows in zip(domain.referrers, domain.count_columns[1:])
+        ]
+        moves = values.where(parent_rows != 1).select(
+            F.inline(F.array(*gains)),
+            F.abs(parent_rows - 1).alias("cost"),
+            F.xxhash64(value).alias(ROW),
+            F.when(parent_rows == 0, domain.table).alias("adds_to"),
+            value,
+        )
+        return moves.where(F.col("gain") >= F.col("cost"))
 
     def _reference_moves(self, table: TableKeys) -> DataFrame:
-        references = bind(table.foreign_keys, self.live)
-        rows, matches = with_parent_rows(self.live[table.name], references, [_ROW])
+        references = bind(table.foreign_keys, self.tables)
+        rows, matches = with_parent_rows(self.tables[table.name], references, [ROW])
         fails = [(ref.column, parent_rows != 1) for ref, parent_rows in zip(references, matches)]
         failures = how_many(failed for _, failed in fails)
-        is_leaf = all(fk.parent != table.name for other in self.schema for fk in other.foreign_keys)
         deletion_gain = failures - self.threshold * table.foreign_key_count
-        goes = any_of(failed for name, failed in fails if name in table.primary_key)
-        goes |= F.lit(is_leaf) & (deletion_gain > 1)
+        fixed = table.primary_key if self.may_correct else table.key_columns
+        goes = any_of(failed for name, failed in fails if name in fixed)
+        if all(fk.parent != table.name for other in self.schema for fk in other.foreign_keys):
+            goes |= deletion_gain > 1
         corrections = F.array_compact(F.array(*(F.when(failed, name) for name, failed in fails)))
-        moves = rows.where(failures > 0).withColumn(
-            "_corrected", F.explode_outer(F.when(~goes, corrections))
-        )
-        gain = F.when(goes, deletion_gain).otherwise(1.0)
-        return moves.select(*_row_move(table, F.col("_corrected"), gain))
-
-    def _edited(self, table: TableKeys, chosen: DataFrame, references: list[Reference]) -> DataFrame:
-        """The table's copy after its chosen moves; a move without a column deletes its row."""
-        edits = (
-            chosen.where(F.col("table_name") == table.name)
-            .groupBy(_ROW)
-            .agg(F.collect_set("column_name").alias("_corrected"))
+        return _row_moves(
+            rows.where(failures > 0),
+            table,
+            F.when(goes, deletion_gain).otherwise(1.0),
+            F.explode_outer(F.when(~goes, corrections)),
         )
-        copy = self.copies[table.name].rows
-        touched, untouched = copy.join(edits, _ROW), copy.join(edits, _ROW, "anti")
-        touched = touched.withColumn(_DELETED, F.size("_corrected") == 0)
-        referring = [reference.column for reference in references]
-        for reference in references:
-            name = reference.column
-            new_value = _unknown(copy.schema[name].dataType)
-            # One parent's spelling need not suit another parent of the same column.
-            if _is_text(reference) and referring.count(name) == 1:
-                spellings = respellings(self.live[table.name], reference).select("value", "new_value")
-                touched = spread_join(touched, spellings.toDF(name, "_respelled"), [name])
-                new_value = F.coalesce("_respelled", new_value)
-            is_chosen = F.array_contains("_corrected", name)
-            touched = touched.withColumn(name, F.when(is_chosen, new_value).otherwise(column(name)))
-            touched = touched.drop("_respelled")
-        return untouched.unionByName(touched.drop("_corrected"))
-
-    def actions(self, table: TableKeys) -> DataFrame:
-        """What turns the table into its copy. A row corrected and then deleted is just deleted."""
-        original, deleted = F.col(_ORIGINAL), F.col(_DELETED)
-        is_new, nothing = original.isNull(), F.lit(None).cast("string")
-
-        def action(kind: str, name: str | None = None) -> Column:
-            return F.struct(
-                F.lit(kind).alias("action"),
-                F.lit(name).cast("string").alias("column_name"),
-                (original[name].cast("string") if name else nothing).alias("old_value"),
-                (column(name).cast("string") if name else nothing).alias("new_value"),
-            )
 
-        applying = F.array(
-            F.when(is_new & ~deleted, action("add_parent")),
-            F.when(~is_new & deleted, action("delete_row")),
-            *(
-                F.when(
-                    ~is_new & ~deleted & ~column(name).eqNullSafe(original[name]),
-                    action("correct_key", name),
-                )
-                for name in table.key_columns
-            ),
-        )
-        key = [F.when(is_new, column(n)).otherwise(original[n]).alias(n) for n in table.key_columns]
-        return self.copies[table.name].rows.select(
-            F.lit(table.name).alias("table_name"),
-            original["_id"].alias(self.row_id),
-            F.to_json(F.struct(*key), {"ignoreNullFields": "false"}).alias("row_key"),
-            F.inline(F.array_compact(applying)),
-        )
+    def _spellings(self, name: str, keys: Sequence[ForeignKey]) -> dict[str, DataFrame | None]:
+        """Per corrected column, its respellings. A column with two parents gets none."""
+        rows, referring = self.tables[name], [fk.column for fk in keys]
+        spellings = dict.fromkeys(referring)
+        for reference in bind(keys, self.tables):
+            is_text = isinstance(rows.schema[reference.column].dataType, StringType)
+            if is_text and referring.count(reference.column) == 1:
+                spellings[reference.column] = respellings(rows, reference)
+        return spellings
+
+    def _give_one_parent_each(
+        self, values: Mapping[tuple[str, str], DataFrame], unknown_for: Iterable[ForeignKey]
+    ) -> None:
+        """Settle the values of each ``(table, column)``, and the given keys' unknown members.
+
+        An unknown member is a row too, so its own references need unknown members in turn.
+        """
+        wanted = {target: [rows] for target, rows in values.items()}
+        pending = list(unknown_for)
+        while pending:
+            fk = pending.pop()
+            target, parent = (fk.parent, fk.parent_column), self.copies[fk.parent]
+            if target not in self.with_unknown_member:
+                self.with_unknown_member.add(target)
+                wanted.setdefault(target, []).append(parent.unknown_member(fk.parent_column))
+                pending += parent.table.foreign_keys
+
+        def settle(copy: WorkingCopy) -> None:
+            for (name, key), parts in wanted.items():
+                if name == copy.table.name:
+                    copy.keep_one_row_each(key, union_all(part.toDF("value") for part in parts))
+
+        self._for_each(self.schema, settle)
+
+    def _choose(
+        self, moves: Iterable[DataFrame], excess: Mapping[str, float], **measures: Column
+    ) -> Staged:
+        """Per table, the moves of best gain per cost that just cover its excess."""
+        gain, earlier = F.col("gain"), F.col("sum_before")
+        ranked = union_all(moves).where(gain > 0).withColumn("rank", -gain / F.col("cost"))
+        needed = F.create_map(*(F.lit(part) for item in excess.items() for part in item))
+        summed = with_running_sums(ranked, "gain", ["rank", ROW], ["table_name"])
+        is_needed = (earlier < needed[F.col("table_name")]) | (earlier == 0)
+        return stage(summed.where(is_needed), **measures)
+
+    def _failing(self, kind: str) -> list[TableKeys]:
+        return [table for table in self.schema if table.name in self.excess[kind]]
+
+    def _for_each(self, tables: Schema, change: Callable[[WorkingCopy], None]) -> None:
+        concurrently(self.spark, change, [self.copies[table.name] for table in tables])
 
+    def _finish(self, chosen: Staged) -> None:
+        chosen.discard()
+        for copy in self.copies.values():
+            copy.discard_earlier_versions()
+        self.excess = self._audit()
 
-def _is_text(reference: Reference) -> bool:
-    return isinstance(reference.parent_keys.schema["value"].dataType, T.StringType)
+    def _audit(self) -> dict[str, dict[str, float]]:
+        rows = F.col("row_count")
+        bases = {_ENTITY: rows, _REFERENTIAL: rows * F.col("foreign_keys")}
+        excess = {
+            kind: F.when(
+                exceeds(F.col(f"{kind}Error"), self.threshold),
+                F.col(f"{kind}_errors") - self.threshold * base,
+            )
+            for kind, base in bases.items()
+        }
+        rates = error_rates(table_counts(key_counts(self.tables, self.schema)))
+        per_table = rates.withColumns(excess).collect()
+        return {
+            kind: {row.table_name: float(row[kind]) for row in per_table if row[kind] is not None}
+            for kind in bases
+        }
 
 
-def _row_move(table: TableKeys, corrected: Column, gain: Column) -> list[Column]:
-    return [
+def _row_moves(
+    rows: DataFrame, table: TableKeys, gain: Column, corrected: Column | None = None
+) -> DataFrame:
+    """Moves that each correct one column of a row or, without a column, delete it."""
+    corrected = F.lit(None).cast("string") if corrected is None else corrected
+    return rows.select(
         F.lit(table.name).alias("table_name"),
-        F.col(_ROW),
-        corrected.alias("column_name"),
         gain.alias("gain"),
         F.lit(1).alias("cost"),
-    ]
+        ROW,
+        corrected.alias("column_name"),
+    )
+
+
+def _moves_of(chosen: Staged, table: TableKeys) -> DataFrame:
+    return chosen.rows.where(F.col("table_name") == table.name)

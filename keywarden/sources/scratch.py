@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -19,6 +21,8 @@ from keywarden.sources.filesystem import FreshFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staged_folders: set[FreshFolder] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -49,16 +53,36 @@ class Staged:
 
     def discard(self) -> None:
         """Free the table's storage. ``rows`` cannot be read afterwards."""
-        self.folder.remove()
+        _discard(self.folder)
+
+
+def _discard(folder: FreshFolder) -> None:
+    folder.remove()
+    _staged_folders.discard(folder)
 
 
 def stage(rows: DataFrame, **measures: Column) -> Staged:
     """Compute ``rows`` once into the shared folder, taking the given aggregates on the way."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
+    _staged_folders.add(folder)
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     rows.observe(observation, F.count("*").alias("_rows"), *named).write.parquet(folder.path)
     observed = dict(observation.get)
     written = spark.read.schema(rows.schema).parquet(folder.path)
     return Staged(written, observed.pop("_rows"), observed, folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, when the block ends, every table that this process staged while it ran.
+
+    A lazy result may still read staged tables, so write or collect results inside the block.
+    """
+    earlier = set(_staged_folders)
+    try:
+        yield
+    finally:
+        for folder in _staged_folders - earlier:
+            _discard(folder)

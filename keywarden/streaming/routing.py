@@ -21,11 +21,7 @@ from keywarden.streaming.runner import start_job, start_keyed_job
 
 
 def quarantine_stream(
-    stream: DataFrame,
-    references: Sequence[Reference],
-    store: ResultStore,
-    row_id: str = "row_id",
-    every: str | None = None,
+    stream: DataFrame, references: Sequence[Reference], store: ResultStore, every: str | None = None
 ) -> StreamingQuery:
     """Append rows whose references all hold to 'accepted', and the others to 'quarantine'.
 
@@ -33,7 +29,7 @@ def quarantine_stream(
     """
 
     def route(batch: DataFrame, draft: Draft) -> None:
-        judged = with_failed_columns(batch, references, row_id)
+        judged = with_failed_columns(batch, references)
         draft.route(
             judged,
             to=F.when(F.col("failed_columns") == "", ACCEPTED).otherwise(QUARANTINE),

@@ -24,6 +24,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -52,11 +53,7 @@ def start_job(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _publish_once(store, batch_id, lambda draft: handle(batch, draft))
-        finally:
-            batch.unpersist()
+        _publish_once(store, batch_id, lambda draft: handle(batch, draft))
 
     return _start(stream, store, on_batch, "append", every)
 
