@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keywarden.functions.columns import union_all
+from keywarden.functions.rates import truncated
 from keywarden.functions.times import month_of
 from keywarden.jobs import sql
 from keywarden.jobs.carrier import (
@@ -36,7 +37,7 @@ from keywarden.operators.declarations import parse_declarations
 from keywarden.operators.estate import catalog_columns, mark_key_columns
 from keywarden.plans import audit as plan
 from keywarden.plans.gate import gate_batches
-from keywarden.plans.incremental import audit_load
+from keywarden.plans.incremental import audit_load, report_history
 from keywarden.plans.resumable import resume_audit
 from keywarden.sources.tables import ParquetDatabase
 
@@ -164,20 +165,28 @@ def _carrier_counts(spark: SparkSession, data_dir: str, *schema: TableKeys) -> D
 
 
 def error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every table's exact entity and referential error rates, over all the carrier's keys."""
+    """Give every table's entity and referential error rates, exact and cut to one decimal."""
     rates = scoring.error_rates(_carrier_counts(spark, data_dir, *CARRIER_SCHEMA))
-    return rates.select(F.col("table_name").alias("tableName"), *scoring.RATES)
+    return rates.select(
+        F.col("table_name").alias("tableName"),
+        F.col("entityError").alias("entity_rate"),
+        F.col("referentialError").alias("referential_rate"),
+        *(truncated(F.col(name)).alias(name) for name in scoring.RATES),
+    )
 
 
 ERROR_RATES_SQL = f"""
-    SELECT tableName, entity AS entityError, referential AS referentialError
+    SELECT tableName, entity AS entity_rate, referential AS referential_rate,
+        {sql.truncated("entity")} AS entityError, {sql.truncated("referential")} AS referentialError
     FROM ({sql.rates(sql.counts(CARRIER_SCHEMA))})
 """
 
 
 def threshold_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass or fail every table by its exact rates, at a lenient threshold of 5%."""
-    return scoring.threshold_verdict(error_rates(spark, data_dir), 0.05)
+    rates = scoring.error_rates(_carrier_counts(spark, data_dir, *CARRIER_SCHEMA))
+    named = rates.select(F.col("table_name").alias("tableName"), *scoring.RATES)
+    return scoring.threshold_verdict(named, 0.05)
 
 
 THRESHOLD_VERDICT_SQL = sql.report(sql.counts(CARRIER_SCHEMA), 0.05)
@@ -252,15 +261,11 @@ def audit_incremental(
     tables, store = read_tables(spark, data_dir, _LOADED_KEYS), output_store(spark, output_dir)
     loaded_at = F.col("loaded_at")
     months = union_all(rows.select(month_of(loaded_at).alias("month")) for rows in tables.values())
-    leading = ["load_id", "tableName", "row_count"]
-    history = None
     for (month,) in sorted(months.distinct().collect()):
         is_due = (loaded_at >= F.lit(month)) & (loaded_at < F.add_months(F.lit(month), 1))
         load = {name: rows.where(is_due) for name, rows in tables.items()}
-        history = audit_load(load, month.isoformat(), _LOADED_KEYS, store)
-    if history is None:
-        no_load = table_counts(key_counts(tables, _LOADED_KEYS)).withColumn("load_id", F.lit(None))
-        history = scoring.report(no_load, leading=leading).limit(0)
+        audit_load(load, month.isoformat(), _LOADED_KEYS, store)
+    history = report_history(store)
     return history.select(F.col("load_id").cast("date").alias("load_month"), *history.columns[1:])
 
 

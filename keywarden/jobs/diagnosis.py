@@ -89,7 +89,8 @@ def orphan_key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORPHAN_KEY_GAPS_SQL = """
-    SELECT below_key, above_key, min(shipment_no) AS first_missing, max(shipment_no) AS last_missing,
+    SELECT below_key, above_key,
+        min(shipment_no) AS first_missing, max(shipment_no) AS last_missing,
         count(DISTINCT shipment_no) AS orphan_keys, count(*) AS orphan_rows
     FROM (
         SELECT shipment_no,

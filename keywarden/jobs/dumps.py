@@ -35,7 +35,8 @@ LOAD_DUMP_TABLES_SQL = r"""
     WITH inserts AS (
         SELECT line_id, dump_name,
             regexp_replace(
-                trim(regexp_replace(line_text, '[ \t\r]+', ' ', 'g'), ' '), ' ?([(),;]) ?', '\1', 'g'
+                trim(regexp_replace(line_text, '[ \t\r]+', ' ', 'g'), ' '),
+                ' ?([(),;]) ?', '\1', 'g'
             ).translate('ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS tidy
         FROM dump_lines WHERE tidy LIKE 'insert%'
     ),

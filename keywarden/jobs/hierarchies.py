@@ -20,7 +20,9 @@ from keywarden.jobs.carrier import (
     read_tables,
 )
 from keywarden.operators import hierarchy
-from keywarden.plans import closure
+from keywarden.plans.cascade import cascade_delete
+from keywarden.plans.extract import closed_subset
+from keywarden.plans.purge import purge
 
 CASCADING_KEYS = (
     ACCOUNTS.only("parent_account_no"),
@@ -57,7 +59,8 @@ ACCOUNT_CHAIN_CHECK_SQL = f"""
             0 AS hops, row_id AS end_row_id
         FROM links WHERE owner IS NULL
         UNION ALL
-        SELECT l.row_id, outcome, hops + 1, end_row_id FROM walks w JOIN links l ON l.owner = w.row_id
+        SELECT l.row_id, outcome, hops + 1, end_row_id
+        FROM walks w JOIN links l ON l.owner = w.row_id
     )
     SELECT row_id, account_no, coalesce(outcome, 'cycle') AS outcome, hops, end_row_id
     FROM links LEFT JOIN walks USING (row_id)
@@ -119,7 +122,7 @@ DUPLICATE_ACCOUNT_CLUSTERS_SQL = f"""
 def cascade_delete_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every row that must go along if the closed accounts are deleted."""
     tables = read_tables(spark, data_dir, CASCADING_KEYS)
-    return closure.cascade_delete(tables, CASCADING_KEYS, "accounts", F.col("status") == "closed")
+    return cascade_delete(tables, CASCADING_KEYS, "accounts", F.col("status") == "closed")
 
 
 CASCADE_DELETE_IMPACT_SQL = """
@@ -156,7 +159,7 @@ def purge_until_consistent(
     """Store a copy of the database without bad rows or anything that depends on them."""
     tables = read_tables(spark, data_dir, ENFORCEABLE_KEYS)
     store = output_store(spark, output_dir)
-    return closure.purge(tables, ENFORCEABLE_KEYS, store, optional=["accounts.parent_account_no"])
+    return purge(tables, ENFORCEABLE_KEYS, store, optional=["accounts.parent_account_no"])
 
 
 _UNIQUELY_KEYED = ", ".join(
@@ -207,7 +210,7 @@ def extract_closed_subset(
     """Store one feed's scans with every parent row they need, to reproduce its errors in small."""
     schema = [table for table in ENFORCEABLE_KEYS if table is not PARCELS]
     tables, store = read_tables(spark, data_dir, schema), output_store(spark, output_dir)
-    return closure.closed_subset(tables, schema, {"scans": F.col("feed") == feed}, store)
+    return closed_subset(tables, schema, {"scans": F.col("feed") == feed}, store)
 
 
 EXTRACT_CLOSED_SUBSET_SQL = """

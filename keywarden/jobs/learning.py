@@ -1,4 +1,7 @@
-"""Models of the carrier's key errors. Each job saves what it learnt for later runs."""
+"""Models of the carrier's key errors. Each job saves what it learnt for later runs.
+
+SQL cannot state what a model learns, so the statements here cover only the other columns.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keywarden.functions.text import clean_code
 from keywarden.functions.times import day_of, seconds_between
+from keywarden.jobs import sql
 from keywarden.jobs.carrier import (
     SCANS,
     estate_declarations,
@@ -37,6 +41,20 @@ def learn_key_roles(spark: SparkSession, data_dir: str, output_dir: str | None =
     return key_roles.predict_key_roles(model, described)
 
 
+KEY_ROLE_LABELS_SQL = f"""
+    WITH {sql.ESTATE},
+    firsts AS (
+        SELECT db_name, lower(table_name) AS table_name, min(line_id) AS line FROM tags GROUP BY ALL
+    )
+    SELECT db_name, table_name, column_name,
+        CASE WHEN line IS NULL THEN 'unlabelled' WHEN line % 5 = 0 THEN 'test' ELSE 'train' END
+            AS split,
+        if(line IS NULL, NULL, coalesce(max(role), 'none')) AS label
+    FROM listed NATURAL LEFT JOIN firsts NATURAL LEFT JOIN keys
+    GROUP BY db_name, table_name, column_name, line
+"""
+
+
 def _learn_outcome(examples: DataFrame, outcome: str, output_dir: str | None) -> DataFrame:
     examples = stage(examples).rows
     model = triage.fit_outcome(examples, outcome, output_store(examples.sparkSession, output_dir))
@@ -49,21 +67,30 @@ def learn_orphan_recovery(
     """Predict whether a scan that arrives as an orphan will get its shipment later."""
     scans, (shipment,) = read_child(spark, data_dir, SCANS.only("shipment_no"))
     loaded_at = F.col("loaded_at")
+    hours_in_transit = seconds_between(F.col("scanned_at"), loaded_at) / 3600
     facts = {
         "feed": F.col("feed"),
         "device": F.col("device"),
         "scan_type": F.col("scan_type"),
-        "upload_delay": classifier.magnitude(seconds_between(F.col("scanned_at"), loaded_at) / 3600),
+        "upload_delay": classifier.magnitude(hours_in_transit),
         "account_length": F.length(F.col("account_no").cast("string")),
         "depot_length": F.length(clean_code(F.col("depot_code"))),
         "has_piece": F.col("piece_no").isNotNull(),
     }
     split = F.when(day_of(loaded_at) < F.lit(FIRST_TEST_DAY), "train").otherwise("test")
-    orphans = triage.arriving_orphans(scans, shipment, "loaded_at", facts).withColumn("split", split)
-    judged = _learn_outcome(orphans, "recovered", output_dir)
+    orphans = triage.arriving_orphans(scans, shipment, "loaded_at", facts)
+    judged = _learn_outcome(orphans.withColumn("split", split), "recovered", output_dir)
     return judged.select("row_id", "split", "recovered", "probability")
 
 
+ORPHAN_LABELS_SQL = """
+    SELECT s.row_id, if(s.loaded_at < '2025-03-01', 'train', 'test') AS split,
+        count(p.row_id) > 0 AS recovered
+    FROM scans s LEFT JOIN shipments p USING (shipment_no) WHERE shipment_no IS NOT NULL
+    GROUP BY ALL HAVING count(*) FILTER (p.loaded_at <= s.loaded_at) = 0
+"""
+
+
 def learn_copy_or_collision(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -85,6 +112,21 @@ def learn_copy_or_collision(
     return judged.select("row_id", "first_row_id", "split", "same_entity", "probability")
 
 
+PAIR_LABELS_SQL = """
+    SELECT row_id, first_row_id,
+        CASE WHEN same_entity IS NULL THEN 'unlabelled' WHEN first_row_id % 3 = 0 THEN 'test'
+             ELSE 'train' END AS split,
+        same_entity
+    FROM (
+        SELECT row_id, first(row_id) OVER copies AS first_row_id,
+            nullif(tax_ref, '') = nullif(first(tax_ref) OVER copies, '') AS same_entity
+        FROM accounts WHERE account_no IS NOT NULL
+        WINDOW copies AS (PARTITION BY account_no ORDER BY row_id)
+    )
+    WHERE row_id <> first_row_id
+"""
+
+
 def _dated(scans: DataFrame) -> DataFrame:
     return scans.withColumn("load_date", day_of(F.col("loaded_at")))
 
@@ -99,6 +141,13 @@ def learn_batch_anomalies(
     return anomalies.flag_anomalies(days, baselines, "feed")
 
 
+DAILY_COUNTS_SQL = f"""
+    SELECT feed, loaded_at::DATE AS load_date, count(*) AS row_count,
+        count(*) FILTER (failures > 0) AS failing_rows
+    FROM ({sql.SCAN_FAILURES}) GROUP BY ALL
+"""
+
+
 def learn_error_rules(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -127,7 +127,7 @@ REPAIR_TEXT_FOREIGN_KEYS_SQL = f"""
 
 
 def suggest_parents_for_typos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each unknown waybill on a parcel, suggest the shipment's that is one typing error away."""
+    """For each unknown waybill on a parcel, suggest a known one that is one typing error away."""
     parcels, shipments = read(spark, data_dir, "parcels", "shipments")
     suggestions = one_edit_suggestions(parcels, Reference("waybill", shipments, "waybill"))
     return suggestions.withColumnsRenamed({"value": "waybill", "child_rows": "orphan_rows"})

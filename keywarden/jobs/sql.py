@@ -18,7 +18,8 @@ JUDGED_SCANS = """
 
 # Each scan with its number of failing references.
 SCAN_FAILURES = f"""
-    SELECT *, (shipment_rows <> 1)::INT + (account_rows <> 1)::INT + (depot_rows <> 1)::INT AS failures
+    SELECT *,
+        (shipment_rows <> 1)::INT + (account_rows <> 1)::INT + (depot_rows <> 1)::INT AS failures
     FROM ({JUDGED_SCANS})
 """
 
@@ -95,7 +96,9 @@ def union(statements: Iterable[str]) -> str:
 def _failing(table: TableKeys, fk: ForeignKey, matches: str) -> str:
     return f"""(
         SELECT count(*) FROM {table.name} c
-        WHERE (SELECT count(*) FROM {fk.parent} p WHERE p.{fk.parent_column} = c.{fk.column}) {matches}
+        WHERE (
+            SELECT count(*) FROM {fk.parent} p WHERE p.{fk.parent_column} = c.{fk.column}
+        ) {matches}
     )"""
 
 
@@ -120,7 +123,8 @@ def counts(schema: Schema) -> str:
             FROM {table.name}
         """)
     return f"""
-        SELECT *, null_rows + surplus_rows AS entity_errors, orphans + ambiguous AS referential_errors
+        SELECT *, null_rows + surplus_rows AS entity_errors,
+            orphans + ambiguous AS referential_errors
         FROM ({union(per_table)})
     """
 

@@ -85,7 +85,8 @@ def stream_hourly_verdicts(
 
 
 STREAM_HOURLY_VERDICTS_SQL = f"""
-    SELECT * EXCLUDE (rate), {sql.truncated("rate")} AS referentialError, if(rate > 1, 'N', 'Y') AS OK
+    SELECT * EXCLUDE (rate), {sql.truncated("rate")} AS referentialError,
+        if(rate > 1, 'N', 'Y') AS OK
     FROM (
         SELECT date_trunc('hour', scanned_at) AS hour_start, count(*) AS row_count,
             sum(failures)::BIGINT AS referential_errors,
@@ -109,7 +110,8 @@ def stream_quarantine(
             store,
         )
     routed = union_all(
-        store.history(name).withColumn("destination", F.lit(name)) for name in (ACCEPTED, QUARANTINE)
+        store.history(name).withColumn("destination", F.lit(name))
+        for name in (ACCEPTED, QUARANTINE)
     )
     return routed.select("row_id", "destination", "failed_columns").fillna("", "failed_columns")
 

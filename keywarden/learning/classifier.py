@@ -59,7 +59,8 @@ def fit(examples: DataFrame, label: Column, store: ResultStore, classes: int = 2
         F.lit(1.0).alias("weight"),
     )
     if seen.measures["lowest"] != seen.measures["highest"]:
-        training = training.unionByName(seen.rows).coalesce(seen.row_count // _EXAMPLES_PER_TASK + 1)
+        tasks = seen.row_count // _EXAMPLES_PER_TASK + 1
+        training = training.unionByName(seen.rows).coalesce(tasks)
     hashing = HashingTF(inputCol="_words", outputCol="_features", numFeatures=HASHED_TRAITS)
     regression = LogisticRegression(
         featuresCol="_features",

@@ -7,7 +7,6 @@ Every candidate is weighed exactly, on counts per combination of attributes rath
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -64,6 +63,7 @@ def learn_rules(
     ]
     is_fixed = F.array(*(F.grouping(name) == 0 for name in columns(attributes))).alias("_fixed")
     rows, failing = F.col("row_count"), F.col("failing_rows")
+    conditions = F.size(F.array_remove("_fixed", False))
     rules = []
     while len(rules) < max_rules and 0 < left["failing_rows"] < left["row_count"]:
         usual = left["failing_rows"] / left["row_count"]
@@ -72,7 +72,7 @@ def learn_rules(
             unexplained.groupingSets(subsets, *columns(attributes))
             .agg(is_fixed, *(amount.alias(name) for name, amount in sums.items()))
             .where((failing >= min(MIN_LIFT * usual, 1.0) * rows) & (evidence >= MIN_EVIDENCE))
-            .orderBy(evidence.desc(), F.size(F.array_remove("_fixed", False)), "_fixed", *attributes)
+            .orderBy(evidence.desc(), conditions, "_fixed", *attributes)
             .first()
         )
         if best is None:
@@ -88,7 +88,7 @@ def _evidence(rows: Column, failing: Column, usual: float) -> Column:
     """How much likelier a group's counts are under its own share than under the usual one."""
 
     def part(count: Column, expected_share: float) -> Column:
-        return F.when(count > 0, count * (F.log(count / rows) - math.log(expected_share))).otherwise(0)
+        return F.when(count > 0, count * F.log(count / rows / expected_share)).otherwise(0)
 
     return part(failing, usual) + part(rows - failing, 1 - usual)
 

@@ -72,8 +72,9 @@ def copy_pairs(
     own, first = F.col("_own"), F.col("_first")
     facts = {name: own[name] == first[name] for name in [*texts, *codes]}
     for name in texts:
-        pairs = pairs.withColumn(f"_alike_{name}", trigram_similarity(own[name], first[name]))
-        facts |= {f"{name}>{level}": column(f"_alike_{name}") > level for level in SIMILARITY_LEVELS}
+        alike = f"_alike_{name}"
+        pairs = pairs.withColumn(alike, trigram_similarity(own[name], first[name]))
+        facts |= {f"{name}>{level}": column(alike) > level for level in SIMILARITY_LEVELS}
     own_witness, first_witness = (
         F.nullif(side[witness].cast("string"), F.lit("")) for side in (own, first)
     )

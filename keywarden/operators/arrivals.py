@@ -86,13 +86,11 @@ def batch_counts(
     entity_errors = F.when(any_null(key), rows).otherwise(0) + rows - 1
     findings = [copies.select(*batch, rows, entity_errors.alias("entity_errors"))]
     for reference in references:
-        census = key_census(
-            {
-                "children": child.select(reference.value_in(child), day, column(source)),
-                "parents": reference.parent.select(column(reference.parent_column), day, F.lit(None)),
-            },
-            ["value", "load_date", source],
-        )
+        sides = {
+            "children": child.select(reference.value_in(child), day, column(source)),
+            "parents": reference.parent.select(column(reference.parent_column), day, F.lit(None)),
+        }
+        census = key_census(sides, ["value", "load_date", source])
         parents = F.sum("parents").over(Window.partitionBy("value").orderBy("load_date"))
         errors = F.when(F.col("value").isNull() | (parents != 1), F.col("children"))
         findings.append(census.select(*batch, errors.alias("referential_errors")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keywarden.functions.columns import column, columns
 from keywarden.operators.census import key_census
 from keywarden.operators.referential import Reference, match_status
-from keywarden.operators.skew import spread_join
+from keywarden.operators.skew import sized, spread_join
 
 LAST_CHANGE = "last_change_id"
 IS_DELETED = "is_deleted"
@@ -33,7 +33,7 @@ class ChangeLog:
     delete: str = "D"
 
     def latest(self, changes: DataFrame) -> DataFrame:
-        """The change that counts for each row: its values, ``last_change_id`` and ``is_deleted``."""
+        """Each row's newest change: its values, ``last_change_id`` and ``is_deleted``."""
         change = F.struct(
             *columns(self.values),
             column(self.position).cast("bigint").alias(LAST_CHANGE),
@@ -89,4 +89,4 @@ def status_changes(
         )
     )
     rows = child.select(*columns([row_id, reference.column]))
-    return spread_join(rows, affected, [reference.column], "inner")
+    return spread_join(rows, sized(affected), [reference.column], "inner")

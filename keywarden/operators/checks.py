@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from keywarden.functions.columns import any_null, column, columns, total, union_all
 from keywarden.model import AuditError, ForeignKey, Schema, TableKeys, Tables
 from keywarden.operators.census import key_census
+from keywarden.session import concurrently
 
 # The columns of :func:`key_counts`: what describes a key, and what is counted for it.
 KEY_LABELS = ("table_name", "foreign_keys", "role", "key_columns", "parent")
@@ -100,7 +101,9 @@ def key_counts(tables: Tables, schema: Schema, by: Sequence[str] = ()) -> DataFr
     ``orphans`` includes ``null_rows``. With ``by``, columns that all tables have, every group of
     rows is audited as a database of its own.
     """
-    return tally([(domain, domain.census(tables, by)) for domain in key_domains(schema)], by)
+    domains = key_domains(schema)
+    spark = tables[domains[0].table].sparkSession
+    return tally(concurrently(spark, lambda each: (each, each.census(tables, by)), domains), by)
 
 
 def tally(censuses: Sequence[tuple[KeyDomain, DataFrame]], by: Sequence[str] = ()) -> DataFrame:

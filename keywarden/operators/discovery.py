@@ -114,9 +114,13 @@ def _containment(
         .groupBy(found_in)
         .agg(*(F.sum(column(name)).alias(name) for name in sources))
     )
+    each_target = F.explode(F.map_from_arrays(F.lit(target_names), "found_in"))
     return (
         per_mix_of_targets.unpivot("found_in", columns(sources), "child", "rows")
-        .select("*", F.explode(F.map_from_arrays(F.lit(target_names), "found_in")))
-        .groupBy("child", F.col("key").alias("parent"))
-        .agg(total("rows").alias("filled_rows"), total("rows", F.col("value")).alias("matched_rows"))
+        .select("*", each_target.alias("parent", "is_found"))
+        .groupBy("child", "parent")
+        .agg(
+            total("rows").alias("filled_rows"),
+            total("rows", F.col("is_found")).alias("matched_rows"),
+        )
     )

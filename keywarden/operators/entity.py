@@ -11,7 +11,7 @@ from keywarden.functions.columns import any_null, column, columns, names_where,
 from keywarden.functions.rates import percent
 from keywarden.functions.text import clean_code
 from keywarden.model import Schema, Tables
-from keywarden.operators.skew import spread_join
+from keywarden.operators.skew import sized, spread_join
 
 
 def row_count(rows: DataFrame) -> DataFrame:
@@ -52,7 +52,9 @@ def null_key_patterns(tables: Tables, schema: Schema) -> DataFrame:
     return shares.where(F.col("null_columns") != "")
 
 
-def with_copies(rows: DataFrame, key: Sequence[str], how: str = "left", **facts: Column) -> DataFrame:
+def with_copies(
+    rows: DataFrame, key: Sequence[str], how: str = "left", **facts: Column
+) -> DataFrame:
     """Add ``copies``, the number of rows with the same key, and further aggregates over them.
 
     Null equals null. Only repeated keys are joined back, which keeps that side small: ``facts``
@@ -61,7 +63,7 @@ def with_copies(rows: DataFrame, key: Sequence[str], how: str = "left", **facts:
     """
     aggregates = [fact.alias(name) for name, fact in {"copies": F.count("*"), **facts}.items()]
     repeated = rows.groupBy(*columns(key)).agg(*aggregates).where(F.col("copies") > 1)
-    joined = spread_join(rows, repeated, key, how, null_safe=True)
+    joined = spread_join(rows, sized(repeated), key, how, null_safe=True)
     return joined.withColumn("copies", F.coalesce("copies", F.lit(1)))
 
 
@@ -99,7 +101,7 @@ def duplicate_conflicts(
     compared columns; rows with a null key are left out.
     """
     keyed = rows.select(*columns([row_id, *key, *compared])).where(~any_null(key))
-    copies = spread_join(keyed, duplicate_key_groups(keyed, key, "_rows"), key, "semi")
+    copies = spread_join(keyed, sized(duplicate_key_groups(keyed, key, "_rows")), key, "semi")
     versions = copies.groupBy(*columns([*key, *compared])).agg(F.count("*").alias("_rows"))
 
     def differs(value: Column) -> Column:

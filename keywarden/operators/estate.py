@@ -8,6 +8,7 @@ ignore case and are returned in lower case, and repeats count once.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,12 +48,13 @@ def listed_columns(catalog: DataFrame, by: Sequence[str] = DATABASE) -> DataFram
 def catalog_columns(spark: SparkSession, tables: Tables) -> DataFrame:
     """The catalog of live tables, from their schemas alone."""
     described = [
-        (name, field.name, ordinal, field.dataType.simpleString())
+        [name, field.name, str(ordinal), field.dataType.simpleString()]
         for name, rows in tables.items()
         for ordinal, field in enumerate(rows.schema, start=1)
     ]
-    layout = "table_name string, column_name string, ordinal int, data_type string"
-    return _lowered(spark.createDataFrame(described, layout))
+    listed = spark.tvf.explode(F.from_json(F.lit(json.dumps(described)), "array<array<string>>"))
+    parts = listed.selectExpr("col[0]", "col[1]", "int(col[2])", "col[3]")
+    return _lowered(parts.toDF(*_COLUMN, "ordinal", "data_type"))
 
 
 def mark_key_columns(
@@ -151,7 +153,8 @@ def declaration_coverage(
     listed, declared, keyed = map(F.col, flags)
     merged = [(F.count_if(flag) > 0).alias(flag) for flag in flags]
     per_column = _lowered(facts).groupBy(*by, *_COLUMN).agg(*merged)
-    per_table = per_column.withColumn("keyed", keyed & listed).groupBy(*by, "table_name").agg(*merged)
+    per_column = per_column.withColumn("keyed", keyed & listed)
+    per_table = per_column.groupBy(*by, "table_name").agg(*merged)
     return per_table.groupBy(*by).agg(
         F.count_if(listed).alias("listed_tables"),
         F.count_if(declared).alias("declared_tables"),

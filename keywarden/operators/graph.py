@@ -4,6 +4,10 @@ Every pass doubles the distance covered, so a chain of a million rows takes abou
 instead of a million. Each pass is written to the shared folder, which keeps plans short and lets a
 job survive lost executors. Many nodes come to point at the same few, so all joins are spread.
 
+Where nodes have several edges, jumping over a node pairs all that lead in with all that lead out.
+Each pass therefore has a budget of rows, and what exceeds it is walked one step at a time instead.
+That can cost passes, but never changes a result.
+
 Nodes are in a column ``node`` and edges lead from ``node`` to ``next``. Where a function takes
 ``by``, those columns split the rows into separate graphs.
 """
@@ -16,9 +20,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keywarden.functions.columns import union_all
+from keywarden.operators.census import key_census
 from keywarden.operators.skew import spread_join
 from keywarden.sources.scratch import Staged, stage
 
+# A pass may form this many times the rows it starts from, and always at least this many rows.
+PASS_GROWTH = 4
+MIN_PASS_BUDGET = 2_000_000
+
+_MAX_PARTS = 16
+
+
+def _budget(row_count: int) -> int:
+    return max(PASS_GROWTH * row_count, MIN_PASS_BUDGET)
+
 
 def _step(
     rows: DataFrame, onward: DataFrame, by: Sequence[str] = (), how: str = "inner"
@@ -35,6 +50,11 @@ def _advance(previous: Staged, rows: DataFrame, **measures: Column) -> Staged:
     return following
 
 
+def _gathered(parts: list[DataFrame]) -> list[DataFrame]:
+    """The same rows in fewer parts once there are many, so that plans don't grow with each pass."""
+    return parts if len(parts) < _MAX_PARTS else [stage(union_all(parts)).rows]
+
+
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow single links to their end: ``(node, end, hops)``, both null if the walk never ends.
 
@@ -92,74 +112,113 @@ def cycle_members(links: DataFrame) -> DataFrame:
 def longest_walks(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The length of the longest walk from each node that has edges: ``(node, steps)``.
 
-    Nodes that lie on a cycle or reach one are left out. After k passes the state holds the pairs
-    joined by a walk of exactly 2^k steps; a node is settled in the pass that leaves it without one.
+    Nodes that lie on a cycle or reach one are left out. The state holds the walks that go on, and
+    per node one row without ``next``: its longest walk that has ended, and how many are ``open``.
+    A node is settled once none is.
     """
-    is_pair = F.col("next").isNotNull()
-    state = stage(edges.select(*by, "node", "next").distinct())
-    pairs, pair_count, span = state.rows, state.row_count, 1
-    settled = [pairs.select(*by, "node", F.lit(0).cast("bigint").alias("steps")).limit(0)]
-    while pair_count:
-        walks = _step(pairs, union_all([pairs, *settled]), by, "left").select(
-            *by,
-            "node",
-            F.col("then_next").alias("next"),
-            (F.coalesce("then_steps", F.lit(0)) + span).alias("steps"),
+    node, is_open, open_walks = [*by, "node"], F.col("next").isNotNull(), F.col("open")
+
+    def summarized(walks: DataFrame) -> Staged:
+        longest = walks.groupBy(*node, "next").agg(F.max("steps").alias("steps"))
+        per_node = longest.groupBy(*node).agg(
+            F.max(F.when(~is_open, F.col("steps"))).alias("steps"), F.count("next").alias("open")
         )
-        ended = (
-            walks.groupBy(*by, "node")
-            .agg(F.max("steps").alias("steps"), F.count("next").alias("open"))
-            .where(F.col("open") == 0)
-            .drop("open")
+        return stage(
+            union_all([longest.where(is_open), per_node]),
+            open=F.count("next"),
+            widest=F.max(open_walks),
+            settled=F.count_if(open_walks == 0),
         )
-        longer = walks.where(is_pair).drop("steps").distinct()
-        state = stage(union_all([longer, ended]), pairs=F.count("next"))
-        pairs, pair_count = state.rows.where(is_pair).drop("steps"), state.measures["pairs"]
-        # Lengths have no gaps, so after a pass that settles no node, only endless walks are left.
-        if pair_count == state.row_count:
+
+    state = summarized(edges.select(*node, "next", F.lit(1).cast("double").alias("steps")))
+    budget, settled = _budget(state.measures["open"]), [state.rows.limit(0)]
+    while state.measures["open"]:
+        walks, unsettled = state.rows.where(is_open), state.rows.where(open_walks > 0)
+        onward, max_width = walks, budget // state.measures["open"]
+        if state.measures["widest"] > max_width:
+            wide = state.rows.where(open_walks > max_width).select(*node)
+            halts = wide.withColumns({"next": F.col("node"), "steps": F.lit(0)})
+            onward = union_all([spread_join(walks, wide, node, "anti"), halts])
+        longer = _step(walks, union_all([onward, unsettled, *settled]), by, "left").select(
+            *node,
+            F.col("then_next").alias("next"),
+            (F.col("steps") + F.zeroifnull("then_steps")).alias("steps"),
+        )
+        state = summarized(union_all([longer, unsettled]))
+        # As long as any node can be settled, one of them has only settled nodes ahead of it.
+        if not state.measures["settled"]:
             break
-        settled.append(state.rows.where(~is_pair).drop("next"))
-        span *= 2
-    return union_all(settled)
+        settled = _gathered([*settled, state.rows.where(open_walks == 0)])
+    # Lengths are doubles because those of endless walks keep doubling and would overflow.
+    return union_all(settled).select(*node, F.col("steps").cast("bigint"))
 
 
 def shortest_paths(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every pair joined by one or more edges, with the fewest: ``(node, next, hops)``.
 
     With all pairs up to some distance known, those exactly that far apart are extended by the
-    known ones, which settles every distance up to twice as far.
+    known ones, which can settle every distance up to twice as far.
     """
-    pair = [*by, "node", "next"]
-    state = stage(edges.select(*pair).distinct().withColumn("hops", F.lit(1)))
-    known, farthest, span = state.rows, state.row_count, 1
-    while farthest:
+    pair, hops = [*by, "node", "next"], F.col("hops")
+    state = stage(edges.select(*pair).distinct().withColumn("hops", F.lit(1)), far=F.count("*"))
+    parts, known_count, distance = [state.rows], state.row_count, 1
+    while state.measures["far"]:
+        known, farthest = union_all(parts), state.rows.where(hops == distance)
+        stride = 1
+        if distance > 1:
+            stride = _affordable_stride(farthest, known, by, _budget(known_count)) or distance
+        distance += stride
         extended = (
-            _step(state.rows.where(F.col("hops") == span), known, by)
+            _step(farthest, known.where(hops <= stride), by)
             .groupBy(*by, "node", F.col("then_next").alias("next"))
-            .agg((F.min("then_hops") + span).alias("hops"))
+            .agg(F.min(hops + F.col("then_hops")).alias("hops"))
         )
-        span *= 2
-        new_pairs = extended.join(known, pair, "anti")
-        state = stage(new_pairs, farthest=F.count_if(F.col("hops") == span))
-        known, farthest = known.unionByName(state.rows), state.measures["farthest"]
-    return known
+        state = stage(extended.join(known, pair, "anti"), far=F.count_if(hops == distance))
+        parts, known_count = _gathered([*parts, state.rows]), known_count + state.row_count
+    return union_all(parts)
+
+
+def _affordable_stride(
+    farthest: DataFrame, known: DataFrame, by: Sequence[str], budget: int
+) -> int | None:
+    """How many hops ``farthest`` can be extended within the budget: at least 1, None if all."""
+    arrivals = farthest.groupBy(*by, F.col("next").alias("node")).agg(F.count("*").alias("paths"))
+    cost = spread_join(known, arrivals, [*by, "node"], "inner").groupBy("hops").sum("paths")
+    formed = 0
+    for hops, rows in sorted(cost.collect()):
+        formed += rows
+        if formed > budget:
+            return max(hops - 1, 1)
+    return None
 
 
 def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """The ``node`` values of ``seeds`` and all that edges lead to from them, each once."""
-    reached = stage(seeds.select("node").dropna().distinct()).rows
-    useful = edges.select("node", "next").dropna().distinct()
-    jumps = stage(spread_join(useful, reached.toDF("next"), ["next"], "anti"))
-    while jumps.row_count:
-        landed = spread_join(jumps.rows, reached, ["node"], "semi").select("next")
-        found = stage(landed.toDF("node").distinct().join(reached, "node", "anti"))
-        if not found.row_count:
-            break
-        reached = reached.union(found.rows)
-        doubled = _step(jumps.rows, jumps.rows).select("node", "then_next")
-        jumps = _advance(jumps, doubled.toDF("node", "next").distinct())
-    jumps.discard()
-    return reached
+    """The ``node`` values of ``seeds`` and all that edges lead to from them, each once.
+
+    This is a breadth-first search that adds shortcuts of twice the length after each pass.
+    """
+    frontier = stage(seeds.select("node").dropna().distinct())
+    useful = edges.select("node", "next").dropna()
+    jumps = stage(
+        spread_join(useful.distinct(), frontier.rows.toDF("next"), ["next"], "anti", like=useful)
+    )
+    reached, links, budget = [frontier.rows], [jumps.rows], _budget(jumps.row_count)
+    while frontier.row_count:
+        landed = spread_join(union_all(links), frontier.rows, ["node"], "semi").select("next")
+        frontier = stage(landed.toDF("node").distinct().join(union_all(reached), "node", "anti"))
+        reached = _gathered([*reached, frontier.rows])
+        if frontier.row_count and jumps.row_count:
+            jumps = stage(_doubled(jumps.rows, max(budget // jumps.row_count // 2, 1)))
+            links = _gathered([*links, jumps.rows])
+    return union_all(reached)
+
+
+def _doubled(edges: DataFrame, max_width: int) -> DataFrame:
+    """Two edges in a row as one, except over nodes with more than ``max_width`` on both sides."""
+    degrees = key_census({"in": edges.select("next"), "out": edges.select("node")}, ["node"])
+    crowded = degrees.where(F.least("in", "out") > max_width).select("node")
+    onward = spread_join(edges, crowded, ["node"], "anti")
+    return _step(edges, onward).select("node", F.col("then_next").alias("next")).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keywarden.functions.columns import any_null, column, columns, total, union_all
 from keywarden.functions.times import day_of
-from keywarden.operators.skew import spread_join
+from keywarden.operators.skew import sized, spread_join
 
 
 @dataclass(frozen=True)
@@ -110,5 +110,5 @@ def period_fk_violations(
         .where(F.col("_asked") & (F.col("parent_rows") != 1))
         .select(*columns(dated_key), "parent_rows", status.alias("status"))
     )
-    failing = spread_join(rows, failing_days, dated_key, "inner", null_safe=True)
+    failing = spread_join(rows, sized(failing_days), dated_key, "inner", null_safe=True)
     return failing.select(column(row_id), "parent_rows", "status")

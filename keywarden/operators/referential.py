@@ -17,7 +17,7 @@ from keywarden.functions.columns import any_null, any_of, column, columns, total
 from keywarden.functions.types import can_compare
 from keywarden.model import ForeignKey, KeyTypeError, Tables
 from keywarden.operators.census import key_census
-from keywarden.operators.skew import spread_join
+from keywarden.operators.skew import sized, spread_join
 
 
 @dataclass(frozen=True, eq=False)
@@ -117,7 +117,7 @@ def reference_counts(
 def with_parent_rows(
     child: DataFrame, references: Sequence[Reference], carried: Sequence[str]
 ) -> tuple[DataFrame, list[Column]]:
-    """Judge all references of each row side by side.
+    """Check all references of each row side by side.
 
     Returns the ``carried`` and foreign-key columns of the child, and for each reference the column
     that holds its number of matching parent rows. ``carried`` should include the row id.
@@ -176,7 +176,8 @@ def ambiguous_rows(
     child: DataFrame, references: Sequence[Reference], row_id: str = "row_id"
 ) -> DataFrame:
     """One row per child row and foreign key that matches several ``parent_rows``."""
-    return _each_reference(child, {ref: ref.repeated_keys for ref in references}, "inner", row_id)
+    repeated = {reference: sized(reference.repeated_keys) for reference in references}
+    return _each_reference(child, repeated, "inner", row_id)
 
 
 def broken_references(
@@ -268,28 +269,39 @@ def inherited_errors(
     ``culprit_row_id`` is the row that holds the failing value. The path is judged from its far
     end, so the child, usually by far the largest table, is joined only once.
     """
-    hop, is_null, matches, culprit = finding = ("_hop", "_is_null", "_matches", "_culprit")
-    holders = [child, *(reference.parent for reference in path)]
-    findings = path[-1].parent_keys.withColumns({name: F.lit(None) for name in finding})
-    for place in reversed(range(len(path))):
-        rows = holders[place]
-        own_key = [column(path[place - 1].parent_column).alias("_key")] if place else []
-        values = rows.select(column(row_id), path[place].value_in(rows), *own_key)
-        parent_rows = F.coalesce("parent_rows", F.lit(0))
-        here = (F.lit(place + 1), F.col("value").isNull(), parent_rows, column(row_id))
-        judged = spread_join(values, findings, ["value"]).withColumns(
-            {
-                name: F.when(parent_rows != 1, own).otherwise(F.col(name))
-                for name, own in zip(finding, here)
-            }
-        )
-        if place:
-            findings = judged.groupBy(F.col("_key").alias("value")).agg(
-                F.count("*").alias("parent_rows"), *(F.max(name).alias(name) for name in finding)
-            )
-    return judged.where(F.col(hop).isNotNull()).select(
+    broken = _with_first_break(child, path, 1, row_id).where(F.col("_hop").isNotNull())
+    return broken.select(
         column(row_id),
-        F.col(hop).alias("broken_hop"),
-        reference_status(F.col(is_null), F.col(matches)).alias("reason"),
-        F.col(culprit).alias("culprit_row_id"),
+        F.col("_hop").alias("broken_hop"),
+        reference_status(F.col("_is_null"), F.col("_matches")).alias("reason"),
+        F.col("_culprit").alias("culprit_row_id"),
     )
+
+
+def _with_first_break(
+    rows: DataFrame, path: Sequence[Reference], hop: int, row_id: str, *kept: Column
+) -> DataFrame:
+    """Each row's id and ``kept`` columns, with where its walk breaks, or nulls if it doesn't."""
+    reference, *rest = path
+    parent_rows = F.zeroifnull("parent_rows")
+    own_break = {
+        "_hop": F.lit(hop),
+        "_is_null": F.col("value").isNull(),
+        "_matches": parent_rows,
+        "_culprit": column(row_id),
+    }
+    if rest:
+        key = column(reference.parent_column).alias("_key")
+        parents = (
+            _with_first_break(reference.parent, rest, hop + 1, row_id, key)
+            .groupBy(F.col("_key").alias("value"))
+            .agg(F.count("*").alias("parent_rows"), *(F.max(n).alias(n) for n in own_break))
+        )
+    else:
+        parents = reference.parent_keys.withColumns({name: F.lit(None) for name in own_break})
+    values = rows.select(column(row_id), reference.value_in(rows), *kept)
+    first_break = {
+        name: F.when(parent_rows != 1, own).otherwise(F.col(name))
+        for name, own in own_break.items()
+    }
+    return spread_join(values, parents, ["value"]).withColumns(first_break)

@@ -56,7 +56,8 @@ def rank_copies(
     """
     rank = F.struct(*columns([*recency, row_id]))
     ranked = with_copies(rows, key, _latest=F.max(rank)[row_id])
-    reason = F.when(any_null(key), "null_key").when(column(row_id) != F.col("_latest"), "older_copy")
+    is_older = column(row_id) != F.col("_latest")
+    reason = F.when(any_null(key), "null_key").when(is_older, "older_copy")
     return ranked.withColumn("reject_reason", reason).drop("_latest")
 
 

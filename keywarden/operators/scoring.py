@@ -52,7 +52,7 @@ def report(
 
 
 def sweep_thresholds(counts: DataFrame, thresholds: Sequence[float]) -> DataFrame:
-    """Judge the same table counts at several thresholds, naming the rate that fails at each."""
+    """Score the same table counts at several thresholds, naming the rate that fails at each."""
     limit = F.col("threshold")
     entity, referential = (exceeds(rate, limit) for rate in columns(RATES))
     failed_on = (

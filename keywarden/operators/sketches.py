@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keywarden.functions.columns import any_null, column, columns, total, union_all
 from keywarden.model import Schema, Tables
 from keywarden.operators.referential import Reference, reference_counts
+from keywarden.session import concurrently
 from keywarden.sources.scratch import stage
 
 # 2^20 registers: one megabyte per table, and a standard error of 0.1%.
@@ -38,7 +39,7 @@ def _partial_summaries(rows: DataFrame, *summaries: Column) -> DataFrame:
 
 
 def key_summaries(tables: Tables, schema: Schema) -> DataFrame:
-    """Per table: its exact ``row_count`` and ``null_rows``, and a ``sketch`` of its primary keys."""
+    """Per table: its exact ``row_count`` and ``null_rows``, and a ``sketch`` of its keys."""
     summaries = []
     for table in schema:
         key = columns(table.primary_key)
@@ -122,8 +123,8 @@ def frequent_values(
     cutoff = 0.75 * min_share
     most = int(1 / cutoff) + 1
     tracked = max(TRACKED_VALUES, 20 * most)
-    found = []
-    for reference in references:
+
+    def of_one_key(reference: Reference) -> DataFrame:
         sketches = _partial_summaries(
             child.select(reference.value_in(child)),
             F.count("*").alias("rows"),
@@ -136,12 +137,13 @@ def frequent_values(
             .select("fk_column", "rows", F.inline("top").alias("value", "estimated_rows"))
             .where(F.col("value").isNotNull() & (F.col("estimated_rows") >= cutoff * F.col("rows")))
         )
-        found.append(_with_exact_parents(stage(frequent).rows, reference))
-    return union_all(found)
+        return _with_exact_parents(stage(frequent).rows, reference)
+
+    return union_all(concurrently(child.sparkSession, of_one_key, references))
 
 
 def _with_exact_parents(frequent: DataFrame, reference: Reference) -> DataFrame:
-    """Count the parent rows of a short list of values, filtering the parent before it is grouped."""
+    """Count the parent rows of a short list of values, without grouping the whole parent."""
     values = reference.parent.select(column(reference.parent_column).alias("value"))
     counts = values.join(frequent, "value", "semi").groupBy("value").count()
     return frequent.join(counts, "value", "left").select(

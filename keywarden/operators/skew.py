@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from keywarden.functions.columns import columns
 from keywarden.functions.types import has_equality
+from keywarden.sources.scratch import stage
 
 HOT_KEY_ROWS_SETTING = "spark.keywarden.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
@@ -69,6 +70,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def sized(rows: DataFrame) -> DataFrame:
+    """Rows that are probably few, such as a table's repeated keys, with a size Spark can rely on.
+
+    Spark would estimate them at the size of their input, and shuffle whatever they are joined to
+    before it learns better. So unless even that estimate is small, they are computed first.
+    """
+    return rows if fits_broadcast(rows) else stage(rows).rows
+
+
 def spread_join(
     rows: DataFrame,
     other: DataFrame,

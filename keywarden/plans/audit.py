@@ -21,7 +21,7 @@ from keywarden.plans.schema import declared_schema, fit_schema
 from keywarden.session import concurrently
 from keywarden.sources.exports import Export, land_exports
 from keywarden.sources.jdbc import JdbcDatabase
-from keywarden.sources.scratch import stage
+from keywarden.sources.scratch import scratch_scope, stage
 from keywarden.sources.store import Draft, ResultStore
 from keywarden.sources.tables import CatalogDatabase, open_tables, scan_table
 from keywarden.sources.text import read_lines
@@ -44,7 +44,7 @@ def read_schema(spark: SparkSession, declarations: Declarations) -> Schema:
     if not isinstance(declarations, DataFrame):
         return declarations
     if "line_text" in declarations.columns:
-        for line in malformed_lines(declarations).collect():
+        for line in malformed_lines(declarations).toLocalIterator():
             log.warning("Ignoring malformed declaration line %s: %r", line.line_id, line.line_text)
         declarations = parse_declarations(declarations)
     return declared_schema(declarations)
@@ -131,16 +131,12 @@ def audit_jdbc(
     """
     spark = store.spark
     tables, schema = prepare(spark, database, declarations)
-    copies = concurrently(
-        spark, lambda table: stage(_key_columns(tables[table.name], table)), schema
-    )
-    try:
-        snapshot = {table.name: copy.rows for table, copy in zip(schema, copies)}
-        with store.draft() as draft:
-            write_audit(draft, key_counts(snapshot, schema), threshold)
-    finally:
-        for copy in copies:
-            copy.discard()
+    with scratch_scope(), store.draft() as draft:
+        copies = concurrently(
+            spark, lambda table: stage(_key_columns(tables[table.name], table)).rows, schema
+        )
+        snapshot = {table.name: copy for table, copy in zip(schema, copies)}
+        write_audit(draft, key_counts(snapshot, schema), threshold)
     database.replace_table(REPORT, store.latest(REPORT), "tableName VARCHAR(255), OK VARCHAR(1)")
     return scan_table(spark, database, REPORT).toDF(*REPORT_COLUMNS)
 

@@ -16,7 +16,7 @@ from keywarden.operators.referential import Reference
 from keywarden.operators.repair import rank_copies, with_placeholder_parents, with_reasons
 from keywarden.operators.skew import spread_join
 from keywarden.operators.spelling import respellings
-from keywarden.sources.scratch import stage
+from keywarden.sources.scratch import scratch_scope, stage
 from keywarden.sources.store import ResultStore
 
 ACCEPTED = "accepted"
@@ -38,8 +38,8 @@ def quarantine_rows(
 
     Returns both as read back, told apart by ``destination``.
     """
-    judged = with_reasons(rows, key, references, row_id)
-    with store.draft() as draft:
+    with scratch_scope(), store.draft() as draft:
+        judged = with_reasons(rows, key, references, row_id)
         draft.route(
             judged,
             to=F.when(F.col("reasons") == "", ACCEPTED).otherwise(QUARANTINE),
@@ -61,7 +61,7 @@ def keep_latest(
 
     Returns the repaired table, with the number of ``copies`` that each key had.
     """
-    with store.draft() as draft:
+    with scratch_scope(), store.draft() as draft:
         draft.route(
             rank_copies(rows, key, recency, row_id),
             to=F.when(F.col("reject_reason").isNull(), REPAIRED).otherwise(REJECTED),

@@ -11,7 +11,7 @@ from keywarden.operators.checks import key_counts, table_counts
 from keywarden.operators.dumps import DumpLayout, judge_inserts, parse_inserts
 from keywarden.operators.scoring import report
 from keywarden.plans.audit import write_report
-from keywarden.sources.scratch import stage
+from keywarden.sources.scratch import scratch_scope, stage
 from keywarden.sources.store import ResultStore
 
 QUARANTINE = "quarantine"
@@ -26,9 +26,8 @@ def load_dumps(lines: DataFrame, layout: DumpLayout, store: ResultStore) -> Data
     """
     origin = ["line_id", layout.dump_column]
     accounted = [*origin, "outcome", "table_name", *layout.value_columns]
-    inserts = stage(parse_inserts(lines, layout))
-    with store.draft() as draft:
-        judged = judge_inserts(inserts.rows, layout)
+    with scratch_scope(), store.draft() as draft:
+        judged = judge_inserts(stage(parse_inserts(lines, layout)).rows, layout)
         is_loaded = F.col("outcome") == "loaded"
         draft.route(
             judged.withColumn("line_text", F.when(~is_loaded, F.col("line_text"))),
@@ -38,7 +37,6 @@ def load_dumps(lines: DataFrame, layout: DumpLayout, store: ResultStore) -> Data
                 QUARANTINE: [*accounted, "line_text"],
             },
         )
-    inserts.discard()
     loaded = [
         store.latest(name).withColumns({"outcome": F.lit("loaded"), "table_name": F.lit(name)})
         for name in layout.tables

@@ -28,6 +28,11 @@ from keywarden.sources.store import ResultStore
 REPORT_HISTORY = "report_history"
 KEY_SUMMARIES = "key_summaries"
 
+_HISTORY_COLUMNS = (
+    "load_id string, tableName string, row_count bigint, "
+    "entityError double, referentialError double, OK string"
+)
+
 
 def audit_load(
     load: Tables,
@@ -46,7 +51,7 @@ def audit_load(
     if next(store.notes("keys"), keys) != keys:
         raise AuditError(f"the audit in {store.path} was started with other keys")
     if load_id in store.notes("load_id"):
-        return store.history(REPORT_HISTORY)
+        return report_history(store)
     domains = {f"census_{place}": domain for place, domain in enumerate(key_domains(schema))}
     with store.draft() as draft:
         draft.notes.update(load_id=load_id, keys=keys)
@@ -63,7 +68,14 @@ def audit_load(
         labelled = table_counts(counts).withColumn("load_id", F.lit(load_id))
         leading = ["load_id", "tableName", "row_count"]
         draft.write(REPORT_HISTORY, report(labelled, threshold, leading))
-    return store.history(REPORT_HISTORY)
+    return report_history(store)
+
+
+def report_history(store: ResultStore) -> DataFrame:
+    """The report as it stood after each load; no rows before the first."""
+    if REPORT_HISTORY in store:
+        return store.history(REPORT_HISTORY)
+    return store.spark.createDataFrame([], _HISTORY_COLUMNS)
 
 
 def _with_and_without(domain: KeyDomain, earlier: DataFrame, new: DataFrame) -> DataFrame:

@@ -107,10 +107,8 @@ class _Search:
             grown=F.collect_set("adds_to"),
         )
         grown = [table for table in self.schema if table.name in chosen.measures["grown"]]
-        self._give_one_parent_each(
-            {(domain.table, *domain.key): chosen.rows.select(name) for name, domain in domains.items()},
-            unknown_for=[fk for table in grown for fk in table.foreign_keys],
-        )
+        values = {(each.table, *each.key): chosen.rows.select(n) for n, each in domains.items()}
+        self._give_one_parent_each(values, [fk for table in grown for fk in table.foreign_keys])
         self._finish(chosen)
 
     def delete_bad_keys(self) -> None:
@@ -125,8 +123,9 @@ class _Search:
             name: excess + 2 * self.threshold * self.excess[_REFERENTIAL].get(name, 0)
             for name, excess in self.excess[_ENTITY].items()
         }
+        tables = self.tables
         moves = (
-            _row_moves(pk_violation_rows(self.tables[table.name], table.primary_key, ROW), table, gain)
+            _row_moves(pk_violation_rows(tables[table.name], table.primary_key, ROW), table, gain)
             for table in failing
         )
         chosen = self._choose(moves, with_margin)
@@ -153,7 +152,8 @@ class _Search:
         }
         spellings = {name: self._spellings(name, keys) for name, keys in corrected.items()}
         self._for_each(
-            failing, lambda copy: copy.edit(_moves_of(chosen, copy.table), spellings[copy.table.name])
+            failing,
+            lambda copy: copy.edit(_moves_of(chosen, copy.table), spellings[copy.table.name]),
         )
         self._give_one_parent_each({}, [fk for keys in corrected.values() for fk in keys])
         self._finish(chosen)
@@ -165,7 +165,8 @@ class _Search:
         if isinstance(values.schema[value_name].dataType, StringType):
             # A placeholder for a mere misspelling would leave the parent with near-duplicate keys.
             known = values.where(parent_rows > 0).select(clean_code(value).alias("known"))
-            values = values.join(known, [clean_code(value) == known.known, parent_rows == 0], "anti")
+            is_misspelled = (parent_rows == 0) & (clean_code(value) == F.col("known"))
+            values = values.join(known, is_misspelled, "anti")
         gains = [
             F.struct(F.lit(child.name).alias("table_name"), F.col(child_rows).alias("gain"))
             for (child, _), child_rows in zip(domain.referrers, domain.count_columns[1:])

@@ -23,6 +23,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._root))
         return sorted(name for name in names if not name.startswith("."))
 
+    def __contains__(self, name: str) -> bool:
+        return self._system.exists(self._path_class(self._root, name))
+
     def create(self) -> None:
         self._system.mkdirs(self._root)
 

@@ -11,6 +11,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -21,7 +22,7 @@ from keywarden.sources.filesystem import FreshFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_staged_folders: set[FreshFolder] = set()
+_scope: ContextVar[list[FreshFolder]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,19 +54,14 @@ class Staged:
 
     def discard(self) -> None:
         """Free the table's storage. ``rows`` cannot be read afterwards."""
-        _discard(self.folder)
-
-
-def _discard(folder: FreshFolder) -> None:
-    folder.remove()
-    _staged_folders.discard(folder)
+        self.folder.remove()
 
 
 def stage(rows: DataFrame, **measures: Column) -> Staged:
     """Compute ``rows`` once into the shared folder, taking the given aggregates on the way."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    _staged_folders.add(folder)
+    _scope.get([]).append(folder)
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     rows.observe(observation, F.count("*").alias("_rows"), *named).write.parquet(folder.path)
@@ -76,13 +72,15 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free, when the block ends, every table that this process staged while it ran.
+    """Free the tables that the block staged when it ends.
 
     A lazy result may still read staged tables, so write or collect results inside the block.
     """
-    earlier = set(_staged_folders)
+    staged: list[FreshFolder] = []
+    outer = _scope.set(staged)
     try:
         yield
     finally:
-        for folder in _staged_folders - earlier:
-            _discard(folder)
+        _scope.reset(outer)
+        for folder in staged:
+            folder.remove()

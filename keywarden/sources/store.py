@@ -4,7 +4,7 @@ Overwriting a Parquet folder first deletes it, so a failed run would lose the pr
 Instead each run writes a new version folder and, last of all, one small manifest::
 
     <path>/versions/0000000003-<id>/stored_table=<name>/   plain Parquet
-    <path>/published/0000000003-<id>                       the names and schemas of those tables
+    <path>/published/0000000003                            that folder's name, tables and notes
 
 Readers see only versions that have a manifest. Nothing is overwritten or deleted. A store expects
 one writer at a time.
@@ -13,7 +13,7 @@ one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import chain
 from typing import Any
@@ -81,25 +81,31 @@ class ResultStore:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._published = Folder(spark, f"{self.path}/published")
-        self._manifests: dict[str, dict] = {}
+        self._manifests: dict[int, dict] = {}
+        self._known_versions = len(self._published.names())
 
     def __contains__(self, name: str) -> bool:
-        return any(True for _ in self._versions_with(name))
+        return any(name in manifest["tables"] for manifest in self._newest_first())
 
     def version_count(self) -> int:
-        return len(self._published.names())
+        count = self._known_versions
+        while _label(count) in self._published:
+            count += 1
+        self._known_versions = count
+        return count
 
     @contextmanager
     def draft(self) -> Iterator[Draft]:
         """Write the next version. It is published only if the block ends without an error."""
-        number = self.version_count()
-        version = f"{number:010d}-{uuid4().hex[:12]}"
-        draft = Draft(self.spark, self._version_path(version))
+        label = _label(self.version_count())
+        folder = f"versions/{label}-{uuid4().hex[:12]}"
+        draft = Draft(self.spark, f"{self.path}/{folder}")
         yield draft
-        if self.version_count() != number:
+        if label in self._published:
             raise RuntimeError(f"another writer published to {self.path} in the meantime")
         tables = {name: schema.jsonValue() for name, schema in draft.schemas.items()}
-        self._published.write_text(version, json.dumps({"tables": tables, "notes": draft.notes}))
+        manifest = {"folder": folder, "tables": tables, "notes": draft.notes}
+        self._published.write_text(label, json.dumps(manifest))
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Publish independent tables as the next version."""
@@ -108,52 +114,48 @@ class ResultStore:
 
     def latest(self, name: str) -> DataFrame:
         """The table as the newest version that has it left it."""
-        return self._read(name, [self._newest_with(name)])
+        return self.spark.read.schema(self._schema(name)).parquet(self.location(name))
 
     def history(self, name: str) -> DataFrame:
         """The rows that all versions together wrote to the table."""
-        return self._read(name, self._versions_with(name))
+        locations = [_location(f"{self.path}/{folder}", name) for folder in self._folders(name)]
+        return self.spark.read.schema(self._schema(name)).parquet(*locations)
 
     def stream(self, name: str) -> DataFrame:
         """:meth:`history` as a stream; a job started on it again gets the versions added since."""
-        versions = ",".join(self._versions_with(name))
+        any_version = f"{self.path}/{{{','.join(self._folders(name))}}}"
         reader = self.spark.readStream.schema(self._schema(name))
-        return reader.parquet(_location(self._version_path(f"{{{versions}}}"), name))
+        return reader.parquet(_location(any_version, name))
 
     def location(self, name: str) -> str:
         """The Parquet folder behind :meth:`latest`."""
-        return _location(self._version_path(self._newest_with(name)), name)
+        return _location(f"{self.path}/{self._newest_with(name)['folder']}", name)
 
     def notes(self, name: str) -> Iterator[Any]:
         """The values that versions noted under ``name``, newest first."""
-        for version in reversed(self._published.names()):
-            noted = self._manifest(version)["notes"]
-            if name in noted:
-                yield noted[name]
-
-    def _version_path(self, version: str) -> str:
-        return f"{self.path}/versions/{version}"
-
-    def _manifest(self, version: str) -> dict:
-        if version not in self._manifests:
-            self._manifests[version] = json.loads(self._published.read_text(version))
-        return self._manifests[version]
-
-    def _versions_with(self, name: str) -> Iterator[str]:
-        newest_first = reversed(self._published.names())
-        return (version for version in newest_first if name in self._manifest(version)["tables"])
-
-    def _newest_with(self, name: str) -> str:
-        for version in self._versions_with(name):
-            return version
+        return (each["notes"][name] for each in self._newest_first() if name in each["notes"])
+
+    def _newest_first(self) -> Iterator[dict]:
+        for number in reversed(range(self.version_count())):
+            if number not in self._manifests:
+                self._manifests[number] = json.loads(self._published.read_text(_label(number)))
+            yield self._manifests[number]
+
+    def _newest_with(self, name: str) -> dict:
+        for manifest in self._newest_first():
+            if name in manifest["tables"]:
+                return manifest
         raise KeyError(f"no table {name!r} has been published in {self.path}")
 
+    def _folders(self, name: str) -> list[str]:
+        return [each["folder"] for each in self._newest_first() if name in each["tables"]]
+
     def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._manifest(self._newest_with(name))["tables"][name])
+        return StructType.fromJson(self._newest_with(name)["tables"][name])
+
 
-    def _read(self, name: str, versions: Iterable[str]) -> DataFrame:
-        folders = [_location(self._version_path(version), name) for version in versions]
-        return self.spark.read.schema(self._schema(name)).parquet(*folders)
+def _label(version: int) -> str:
+    return f"{version:010d}"
 
 
 def _location(version_path: str, name: str) -> str:

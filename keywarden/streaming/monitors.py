@@ -66,9 +66,10 @@ def monitor_hours(
     """
 
     def update(batch: DataFrame, draft: Draft) -> None:
+        counts_the_rows = F.col("fk_column") == references[0].column
         changed = reference_counts(batch, references, ["hour_start"]).select(
             "hour_start",
-            F.when(F.col("fk_column") == references[0].column, F.col("row_count")).alias("row_count"),
+            F.when(counts_the_rows, F.col("row_count")).alias("row_count"),
             (F.col("orphans") + F.col("ambiguous")).alias("referential_errors"),
         )
         hours = _added_to_stored(changed, store, HOURLY_VERDICTS, "hour_start", changed.columns[1:])

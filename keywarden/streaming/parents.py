@@ -12,7 +12,7 @@ from keywarden.functions.columns import column, total, union_all
 from keywarden.operators.census import key_census
 from keywarden.operators.changes import IS_DELETED, LAST_CHANGE, ChangeLog
 from keywarden.operators.referential import Reference, match_status
-from keywarden.operators.skew import spread_join
+from keywarden.operators.skew import sized, spread_join
 from keywarden.sources.store import Draft, ResultStore
 from keywarden.streaming.runner import start_job, start_keyed_job
 
@@ -102,11 +102,10 @@ def track_parent_changes(
         )
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        newest = log.latest(batch).select(
-            row_id, F.when(~F.col(IS_DELETED), target).alias("value"), LAST_CHANGE
-        )
+        new_value = F.when(~F.col(IS_DELETED), target).alias("value")
+        newest = sized(log.latest(batch).select(row_id, new_value, LAST_CHANGE))
         before = F.max(F.struct(LAST_CHANGE, value)).alias("_before")
-        touched = store.history(_PARENT_VERSIONS).join(batch.select(row_id), log.row_id, "semi")
+        touched = store.history(_PARENT_VERSIONS).join(newest, log.row_id, "semi")
         effective = newest.join(touched.groupBy(row_id).agg(before), log.row_id, "left").where(
             F.coalesce(F.col(LAST_CHANGE) > F.col("_before")[LAST_CHANGE], F.lit(True))
         )

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keywarden.functions.columns import any_null, column, columns, union_all
 from keywarden.operators.referential import Reference
 from keywarden.operators.repair import with_failed_columns
-from keywarden.operators.skew import spread_join
+from keywarden.operators.skew import sized, spread_join
 from keywarden.plans.cleanup import ACCEPTED, QUARANTINE, REJECTED
 from keywarden.sources.store import Draft, ResultStore
 from keywarden.streaming.runner import start_job, start_keyed_job
@@ -48,8 +48,8 @@ def enforce_unique_key(
 ) -> StreamingQuery:
     """Append the first row of each key to 'accepted', and all others to 'rejected'.
 
-    The first is the lowest row id of the earliest batch with the key. Rejected rows get a
-    ``reject_reason``: 'null_key', or 'duplicate' however long after the first they come.
+    The first is the lowest row id, which must be unique, of the earliest batch with the key. The
+    others get a ``reject_reason``: 'null_key', or 'duplicate' however much later they come.
     """
     ever = stream.where(~any_null(key)).groupBy(*columns(key)).agg(F.count("*").alias("_rows"))
 
@@ -67,7 +67,7 @@ def enforce_unique_key(
         is_copy = F.col("_rows").isNotNull() & ~own_id.eqNullSafe(F.col("_first"))
         reason = F.when(any_null(key), "null_key").when(is_copy, "duplicate")
         draft.route(
-            spread_join(batch, repeated, key).withColumn("reject_reason", reason),
+            spread_join(batch, sized(repeated), key).withColumn("reject_reason", reason),
             to=F.when(F.col("reject_reason").isNull(), ACCEPTED).otherwise(REJECTED),
             tables={ACCEPTED: batch.columns, REJECTED: [*batch.columns, "reject_reason"]},
         )

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keywarden.functions.columns import columns
 from keywarden.operators.referential import Reference
-from keywarden.sources.scratch import stage
+from keywarden.sources.scratch import scratch_scope, stage
 from keywarden.sources.store import Draft, ResultStore
 
 # Keys are remembered for ever, so their state belongs on disk rather than on the heap.
@@ -77,16 +77,14 @@ def start_keyed_job(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Computing the batch is what advances the state, so even a replay does it, and only once.
-        staged = stage(batch)
-        try:
+        with scratch_scope():
+            staged = stage(batch)
             # The batch's own session has adaptive execution turned off.
             written = store.spark.read.schema(batch.schema).parquet(staged.folder.path)
             rows, state = (
                 written.where(F.col(part).isNotNull()).select(f"{part}.*") for part in both.columns
             )
             _publish_once(store, batch_id, lambda draft: handle(rows, state, draft))
-        finally:
-            staged.discard()
 
     with _defaults(store.spark, _STATE_SETTINGS):
         return _start(both, store, on_batch, "update", every)
@@ -94,7 +92,7 @@ def start_keyed_job(
 
 def _publish_once(store: ResultStore, batch_id: int, write: Callable[[Draft], None]) -> None:
     if batch_id > next(store.notes("batch_id"), -1):
-        with store.draft() as draft:
+        with scratch_scope(), store.draft() as draft:
             draft.notes["batch_id"] = batch_id
             write(draft)
 

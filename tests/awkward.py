@@ -18,10 +18,13 @@ LONG_CODE = "L" + "0123456789" * 12
 
 FEEDS = ["core", "core", "partner", "partner", "Partner", "", None]
 DEPOT_CODES = ["AB-01", "CD-02", "EF-03", "GH-04", "é-5"]
-ODD_CODES = ["ab-01", "AB 01", "AB-01 ", "cd\N{NO-BREAK SPACE}02", "É-5", "TW-1", "tw1", "", "-", None]
+ODD_CODES = ["ab-01", "AB 01", "AB-01 ", "cd\N{NO-BREAK SPACE}02", "É-5", "TW-1", "tw1"]
+ODD_CODES += ["", "-", None]
 SERVICES = ["ECO", "ECO", "ECO", "EXP", "eco", "", None]
 WAYBILLS = ["AAB", "AB", "ABB", "ABC", "ABD", "a-bc", "A BC", "B", "", "-", "A😀C", LONG_CODE, None]
-TYPOS = ["A", "AAAB", "AABB", "ACB", "ABE", "ＡBC", "A😁C", "AC", "ZZZZ", LONG_CODE[1:], LONG_CODE + "9"]
+TYPOS = ["A", "AAAB", "AABB", "ACB", "ABE", "ＡBC", "A😁C", "AC", "ZZZZ"]
+TYPOS += [LONG_CODE[1:], LONG_CODE + "9"]
+SQL_TYPES = ["bigint", "INTEGER", "text", "char", None]
 REMARKS = [None, None, "", " ", "NULL", 'a,"b"\r\nc\\', "😀\n"]
 
 DECLARATION_LINES = [
@@ -144,7 +147,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     ]
     charges = [None, Decimal("-0.01"), Decimal("12.34"), Decimal("9999999999.99")]
     catalog = [
-        (pick([table, table.upper()]), name, ordinal, pick(["bigint", "INTEGER", "text", "char", None]))
+        (pick([table, table.upper()]), name, ordinal, pick(SQL_TYPES))
         for table in ["plain", "spaced", "first", "zähler_2", "ring_a", "link_1", "link_2", "extra"]
         for ordinal, name in enumerate(["ID", "id", "up", "p", "q", "r", "s", "t", "x", "año"], 1)
     ]
@@ -152,7 +155,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     scripts = [(name, line) for name in ("east", "East") for line in SCRIPT_LINES]
     scripts += [("no rows", "-- nothing"), ("only stops", SCRIPT_LINES[-3])]
     return {
-        "depots": numbered([(c, "Yard", 1) for c in [*DEPOT_CODES, "TW-1", "TW-1", "", None, None]]),
+        "depots": numbered(
+            [(code, "Yard", 1) for code in [*DEPOT_CODES, "TW-1", "TW-1", "", None, None]]
+        ),
         "tariffs": numbered(
             [(*key, None) for key in [("ECO", 1), ("EXP", 1), ("EXP", 2), (None, 1), (None, 1)]]
         ),
@@ -168,7 +173,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         ),
         "parcels": numbered(
             [
-                (shipment(), pick([1, 1, 2, None]), pick(WAYBILLS + TYPOS), n, pick(FEEDS), moment())
+                (shipment(), pick([1, 1, 2, None]), pick(WAYBILLS + TYPOS), n)
+                + (pick(FEEDS), moment())
                 for n in range(120)
             ]
         ),

@@ -48,13 +48,14 @@ def test_five_tables_with_planted_faults(spark, tmp_path, store):
     slots = [*((n, n) for n in range(7)), (0, 0), (8, None), (None, 9)]
     boxes = [(box, 1) for box in [*range(13), 0, 1]]
     items = zip([*range(10), 0, 1], [1] * 12, [0, 1, 1, 98, 99, None, *range(2, 8)])
+    filled = [(n % 9, 0, 0) for n in range(10)]
     partly_null = [(1, None, None), (None, 2, 2), (None, None, None), (None, 4, None), (5, None, 5)]
     tables = {
         "shelves": frame(spark, "shelf int", range(20)),
         "slots": frame(spark, "aisle int, bay int", slots),
         "boxes": frame(spark, "box int, shelf int", boxes),
         "items": frame(spark, "lot int, seq int, box int", items),
-        "counts": frame(spark, "x int, y int, z int", [(n % 9, 0, 0) for n in range(10)] + partly_null),
+        "counts": frame(spark, "x int, y int, z int", filled + partly_null),
     }
     assert bag(run_audit(tables, declarations, store)) == bag(
         [
@@ -109,7 +110,8 @@ def test_referential_error(spark, parent_keys, values, rate):
 
 
 def test_one_column_of_a_composite_key_is_judged_alone(spark):
-    tables = {"p": frame(spark, "a int, b int", [(1, 1), (1, 2), (2, 1)]), "c": child(spark, [1, 2])}
+    parent = frame(spark, "a int, b int", [(1, 1), (1, 2), (2, 1)])
+    tables = {"p": parent, "c": child(spark, [1, 2])}
     assert scores(spark, tables, "p (a(pk), b(pk))\nc (id(pk), ref(fk:p.a))") == {
         "p": (0.0, 0.0, "Y"),
         "c": (0.0, 50.0, "N"),

@@ -15,7 +15,8 @@ def audit_command(tmp_path, awkward_dir, store):
     def run(declarations, *options):
         path = tmp_path / "keys.txt"
         path.write_text(declarations)
-        return main(["audit", str(path), "--parquet", awkward_dir, "--output", store.path, *options])
+        places = ["--parquet", awkward_dir, "--output", store.path]
+        return main(["audit", str(path), *places, *options])
 
     return run
 

@@ -30,7 +30,8 @@ def scan_values(data_dir):
 
 
 def test_entity_errors(spark, data_dir):
-    exact = {name: rest for name, *rest in run_sql(data_dir, primary_keys.ENTITY_ERROR_COUNTS_SQL)[1]}
+    _, counts = run_sql(data_dir, primary_keys.ENTITY_ERROR_COUNTS_SQL)
+    exact = {name: rest for name, *rest in counts}
     found = estimates.approx_entity_errors(spark, data_dir).collect()
     assert len(found) == 3
     for table in found:
@@ -54,7 +55,7 @@ def test_orphan_screen(spark, data_dir, scan_values):
     for name, value, rows in estimates.approx_orphan_screen(spark, data_dir).collect():
         found[name][value] = rows
     for name, values in scan_values.items():
-        missing = {v: rows for v, (rows, parents) in values.items() if v is not None and not parents}
+        missing = {v: n for v, (n, parents) in values.items() if v is not None and not parents}
         assert found[name].items() <= missing.items()
         assert len(missing) - len(found[name]) <= 1
 
@@ -123,7 +124,8 @@ def test_key_overlap(spark, data_dir):
             for table in (row.left_table, row.right_table)
         )
         assert row.left_table < row.right_table
-        assert (row.left_values, row.right_values) == pytest.approx((len(left), len(right)), rel=0.03)
+        assert row.left_values == pytest.approx(len(left), rel=0.03)
+        assert row.right_values == pytest.approx(len(right), rel=0.03)
         assert abs(row.shared_values - len(left & right)) <= 0.05 * len(left | right)
 
 

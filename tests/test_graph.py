@@ -52,6 +52,13 @@ def distances(start, following):
     return found
 
 
+@pytest.fixture(params=["ample budget", "no room to grow"])
+def any_budget(request, monkeypatch):
+    if request.param == "no room to grow":
+        monkeypatch.setattr(graph, "MIN_PASS_BUDGET", 0)
+        monkeypatch.setattr(graph, "PASS_GROWTH", 1)
+
+
 def as_frame(spark, pairs):
     return frame(spark, "node bigint, next bigint", pairs)
 
@@ -80,6 +87,7 @@ def test_cycle_members(spark, seed):
     assert bag(graph.cycle_members(as_frame(spark, links.items()))) == bag(expected)
 
 
+@pytest.mark.usefixtures("any_budget")
 @pytest.mark.parametrize("seed", [1, 2])
 def test_longest_walks(spark, seed):
     edges = tangled_edges(seed)
@@ -91,6 +99,7 @@ def test_longest_walks(spark, seed):
     assert bag(graph.longest_walks(as_frame(spark, edges))) == bag(steps.items())
 
 
+@pytest.mark.usefixtures("any_budget")
 def test_shortest_paths_stay_within_their_own_graph(spark):
     graphs = {"a": tangled_edges(1), "b": tangled_edges(1)[::2]}
     rows = [(name, *edge) for name, edges in graphs.items() for edge in edges]
@@ -104,6 +113,7 @@ def test_shortest_paths_stay_within_their_own_graph(spark):
     assert bag(graph.shortest_paths(edges, ["part"])) == bag(expected)
 
 
+@pytest.mark.usefixtures("any_budget")
 @pytest.mark.parametrize("backwards", [False, True])
 def test_reachable(spark, backwards):
     edges = [edge[::-1] if backwards else edge for edge in tangled_edges(3)]
@@ -119,3 +129,10 @@ def test_connected_components(spark):
     both_ways = successors(pair for a, b in edges if a != b for pair in ((a, b), (b, a)))
     expected = [(node, min(distances(node, both_ways))) for node in list(both_ways)]
     assert bag(graph.connected_components(as_frame(spark, edges))) == bag(expected)
+
+
+def test_a_hub_is_not_turned_into_all_its_pairs(spark):
+    spokes = spark.range(1, 100_001)
+    edges = spokes.selectExpr("-id AS node", "0L AS next").union(spokes.selectExpr("0L", "id"))
+    assert bag(graph.longest_walks(edges).groupBy("steps").count()) == bag([(1, 1), (2, 100_000)])
+    assert graph.reachable(frame(spark, "node bigint", [-1]), edges).count() == 100_002

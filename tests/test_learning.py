@@ -4,54 +4,25 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import mean, median
 
 import pytest
 from pyspark.sql import functions as F
 
-from keywarden.jobs import learning, sql
+from keywarden.jobs import learning
 from keywarden.learning import classifier, rules, triage
 from tests.helpers import assert_matches_sql, bag, frame
 
-KEY_ROLE_LABELS = f"""
-    WITH {sql.ESTATE},
-    firsts AS (SELECT db_name, lower(table_name) AS table_name, min(line_id) AS line FROM tags GROUP BY ALL)
-    SELECT db_name, table_name, column_name,
-        CASE WHEN line IS NULL THEN 'unlabelled' WHEN line % 5 = 0 THEN 'test' ELSE 'train' END AS split,
-        if(line IS NULL, NULL, coalesce(max(role), 'none')) AS label
-    FROM listed NATURAL LEFT JOIN firsts NATURAL LEFT JOIN keys
-    GROUP BY db_name, table_name, column_name, line
-"""
-ORPHAN_LABELS = """
-    SELECT s.row_id, if(s.loaded_at < '2025-03-01', 'train', 'test') AS split,
-        count(p.row_id) > 0 AS recovered
-    FROM scans s LEFT JOIN shipments p USING (shipment_no) WHERE shipment_no IS NOT NULL
-    GROUP BY ALL HAVING count(*) FILTER (p.loaded_at <= s.loaded_at) = 0
-"""
-PAIR_LABELS = """
-    SELECT row_id, first_row_id,
-        CASE WHEN same_entity IS NULL THEN 'unlabelled' WHEN first_row_id % 3 = 0 THEN 'test'
-             ELSE 'train' END AS split,
-        same_entity
-    FROM (
-        SELECT row_id, first(row_id) OVER copies AS first_row_id,
-            nullif(tax_ref, '') = nullif(first(tax_ref) OVER copies, '') AS same_entity
-        FROM accounts WHERE account_no IS NOT NULL
-        WINDOW copies AS (PARTITION BY account_no ORDER BY row_id)
-    )
-    WHERE row_id <> first_row_id
-"""
-DAILY_COUNTS = f"""
-    SELECT feed, loaded_at::DATE AS load_date, count(*) AS row_count,
-        count(*) FILTER (failures > 0) AS failing_rows
-    FROM ({sql.SCAN_FAILURES}) GROUP BY ALL
-"""
-
 LEARNERS = [
-    (learning.learn_key_roles, KEY_ROLE_LABELS, ["predicted"]),
-    (learning.learn_orphan_recovery, ORPHAN_LABELS, ["probability"]),
-    (learning.learn_copy_or_collision, PAIR_LABELS, ["probability"]),
-    (learning.learn_batch_anomalies, DAILY_COUNTS, ["expected_share", "score", "is_anomaly"]),
+    (learning.learn_key_roles, learning.KEY_ROLE_LABELS_SQL, ["predicted"]),
+    (learning.learn_orphan_recovery, learning.ORPHAN_LABELS_SQL, ["probability"]),
+    (learning.learn_copy_or_collision, learning.PAIR_LABELS_SQL, ["probability"]),
+    (
+        learning.learn_batch_anomalies,
+        learning.DAILY_COUNTS_SQL,
+        ["expected_share", "score", "is_anomaly"],
+    ),
 ]
 
 
@@ -71,7 +42,9 @@ def area_under_curve(scored):
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
-@pytest.mark.parametrize(("job", "labels", "learnt"), LEARNERS, ids=[j.__name__ for j, *_ in LEARNERS])
+@pytest.mark.parametrize(
+    ("job", "labels", "learnt"), LEARNERS, ids=[job.__name__ for job, *_ in LEARNERS]
+)
 def test_every_row_gets_its_label_and_an_answer(spark, request, data, job, labels, learnt):
     data_dir = request.getfixturevalue(data)
     result = job(spark, data_dir)
@@ -87,7 +60,10 @@ def test_key_roles_carry_over_to_held_out_tables(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("job", "outcome"),
-    [(learning.learn_orphan_recovery, "recovered"), (learning.learn_copy_or_collision, "same_entity")],
+    [
+        (learning.learn_orphan_recovery, "recovered"),
+        (learning.learn_copy_or_collision, "same_entity"),
+    ],
 )
 def test_outcomes_are_ranked_well_on_held_out_rows(spark, large_dir, job, outcome):
     held_out = job(spark, large_dir).where("split = 'test'")
@@ -135,7 +111,7 @@ def test_planted_rules_are_found_in_order_and_nothing_else(spark):
         return 60 if feed == "o'ld" else 90 if (feed, place) == ("new", None) else 2
 
     feeds, places = ["o'ld", "new", "web", "app"], [None, *map(str, range(9))]
-    rows = [(f, p, held, 100, failing(f, p)) for f in feeds for p in places for held in (False, True)]
+    rows = [(*cell, 100, failing(*cell[:2])) for cell in product(feeds, places, [False, True])]
     layout = "feed string, place string, held boolean, row_count bigint, failing_rows bigint"
     cells = frame(spark, layout, rows)
     learnt = rules.learn_rules(cells.where("NOT held"), ["feed", "place"])

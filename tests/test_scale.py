@@ -87,7 +87,7 @@ def test_holes_are_found_across_blocks_of_every_size(spark):
 
 def test_the_audit_reads_only_key_columns_and_joins_nothing(spark, sample_dir):
     plan = physical_plan(audits.audit(spark, sample_dir))
-    read = {name for schema in re.findall(r"ReadSchema: (.*)", plan) for name in re.findall(r"(\w+):", schema)}
+    read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
     assert read == {
         *("depot_code", "service_code", "zone_no", "account_no", "parent_account_no"),
         *("valid_from", "shipment_no", "piece_no", "scan_no"),

@@ -31,16 +31,17 @@ from tests.helpers import bag, frame, settings
 
 # Made-up text that file formats tend to damage.
 TEXTS = [None, "", " ", " a ", "NULL", "\\N", '"', '""', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "\r"]
-TEXTS += ["\n", "#x", "😀", "\0x", "﻿x", "x" * 30_000]
+TEXTS += ["\n", "#x", "😀", "\0x", "\ufeffx", "x" * 30_000]
 
 PARENT = TableKeys("parent", ("code",))
 CHILD = TableKeys("child", ("id",), (ForeignKey("code", "parent", "code"),))
 
 
 def family(spark):
+    children = [(1, "a"), (2, "a  "), (30, ""), (None, None)]
     return {
         "parent": frame(spark, "code string", ["a", "a ", "A", "", None]),
-        "child": frame(spark, "id int, code string", [(1, "a"), (2, "a  "), (30, ""), (None, None)]),
+        "child": frame(spark, "id int, code string", children),
     }
 
 
@@ -49,8 +50,8 @@ FAMILY_REPORT = bag([("parent", 20.0, 0.0, "N"), ("child", 25.0, 50.0, "N")])
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc", "parquet"])
 def test_exports_give_back_exactly_what_was_written(spark, tmp_path, file_format):
-    moment = datetime(2025, 3, 9, 2, 30, 0, 123456)
-    rows = [(text, n, moment, date(2025, 1, 2), Decimal("-0.10"), text) for n, text in enumerate(TEXTS)]
+    typed = (datetime(2025, 3, 9, 2, 30, 0, 123456), date(2025, 1, 2), Decimal("-0.10"))
+    rows = [(text, n, *typed, text) for n, text in enumerate(TEXTS)]
     layout = "first string, n bigint, at timestamp_ntz, day date, amount decimal(12,2), last string"
     table = frame(spark, layout, [*rows, (None,) * 6])
     export = Export(str(tmp_path / "table"), file_format, table.schema)

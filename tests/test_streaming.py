@@ -72,7 +72,9 @@ def test_late_rows_correct_their_own_hour(spark, tmp_path, store, references):
     feed = Feed(spark, tmp_path / "in", "k int, seen timestamp_ntz")
     for batch in ([(1, at(0.5)), (1, at(9000))], [(9, at(0.9)), (1, None)]):
         feed.deliver(batch)
-        run_with_crash(lambda: monitors.monitor_hours(feed.stream, "seen", references, store), store)
+        run_with_crash(
+            lambda: monitors.monitor_hours(feed.stream, "seen", references, store), store
+        )
     assert bag(store.latest("hourly_verdicts")) == bag(
         [(at(0), 2, 1, 50.0, "N"), (at(9000), 1, 0, 0.0, "Y"), (None, 1, 0, 0.0, "Y")]
     )

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from keywarden import AuditError, ForeignKey, ResultStore, TableKeys, audit
 from keywarden.jobs import audits, carrier, dumps, estate, hierarchies, repairs
-from keywarden.plans import cleanup, closure
+from keywarden.plans import cleanup
 from keywarden.plans.audit import REPORT, prepare
 from keywarden.plans.incremental import audit_load
+from keywarden.plans.purge import purge
 from keywarden.plans.repair_plan import plan_repairs
 from keywarden.plans.resumable import resume_audit
 from keywarden.sources.tables import ParquetDatabase
@@ -115,7 +116,8 @@ def test_respelling_changes_only_the_repaired_codes(spark, awkward_dir, database
 
 
 def test_a_change_log_may_come_split_reversed_and_repeated(spark, database, store, tmp_path):
-    accounts, changes, log = database["accounts"], database["account_changes"], carrier.ACCOUNT_CHANGES
+    accounts, changes = database["accounts"], database["account_changes"]
+    log = carrier.ACCOUNT_CHANGES
     at_once = cleanup.merge_changes(accounts, changes, log, ResultStore(spark, tmp_path / "once"))
     for part in ("change_id >= 25", "change_id < 10", "change_id < 30"):
         in_parts = cleanup.merge_changes(accounts, changes.where(part), log, store)
@@ -152,7 +154,7 @@ def test_tables_that_refer_to_each_other_are_refused(spark, store):
         TableKeys("b", ("id",), (ForeignKey("id", "a", "id"),)),
     ]
     with pytest.raises(AuditError, match="cycle"):
-        closure.purge({"a": spark.range(1), "b": spark.range(1)}, schema, store, row_id="id")
+        purge({"a": spark.range(1), "b": spark.range(1)}, schema, store, row_id="id")
 
 
 def carry_out(spark, tables, schema, actions):
