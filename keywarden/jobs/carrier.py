@@ -62,6 +62,12 @@ def read_child(
     return tables[table.name], bind(table.foreign_keys, tables)
 
 
+def read_parents(spark: SparkSession, data_dir: str, table: TableKeys) -> list[Reference]:
+    """A table's foreign keys bound to their parents, for rows that come from elsewhere."""
+    names = [fk.parent for fk in table.foreign_keys]
+    return bind(table.foreign_keys, open_tables(spark, ParquetDatabase(spark, data_dir), names))
+
+
 def declaration_file(spark: SparkSession, data_dir: str, file_name: str) -> DataFrame:
     """The lines of one of the carrier's declaration files."""
     (lines,) = read(spark, data_dir, "key_declarations")

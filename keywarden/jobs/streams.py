@@ -1,12 +1,13 @@
 """The streaming checks, backfilled from the stored tables.
 
-Each job replays a table in three deliveries and is restarted for every one of them. To run a check
-on live data, pass your own stream to the function in :mod:`keywarden.streaming`.
+Each job works off its table in several batches and can be run again on the same ``output_dir``. To
+run a check on live data, pass your own stream to the function in :mod:`keywarden.streaming`.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keywarden.functions.columns import union_all
 from keywarden.jobs import sql
-from keywarden.jobs.carrier import ACCOUNT_CHANGES, PARCELS, SCANS, output_store, read, read_child
+from keywarden.jobs.carrier import ACCOUNT_CHANGES, PARCELS, SCANS, output_store, read, read_parents
 from keywarden.operators.referential import Reference
 from keywarden.plans.audit import REPORT
 from keywarden.plans.cleanup import ACCEPTED, QUARANTINE
+from keywarden.sources.tables import ParquetDatabase
 from keywarden.streaming import monitors, parents, routing
-from keywarden.streaming.replay import replay
+from keywarden.streaming.replay import backfill, replay
 from keywarden.streaming.runner import cached_parents
 
 GRACE_PERIOD = timedelta(hours=24)
@@ -27,15 +29,11 @@ GRACE_PERIOD = timedelta(hours=24)
 
 def stream_fk_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep running orphan and ambiguity counts for the stream of scans."""
-    scans, references = read_child(spark, data_dir, SCANS)
-    store = output_store(spark, output_dir)
+    references = read_parents(spark, data_dir, SCANS)
+    database, store = ParquetDatabase(spark, data_dir), output_store(spark, output_dir)
+    start = partial(monitors.monitor_references, references=references, store=store)
     with cached_parents(references):
-        replay(
-            [scans.select("loaded_at", *SCANS.key_columns)],
-            "loaded_at",
-            lambda stream: monitors.monitor_references(stream, references, store),
-            store,
-        )
+        backfill(database, "scans", "loaded_at", start, store, SCANS.reference_columns)
     return store.latest(monitors.REFERENCE_COUNTS)
 
 
@@ -51,14 +49,9 @@ STREAM_FK_AUDIT_SQL = sql.union(
 
 def stream_pk_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the parcels' entity error and verdict current while their rows stream in."""
-    (parcels,) = read(spark, data_dir, "parcels")
-    store = output_store(spark, output_dir)
-    replay(
-        [parcels.select("loaded_at", *PARCELS.primary_key)],
-        "loaded_at",
-        lambda stream: monitors.monitor_primary_key(stream, PARCELS, store),
-        store,
-    )
+    database, store = ParquetDatabase(spark, data_dir), output_store(spark, output_dir)
+    start = partial(monitors.monitor_primary_key, table=PARCELS, store=store)
+    backfill(database, "parcels", "loaded_at", start, store, PARCELS.primary_key)
     return store.latest(REPORT)
 
 
@@ -72,15 +65,15 @@ def stream_hourly_verdicts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Watch the scans' referential error per hour, correcting earlier hours as late rows come."""
-    scans, references = read_child(spark, data_dir, SCANS)
-    store = output_store(spark, output_dir)
+    references = read_parents(spark, data_dir, SCANS)
+    database, store = ParquetDatabase(spark, data_dir), output_store(spark, output_dir)
+    needed = ["scanned_at", *SCANS.reference_columns]
+
+    def start(stream: DataFrame) -> StreamingQuery:
+        return monitors.monitor_hours(stream, "scanned_at", references, store)
+
     with cached_parents(references):
-        replay(
-            [scans.select("loaded_at", "scanned_at", *SCANS.key_columns)],
-            "loaded_at",
-            lambda stream: monitors.monitor_hours(stream, "scanned_at", references, store),
-            store,
-        )
+        backfill(database, "scans", "loaded_at", start, store, needed)
     return store.latest(monitors.HOURLY_VERDICTS)
 
 
@@ -100,15 +93,11 @@ def stream_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Route streaming scans to a clean table or a quarantine by their foreign keys, each once."""
-    scans, references = read_child(spark, data_dir, SCANS)
-    store = output_store(spark, output_dir)
+    references = read_parents(spark, data_dir, SCANS)
+    database, store = ParquetDatabase(spark, data_dir), output_store(spark, output_dir)
+    start = partial(routing.quarantine_stream, references=references, store=store)
     with cached_parents(references):
-        replay(
-            [scans],
-            "loaded_at",
-            lambda stream: routing.quarantine_stream(stream, references, store),
-            store,
-        )
+        backfill(database, "scans", "loaded_at", start, store)
     routed = union_all(
         store.history(name).withColumn("destination", F.lit(name))
         for name in (ACCEPTED, QUARANTINE)
@@ -132,14 +121,9 @@ def stream_enforce_unique_key(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Let each scan number of the stream through once, rejecting null keys and later copies."""
-    (scans,) = read(spark, data_dir, "scans")
-    store = output_store(spark, output_dir)
-    replay(
-        [scans],
-        "loaded_at",
-        lambda stream: routing.enforce_unique_key(stream, SCANS.primary_key, store),
-        store,
-    )
+    database, store = ParquetDatabase(spark, data_dir), output_store(spark, output_dir)
+    start = partial(routing.enforce_unique_key, key=SCANS.primary_key, store=store)
+    backfill(database, "scans", "loaded_at", start, store)
     return routing.accepted_keys(store, SCANS.primary_key)
 
 
@@ -172,14 +156,14 @@ def stream_parent_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the shipments' broken account numbers current while the account changes stream in."""
-    shipments, accounts, changes = read(spark, data_dir, "shipments", "accounts", "account_changes")
+    shipments, accounts = read(spark, data_dir, "shipments", "accounts")
     account = Reference("account_no", accounts, "account_no")
-    store = output_store(spark, output_dir)
+    database, store = ParquetDatabase(spark, data_dir), output_store(spark, output_dir)
 
     def start(stream: DataFrame) -> StreamingQuery:
         return parents.track_parent_changes(stream, ACCOUNT_CHANGES, shipments, account, store)
 
-    replay([changes], "changed_at", start, store)
+    backfill(database, "account_changes", "changed_at", start, store)
     return store.latest(parents.VIOLATIONS)
 
 

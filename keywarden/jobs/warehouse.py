@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,7 @@ from keywarden.model import ForeignKey, TableKeys
 from keywarden.operators import checks
 from keywarden.plans.audit import audit_catalog
 from keywarden.session import concurrently
+from keywarden.sources.filesystem import Folder
 from keywarden.sources.scratch import scratch_folder
 from keywarden.sources.tables import CatalogDatabase
 
@@ -36,10 +37,10 @@ STAR_SCHEMA = (
 
 
 def _mount(spark: SparkSession, data_dir: str) -> CatalogDatabase:
-    """Show the folder's tables as external tables in a new database of the catalog."""
-    database = CatalogDatabase(spark, f"warehouse_{uuid4().hex[:12]}")
-    location = scratch_folder(spark, "warehouse").path
-    spark.sql(f"CREATE DATABASE {database.name} LOCATION :location", {"location": location})
+    """Show the folder's tables as external tables, in a catalog database named after its path."""
+    database = CatalogDatabase(spark, f"warehouse_{sha256(data_dir.encode()).hexdigest()[:12]}")
+    location = {"location": scratch_folder(spark, "warehouse").path}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database.name} LOCATION :location", location)
     concurrently(
         spark,
         lambda table: database.point_at(table.name, f"{data_dir}/{table.name}.parquet"),
@@ -52,7 +53,8 @@ def audit_star_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Audit the sales warehouse through the catalog, and save the report there as QM."""
-    return audit_catalog(_mount(spark, data_dir), STAR_SCHEMA, output_store(spark, output_dir))
+    database = _mount(spark, Folder(spark, data_dir).uri)
+    return audit_catalog(database, STAR_SCHEMA, output_store(spark, output_dir))
 
 
 AUDIT_STAR_SCHEMA_SQL = sql.report(sql.counts(STAR_SCHEMA))

@@ -54,7 +54,8 @@ def learn_rules(
     """Learn rules from ``cells``: the ``row_count`` and ``failing_rows`` per attribute values."""
     sums = {name: total(name) for name in ("row_count", "failing_rows")}
     as_text = cells.select(*(column(name).cast("string") for name in attributes), *sums)
-    staged = stage(as_text, **sums)
+    # Each cell is counted under every subset for every rule, so even few are worth sharing out.
+    staged = stage(as_text.repartition(cells.sparkSession.sparkContext.defaultParallelism), **sums)
     unexplained, left = staged.rows, dict(staged.measures)
     subsets = [
         columns(subset)

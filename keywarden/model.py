@@ -55,10 +55,15 @@ class TableKeys:
     def foreign_key_count(self) -> int:
         return len(self.foreign_keys) + len(self.skipped_keys)
 
+    @property
+    def reference_columns(self) -> list[str]:
+        """The columns of the checked foreign keys, each once."""
+        return list(dict.fromkeys(fk.column for fk in self.foreign_keys))
+
     @property
     def key_columns(self) -> list[str]:
         """Every column that a check reads, once, primary key first."""
-        return list(dict.fromkeys([*self.primary_key, *(fk.column for fk in self.foreign_keys)]))
+        return list(dict.fromkeys([*self.primary_key, *self.reference_columns]))
 
     @property
     def self_keys(self) -> list[ForeignKey]:
@@ -80,13 +85,21 @@ class TableKeys:
 Schema = Sequence[TableKeys]
 
 
-def parents_first(schema: Schema) -> list[TableKeys]:
-    """Order tables so that each comes after the other tables it refers to."""
-    by_name = {table.name: table for table in schema}
-    parents = {table.name: [fk.parent for fk in table.outward_keys] for table in schema}
+def generations(schema: Schema) -> list[list[TableKeys]]:
+    """Group tables so that the other tables they refer to are all in earlier groups."""
+    order = TopologicalSorter({t.name: [fk.parent for fk in t.outward_keys] for t in schema})
     try:
-        names = list(TopologicalSorter(parents).static_order())
+        order.prepare()
     except CycleError as error:
         cycle = " -> ".join(error.args[1])
         raise AuditError(f"tables refer to each other in a cycle: {cycle}") from error
-    return [by_name[name] for name in names if name in by_name]
+    groups = []
+    while ready := order.get_ready():
+        groups.append([table for table in schema if table.name in ready])
+        order.done(*ready)
+    return groups
+
+
+def parents_first(schema: Schema) -> list[TableKeys]:
+    """Order tables so that each comes after the other tables it refers to."""
+    return [table for generation in generations(schema) for table in generation]

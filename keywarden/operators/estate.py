@@ -19,6 +19,7 @@ from keywarden.functions.types import same_sql_family
 from keywarden.model import Tables
 from keywarden.operators.graph import longest_walks, shortest_paths
 from keywarden.operators.skew import spread_join
+from keywarden.sources.scratch import stage
 
 DATABASE = ("db_name",)
 
@@ -165,17 +166,20 @@ def declaration_coverage(
     )
 
 
-def _declared_tables(declarations: DataFrame, by: Sequence[str]) -> DataFrame:
-    return declarations.select(*by, F.lower("table_name").alias("node")).distinct()
+def _reference_graph(declarations: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The declared tables, numbered as ``node``, and an edge to each one that a table refers to.
 
-
-def _table_references(declarations: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One edge from each table to each declared table that its foreign keys name."""
-    named = declarations.where(F.col("role") == "fk").select(
-        *by, F.lower("table_name").alias("node"), F.lower("parent_table").alias("next")
-    )
-    parents = _declared_tables(declarations, by).withColumnRenamed("node", "next")
-    return spread_join(named.distinct(), parents, [*by, "next"], "inner", like=named)
+    Walks shuffle their rows many times, so they run on these numbers rather than on names.
+    """
+    table, named = [*by, "table_name"], _lowered(declarations)
+    distinct = named.select(*table).distinct()
+    tables = stage(distinct.withColumn("node", F.monotonically_increasing_id())).rows
+    parents = tables.toDF(*by, "parent_table", "next")
+    references = named.where(F.col("role") == "fk")
+    edges = references.select(*table, "parent_table").distinct()
+    edges = spread_join(edges, tables, table, "inner", like=references)
+    edges = spread_join(edges, parents, [*by, "parent_table"], "inner", like=references)
+    return tables, edges.select("node", "next")
 
 
 def table_load_order(declarations: DataFrame, by: Sequence[str] = DATABASE) -> DataFrame:
@@ -184,18 +188,17 @@ def table_load_order(declarations: DataFrame, by: Sequence[str] = DATABASE) -> D
     The level is 0 without parents, and null for a table that lies on a cycle or depends on one.
     References to the table itself and to undeclared tables don't count.
     """
-    table = [*by, "node"]
-    edges = _table_references(declarations, by).where(F.col("node") != F.col("next"))
-    parents = edges.groupBy(*table).agg(F.count("*").alias("parents"))
-    placed = (
-        _declared_tables(declarations, by)
-        .join(parents, table, "left")
-        .join(longest_walks(edges, by), table, "left")
+    tables, edges = _reference_graph(declarations, by)
+    edges = stage(edges.where(F.col("node") != F.col("next"))).rows
+    facts = (
+        union_all([edges, longest_walks(edges)])
+        .groupBy("node")
+        .agg(F.count("next").alias("parents"), F.max("steps").alias("steps"))
     )
     level = F.when(F.col("parents").isNull(), 0).otherwise(F.col("steps"))
-    return placed.select(
+    return tables.join(facts, "node", "left").select(
         *by,
-        F.col("node").alias("table_name"),
+        "table_name",
         F.zeroifnull("parents").cast("int").alias("parents"),
         level.cast("int").alias("load_level"),
     )
@@ -203,6 +206,9 @@ def table_load_order(declarations: DataFrame, by: Sequence[str] = DATABASE) -> D
 
 def table_dependents(declarations: DataFrame, by: Sequence[str] = DATABASE) -> DataFrame:
     """Each table with every ``dependent_table`` whose references lead to it, in how many hops."""
-    return shortest_paths(_table_references(declarations, by), by).select(
-        *by, F.col("next").alias("table_name"), F.col("node").alias("dependent_table"), "hops"
-    )
+    tables, edges = _reference_graph(declarations, by)
+    paths = shortest_paths(edges)
+    dependents = tables.select("node", F.col("table_name").alias("dependent_table"))
+    named = spread_join(paths, dependents, ["node"])
+    named = spread_join(named, tables.withColumnRenamed("node", "next"), ["next"], like=paths)
+    return named.select(*by, "table_name", "dependent_table", "hops")

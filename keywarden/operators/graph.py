@@ -8,20 +8,18 @@ Where nodes have several edges, jumping over a node pairs all that lead in with
 Each pass therefore has a budget of rows, and what exceeds it is walked one step at a time instead.
 That can cost passes, but never changes a result.
 
-Nodes are in a column ``node`` and edges lead from ``node`` to ``next``. Where a function takes
-``by``, those columns split the rows into separate graphs.
+Nodes are in a column ``node`` and edges lead from ``node`` to ``next``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keywarden.functions.columns import union_all
 from keywarden.operators.census import key_census
 from keywarden.operators.skew import spread_join
+from keywarden.session import concurrently
 from keywarden.sources.scratch import Staged, stage
 
 # A pass may form this many times the rows it starts from, and always at least this many rows.
@@ -35,13 +33,10 @@ def _budget(row_count: int) -> int:
     return max(PASS_GROWTH * row_count, MIN_PASS_BUDGET)
 
 
-def _step(
-    rows: DataFrame, onward: DataFrame, by: Sequence[str] = (), how: str = "inner"
-) -> DataFrame:
+def _step(rows: DataFrame, onward: DataFrame, how: str = "inner") -> DataFrame:
     """Join each row to the rows of ``onward`` for its ``next``, their columns named ``then_*``."""
-    keys = {"node": "next", **{name: name for name in by}}
-    onward = onward.toDF(*(keys.get(name, f"then_{name}") for name in onward.columns))
-    return spread_join(rows, onward, list(keys.values()), how)
+    onward = onward.toDF(*("next" if name == "node" else f"then_{name}" for name in onward.columns))
+    return spread_join(rows, onward, ["next"], how)
 
 
 def _advance(previous: Staged, rows: DataFrame, **measures: Column) -> Staged:
@@ -109,18 +104,18 @@ def cycle_members(links: DataFrame) -> DataFrame:
     return state.rows.select("node", "cycle")
 
 
-def longest_walks(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def longest_walks(edges: DataFrame) -> DataFrame:
     """The length of the longest walk from each node that has edges: ``(node, steps)``.
 
     Nodes that lie on a cycle or reach one are left out. The state holds the walks that go on, and
     per node one row without ``next``: its longest walk that has ended, and how many are ``open``.
     A node is settled once none is.
     """
-    node, is_open, open_walks = [*by, "node"], F.col("next").isNotNull(), F.col("open")
+    is_open, open_walks = F.col("next").isNotNull(), F.col("open")
 
     def summarized(walks: DataFrame) -> Staged:
-        longest = walks.groupBy(*node, "next").agg(F.max("steps").alias("steps"))
-        per_node = longest.groupBy(*node).agg(
+        longest = walks.groupBy("node", "next").agg(F.max("steps").alias("steps"))
+        per_node = longest.groupBy("node").agg(
             F.max(F.when(~is_open, F.col("steps"))).alias("steps"), F.count("next").alias("open")
         )
         return stage(
@@ -130,17 +125,18 @@ def longest_walks(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             settled=F.count_if(open_walks == 0),
         )
 
-    state = summarized(edges.select(*node, "next", F.lit(1).cast("double").alias("steps")))
+    # Lengths are doubles because those of endless walks keep doubling and would overflow.
+    state = summarized(edges.select("node", "next", F.lit(1.0).alias("steps")))
     budget, settled = _budget(state.measures["open"]), [state.rows.limit(0)]
     while state.measures["open"]:
         walks, unsettled = state.rows.where(is_open), state.rows.where(open_walks > 0)
         onward, max_width = walks, budget // state.measures["open"]
         if state.measures["widest"] > max_width:
-            wide = state.rows.where(open_walks > max_width).select(*node)
+            wide = state.rows.where(open_walks > max_width).select("node")
             halts = wide.withColumns({"next": F.col("node"), "steps": F.lit(0)})
-            onward = union_all([spread_join(walks, wide, node, "anti"), halts])
-        longer = _step(walks, union_all([onward, unsettled, *settled]), by, "left").select(
-            *node,
+            onward = union_all([spread_join(walks, wide, ["node"], "anti"), halts])
+        longer = _step(walks, union_all([onward, unsettled, *settled]), "left").select(
+            "node",
             F.col("then_next").alias("next"),
             (F.col("steps") + F.zeroifnull("then_steps")).alias("steps"),
         )
@@ -149,28 +145,27 @@ def longest_walks(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         if not state.measures["settled"]:
             break
         settled = _gathered([*settled, state.rows.where(open_walks == 0)])
-    # Lengths are doubles because those of endless walks keep doubling and would overflow.
-    return union_all(settled).select(*node, F.col("steps").cast("bigint"))
+    return union_all(settled).select("node", F.col("steps").cast("bigint"))
 
 
-def shortest_paths(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every pair joined by one or more edges, with the fewest: ``(node, next, hops)``.
 
     With all pairs up to some distance known, those exactly that far apart are extended by the
     known ones, which can settle every distance up to twice as far.
     """
-    pair, hops = [*by, "node", "next"], F.col("hops")
+    pair, hops = ["node", "next"], F.col("hops")
     state = stage(edges.select(*pair).distinct().withColumn("hops", F.lit(1)), far=F.count("*"))
     parts, known_count, distance = [state.rows], state.row_count, 1
     while state.measures["far"]:
         known, farthest = union_all(parts), state.rows.where(hops == distance)
         stride = 1
         if distance > 1:
-            stride = _affordable_stride(farthest, known, by, _budget(known_count)) or distance
+            stride = _affordable_stride(farthest, known, _budget(known_count)) or distance
         distance += stride
         extended = (
-            _step(farthest, known.where(hops <= stride), by)
-            .groupBy(*by, "node", F.col("then_next").alias("next"))
+            _step(farthest, known.where(hops <= stride))
+            .groupBy("node", F.col("then_next").alias("next"))
             .agg(F.min(hops + F.col("then_hops")).alias("hops"))
         )
         state = stage(extended.join(known, pair, "anti"), far=F.count_if(hops == distance))
@@ -178,12 +173,10 @@ def shortest_paths(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return union_all(parts)
 
 
-def _affordable_stride(
-    farthest: DataFrame, known: DataFrame, by: Sequence[str], budget: int
-) -> int | None:
+def _affordable_stride(farthest: DataFrame, known: DataFrame, budget: int) -> int | None:
     """How many hops ``farthest`` can be extended within the budget: at least 1, None if all."""
-    arrivals = farthest.groupBy(*by, F.col("next").alias("node")).agg(F.count("*").alias("paths"))
-    cost = spread_join(known, arrivals, [*by, "node"], "inner").groupBy("hops").sum("paths")
+    arrivals = farthest.groupBy(F.col("next").alias("node")).agg(F.count("*").alias("paths"))
+    cost = spread_join(known, arrivals, ["node"], "inner").groupBy("hops").sum("paths")
     formed = 0
     for hops, rows in sorted(cost.collect()):
         formed += rows
@@ -195,7 +188,7 @@ def _affordable_stride(
 def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """The ``node`` values of ``seeds`` and all that edges lead to from them, each once.
 
-    This is a breadth-first search that adds shortcuts of twice the length after each pass.
+    This is a breadth-first search that adds shortcuts of twice the length in each pass.
     """
     frontier = stage(seeds.select("node").dropna().distinct())
     useful = edges.select("node", "next").dropna()
@@ -205,11 +198,14 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     reached, links, budget = [frontier.rows], [jumps.rows], _budget(jumps.row_count)
     while frontier.row_count:
         landed = spread_join(union_all(links), frontier.rows, ["node"], "semi").select("next")
-        frontier = stage(landed.toDF("node").distinct().join(union_all(reached), "node", "anti"))
-        reached = _gathered([*reached, frontier.rows])
-        if frontier.row_count and jumps.row_count:
-            jumps = stage(_doubled(jumps.rows, max(budget // jumps.row_count // 2, 1)))
+        new = landed.toDF("node").distinct().join(union_all(reached), "node", "anti")
+        if jumps.row_count:
+            doubled = _doubled(jumps.rows, max(budget // jumps.row_count // 2, 1))
+            frontier, jumps = concurrently(edges.sparkSession, stage, [new, doubled])
             links = _gathered([*links, jumps.rows])
+        else:
+            frontier = stage(new)
+        reached = _gathered([*reached, frontier.rows])
     return union_all(reached)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,13 @@ from keywarden.functions.columns import any_null, any_of, column, columns, total
 from keywarden.functions.types import can_compare
 from keywarden.model import ForeignKey, KeyTypeError, Tables
 from keywarden.operators.census import key_census
-from keywarden.operators.skew import sized, spread_join
+from keywarden.operators.skew import fits_broadcast, sized, spread_join
+from keywarden.session import concurrently
+from keywarden.sources.scratch import stage
+
+# A guess at the size of a column's failing values, as a share of the column. It picks a plan; what
+# is broadcast is measured first.
+FAILING_SHARE = 0.01
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,6 +68,35 @@ class Reference:
         return child_keys.join(self.parent_keys, "value", "left").fillna(0, "parent_rows")
 
 
+class ParentLookup:
+    """Tells the rows of one child how many parent rows they match, moving as few as it can.
+
+    A small parent is broadcast. Of a larger one, the values that fail in this child may still be
+    few enough, so they are found first and broadcast in its place. Only a child too large for that
+    is shuffled to the parent's keys.
+    """
+
+    def __init__(self, child: DataFrame, reference: Reference) -> None:
+        self._value = reference.value_in(child).alias("_value")
+        self._values = child.select(self._value)
+        self._listed, self._unlisted_parent_rows = reference.parent_keys, 0
+        if not fits_broadcast(self._listed) and fits_broadcast(self._values, FAILING_SHARE):
+            counts = reference.matched(reference.child_keys(child)).select("value", "parent_rows")
+            self._listed = stage(counts.where(F.col("parent_rows") != 1)).rows
+            self._unlisted_parent_rows = 1
+
+    def add_count(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of matching parent rows, as column ``name``, to rows of the child."""
+        keyed, listed = rows.withColumn("_value", self._value), self._listed.toDF("_value", name)
+        unlisted = F.nvl2("_value", F.lit(self._unlisted_parent_rows), F.lit(0))
+        joined = spread_join(keyed, listed, ["_value"], like=self._values)
+        return joined.withColumn(name, F.coalesce(name, unlisted)).drop("_value")
+
+
+def _lookups(child: DataFrame, references: Sequence[Reference]) -> list[ParentLookup]:
+    return concurrently(child.sparkSession, partial(ParentLookup, child), references)
+
+
 def bind(foreign_keys: Iterable[ForeignKey], tables: Tables) -> list[Reference]:
     """Look up the parent table of each foreign key."""
     return [Reference(fk.column, tables[fk.parent], fk.parent_column) for fk in foreign_keys]
@@ -123,14 +158,10 @@ def with_parent_rows(
     that holds its number of matching parent rows. ``carried`` should include the row id.
     """
     rows = child.select(*columns([*carried, *(reference.column for reference in references)]))
-    matches = []
-    for place, reference in enumerate(references):
-        name, value = f"_parent_rows_{place}", reference.value_in(child).alias("_value")
-        parents = reference.parent_keys.toDF("_value", name)
-        rows = rows.withColumn("_value", value)
-        rows = spread_join(rows, parents, ["_value"], like=child.select(value))
-        matches.append(F.coalesce(name, F.lit(0)))
-    return rows.drop("_value"), matches
+    names = [f"_parent_rows_{place}" for place in range(len(references))]
+    for name, lookup in zip(names, _lookups(child, references)):
+        rows = lookup.add_count(rows, name)
+    return rows, columns(names)
 
 
 def failing_rows_by(
@@ -144,22 +175,26 @@ def failing_rows_by(
     )
 
 
-def _each_reference(
-    child: DataFrame, partners: Mapping[Reference, DataFrame], how: str, row_id: str
+def _listing(judged: DataFrame, reference: Reference, row_id: str) -> DataFrame:
+    return judged.select(
+        column(row_id),
+        F.lit(reference.column).alias("fk_column"),
+        column(reference.column).cast("string").alias("fk_value"),
+        "parent_rows",
+    )
+
+
+def broken_references(
+    child: DataFrame, references: Sequence[Reference], row_id: str = "row_id"
 ) -> DataFrame:
-    """Join each foreign key on its own, so that only a row id and one value are shuffled."""
+    """One row per child row and foreign key whose number of ``parent_rows`` isn't 1.
+
+    Each foreign key is checked on its own, so at most a row id and one value are shuffled.
+    """
     listings = []
-    for reference, keys in partners.items():
-        values = child.select(column(row_id), reference.value_in(child))
-        joined = spread_join(values, keys, ["value"], how)
-        listings.append(
-            joined.select(
-                column(row_id),
-                F.lit(reference.column).alias("fk_column"),
-                F.col("value").cast("string").alias("fk_value"),
-                *joined.columns[len(values.columns) :],
-            )
-        )
+    for reference, lookup in zip(references, _lookups(child, references)):
+        judged = lookup.add_count(child.select(*columns([row_id, reference.column])), "parent_rows")
+        listings.append(_listing(judged.where(F.col("parent_rows") != 1), reference, row_id))
     return union_all(listings)
 
 
@@ -167,25 +202,23 @@ def orphan_rows(
     child: DataFrame, references: Sequence[Reference], row_id: str = "row_id"
 ) -> DataFrame:
     """One row per child row and foreign key without a parent; ``reason`` is 'null' or 'missing'."""
-    orphans = _each_reference(child, {ref: ref.parent_keys for ref in references}, "anti", row_id)
+    orphans = broken_references(child, references, row_id).where(F.col("parent_rows") == 0)
     reason = F.when(F.col("fk_value").isNull(), "null").otherwise("missing")
-    return orphans.withColumn("reason", reason)
+    return orphans.drop("parent_rows").withColumn("reason", reason)
 
 
 def ambiguous_rows(
     child: DataFrame, references: Sequence[Reference], row_id: str = "row_id"
 ) -> DataFrame:
     """One row per child row and foreign key that matches several ``parent_rows``."""
-    repeated = {reference: sized(reference.repeated_keys) for reference in references}
-    return _each_reference(child, repeated, "inner", row_id)
-
-
-def broken_references(
-    child: DataFrame, references: Sequence[Reference], row_id: str = "row_id"
-) -> DataFrame:
-    """One row per child row and foreign key whose number of ``parent_rows`` isn't 1."""
-    judged = _each_reference(child, {ref: ref.parent_keys for ref in references}, "left", row_id)
-    return judged.fillna(0, "parent_rows").where(F.col("parent_rows") != 1)
+    listings = []
+    for reference in references:
+        rows = child.select(*columns([row_id, reference.column]))
+        repeated = sized(reference.repeated_keys).toDF("_value", "parent_rows")
+        keyed = rows.withColumn("_value", reference.value_in(child))
+        matched = spread_join(keyed, repeated, ["_value"], "inner")
+        listings.append(_listing(matched, reference, row_id))
+    return union_all(listings)
 
 
 def composite_fk_violations(

@@ -64,10 +64,12 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     return HotKeys(tuple(value.hash for value in hottest), tasks * _SALTS_PER_TASK)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within the session's broadcast limit."""
+def fits_broadcast(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether a ``share`` of the rows is, by Spark's estimate, within the broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    if limit < 0:
+        return False
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit / share
 
 
 def sized(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ the difference. That is how a late parent mends the orphans of earlier loads.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,8 @@ def audit_load(
     if load_id in store.notes("load_id"):
         return report_history(store)
     domains = {f"census_{place}": domain for place, domain in enumerate(key_domains(schema))}
+    for name, domain in domains.items():
+        store.compact(name, partial(_summed, domain))
     with store.draft() as draft:
         draft.notes.update(load_id=load_id, keys=keys)
         draft.write_all({name: domain.census(load) for name, domain in domains.items()})
@@ -88,9 +92,13 @@ def _with_and_without(domain: KeyDomain, earlier: DataFrame, new: DataFrame) ->
     signed = union_all(
         [earlier.withColumn("sign", F.explode(F.lit([1, -1]))), new.withColumn("sign", F.lit(1))]
     )
-    return signed.groupBy("sign", *domain.value_columns).agg(
-        *(F.sum(name).alias(name) for name in domain.count_columns)
-    )
+    return _summed(domain, signed, "sign")
+
+
+def _summed(domain: KeyDomain, censuses: DataFrame, *by: str) -> DataFrame:
+    """Stacked censuses as one."""
+    counts = [F.sum(name).alias(name) for name in domain.count_columns]
+    return censuses.groupBy(*by, *domain.value_columns).agg(*counts)
 
 
 def _corrected(counts: DataFrame, signed_counts: DataFrame) -> DataFrame:

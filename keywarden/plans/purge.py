@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keywarden.functions.columns import column, columns, total, union_all
-from keywarden.model import AuditError, Schema, TableKeys, Tables, parents_first
+from keywarden.model import AuditError, Schema, TableKeys, Tables, generations
 from keywarden.operators.checks import key_counts
 from keywarden.operators.entity import pk_violation_rows
 from keywarden.operators.graph import reachable
 from keywarden.operators.referential import bind, orphan_rows
+from keywarden.session import concurrently
 from keywarden.sources.scratch import scratch_scope, stage
 from keywarden.sources.store import ResultStore
 
@@ -39,10 +40,10 @@ def purge(
         if primary_keys.get(fk.parent) != (fk.parent_column,):
             raise AuditError(f"{fk.target} is not a whole primary key, so it cannot be enforced")
     kept: dict[str, DataFrame] = {}
-    fates = []
     with store.draft() as draft:
-        for table in parents_first(schema):
-            rows, rejected = tables[table.name], f"{table.name}_rejected"
+
+        def split(table: TableKeys) -> None:
+            rows, rejected = tables[table.name], _rejected(table.name)
             with scratch_scope():
                 drops = stage(_dropped_rows(rows, table, kept, optional, row_id)).rows
                 draft.route(
@@ -50,11 +51,16 @@ def purge(
                     to=F.when(F.col("reject_reason").isNull(), table.name).otherwise(rejected),
                     tables={table.name: rows.columns, rejected: [*rows.columns, "reject_reason"]},
                 )
-            kept[table.name] = draft.read(table.name)
-            both = union_all([kept[table.name], draft.read(rejected)])
-            fates.append(both.select(F.lit(table.name).alias("table_name"), "reject_reason"))
+
+        for generation in generations(schema):
+            concurrently(store.spark, split, generation)
+            kept.update({table.name: draft.read(table.name) for table in generation})
         _require_consistent(kept, schema, optional)
-    return _count_fates(union_all(fates), list(kept))
+    return _count_fates(store, list(kept))
+
+
+def _rejected(table_name: str) -> str:
+    return f"{table_name}_rejected"
 
 
 def _dropped_rows(
@@ -90,11 +96,16 @@ def _with_descendants(
     return keyed.join(reachable(seeds, downward).toDF(key), key, "semi").select(column(row_id))
 
 
-def _count_fates(fates: DataFrame, names: list[str]) -> DataFrame:
+def _count_fates(store: ResultStore, names: list[str]) -> DataFrame:
     fate = F.col("reject_reason")
-    every_table = fates.sparkSession.tvf.explode(F.lit(names)).toDF("table_name")
+    fates = union_all(
+        store.latest(stored).select(F.lit(name).alias("table_name"), reason.alias("reject_reason"))
+        for name in names
+        for stored, reason in ((name, F.lit("kept")), (_rejected(name), fate))
+    )
+    every_table = store.spark.tvf.explode(F.lit(names)).toDF("table_name")
     return (
-        union_all([fates.fillna("kept", "reject_reason"), every_table])
+        union_all([fates, every_table])
         .groupBy("table_name")
         .agg(
             F.count(fate).alias("rows_in"),

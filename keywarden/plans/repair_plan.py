@@ -11,8 +11,8 @@ as a table's excess over the threshold calls for:
    parent's "unknown" member. A row is deleted instead if the reference is part of its primary key,
    or if that mends several references and nothing refers to the row.
 
-The copies are audited again after each step, and the last two steps repeat until all tables pass,
-so a plan that is returned is known to work.
+The copies are then audited, and the last two steps repeat until all tables pass, so a plan that is
+returned is known to work.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ from keywarden.plans.working_copy import ROW, WorkingCopy
 from keywarden.session import concurrently
 from keywarden.sources.scratch import Staged, stage
 
-_ENTITY, _REFERENTIAL = "entity", "referential"
+_KINDS = _ENTITY, _REFERENTIAL = "entity", "referential"
 
 
 def plan_repairs(
@@ -60,11 +60,13 @@ def plan_repairs(
         spark, lambda table: WorkingCopy(tables[table.name], table, row_id), schema
     )
     search = _Search(spark, schema, {copy.table.name: copy for copy in copies}, threshold)
+    search.audit()
     search.mend_parents()
     while any(search.excess.values()):
         before = search.excess
         search.delete_bad_keys()
         search.mend_references()
+        search.audit()
         if search.excess == before:
             # Where no unknown member can be made unique, only deletions help. They always do.
             search.may_correct = False
@@ -72,10 +74,11 @@ def plan_repairs(
 
 
 class _Search:
-    """Finds, weighs and applies moves. ``excess`` holds how many errors too many a table has.
+    """Finds, weighs and applies moves for the tables that failed the last audit.
 
-    A move is a row with the ``table_name`` that it helps, its ``gain`` in errors mended, its
-    ``cost`` in rows changed, and a number that breaks ties.
+    ``excess`` holds how many errors too many each of them had. A move is a row with the
+    ``table_name`` that it helps, its ``gain`` towards passing, its ``cost`` in rows changed, and a
+    number that breaks ties.
     """
 
     def __init__(
@@ -88,12 +91,26 @@ class _Search:
         self.spark, self.schema, self.copies, self.threshold = spark, schema, copies, threshold
         self.with_unknown_member: set[tuple[str, str]] = set()
         self.may_correct = True
-        self.excess = self._audit()
+        self.excess: dict[str, dict[str, float]] = {}
 
     @property
     def tables(self) -> Tables:
         return {name: copy.live for name, copy in self.copies.items()}
 
+    def audit(self) -> None:
+        """Find out which tables fail as the copies now stand, and by how many errors."""
+        rates = error_rates(table_counts(key_counts(self.tables, self.schema)))
+        failed = {kind: exceeds(F.col(f"{kind}Error"), self.threshold) for kind in _KINDS}
+        per_table = rates.withColumns(failed).collect()
+        self.excess = {
+            kind: {
+                row.table_name: row[f"{kind}_errors"] - self._allowance(row.table_name, kind)
+                for row in per_table
+                if row[kind]
+            }
+            for kind in _KINDS
+        }
+
     def mend_parents(self) -> None:
         """Give exactly one parent row to the values that the most failing rows refer to."""
         failing = self._failing(_REFERENTIAL)
@@ -102,13 +119,15 @@ class _Search:
         referred_to = [domain for domain in key_domains(failing) if domain.referrers]
         domains = {f"value_of_{place}": domain for place, domain in enumerate(referred_to)}
         chosen = self._choose(
-            (self._parent_moves(domain, name) for name, domain in domains.items()),
+            union_all(self._parent_moves(domain, name) for name, domain in domains.items()),
             self.excess[_REFERENTIAL],
             grown=F.collect_set("adds_to"),
         )
         grown = [table for table in self.schema if table.name in chosen.measures["grown"]]
         values = {(each.table, *each.key): chosen.rows.select(n) for n, each in domains.items()}
         self._give_one_parent_each(values, [fk for table in grown for fk in table.foreign_keys])
+        for name, mended in _sum_per_table(chosen.rows, "gain").items():
+            self.excess[_REFERENTIAL][name] = max(self.excess[_REFERENTIAL][name] - mended, 0)
         self._finish(chosen)
 
     def delete_bad_keys(self) -> None:
@@ -116,18 +135,12 @@ class _Search:
         failing = self._failing(_ENTITY)
         if not failing:
             return
-        # A smaller table is allowed fewer errors. That takes a little off each deletion's gain, and
-        # calls for a margin for the rows that the next step may delete.
-        gain = how_many(columns(["is_null_key", "is_surplus"])) - self.threshold
+        moves, excess = self._weigh(self._deletion_moves, failing, _ENTITY)
+        # The next step may delete rows too, and a smaller table is allowed fewer errors.
         with_margin = {
-            name: excess + 2 * self.threshold * self.excess[_REFERENTIAL].get(name, 0)
-            for name, excess in self.excess[_ENTITY].items()
+            name: errors + 2 * self.threshold * self.excess[_REFERENTIAL].get(name, 0)
+            for name, errors in excess.items()
         }
-        tables = self.tables
-        moves = (
-            _row_moves(pk_violation_rows(tables[table.name], table.primary_key, ROW), table, gain)
-            for table in failing
-        )
         chosen = self._choose(moves, with_margin)
         self._for_each(failing, lambda copy: copy.edit(_moves_of(chosen, copy.table), {}))
         self._finish(chosen)
@@ -138,8 +151,7 @@ class _Search:
         if not failing:
             return
         chosen = self._choose(
-            concurrently(self.spark, self._reference_moves, failing),
-            self.excess[_REFERENTIAL],
+            *self._weigh(self._reference_moves, failing, _REFERENTIAL),
             corrected=F.collect_set(F.concat("table_name", F.lit("."), "column_name")),
         )
         corrected = {
@@ -180,6 +192,12 @@ class _Search:
         )
         return moves.where(F.col("gain") >= F.col("cost"))
 
+    def _deletion_moves(self, table: TableKeys) -> DataFrame:
+        errors = how_many(columns(["is_null_key", "is_surplus"]))
+        rows = pk_violation_rows(self.tables[table.name], table.primary_key, ROW)
+        # A deleted row takes its share of the table's allowance with it.
+        return _row_moves(rows, table, errors, gain=errors - self.threshold)
+
     def _reference_moves(self, table: TableKeys) -> DataFrame:
         references = bind(table.foreign_keys, self.tables)
         rows, matches = with_parent_rows(self.tables[table.name], references, [ROW])
@@ -194,8 +212,9 @@ class _Search:
         return _row_moves(
             rows.where(failures > 0),
             table,
-            F.when(goes, deletion_gain).otherwise(1.0),
-            F.explode_outer(F.when(~goes, corrections)),
+            errors=F.when(goes, failures).otherwise(1),
+            gain=F.when(goes, deletion_gain).otherwise(1.0),
+            corrected=F.explode_outer(F.when(~goes, corrections)),
         )
 
     def _spellings(self, name: str, keys: Sequence[ForeignKey]) -> dict[str, DataFrame | None]:
@@ -232,16 +251,34 @@ class _Search:
 
         self._for_each(self.schema, settle)
 
-    def _choose(
-        self, moves: Iterable[DataFrame], excess: Mapping[str, float], **measures: Column
-    ) -> Staged:
-        """Per table, the moves of best gain per cost that just cover its excess."""
-        gain, earlier = F.col("gain"), F.col("sum_before")
-        ranked = union_all(moves).where(gain > 0).withColumn("rank", -gain / F.col("cost"))
-        needed = F.create_map(*(F.lit(part) for item in excess.items() for part in item))
+    def _weigh(
+        self, find_moves: Callable[[TableKeys], DataFrame], tables: Schema, kind: str
+    ) -> tuple[DataFrame, dict[str, float]]:
+        """The moves that would mend every error of a kind, and the excess that they add up to."""
+        moves = stage(union_all(concurrently(self.spark, find_moves, tables))).rows
+        excess = {
+            name: errors - self._allowance(name, kind)
+            for name, errors in _sum_per_table(moves, "errors").items()
+            if errors * 100.0 / self._base(name, kind) > self.threshold * 100
+        }
+        return moves, excess
+
+    def _choose(self, moves: DataFrame, excess: Mapping[str, float], **measures: Column) -> Staged:
+        """Per table with an excess, the moves of best gain per cost that just cover it."""
+        gain, earlier, name = F.col("gain"), F.col("sum_before"), F.col("table_name")
+        needed = F.coalesce(*(F.when(name == n, errors) for n, errors in excess.items()), F.lit(0))
+        useful = moves.where((gain > 0) & name.isin(*excess))
+        ranked = useful.withColumn("rank", -gain / F.col("cost"))
         summed = with_running_sums(ranked, "gain", ["rank", ROW], ["table_name"])
-        is_needed = (earlier < needed[F.col("table_name")]) | (earlier == 0)
-        return stage(summed.where(is_needed), **measures)
+        return stage(summed.where((earlier < needed) | (earlier == 0)), **measures)
+
+    def _base(self, name: str, kind: str) -> int:
+        """What a table's errors are a share of: its rows, or its references."""
+        copy = self.copies[name]
+        return copy.row_count * (1 if kind == _ENTITY else copy.table.foreign_key_count)
+
+    def _allowance(self, name: str, kind: str) -> float:
+        return self.threshold * self._base(name, kind)
 
     def _failing(self, kind: str) -> list[TableKeys]:
         return [table for table in self.schema if table.name in self.excess[kind]]
@@ -253,33 +290,16 @@ class _Search:
         chosen.discard()
         for copy in self.copies.values():
             copy.discard_earlier_versions()
-        self.excess = self._audit()
-
-    def _audit(self) -> dict[str, dict[str, float]]:
-        rows = F.col("row_count")
-        bases = {_ENTITY: rows, _REFERENTIAL: rows * F.col("foreign_keys")}
-        excess = {
-            kind: F.when(
-                exceeds(F.col(f"{kind}Error"), self.threshold),
-                F.col(f"{kind}_errors") - self.threshold * base,
-            )
-            for kind, base in bases.items()
-        }
-        rates = error_rates(table_counts(key_counts(self.tables, self.schema)))
-        per_table = rates.withColumns(excess).collect()
-        return {
-            kind: {row.table_name: float(row[kind]) for row in per_table if row[kind] is not None}
-            for kind in bases
-        }
 
 
 def _row_moves(
-    rows: DataFrame, table: TableKeys, gain: Column, corrected: Column | None = None
+    rows: DataFrame, table: TableKeys, errors: Column, gain: Column, corrected: Column | None = None
 ) -> DataFrame:
     """Moves that each correct one column of a row or, without a column, delete it."""
     corrected = F.lit(None).cast("string") if corrected is None else corrected
     return rows.select(
         F.lit(table.name).alias("table_name"),
+        errors.alias("errors"),
         gain.alias("gain"),
         F.lit(1).alias("cost"),
         ROW,
@@ -289,3 +309,7 @@ def _row_moves(
 
 def _moves_of(chosen: Staged, table: TableKeys) -> DataFrame:
     return chosen.rows.where(F.col("table_name") == table.name)
+
+
+def _sum_per_table(moves: DataFrame, amount: str) -> dict[str, float]:
+    return dict(moves.groupBy("table_name").sum(amount).collect())

@@ -43,9 +43,11 @@ class WorkingCopy:
         )
 
     def _write(self, rows: DataFrame) -> None:
-        self._versions.append(stage(rows, last_row=F.max(ROW)))
-        self._rows = self._versions[-1].rows
-        self.live = self._rows.where(~F.col(_DELETED))
+        is_live = ~F.col(_DELETED)
+        version = stage(rows, last_row=F.max(ROW), live=F.count_if(is_live))
+        self._versions.append(version)
+        self._rows = version.rows
+        self.live, self.row_count = version.rows.where(is_live), version.measures["live"]
 
     def discard_earlier_versions(self) -> None:
         while len(self._versions) > 1:

@@ -16,6 +16,11 @@ class Folder:
         self._root = self._path_class(self.path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its file system, so that it means the same from anywhere."""
+        return self._system.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The visible files and folders inside, sorted; none if the folder doesn't exist."""
         if not self._system.exists(self._root):
@@ -56,3 +61,7 @@ class FreshFolder(Folder):
 
     def remove(self) -> None:
         self._system.delete(self._root, True)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder, which must exist by now, when the application ends."""
+        self._system.deleteOnExit(self._root)

@@ -58,13 +58,19 @@ class Staged:
 
 
 def stage(rows: DataFrame, **measures: Column) -> Staged:
-    """Compute ``rows`` once into the shared folder, taking the given aggregates on the way."""
-    spark = rows.sparkSession
+    """Compute ``rows`` once into the shared folder, taking the given aggregates on the way.
+
+    The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
+    """
+    spark, scope = rows.sparkSession, _scope.get(None)
     folder = scratch_folder(spark, "stage")
-    _scope.get([]).append(folder)
+    if scope is not None:
+        scope.append(folder)
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     rows.observe(observation, F.count("*").alias("_rows"), *named).write.parquet(folder.path)
+    if scope is None:
+        folder.remove_on_exit()
     observed = dict(observation.get)
     written = spark.read.schema(rows.schema).parquet(folder.path)
     return Staged(written, observed.pop("_rows"), observed, folder)

@@ -13,7 +13,7 @@ one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import chain
 from typing import Any
@@ -26,7 +26,11 @@ from keywarden.functions.columns import columns
 from keywarden.session import concurrently
 from keywarden.sources.filesystem import Folder
 
+# State that each run adds to is merged into one part once it has this many.
+MAX_PARTS = 32
+
 _TABLE = "stored_table"
+_COMPACTED = "compacted"
 
 
 class Draft:
@@ -121,6 +125,13 @@ class ResultStore:
         locations = [_location(f"{self.path}/{folder}", name) for folder in self._folders(name)]
         return self.spark.read.schema(self._schema(name)).parquet(*locations)
 
+    def compact(self, name: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """If a table's history has many parts, let ``merge`` of it stand in for all of them."""
+        if len(self._folders(name)) >= MAX_PARTS:
+            with self.draft() as draft:
+                draft.write(name, merge(self.history(name)))
+                draft.notes[_COMPACTED] = name
+
     def stream(self, name: str) -> DataFrame:
         """:meth:`history` as a stream; a job started on it again gets the versions added since."""
         any_version = f"{self.path}/{{{','.join(self._folders(name))}}}"
@@ -148,7 +159,13 @@ class ResultStore:
         raise KeyError(f"no table {name!r} has been published in {self.path}")
 
     def _folders(self, name: str) -> list[str]:
-        return [each["folder"] for each in self._newest_first() if name in each["tables"]]
+        folders = []
+        for manifest in self._newest_first():
+            if name in manifest["tables"]:
+                folders.append(manifest["folder"])
+            if manifest["notes"].get(_COMPACTED) == name:
+                break
+        return folders
 
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._newest_with(name)["tables"][name])

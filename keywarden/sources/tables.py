@@ -40,7 +40,10 @@ class ParquetDatabase(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._names:
             raise KeyError(name)
-        return self.spark.read.parquet(f"{self.path}/{name}{_SUFFIX}")
+        return self.spark.read.parquet(self.location(name))
+
+    def location(self, name: str) -> str:
+        return f"{self.path}/{name}{_SUFFIX}"
 
 
 class CatalogDatabase(Mapping[str, DataFrame]):
@@ -68,7 +71,8 @@ class CatalogDatabase(Mapping[str, DataFrame]):
         For an existing table this is one change in the catalog: readers get the old rows or the
         new ones, never a mix and never no table.
         """
-        table = self._qualified(name)
+        # The catalog would look for a relative path inside the database's own folder.
+        table, location = self._qualified(name), Folder(self.spark, location).uri
         if not self.spark.catalog.tableExists(table):
             self.spark.catalog.createTable(table, location, "parquet", schema)
             return

@@ -89,45 +89,21 @@ def track_parent_changes(
     two tables that it only appends to: the key that each parent row has had, and a ledger of what
     each batch added to or took from a value's count. A batch re-judges only the values it touched.
     """
-    row_id, value = column(log.row_id), F.col("value")
-    target = column(reference.parent_column)
-
-    def violations(ledger: DataFrame) -> DataFrame:
-        parent_rows, child_rows = F.col("parent_rows"), F.col("child_rows")
-        return (
-            ledger.groupBy(value.alias(reference.column))
-            .agg(total(parent_rows).alias("parent_rows"), total(child_rows).alias("child_rows"))
-            .where((child_rows > 0) & (parent_rows != 1))
-            .withColumn("status", match_status(parent_rows))
-        )
+    row_id, target = column(log.row_id), column(reference.parent_column)
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         new_value = F.when(~F.col(IS_DELETED), target).alias("value")
         newest = sized(log.latest(batch).select(row_id, new_value, LAST_CHANGE))
-        before = F.max(F.struct(LAST_CHANGE, value)).alias("_before")
-        touched = store.history(_PARENT_VERSIONS).join(newest, log.row_id, "semi")
-        effective = newest.join(touched.groupBy(row_id).agg(before), log.row_id, "left").where(
-            F.coalesce(F.col(LAST_CHANGE) > F.col("_before")[LAST_CHANGE], F.lit(True))
-        )
-        versions = draft.write(
-            _PARENT_VERSIONS,
-            effective.select(*newest.columns, F.col("_before.value").alias("old_value")),
-        )
-        moves = union_all(
-            versions.select(F.col(side).alias("value"), F.lit(step).alias("step"))
-            for side, step in (("value", 1), ("old_value", -1))
-        )
-        ledger = draft.write(
-            _KEY_LEDGER,
-            moves.dropna()
-            .groupBy(value)
-            .agg(total("step").alias("parent_rows"), F.lit(0).cast("bigint").alias("child_rows"))
-            .where(F.col("parent_rows") != 0),
-        )
+        effective = _effective(newest, store.history(_PARENT_VERSIONS), log.row_id)
+        ledger = draft.write(_KEY_LEDGER, _ledger_entries(draft.write(_PARENT_VERSIONS, effective)))
         rejudged = ledger.unionByName(store.history(_KEY_LEDGER).join(ledger, "value", "semi"))
-        moved = ledger.select(value.alias(reference.column))
+        moved = ledger.select(F.col("value").alias(reference.column))
         untouched = store.latest(VIOLATIONS).join(moved, reference.column, "anti")
-        draft.write(VIOLATIONS, untouched.unionByName(violations(rejudged)))
+        draft.write(VIOLATIONS, untouched.unionByName(_violations(rejudged, reference.column)))
+
+    def compact() -> None:
+        store.compact(_PARENT_VERSIONS, lambda versions: _current(versions, log.row_id))
+        store.compact(_KEY_LEDGER, _balances)
 
     if VIOLATIONS not in store:
         sides = {
@@ -141,5 +117,39 @@ def track_parent_changes(
             opening.write_all(
                 {_KEY_LEDGER: key_census(sides, ["value"]).dropna(), _PARENT_VERSIONS: stored_rows}
             )
-            opening.write(VIOLATIONS, violations(opening.read(_KEY_LEDGER)))
-    return start_job(changes, store, apply, every)
+            opening.write(VIOLATIONS, _violations(opening.read(_KEY_LEDGER), reference.column))
+    return start_job(changes, store, apply, every, after_batch=compact)
+
+
+def _current(versions: DataFrame, row_id: str) -> DataFrame:
+    """Each parent row's newest version. Its ``value`` is null if the row is deleted."""
+    newest = F.max(F.struct(LAST_CHANGE, "value")).alias("_newest")
+    return versions.groupBy(column(row_id)).agg(newest).select(column(row_id), "_newest.*")
+
+
+def _effective(changes: DataFrame, versions: DataFrame, row_id: str) -> DataFrame:
+    """The changes that are newer than their row's version, with the ``old_value`` they replace."""
+    before = _current(versions.join(changes, row_id, "semi"), row_id)
+    compared = changes.join(before.toDF(row_id, "_old_change", "old_value"), row_id, "left")
+    is_newer = F.coalesce(F.col(LAST_CHANGE) > F.col("_old_change"), F.lit(True))
+    return compared.where(is_newer).drop("_old_change")
+
+
+def _ledger_entries(effective: DataFrame) -> DataFrame:
+    """How many parent rows the changes add to or take from each value."""
+    moves = union_all(
+        effective.select(F.col(side).alias("value"), F.lit(step).alias("parent_rows"))
+        for side, step in (("value", 1), ("old_value", -1))
+    )
+    entries = _balances(moves.dropna().withColumn("child_rows", F.lit(0)))
+    return entries.where(F.col("parent_rows") != 0)
+
+
+def _balances(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy("value").agg(*(total(n).alias(n) for n in ("parent_rows", "child_rows")))
+
+
+def _violations(ledger: DataFrame, fk: str) -> DataFrame:
+    parent_rows = F.col("parent_rows")
+    broken = _balances(ledger).where((F.col("child_rows") > 0) & (parent_rows != 1))
+    return broken.withColumnRenamed("value", fk).withColumn("status", match_status(parent_rows))

@@ -8,8 +8,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keywarden.functions.columns import column, union_all
+from keywarden.functions.columns import column, columns, union_all
 from keywarden.sources.store import ResultStore
+from keywarden.sources.tables import ParquetDatabase
+
+BATCHES = 3
+
+
+def backfill(
+    database: ParquetDatabase,
+    table: str,
+    time_column: str,
+    start: Callable[[DataFrame], StreamingQuery],
+    store: ResultStore,
+    needed: Sequence[str] | None = None,
+    batches: int = BATCHES,
+) -> None:
+    """Stream a table, or its ``needed`` columns, through a job to which order doesn't matter.
+
+    The table's files are read where they lie, a part of them per batch, and a later run picks up
+    the files added since. Only a table with too few files for the batches is copied, by
+    :func:`replay`.
+    """
+    rows = database[table]
+    if needed is not None:
+        rows = rows.select(*columns([time_column, *needed]))
+    files_per_batch = len(rows.inputFiles()) // batches
+    if files_per_batch and not _landing(store).version_count():
+        reader = store.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        start(reader.schema(rows.schema).parquet(database.location(table))).awaitTermination()
+    else:
+        replay([rows], time_column, start, store, batches)
 
 
 def replay(
@@ -17,7 +46,7 @@ def replay(
     time_column: str,
     start: Callable[..., StreamingQuery],
     store: ResultStore,
-    deliveries: int = 3,
+    deliveries: int = BATCHES,
 ) -> None:
     """Deliver the tables as files, in stretches of ``time_column``, oldest first.
 
@@ -27,8 +56,7 @@ def replay(
 
     The deliveries are kept inside the store, so a replay that is run again makes none twice.
     """
-    spark = store.spark
-    landing = ResultStore(spark, f"{store.path}/deliveries")
+    landing = _landing(store)
     inputs = {f"input_{place}": rows for place, rows in enumerate(tables)}
     for number, is_due in enumerate(_stretches(tables, time_column, deliveries)):
         if number >= landing.version_count():
@@ -36,6 +64,10 @@ def replay(
         start(*(landing.stream(name) for name in inputs)).awaitTermination()
 
 
+def _landing(store: ResultStore) -> ResultStore:
+    return ResultStore(store.spark, f"{store.path}/deliveries")
+
+
 def _stretches(tables: Sequence[DataFrame], time_column: str, count: int) -> list[Column]:
     """Conditions that cut the tables' whole time span into ``count`` stretches of equal length."""
     time = column(time_column)

@@ -45,8 +45,9 @@ def start_job(
     store: ResultStore,
     handle: Callable[[DataFrame, Draft], None],
     every: str | None = None,
+    after_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
-    """Call ``handle(batch, draft)`` once for each batch.
+    """Call ``handle(batch, draft)`` once for each batch, and ``after_batch`` once it is published.
 
     With ``every``, such as '1 minute', the job keeps running. Without, it works off what has
     arrived and ends. Its progress is kept inside the store's folder.
@@ -54,6 +55,8 @@ def start_job(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         _publish_once(store, batch_id, lambda draft: handle(batch, draft))
+        if after_batch:
+            after_batch()
 
     return _start(stream, store, on_batch, "append", every)
 

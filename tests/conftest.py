@@ -26,9 +26,11 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Tests run many tiny queries once each, so optimizing compilation doesn't pay.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
                 f"-Dderby.stream.error.file={folder / 'derby.log'}"
             ),
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -68,3 +70,9 @@ def as_on_a_cluster(spark):
     """Treat tiny tables like huge ones: nothing is broadcast, and three rows make a key hot."""
     with settings(spark, {HOT_KEY_ROWS_SETTING: 3, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
+
+
+@pytest.fixture(params=["state left in parts", "state compacted at once"])
+def any_compaction(request, monkeypatch):
+    if request.param == "state compacted at once":
+        monkeypatch.setattr("keywarden.sources.store.MAX_PARTS", 2)

@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from keywarden.operators import graph
+from keywarden.operators.estate import table_dependents
 from tests.helpers import bag, frame
 
 
@@ -100,17 +101,18 @@ def test_longest_walks(spark, seed):
 
 
 @pytest.mark.usefixtures("any_budget")
-def test_shortest_paths_stay_within_their_own_graph(spark):
+def test_shortest_paths_stay_within_their_own_database(spark):
     graphs = {"a": tangled_edges(1), "b": tangled_edges(1)[::2]}
-    rows = [(name, *edge) for name, edges in graphs.items() for edge in edges]
+    rows = [(db, str(a), "fk", str(b)) for db, edges in graphs.items() for a, b in edges]
+    rows += [(db, parent, "pk", None) for db, _, _, parent in rows]
     expected = [
-        (name, node, *reached)
-        for name, edges in graphs.items()
+        (db, str(reached), str(node), hops)
+        for db, edges in graphs.items()
         for node in dict(edges)
-        for reached in distances(node, successors(edges)).items()
+        for reached, hops in distances(node, successors(edges)).items()
     ]
-    edges = frame(spark, "part string, node bigint, next bigint", rows)
-    assert bag(graph.shortest_paths(edges, ["part"])) == bag(expected)
+    layout = "db_name string, table_name string, role string, parent_table string"
+    assert bag(table_dependents(frame(spark, layout, rows))) == bag(expected)
 
 
 @pytest.mark.usefixtures("any_budget")

@@ -13,6 +13,7 @@ from keywarden import Reference
 from keywarden.jobs import audits, diagnosis, foreign_keys, primary_keys
 from keywarden.operators.diagnosis import orphan_key_gaps
 from keywarden.operators.ordered import with_running_sums
+from keywarden.operators.referential import broken_references
 from keywarden.operators.skew import HOT_KEY_ROWS_SETTING, spread_join
 from tests.helpers import bag, frame, physical_plan, settings
 
@@ -54,6 +55,23 @@ def test_only_a_side_within_the_limit_is_broadcast(spark):
     assert "Broadcast" not in physical_plan(spread_join(rows, spark.range(10**12), ["id"], "semi"))
 
 
+@pytest.mark.parametrize(
+    ("limit", "joins_by"),
+    [("10m", "BroadcastHashJoin"), ("10k", "BroadcastHashJoin"), ("100b", "SortMergeJoin")],
+    ids=["whole parent fits", "only failing values fit", "nothing fits"],
+)
+def test_children_are_shuffled_only_if_nothing_can_be_broadcast(spark, limit, joins_by):
+    parent = spark.range(20_000).union(spark.range(1, 2))
+    values = "CASE id WHEN 5 THEN NULL WHEN 6 THEN -1 WHEN 7 THEN 1 ELSE int(id) END AS k"
+    child = spark.range(20_000).selectExpr("id AS row_id", values)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        broken = broken_references(child, [Reference("k", parent, "id")])
+        assert re.findall(r"\w+Join", physical_plan(broken)) == [joins_by]
+        assert bag(broken.drop("fk_column")) == bag(
+            [(1, "1", 2), (5, None, 0), (6, "-1", 0), (7, "1", 2)]
+        )
+
+
 def test_running_sums_carry_across_ranges(spark):
     chance = random.Random(1)
     groups = ["big", "big", "big", "small", None]

@@ -145,6 +145,14 @@ def test_a_store_shows_whole_versions_only(spark, store):
         reader.history("c")
 
 
+def test_a_compacted_table_stands_in_for_its_earlier_parts(spark, store, monkeypatch):
+    monkeypatch.setattr("keywarden.sources.store.MAX_PARTS", 3)
+    for number in (1, 2, 3, 4):
+        store.publish({"a": spark.range(number, number + 1)})
+        store.compact("a", lambda rows: rows.agg(F.sum("id").alias("id")))
+    assert bag(ResultStore(spark, store.path).history("a")) == bag([[6], [4]])
+
+
 def test_a_store_notices_a_second_writer(spark, store):
     with pytest.raises(RuntimeError, match="another writer"), store.draft():
         ResultStore(spark, store.path).publish({"a": spark.range(1)})

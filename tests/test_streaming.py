@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from keywarden import Reference, TableKeys
+from keywarden import ParquetDatabase, Reference, TableKeys
 from keywarden.jobs import carrier, streams
 from keywarden.operators.changes import ChangeLog
 from keywarden.streaming import monitors, parents, routing
+from keywarden.streaming.replay import backfill
 from tests.helpers import bag, frame
 
 
@@ -68,6 +70,17 @@ def test_a_job_can_also_keep_running(spark, tmp_path, store, references):
     assert bag(store.latest("reference_counts")) == bag([("k", 2, 1, 0, 50.0)])
 
 
+def test_a_table_of_many_files_is_backfilled_in_place(spark, tmp_path, store, references):
+    table = Feed(spark, tmp_path / "t.parquet", "k int, seen timestamp_ntz")
+    start = partial(monitors.monitor_references, references=references, store=store)
+    for values, expected in [([1, 2, 9], (3, 1, 1, 66.6)), ([1], (4, 1, 1, 50.0))]:
+        for value in values:
+            table.deliver([(value, at(0))])
+        backfill(ParquetDatabase(spark, tmp_path), "t", "seen", start, store)
+        assert bag(store.latest("reference_counts")) == bag([("k", *expected)])
+    assert store.version_count() == 4 and not Path(store.path, "deliveries").exists()
+
+
 def test_late_rows_correct_their_own_hour(spark, tmp_path, store, references):
     feed = Feed(spark, tmp_path / "in", "k int, seen timestamp_ntz")
     for batch in ([(1, at(0.5)), (1, at(9000))], [(9, at(0.9)), (1, None)]):
@@ -146,6 +159,7 @@ def test_alerts_wait_until_the_parents_stream_has_passed_the_deadline(spark, tmp
         assert bag(settled) == bag([(2, 2, at(24)), (3, None, at(24)), (5, 8, at(54))])
 
 
+@pytest.mark.usefixtures("any_compaction")
 def test_violations_open_and_close_as_the_parent_changes(spark, tmp_path, store):
     feed = Feed(spark, tmp_path / "in", "change_id bigint, op string, row_id int, k int")
     reference = Reference("k", frame(spark, "row_id int, k int", [(1, 10), (2, 20), (3, 20)]), "k")

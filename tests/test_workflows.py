@@ -54,6 +54,7 @@ def test_a_stopped_audit_publishes_nothing_and_resumes_where_it_was(spark, store
     )
 
 
+@pytest.mark.usefixtures("any_compaction")
 def test_each_load_reports_what_a_full_audit_would_and_counts_once(spark, store):
     loads = {
         "orphans": ([1, None], [(1, 1), (2, 2), (None, None)]),
