@@ -12,6 +12,7 @@ from keywarden.functions.rates import truncated
 from keywarden.functions.times import month_of
 from keywarden.jobs import sql
 from keywarden.jobs.carrier import (
+    ACCOUNT_CHANGES,
     ACCOUNTS,
     AGREEMENTS,
     CARRIER_SCHEMA,
@@ -26,19 +27,22 @@ from keywarden.jobs.carrier import (
     TO_SHIPMENT,
     declaration_file,
     output_store,
+    read,
     read_child,
     read_tables,
     stored,
 )
 from keywarden.model import DEFAULT_THRESHOLD, ForeignKey, TableKeys
 from keywarden.operators import scoring
-from keywarden.operators.checks import key_counts, table_counts
+from keywarden.operators.changes import live_rows
+from keywarden.operators.checks import check_log, key_counts, table_counts
 from keywarden.operators.declarations import parse_declarations
 from keywarden.operators.estate import catalog_columns, mark_key_columns
 from keywarden.plans import audit as plan
 from keywarden.plans.gate import gate_batches
 from keywarden.plans.incremental import audit_load, report_history
 from keywarden.plans.resumable import resume_audit
+from keywarden.sources.scratch import stage
 from keywarden.sources.tables import ParquetDatabase
 
 SWEPT_THRESHOLDS = (0, 0.005, 0.01, 0.02, 0.05, 0.1)
@@ -116,33 +120,7 @@ def check_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.check_results(spark, ParquetDatabase(spark, data_dir), lines)
 
 
-CHECK_RESULTS_SQL = sql.union(
-    f"""
-    SELECT table_name, unnest({names}) AS check_name, '{key}' AS key_columns, '{parent}' AS parent,
-        unnest({violations}) AS violations, row_count
-    FROM ({sql.counts([checked])})
-    """
-    for table in _CURRENT_KEYS
-    for checked, key, parent, names, violations in [
-        (
-            table.only(),
-            ",".join(table.primary_key),
-            "",
-            "['pk_null', 'pk_duplicate']",
-            "[null_rows, surplus_rows]",
-        ),
-        *(
-            (
-                table.only(fk.column),
-                fk.column,
-                fk.target,
-                "['fk_orphan', 'fk_ambiguous']",
-                "[orphans, ambiguous]",
-            )
-            for fk in table.foreign_keys
-        ),
-    ]
-)
+CHECK_RESULTS_SQL = sql.checks(_CURRENT_KEYS)
 
 
 def audit_check_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -152,6 +130,33 @@ def audit_check_log(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 AUDIT_CHECK_LOG_SQL = CHECK_RESULTS_SQL
 
+_ACCOUNT_KEYS = (
+    ACCOUNTS,
+    *(TableKeys(name, foreign_keys=(TO_ACCOUNT,)) for name in ("agreements", "shipments", "scans")),
+)
+
+
+def compare_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which checks the pending account changes would make better or worse."""
+    before = read_tables(spark, data_dir, _ACCOUNT_KEYS)
+    (changes,) = read(spark, data_dir, "account_changes")
+    changed = live_rows(ACCOUNT_CHANGES.merge(before["accounts"], changes))
+    after = {**before, "accounts": stage(changed.select(*ACCOUNTS.key_columns)).rows}
+    logs = [check_log(key_counts(tables, _ACCOUNT_KEYS)) for tables in (before, after)]
+    return scoring.compare_checks(*logs)
+
+
+COMPARE_AUDITS_SQL = f"""
+    WITH changed AS ({sql.CHANGED_ACCOUNTS})
+    SELECT table_name, check_name, key_columns, parent,
+        a.violations AS violations_before, {sql.percent("a.violations", "a.row_count")} rate_before,
+        b.violations AS violations_after, {sql.percent("b.violations", "b.row_count")} rate_after,
+        ['better', 'same', 'worse'][2 + sign(rate_after - rate_before)] AS trend
+    FROM ({sql.checks(_ACCOUNT_KEYS)}) a
+    JOIN (WITH accounts AS (FROM changed) FROM ({sql.checks(_ACCOUNT_KEYS)})) b
+        USING (table_name, check_name, key_columns, parent)
+"""
+
 
 def list_table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns that each table really has, marking those that are declared as keys."""

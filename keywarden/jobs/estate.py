@@ -120,6 +120,26 @@ VALIDATE_FK_TARGETS_SQL = f"""
 """
 
 
+def suggest_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each declared key column that no longer exists, suggest the name it has now."""
+    (catalog,) = read(spark, data_dir, "estate_columns")
+    return estate.renamed_columns(stage(resolve_keys(spark, data_dir)).rows, catalog)
+
+
+SUGGEST_RENAMED_COLUMNS_SQL = f"""
+    WITH {sql.ESTATE},
+    missing AS (
+        SELECT DISTINCT db_name, table_name, column_name FROM ({RESOLVE_KEYS_SQL})
+        WHERE status = 'missing_column'
+    ),
+    undeclared AS (FROM listed ANTI JOIN keys USING (db_name, table_name, column_name))
+    SELECT m.*, count(u.column_name) AS candidates, min(u.column_name) AS suggestion
+    FROM missing m LEFT JOIN undeclared u ON u.db_name = m.db_name AND u.table_name = m.table_name
+        AND regexp_full_match(u.column_name, format('[^_]*_{{0}}|{{0}}_[^_]*', m.column_name))
+    GROUP BY ALL
+"""
+
+
 def fk_type_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find foreign keys whose type differs from their target's, before any data is compared."""
     (catalog,) = read(spark, data_dir, "estate_columns")

@@ -21,6 +21,7 @@ from keywarden.jobs.carrier import (
 )
 from keywarden.operators import hierarchy
 from keywarden.plans.cascade import cascade_delete
+from keywarden.plans.cleanup import repoint_children
 from keywarden.plans.extract import closed_subset
 from keywarden.plans.purge import purge
 
@@ -119,6 +120,27 @@ DUPLICATE_ACCOUNT_CLUSTERS_SQL = f"""
 """
 
 
+def consolidate_duplicate_accounts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give each firm with several numbers one survivor, and move its shipments and scans there."""
+    accounts, shipments, scans = read(spark, data_dir, "accounts", "shipments", "scans")
+    clusters = duplicate_account_clusters(spark, data_dir)
+    crosswalk = hierarchy.surviving_keys(accounts, "account_no", clusters)
+    children = {"shipments": shipments, "scans": scans}
+    return repoint_children(children, crosswalk, output_store(spark, output_dir))
+
+
+CONSOLIDATE_DUPLICATE_ACCOUNTS_SQL = f"""
+    SELECT account_no, min(account_no) OVER (PARTITION BY cluster_id) AS survivor,
+        (SELECT count(*) FROM shipments s WHERE s.account_no = c.account_no) AS shipments_rows,
+        (SELECT count(*) FROM scans s WHERE s.account_no = c.account_no) AS scans_rows
+    FROM ({DUPLICATE_ACCOUNT_CLUSTERS_SQL}) c
+    WHERE (SELECT count(*) FROM accounts a WHERE a.account_no = c.account_no) = 1
+    QUALIFY account_no <> survivor
+"""
+
+
 def cascade_delete_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every row that must go along if the closed accounts are deleted."""
     tables = read_tables(spark, data_dir, CASCADING_KEYS)

@@ -159,6 +159,26 @@ TEXT_KEY_COLLISIONS_SQL = f"""
 """
 
 
+def missing_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find shipments whose piece numbers have holes: lost parcel rows that no key check sees."""
+    (parcels,) = read(spark, data_dir, "parcels")
+    return entity.numbering_gaps(parcels, PARCELS.primary_key)
+
+
+MISSING_PIECES_SQL = """
+    SELECT shipment_no, len(pieces) AS held, highest, len(lacking) AS missing,
+        list_max(lacking)::INT AS last_missing
+    FROM (
+        SELECT *, [n FOR n IN range(1, highest) IF n NOT IN pieces] AS lacking
+        FROM (
+            SELECT shipment_no, list(DISTINCT piece_no) AS pieces, max(piece_no) AS highest
+            FROM parcels WHERE shipment_no IS NOT NULL AND piece_no >= 1 GROUP BY ALL
+        )
+    )
+    WHERE missing > 0
+"""
+
+
 def key_period_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches in which an account has several agreements for one service at once."""
     (agreements,) = read(spark, data_dir, "agreements")

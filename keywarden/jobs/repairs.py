@@ -20,6 +20,7 @@ from keywarden.jobs.carrier import (
 from keywarden.operators.changes import LAST_CHANGE, live_rows, status_changes
 from keywarden.operators.entity import with_key_status
 from keywarden.operators.referential import Reference
+from keywarden.operators.repair import recover_references
 from keywarden.operators.spelling import one_edit_suggestions
 from keywarden.plans import cleanup
 from keywarden.plans.repair_plan import plan_repairs
@@ -151,6 +152,24 @@ SUGGEST_PARENTS_FOR_TYPOS_SQL = """
 """
 
 
+def recover_lost_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For parcels with a null or unknown shipment number, find the shipment by their waybill."""
+    parcels, (shipment,) = read_child(spark, data_dir, PARCELS)
+    recovered = recover_references(parcels, shipment, ["waybill"])
+    return recovered.withColumnRenamed("new_value", "new_shipment_no")
+
+
+RECOVER_LOST_REFERENCES_SQL = """
+    SELECT p.row_id, p.shipment_no, p.waybill,
+        if(count(DISTINCT s.shipment_no) = 1, min(s.shipment_no), NULL) AS new_shipment_no,
+        ['unmatched', 'recovered', 'ambiguous'][least(count(DISTINCT s.shipment_no), 2) + 1]
+            AS outcome
+    FROM (FROM parcels ANTI JOIN shipments USING (shipment_no)) p
+    LEFT JOIN shipments s ON s.waybill = p.waybill
+    GROUP BY p.row_id, p.shipment_no, p.waybill
+"""
+
+
 def apply_account_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

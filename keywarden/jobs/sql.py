@@ -129,6 +129,28 @@ def counts(schema: Schema) -> str:
     """
 
 
+def checks(schema: Schema) -> str:
+    """One row per check, with its violations."""
+
+    def of_key(checked: TableKeys, key: str, parent: str, **measures: str) -> str:
+        return f"""
+            SELECT table_name, unnest({list(measures)}) AS check_name, '{key}' AS key_columns,
+                '{parent}' AS parent, unnest([{", ".join(measures.values())}]) AS violations,
+                row_count
+            FROM ({counts([checked])})
+        """
+
+    per_key = []
+    for table in schema:
+        if table.primary_key:
+            measures = {"pk_null": "null_rows", "pk_duplicate": "surplus_rows"}
+            per_key.append(of_key(table.only(), ",".join(table.primary_key), "", **measures))
+        for fk in table.foreign_keys:
+            measures = {"fk_orphan": "orphans", "fk_ambiguous": "ambiguous"}
+            per_key.append(of_key(table.only(fk.column), fk.column, fk.target, **measures))
+    return union(per_key)
+
+
 def clean_code(code: str) -> str:
     without_separators = rf"regexp_replace({code}, '[ \t\xA0-]', '', 'g')"
     return f"translate({without_separators}, '{ascii_lowercase}', '{ascii_uppercase}')"

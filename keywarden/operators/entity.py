@@ -11,6 +11,7 @@ from keywarden.functions.columns import any_null, column, columns, names_where,
 from keywarden.functions.rates import percent
 from keywarden.functions.text import clean_code
 from keywarden.model import Schema, Tables
+from keywarden.operators.census import key_census
 from keywarden.operators.skew import sized, spread_join
 
 
@@ -128,3 +129,30 @@ def text_key_collisions(rows: DataFrame, key: str, row_id: str = "row_id") -> Da
         )
         .where(F.col("clean_key").isNotNull() & (F.col("spellings") > 1))
     )
+
+
+def numbering_gaps(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The groups with holes, for a key whose last column numbers a group's members from 1.
+
+    ``held`` counts a group's distinct numbers and ``missing`` those it lacks below its ``highest``,
+    the last of which is ``last_missing``. Null keys and numbers under 1 are left out.
+    """
+    *group, number = columns(key)
+    numbered = rows.where(~any_null(key) & (number >= 1))
+    # Each member vouches for the one before it, so no group has to be sorted.
+    sides = {
+        "_held": numbered.select(*group, number),
+        "_implied": numbered.where(number > 1).select(*group, number - 1),
+    }
+    is_held = F.col("_held") > 0
+    return (
+        key_census(sides, key)
+        .groupBy(*group)
+        .agg(
+            F.count_if(is_held).alias("held"),
+            F.max(number).alias("highest"),
+            (F.max(number) - F.count_if(is_held)).alias("missing"),
+            F.max(F.when(~is_held, number)).alias("last_missing"),
+        )
+        .where(F.col("missing") > 0)
+    )

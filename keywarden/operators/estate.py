@@ -18,7 +18,7 @@ from keywarden.functions.columns import union_all
 from keywarden.functions.types import same_sql_family
 from keywarden.model import Tables
 from keywarden.operators.graph import longest_walks, shortest_paths
-from keywarden.operators.skew import spread_join
+from keywarden.operators.skew import sized, spread_join
 from keywarden.sources.scratch import stage
 
 DATABASE = ("db_name",)
@@ -115,6 +115,30 @@ def validate_fk_targets(resolved: DataFrame, by: Sequence[str] = DATABASE) -> Da
     )
 
 
+def renamed_columns(
+    resolved: DataFrame, catalog: DataFrame, by: Sequence[str] = DATABASE
+) -> DataFrame:
+    """For each column that :func:`resolve_keys` misses, what it was probably renamed to.
+
+    Its ``candidates`` are the table's undeclared columns whose name is the same but for one word
+    added in front or behind, as in ``new_plan_id`` or ``plan_id_v2``. The lowest is the
+    ``suggestion``.
+    """
+    table, named, name = [*by, "table_name"], [*by, *_COLUMN], F.col("column_name")
+    missing = resolved.where(F.col("status") == "missing_column").select(*named).distinct()
+    affected = sized(missing.select(*table).distinct())
+    listed = listed_columns(spread_join(_lowered(catalog), affected, table, "semi"), by)
+    undeclared = listed.join(resolved.select(*named).distinct(), named, "anti")
+    shortened = [F.regexp_extract(name, kept, 1) for kept in ("(?s)_(.*)", "(?s)(.*)_")]
+    candidates = (
+        undeclared.withColumn("_shorter", F.explode(F.array_distinct(F.array(*shortened))))
+        .groupBy(*table, "_shorter")
+        .agg(F.count("*").alias("candidates"), F.min(name).alias("suggestion"))
+        .withColumnRenamed("_shorter", "column_name")
+    )
+    return missing.join(candidates, named, "left").fillna(0, "candidates")
+
+
 def fk_type_mismatches(
     declarations: DataFrame, catalog: DataFrame, by: Sequence[str] = DATABASE
 ) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keywarden.functions.columns import column, columns
-from keywarden.operators.entity import with_copies
+from keywarden.operators.entity import duplicate_key_groups, with_copies
 from keywarden.operators.graph import connected_components, cycle_members, follow_chains
-from keywarden.operators.skew import spread_join
+from keywarden.operators.skew import sized, spread_join
 from keywarden.sources.scratch import stage
 
 
@@ -99,3 +99,16 @@ def duplicate_clusters(
         F.count("*").alias("cluster_rows"), F.count_distinct(column(key)).alias("cluster_keys")
     )
     return spread_join(members, sizes, ["cluster_id"])
+
+
+def surviving_keys(rows: DataFrame, key: str, clusters: DataFrame) -> DataFrame:
+    """Each key that gives way to the lowest of its :func:`duplicate_clusters`, the ``survivor``.
+
+    A key on several rows may stand for several entities, so it neither gives way nor survives.
+    Moving children to a survivor therefore never makes them orphans or ambiguous.
+    """
+    members = clusters.select(column(key), "cluster_id").dropna()
+    repeated = sized(duplicate_key_groups(rows, [key], "_rows"))
+    unique = stage(spread_join(members, repeated, [key], "anti")).rows
+    merged = with_copies(unique, ["cluster_id"], "inner", survivor=F.min(column(key)))
+    return merged.where(column(key) != F.col("survivor")).select(column(key), "survivor")

@@ -11,6 +11,7 @@ from keywarden.functions.columns import any_null, column, columns, names_where,
 from keywarden.operators.census import key_census
 from keywarden.operators.entity import pk_violation_rows, with_copies
 from keywarden.operators.referential import Reference, broken_references, with_parent_rows
+from keywarden.operators.skew import spread_join
 from keywarden.sources.scratch import stage
 
 
@@ -61,6 +62,13 @@ def rank_copies(
     return ranked.withColumn("reject_reason", reason).drop("_latest")
 
 
+def replace_values(rows: DataFrame, name: str, replacements: DataFrame) -> DataFrame:
+    """Change a column by a table of old and new values. A value without a new one stays."""
+    known = replacements.dropna().toDF(name, "_new")
+    changed = spread_join(rows, known, [name]).withColumn(name, F.coalesce("_new", column(name)))
+    return changed.drop("_new")
+
+
 def with_placeholder_parents(
     parent: DataFrame, key: str, referrers: Iterable[DataFrame]
 ) -> DataFrame:
@@ -77,3 +85,26 @@ def with_placeholder_parents(
         .select(column(key), F.lit(True).alias("is_placeholder"))
     )
     return union_all([parent, placeholders]).fillna(False, "is_placeholder")
+
+
+def recover_references(
+    child: DataFrame, reference: Reference, second_key: Sequence[str], row_id: str = "row_id"
+) -> DataFrame:
+    """The orphan rows, each with the parent key that another key leads to, if only one does.
+
+    ``second_key`` names columns that both tables have. ``outcome`` is 'recovered', with the key as
+    ``new_value``, or else 'ambiguous' or 'unmatched'.
+    """
+    rows, (parent_rows,) = with_parent_rows(child, [reference], [row_id, *second_key])
+    orphans = rows.where(parent_rows == 0).select(*columns([row_id, reference.column, *second_key]))
+    target = column(reference.parent_column)
+    holders = reference.parent.groupBy(*columns(second_key)).agg(
+        F.min(target).alias("_lowest"), F.max(target).alias("_highest")
+    )
+    is_single = F.col("_lowest") == F.col("_highest")
+    outcome = F.when(is_single, "recovered").when(~is_single, "ambiguous").otherwise("unmatched")
+    return spread_join(orphans, holders, second_key, like=child).select(
+        *columns(orphans.columns),
+        F.when(is_single, F.col("_lowest")).alias("new_value"),
+        outcome.alias("outcome"),
+    )

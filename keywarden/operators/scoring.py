@@ -86,3 +86,26 @@ def score_optional_references(counts: DataFrame, threshold: float = DEFAULT_THRE
     )
     rate = percent(F.col("orphans") + F.col("ambiguous"), F.col("checked_rows"))
     return threshold_verdict(filled.withColumn("error_rate", rate), threshold, ["error_rate"])
+
+
+def compare_checks(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What became of each check between two check logs, such as yesterday's and today's.
+
+    ``trend`` goes by the violations per row, so a table that merely grew is not 'worse'. The others
+    are 'better', 'same', and 'new' or 'dropped' for a check that only one of the audits ran.
+    """
+    check = ["table_name", "check_name", "key_columns", "parent"]
+    rate = percent(F.col("violations"), F.col("row_count"))
+    earlier, later = (
+        log.select(*check, F.col("violations").alias(f"violations_{at}"), rate.alias(f"rate_{at}"))
+        for log, at in ((before, "before"), (after, "after"))
+    )
+    old, new = F.col("rate_before"), F.col("rate_after")
+    trend = (
+        F.when(old.isNull(), "new")
+        .when(new.isNull(), "dropped")
+        .when(new > old, "worse")
+        .when(new < old, "better")
+        .otherwise("same")
+    )
+    return earlier.join(later, check, "full").withColumn("trend", trend)

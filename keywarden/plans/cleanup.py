@@ -11,9 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keywarden.functions.columns import column, columns, union_all
+from keywarden.operators.census import key_census
 from keywarden.operators.changes import ChangeLog, live_rows
 from keywarden.operators.referential import Reference
-from keywarden.operators.repair import rank_copies, with_placeholder_parents, with_reasons
+from keywarden.operators.repair import (
+    rank_copies,
+    replace_values,
+    with_placeholder_parents,
+    with_reasons,
+)
 from keywarden.operators.skew import spread_join
 from keywarden.operators.spelling import respellings
 from keywarden.sources.scratch import scratch_scope, stage
@@ -25,6 +31,7 @@ REPAIRED = "repaired"
 REJECTED = "rejected"
 REPAIR_LOG = "repair_log"
 MERGED = "merged"
+CROSSWALK = "crosswalk"
 
 
 def quarantine_rows(
@@ -83,14 +90,30 @@ def respell_references(
     name = reference.column
     matches = stage(respellings(rows, reference).withColumnRenamed("value", name))
     log = spread_join(rows.select(*columns([row_id, name])), matches.rows, [name], "inner")
-    mended = matches.rows.select(column(name), F.col("new_value").alias("_mended")).dropna()
-    copy = spread_join(rows, mended, [name])
-    copy = copy.withColumn(name, F.coalesce("_mended", column(name))).drop("_mended")
+    copy = replace_values(rows, name, matches.rows.select(column(name), "new_value"))
     store.publish({REPAIRED: copy, REPAIR_LOG: log})
     matches.discard()
     return store.latest(REPAIR_LOG)
 
 
+def repoint_children(
+    children: Mapping[str, DataFrame], crosswalk: DataFrame, store: ResultStore
+) -> DataFrame:
+    """Publish a copy of each child table in which old keys are replaced by new ones.
+
+    ``crosswalk`` has two columns: the old key, named as the children's foreign key, and the new.
+    It is published too, and returned, with a count ``NAME_rows`` of the rows moved in each child.
+    """
+    fk, _ = crosswalk.columns
+    with scratch_scope():
+        keys = stage(crosswalk).rows
+        moved = {f"{name}_rows": rows.select(column(fk)) for name, rows in children.items()}
+        counted = keys.join(key_census(moved, [fk]), fk, "left").fillna(0, list(moved))
+        copies = {name: replace_values(rows, fk, keys) for name, rows in children.items()}
+        store.publish({**copies, CROSSWALK: counted})
+    return store.latest(CROSSWALK)
+
+
 def _stored_copy(original: DataFrame, store: ResultStore) -> DataFrame:
     """The copy that merges go into; the first merge makes it from the original table."""
     if MERGED not in store:
