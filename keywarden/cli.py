@@ -20,6 +20,8 @@ from keywarden.sources.scratch import scratch_scope
 from keywarden.sources.store import ResultStore
 from keywarden.sources.tables import CatalogDatabase, ParquetDatabase
 
+log = logging.getLogger("keywarden")
+
 PASSED, TABLES_FAILED, NOT_AUDITED = 0, 1, 2
 
 RESULT = "result"
@@ -27,6 +29,7 @@ RESULT = "result"
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("keywarden", description="Audit primary and foreign keys.")
+    parser.add_argument("--verbose", action="store_true", help="log each table that is written")
     commands = parser.add_subparsers(required=True)
 
     audit = commands.add_parser(
@@ -107,9 +110,13 @@ def _list_jobs(_: argparse.Namespace) -> int:
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    log.setLevel(logging.INFO if options.verbose else logging.WARNING)
     try:
         with scratch_scope():
             return options.command(options)
     except AuditError as error:
         print(f"keywarden: {error}", file=sys.stderr)
-        return NOT_AUDITED
+    except Exception:
+        # Python's own exit code would be mistaken for a finished audit with failing tables.
+        log.exception("The run failed")
+    return NOT_AUDITED

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from keywarden.functions.columns import any_of
+from keywarden.model import check_threshold
 
 
 def percent(errors: Column, base: Column) -> Column:
@@ -25,8 +24,8 @@ def exceeds(rate: Column, threshold: Column | float) -> Column:
 
     Pass the untruncated rate: at 0.01, exactly 1 passes, while 1.04 fails yet shows as 1.0.
     """
-    if not isinstance(threshold, Column) and (math.isnan(threshold) or threshold < 0):
-        raise ValueError(f"the threshold must be a fraction of 0 or more, not {threshold}")
+    if not isinstance(threshold, Column):
+        check_threshold(threshold)
     return F.coalesce(rate > threshold * 100, F.lit(False))
 
 

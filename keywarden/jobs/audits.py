@@ -7,7 +7,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keywarden.functions.columns import union_all
 from keywarden.functions.rates import truncated
 from keywarden.functions.times import month_of
 from keywarden.jobs import sql
@@ -40,7 +39,7 @@ from keywarden.operators.declarations import parse_declarations
 from keywarden.operators.estate import catalog_columns, mark_key_columns
 from keywarden.plans import audit as plan
 from keywarden.plans.gate import gate_batches
-from keywarden.plans.incremental import audit_load, report_history
+from keywarden.plans.incremental import audit_loads
 from keywarden.plans.resumable import resume_audit
 from keywarden.sources.scratch import stage
 from keywarden.sources.tables import ParquetDatabase
@@ -125,7 +124,7 @@ CHECK_RESULTS_SQL = sql.checks(_CURRENT_KEYS)
 
 def audit_check_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store which checks the current audit ran and what each found, replacing the last log."""
-    return stored(check_results(spark, data_dir).coalesce(1), plan.CHECK_LOG, output_dir)
+    return stored(check_results(spark, data_dir), plan.CHECK_LOG, output_dir)
 
 
 AUDIT_CHECK_LOG_SQL = CHECK_RESULTS_SQL
@@ -264,13 +263,7 @@ def audit_incremental(
 ) -> DataFrame:
     """Audit shipments and scans one month's load at a time, keeping the report after each."""
     tables, store = read_tables(spark, data_dir, _LOADED_KEYS), output_store(spark, output_dir)
-    loaded_at = F.col("loaded_at")
-    months = union_all(rows.select(month_of(loaded_at).alias("month")) for rows in tables.values())
-    for (month,) in sorted(months.distinct().collect()):
-        is_due = (loaded_at >= F.lit(month)) & (loaded_at < F.add_months(F.lit(month), 1))
-        load = {name: rows.where(is_due) for name, rows in tables.items()}
-        audit_load(load, month.isoformat(), _LOADED_KEYS, store)
-    history = report_history(store)
+    history = audit_loads(tables, month_of(F.col("loaded_at")), _LOADED_KEYS, store)
     return history.select(F.col("load_id").cast("date").alias("load_month"), *history.columns[1:])
 
 

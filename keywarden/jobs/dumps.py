@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keywarden.jobs import sql
-from keywarden.jobs.carrier import output_store, read
+from keywarden.jobs.carrier import output_store, read_for_all_cores
 from keywarden.model import ForeignKey, TableKeys
 from keywarden.operators.dumps import DumpLayout
 from keywarden.plans.dumps import audit_dumps, load_dumps
@@ -27,7 +27,7 @@ def load_dump_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the scripts into typed tables, and account for every insert, loaded or not."""
-    (lines,) = read(spark, data_dir, "dump_lines")
+    lines = read_for_all_cores(spark, data_dir, "dump_lines", "line_id")
     return load_dumps(lines, ROUTING_LAYOUT, output_store(spark, output_dir))
 
 
@@ -69,7 +69,7 @@ def load_dump_and_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Go from the raw scripts to one stored key report per routing database."""
-    (lines,) = read(spark, data_dir, "dump_lines")
+    lines = read_for_all_cores(spark, data_dir, "dump_lines", "line_id")
     return audit_dumps(lines, ROUTING_LAYOUT, ROUTING_SCHEMA, output_store(spark, output_dir))
 
 

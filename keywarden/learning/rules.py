@@ -20,7 +20,8 @@ from keywarden.sources.scratch import stage
 # The log-likelihood ratio that a rule must reach. Chance alone gets about one candidate in a
 # hundred million this far.
 MIN_EVIDENCE = 16.0
-# A rule's rows must fail at least this many times as often as the rows not yet explained.
+# A rule's rows must fail at least this many times as often as the rows not yet explained; once most
+# failures are explained, as the whole table.
 MIN_LIFT = 1.5
 
 
@@ -56,7 +57,7 @@ def learn_rules(
     as_text = cells.select(*(column(name).cast("string") for name in attributes), *sums)
     # Each cell is counted under every subset for every rule, so even few are worth sharing out.
     staged = stage(as_text.repartition(cells.sparkSession.sparkContext.defaultParallelism), **sums)
-    unexplained, left = staged.rows, dict(staged.measures)
+    unexplained, whole, left = staged.rows, staged.measures, staged.measures
     subsets = [
         columns(subset)
         for size in range(1, max_conditions + 1)
@@ -67,7 +68,8 @@ def learn_rules(
     conditions = F.size(F.array_remove("_fixed", False))
     rules = []
     while len(rules) < max_rules and 0 < left["failing_rows"] < left["row_count"]:
-        usual = left["failing_rows"] / left["row_count"]
+        yardstick = left if 2 * left["failing_rows"] >= whole["failing_rows"] else whole
+        usual = yardstick["failing_rows"] / yardstick["row_count"]
         evidence = _evidence(rows, failing, usual)
         best = (
             unexplained.groupingSets(subsets, *columns(attributes))

@@ -25,6 +25,12 @@ class KeyTypeError(AuditError):
     """A key has a type without equality, or one that its target cannot be compared with."""
 
 
+def check_threshold(threshold: float) -> None:
+    """Refuse a threshold that is negative or not a number."""
+    if not threshold >= 0:
+        raise AuditError(f"the threshold must be a fraction of 0 or more, not {threshold}")
+
+
 @dataclass(frozen=True)
 class ForeignKey:
     """One child column that points at one column of a parent table."""

@@ -30,6 +30,7 @@ _LABELS_TYPE = (
     "array<array<struct<"
     "table_name: string, foreign_keys: int, role: string, key_columns: string, parent: string>>>"
 )
+# What each measure sums, and over which classes of values.
 _MEASURES = {
     "row_count": ("rows", "true"),
     "null_rows": ("rows", "is_null"),
@@ -107,15 +108,33 @@ def key_counts(tables: Tables, schema: Schema, by: Sequence[str] = ()) -> DataFr
 
 
 def tally(censuses: Sequence[tuple[KeyDomain, DataFrame]], by: Sequence[str] = ()) -> DataFrame:
-    """Reduce censuses to :func:`key_counts`.
+    """Reduce censuses to :func:`key_counts`."""
+    # One literal for the whole schema keeps the plan small even with hundreds of tables.
+    labels = F.from_json(F.lit(json.dumps([domain.labels for domain, _ in censuses])), _LABELS_TYPE)
+    sums = [
+        F.expr(f"zeroifnull(sum({amount}) FILTER (WHERE {condition})) AS {name}")
+        for name, (amount, condition) in _MEASURES.items()
+    ]
+    return (
+        _value_classes(censuses, by)
+        .select("*", F.posexplode("rows_per_member").alias("member", "rows"))
+        .withColumn("_key", F.get(F.get(labels, "_domain"), "member"))
+        .where("_key IS NOT NULL")
+        .groupBy(*columns(by), *(f"_key.{name}" for name in KEY_LABELS))
+        .agg(*sums)
+    )
+
 
-    All that matters about a value is whether it is null and whether its own table has it never,
-    once or more often. So the values of all censuses are summed into those few classes in one step.
+def _value_classes(censuses: Sequence[tuple[KeyDomain, DataFrame]], by: Sequence[str]) -> DataFrame:
+    """Sum the values of all censuses into at most six classes each.
+
+    All that matters about a value is whether it ``is_null`` and whether it has 0, 1 or more
+    ``holders`` in its own table. A class has its number of values, ``keys``, and their rows in each
+    of the domain's count columns.
     """
-    group = columns(by)
     values = [
         census.select(
-            *group,
+            *columns(by),
             F.lit(place).alias("_domain"),
             any_null(domain.value_columns).alias("is_null"),
             *domain.count_columns,
@@ -123,27 +142,17 @@ def tally(censuses: Sequence[tuple[KeyDomain, DataFrame]], by: Sequence[str] = (
         for place, (domain, census) in enumerate(censuses)
     ]
     if not by:
+        # A blank row per domain makes sure that empty tables are reported too.
         every_domain = values[0].sparkSession.range(len(censuses), numPartitions=1)
         values.append(every_domain.selectExpr("int(id) AS _domain"))
     members = max((domain.count_columns for domain, _ in censuses), key=len)
     classes = (
         union_all(values)
-        .groupBy(*group, "_domain", "is_null", F.expr("least(own_rows, 2) AS holders"))
-        .agg(F.count("*").alias("keys"), F.array(*map(F.sum, members)).alias("rows"))
-        .select(*group, "_domain", "is_null", "holders", "keys", F.posexplode("rows"))
-        .withColumnsRenamed({"pos": "member", "col": "rows"})
-    )
-    labels = F.from_json(F.lit(json.dumps([domain.labels for domain, _ in censuses])), _LABELS_TYPE)
-    sums = [
-        F.expr(f"zeroifnull(sum({amount}) FILTER (WHERE {condition})) AS {name}")
-        for name, (amount, condition) in _MEASURES.items()
-    ]
-    return (
-        classes.withColumn("_key", F.get(F.get(labels, "_domain"), "member"))
-        .where("_key IS NOT NULL")
-        .groupBy(*group, *(f"_key.{name}" for name in KEY_LABELS))
-        .agg(*sums)
+        .groupBy(*columns(by), "_domain", "is_null", F.expr("least(own_rows, 2) AS holders"))
+        .agg(F.count("*").alias("keys"), F.array(*map(F.sum, members)).alias("rows_per_member"))
     )
+    # So few rows need no further shuffle on their way to the report.
+    return classes if by else classes.coalesce(1)
 
 
 def table_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

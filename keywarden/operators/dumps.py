@@ -49,12 +49,15 @@ def parse_inserts(lines: DataFrame, layout: DumpLayout) -> DataFrame:
     right number of values that all fit.
     """
     line, table, tokens = F.col("line_text"), F.col("table_name"), F.col("_tokens")
-    split = lines.where(line.rlike(_STARTS_INSERT)).withColumns(
+    # One match gives both parts, as "table:values". Any other line becomes a lone colon.
+    parts = F.regexp_replace(line, rf"{_WHOLE_INSERT}|(?s).++", "$1:$2")
+    inserts = lines.where(line.rlike(_STARTS_INSERT)).withColumn("_parts", parts)
+    split = inserts.withColumns(
         {
-            "table_name": F.lower(F.regexp_extract(line, _WHOLE_INSERT, 1)),
-            "_tokens": F.split(F.regexp_extract(line, _WHOLE_INSERT, 2), ","),
+            "table_name": F.lower(F.substring_index("_parts", ":", 1)),
+            "_tokens": F.split(F.substring_index("_parts", ":", -1), ","),
         }
-    )
+    ).drop("_parts")
 
     def fits(token: Column) -> Column:
         return token.try_cast("int").isNotNull() | F.upper(token).contains("NULL")

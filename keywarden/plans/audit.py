@@ -7,13 +7,13 @@ as percentages cut to one decimal, and ``OK``, which is 'N' if either is above t
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keywarden.functions.columns import columns
-from keywarden.model import DEFAULT_THRESHOLD, Schema, TableKeys, Tables
+from keywarden.model import DEFAULT_THRESHOLD, Schema, TableKeys, Tables, check_threshold
 from keywarden.operators.checks import check_log, key_counts, table_counts
 from keywarden.operators.declarations import malformed_lines, parse_declarations
 from keywarden.operators.scoring import REPORT_COLUMNS, report
@@ -84,10 +84,13 @@ def write_report(report_rows: DataFrame, store: ResultStore, target: str = REPOR
     return store.latest(target)
 
 
-def write_audit(draft: Draft, counts: DataFrame, threshold: float) -> None:
+def _write_audit(
+    draft: Draft, counts: DataFrame, threshold: float, leading: Sequence[str] = ("tableName",)
+) -> None:
     """Add an audit's key counts to a draft, and the check log and report that follow from them."""
-    counts = draft.write(KEY_COUNTS, counts.coalesce(1))
-    draft.write_all({CHECK_LOG: check_log(counts), REPORT: report(table_counts(counts), threshold)})
+    per_key = draft.write(KEY_COUNTS, counts).coalesce(1)
+    scored = report(table_counts(per_key), threshold, leading)
+    draft.write_all({CHECK_LOG: check_log(per_key), REPORT: scored})
 
 
 def run_audit(
@@ -100,9 +103,10 @@ def run_audit(
 
     A run that fails leaves the previous report and log in place.
     """
+    check_threshold(threshold)
     counts = key_counts(*prepare(store.spark, database, declarations))
     with store.draft() as draft:
-        write_audit(draft, counts, threshold)
+        _write_audit(draft, counts, threshold)
     return store.latest(REPORT)
 
 
@@ -129,21 +133,22 @@ def audit_jdbc(
     Each table's key columns are copied out once. That spares the database a scan per key, and all
     checks of a table see the same rows even while it is being written to.
     """
+    check_threshold(threshold)
     spark = store.spark
     tables, schema = prepare(spark, database, declarations)
     with scratch_scope(), store.draft() as draft:
         copies = concurrently(
-            spark, lambda table: stage(_key_columns(tables[table.name], table)).rows, schema
+            spark, lambda table: stage(keys_only(tables[table.name], table)).rows, schema
         )
         snapshot = {table.name: copy for table, copy in zip(schema, copies)}
-        write_audit(draft, key_counts(snapshot, schema), threshold)
+        _write_audit(draft, key_counts(snapshot, schema), threshold)
     database.replace_table(REPORT, store.latest(REPORT), "tableName VARCHAR(255), OK VARCHAR(1)")
     return scan_table(spark, database, REPORT).toDF(*REPORT_COLUMNS)
 
 
-def _key_columns(rows: DataFrame, table: TableKeys) -> DataFrame:
+def keys_only(rows: DataFrame, table: TableKeys, *extra: Column) -> DataFrame:
     """The table's key columns; any one column of a table without keys, which is only counted."""
-    return rows.select(*columns(table.key_columns or rows.columns[:1]))
+    return rows.select(*columns(table.key_columns or rows.columns[:1]), *extra)
 
 
 def audit_exports(
@@ -156,7 +161,8 @@ def audit_exports(
 
     Records that don't fit their schema are published with it, as ``NAME_quarantine``.
     """
+    check_threshold(threshold)
     with store.draft() as draft:
         counts = key_counts(*prepare(store.spark, land_exports(exports, draft), declarations))
-        draft.write(REPORT, report(table_counts(counts), threshold, ["tableName", "row_count"]))
+        _write_audit(draft, counts, threshold, ["tableName", "row_count"])
     return store.latest(REPORT)

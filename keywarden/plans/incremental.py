@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keywarden.functions.columns import union_all
-from keywarden.model import DEFAULT_THRESHOLD, AuditError, Schema, Tables
+from keywarden.functions.columns import total, union_all
+from keywarden.model import DEFAULT_THRESHOLD, AuditError, Schema, TableKeys, Tables
 from keywarden.operators.checks import (
     KEY_LABELS,
     KEY_MEASURES,
@@ -24,7 +24,10 @@ from keywarden.operators.checks import (
 )
 from keywarden.operators.scoring import report
 from keywarden.operators.sketches import estimate_entity_errors, key_summaries, merge_key_summaries
-from keywarden.plans.audit import KEY_COUNTS
+from keywarden.operators.skew import fits_broadcast, spread_join
+from keywarden.plans.audit import KEY_COUNTS, keys_only
+from keywarden.session import concurrently
+from keywarden.sources.scratch import Staged, scratch_scope, stage
 from keywarden.sources.store import ResultStore
 
 REPORT_HISTORY = "report_history"
@@ -68,13 +71,39 @@ def audit_load(
             counts = _corrected(store.latest(KEY_COUNTS), tally(censuses, ["sign"]))
         else:
             counts = tally([(domain, draft.read(name)) for name, domain in domains.items()])
-        counts = draft.write(KEY_COUNTS, counts)
+        counts = draft.write(KEY_COUNTS, counts).coalesce(1)
         labelled = table_counts(counts).withColumn("load_id", F.lit(load_id))
         leading = ["load_id", "tableName", "row_count"]
         draft.write(REPORT_HISTORY, report(labelled, threshold, leading))
     return report_history(store)
 
 
+def audit_loads(
+    tables: Tables,
+    load_id: Column,
+    schema: Schema,
+    store: ResultStore,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Catch up on tables that hold many loads, taking them in the order of their ``load_id``.
+
+    The key columns are split by load in one pass, so that no load's audit reads another's rows.
+    """
+    own_load, counted = F.col("_load"), list(store.notes("load_id"))
+
+    def split(table: TableKeys) -> Staged:
+        rows = keys_only(tables[table.name], table, load_id.alias("_load"))
+        pending = rows.where(~own_load.cast("string").isin(*counted))
+        return stage(pending, "_load", loads=F.collect_set(own_load))
+
+    with scratch_scope():
+        parts = dict(zip((t.name for t in schema), concurrently(store.spark, split, schema)))
+        for due in sorted({due for part in parts.values() for due in part.measures["loads"]}):
+            load = {name: part.rows.where(own_load == due) for name, part in parts.items()}
+            audit_load(load, str(due), schema, store, threshold)
+    return report_history(store)
+
+
 def report_history(store: ResultStore) -> DataFrame:
     """The report as it stood after each load; no rows before the first."""
     if REPORT_HISTORY in store:
@@ -84,21 +113,23 @@ def report_history(store: ResultStore) -> DataFrame:
 
 def _with_and_without(domain: KeyDomain, earlier: DataFrame, new: DataFrame) -> DataFrame:
     """The census of the load's values with the load (``sign`` 1) and without it (``sign`` -1)."""
-    same_value = [
-        F.col(f"earlier.{name}").eqNullSafe(F.col(f"new.{name}")) for name in domain.value_columns
-    ]
-    if same_value:
-        earlier = earlier.alias("earlier").join(new.alias("new"), same_value, "semi")
-    signed = union_all(
-        [earlier.withColumn("sign", F.explode(F.lit([1, -1]))), new.withColumn("sign", F.lit(1))]
-    )
-    return _summed(domain, signed, "sign")
-
-
-def _summed(domain: KeyDomain, censuses: DataFrame, *by: str) -> DataFrame:
+    values, is_new = domain.value_columns, F.col("is_new")
+    if values and fits_broadcast(new):
+        earlier = spread_join(earlier, new, values, "semi", null_safe=True)
+
+    def counts(sign: int, where: Column | None) -> Column:
+        sums = (total(name, where).alias(name) for name in domain.count_columns)
+        return F.struct(F.lit(sign).alias("sign"), *sums)
+
+    both = F.when(F.bool_or(is_new), F.array(counts(1, None), counts(-1, is_new.isNull())))
+    stacked = union_all([earlier, new.withColumn("is_new", F.lit(True))])
+    return stacked.groupBy(*values).agg(both.alias("both")).select(*values, F.inline("both"))
+
+
+def _summed(domain: KeyDomain, censuses: DataFrame) -> DataFrame:
     """Stacked censuses as one."""
     counts = [F.sum(name).alias(name) for name in domain.count_columns]
-    return censuses.groupBy(*by, *domain.value_columns).agg(*counts)
+    return censuses.groupBy(*domain.value_columns).agg(*counts)
 
 
 def _corrected(counts: DataFrame, signed_counts: DataFrame) -> DataFrame:

@@ -54,6 +54,10 @@ def plan_repairs(
     ``new_value``) or 'add_parent'. ``row_key`` holds the row's key columns as JSON; for a table
     without ``row_id``, any one row with those values is meant. Actions on the same row of a table
     share a ``row_no``.
+
+    ``reason`` is 'bad_primary_key', 'broken_reference', 'missing_parent' or 'repeated_parent'.
+    Review the last kind: where children refer to only a part of a composite key, it deletes sound
+    rows, and correcting the declaration is usually the better repair.
     """
     tables, schema = prepare(spark, database, declarations)
     copies = concurrently(
@@ -136,13 +140,16 @@ class _Search:
         if not failing:
             return
         moves, excess = self._weigh(self._deletion_moves, failing, _ENTITY)
+        failing = [table for table in failing if table.name in excess]
         # The next step may delete rows too, and a smaller table is allowed fewer errors.
         with_margin = {
             name: errors + 2 * self.threshold * self.excess[_REFERENTIAL].get(name, 0)
             for name, errors in excess.items()
         }
         chosen = self._choose(moves, with_margin)
-        self._for_each(failing, lambda copy: copy.edit(_moves_of(chosen, copy.table), {}))
+        self._for_each(
+            failing, lambda copy: copy.edit(_moves_of(chosen, copy.table), "bad_primary_key", {})
+        )
         self._finish(chosen)
 
     def mend_references(self) -> None:
@@ -150,8 +157,11 @@ class _Search:
         failing = self._failing(_REFERENTIAL)
         if not failing:
             return
+        moves, excess = self._weigh(self._reference_moves, failing, _REFERENTIAL)
+        failing = [table for table in failing if table.name in excess]
         chosen = self._choose(
-            *self._weigh(self._reference_moves, failing, _REFERENTIAL),
+            moves,
+            excess,
             corrected=F.collect_set(F.concat("table_name", F.lit("."), "column_name")),
         )
         corrected = {
@@ -162,11 +172,12 @@ class _Search:
             ]
             for table in failing
         }
-        spellings = {name: self._spellings(name, keys) for name, keys in corrected.items()}
-        self._for_each(
-            failing,
-            lambda copy: copy.edit(_moves_of(chosen, copy.table), spellings[copy.table.name]),
-        )
+
+        def apply(copy: WorkingCopy) -> None:
+            spellings = self._spellings(copy.table.name, corrected[copy.table.name])
+            copy.edit(_moves_of(chosen, copy.table), "broken_reference", spellings)
+
+        self._for_each(failing, apply)
         self._give_one_parent_each({}, [fk for keys in corrected.values() for fk in keys])
         self._finish(chosen)
 

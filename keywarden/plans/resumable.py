@@ -39,7 +39,7 @@ def resume_audit(
             draft.notes["finished"] = [repr(table), run]
     if max_tables is not None and len(waiting) > max_tables:
         return None
-    counts = store.history(KEY_COUNTS)
+    counts = store.history(KEY_COUNTS).coalesce(1)
     scored = report(table_counts(counts, [RUN]), threshold, ["tableName", RUN])
     store.publish({REPORT: scored.select(*REPORT_COLUMNS, RUN), CHECK_LOG: check_log(counts)})
     return store.latest(REPORT)

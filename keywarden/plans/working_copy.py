@@ -21,8 +21,8 @@ UNKNOWN_MEMBERS = (
 )
 
 # Besides the key columns a copy has a number for each row, the row as it was (null if the plan
-# adds it), and whether the plan deletes it.
-ROW, _ORIGINAL, _DELETED = "_row", "_original", "_deleted"
+# adds it), and why the plan deletes it (null if it doesn't).
+ROW, _ORIGINAL, _DELETED_FOR = "_row", "_original", "_deleted_for"
 
 
 class WorkingCopy:
@@ -38,12 +38,12 @@ class WorkingCopy:
                 *keys,
                 F.monotonically_increasing_id().alias(ROW),
                 F.struct(own_id.alias("_id"), *keys).alias(_ORIGINAL),
-                F.lit(False).alias(_DELETED),
+                F.lit(None).cast("string").alias(_DELETED_FOR),
             )
         )
 
     def _write(self, rows: DataFrame) -> None:
-        is_live = ~F.col(_DELETED)
+        is_live = F.col(_DELETED_FOR).isNull()
         version = stage(rows, last_row=F.max(ROW), live=F.count_if(is_live))
         self._versions.append(version)
         self._rows = version.rows
@@ -78,28 +78,27 @@ class WorkingCopy:
             .drop("_wanted")
         )
         keeper = F.col("_keeper")
-        goes = F.col(_DELETED) | F.coalesce(F.col(ROW) != keeper, F.lit(False))
-        kept = spread_join(self._rows, keepers, [key]).withColumn(_DELETED, goes).drop("_keeper")
+        matched = spread_join(self._rows, keepers, [key])
+        kept = _delete(matched, F.col(ROW) != keeper, "repeated_parent").drop("_keeper")
         first_free_row = (self._versions[-1].measures["last_row"] or 0) + 1
         added = keepers.where(keeper.isNull()).select(
             column(key),
             *(self._unknown(name) for name in self.table.key_columns if name != key),
             (F.monotonically_increasing_id() + first_free_row).alias(ROW),
-            F.lit(False).alias(_DELETED),
         )
         self._write(union_all([kept, added]))
 
-    def edit(self, moves: DataFrame, spellings: Mapping[str, DataFrame | None]) -> None:
-        """Correct the ``column_name`` of each move's row; a move without one deletes its row.
+    def edit(
+        self, moves: DataFrame, reason: str, spellings: Mapping[str, DataFrame | None]
+    ) -> None:
+        """Correct the ``column_name`` of each move's row, or without one delete it for ``reason``.
 
         ``spellings`` has every corrected column. A value gets its ``new_value`` from there if it
         has one, and else becomes unknown.
         """
         edits = moves.groupBy(ROW).agg(F.collect_set("column_name").alias("_corrected"))
         corrected = F.col("_corrected")
-        rows = self._rows.join(edits, ROW, "left").withColumn(
-            _DELETED, F.col(_DELETED) | F.array_size(corrected).eqNullSafe(0)
-        )
+        rows = _delete(self._rows.join(edits, ROW, "left"), F.array_size(corrected) == 0, reason)
         for name, respelled in spellings.items():
             new_value = self._unknown(name)
             if respelled is not None:
@@ -112,8 +111,9 @@ class WorkingCopy:
 
     def actions(self) -> DataFrame:
         """What turns the table into the copy. A row corrected and then deleted is just deleted."""
-        original, deleted, names = F.col(_ORIGINAL), F.col(_DELETED), self.table.key_columns
-        is_new = original.isNull()
+        original, names = F.col(_ORIGINAL), self.table.key_columns
+        is_new, deleted = original.isNull(), F.col(_DELETED_FOR).isNotNull()
+        reason = F.when(is_new, "missing_parent").when(deleted, F.col(_DELETED_FOR))
         before = F.struct(*(original[name].alias(name) for name in names))
         after = F.struct(*columns(names))
         action = (
@@ -135,6 +135,7 @@ class WorkingCopy:
             .select(
                 F.lit(self.table.name).alias("table_name"),
                 action.alias("action"),
+                reason.otherwise("broken_reference").alias("reason"),
                 F.col(ROW).alias("row_no"),
                 original["_id"].alias(self.row_id),
                 F.to_json(F.nvl2(original, before, after), {"ignoreNullFields": "false"}).alias(
@@ -145,3 +146,7 @@ class WorkingCopy:
                 cell[2].alias("new_value"),
             )
         )
+
+
+def _delete(rows: DataFrame, condition: Column, reason: str) -> DataFrame:
+    return rows.withColumn(_DELETED_FOR, F.coalesce(_DELETED_FOR, F.when(condition, reason)))

@@ -22,6 +22,8 @@ SETTINGS = {
     # One audit generates more classes than the default cache holds, and loops reuse theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Rows that are routed to a few tables can then be written without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -7,6 +7,7 @@ broadcast only if it really is small.
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 from collections.abc import Iterator
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from keywarden.sources.filesystem import FreshFolder
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[FreshFolder]] = ContextVar("scratch_scope")
@@ -57,7 +60,7 @@ class Staged:
         self.folder.remove()
 
 
-def stage(rows: DataFrame, **measures: Column) -> Staged:
+def stage(rows: DataFrame, *partition_by: str, **measures: Column) -> Staged:
     """Compute ``rows`` once into the shared folder, taking the given aggregates on the way.
 
     The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
@@ -68,12 +71,14 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
         scope.append(folder)
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, F.count("*").alias("_rows"), *named).write.parquet(folder.path)
+    observed = rows.observe(observation, F.count("*").alias("_rows"), *named)
+    observed.write.parquet(folder.path, partitionBy=list(partition_by) or None)
     if scope is None:
         folder.remove_on_exit()
-    observed = dict(observation.get)
-    written = spark.read.schema(rows.schema).parquet(folder.path)
-    return Staged(written, observed.pop("_rows"), observed, folder)
+    measured = dict(observation.get)
+    row_count = measured.pop("_rows")
+    log.info("Staged %d rows of %s in %s", row_count, ", ".join(rows.columns), folder.path)
+    return Staged(spark.read.schema(rows.schema).parquet(folder.path), row_count, measured, folder)
 
 
 @contextmanager

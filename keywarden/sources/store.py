@@ -13,6 +13,7 @@ one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import chain
@@ -26,6 +27,8 @@ from keywarden.functions.columns import columns
 from keywarden.session import concurrently
 from keywarden.sources.filesystem import Folder
 
+log = logging.getLogger(__name__)
+
 # State that each run adds to is merged into one part once it has this many.
 MAX_PARTS = 32
 
@@ -110,6 +113,7 @@ class ResultStore:
         tables = {name: schema.jsonValue() for name, schema in draft.schemas.items()}
         manifest = {"folder": folder, "tables": tables, "notes": draft.notes}
         self._published.write_text(label, json.dumps(manifest))
+        log.info("Published %s in %s", ", ".join(tables or draft.notes), draft.path)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Publish independent tables as the next version."""
@@ -132,12 +136,6 @@ class ResultStore:
                 draft.write(name, merge(self.history(name)))
                 draft.notes[_COMPACTED] = name
 
-    def stream(self, name: str) -> DataFrame:
-        """:meth:`history` as a stream; a job started on it again gets the versions added since."""
-        any_version = f"{self.path}/{{{','.join(self._folders(name))}}}"
-        reader = self.spark.readStream.schema(self._schema(name))
-        return reader.parquet(_location(any_version, name))
-
     def location(self, name: str) -> str:
         """The Parquet folder behind :meth:`latest`."""
         return _location(f"{self.path}/{self._newest_with(name)['folder']}", name)

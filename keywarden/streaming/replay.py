@@ -57,11 +57,23 @@ def replay(
     The deliveries are kept inside the store, so a replay that is run again makes none twice.
     """
     landing = _landing(store)
-    inputs = {f"input_{place}": rows for place, rows in enumerate(tables)}
-    for number, is_due in enumerate(_stretches(tables, time_column, deliveries)):
-        if number >= landing.version_count():
-            landing.publish({name: rows.where(is_due) for name, rows in inputs.items()})
-        start(*(landing.stream(name) for name in inputs)).awaitTermination()
+    if not landing.version_count():
+        stretches = _stretches(tables, time_column, deliveries)
+        landing.publish(
+            {
+                f"input_{place}_{number}": rows.where(is_due)
+                for place, rows in enumerate(tables)
+                for number, is_due in enumerate(stretches)
+            }
+        )
+
+    def delivered(place: int, count: int) -> DataFrame:
+        prefix = landing.location(f"input_{place}_0").removesuffix("0")
+        any_number = "{" + ",".join(map(str, range(count))) + "}"
+        return store.spark.readStream.schema(tables[place].schema).parquet(prefix + any_number)
+
+    for count in range(1, deliveries + 1):
+        start(*(delivered(place, count) for place in range(len(tables)))).awaitTermination()
 
 
 def _landing(store: ResultStore) -> ResultStore:
@@ -76,7 +88,7 @@ def _stretches(tables: Sequence[DataFrame], time_column: str, count: int) -> lis
     # The cuts travel as text, which no time zone of this machine can shift.
     cuts = times.agg(*((first + length * step).cast("string") for step in range(count)))
     time_type = times.schema[0].dataType
-    reached = [time >= F.lit(cut).cast(time_type) for cut in cuts.first()[1:] if cut is not None]
-    lower = [F.lit(True), *reached]
-    upper = [*(~limit | time.isNull() for limit in reached), F.lit(True)]
+    limits = [F.lit(cut).cast(time_type) for cut in cuts.first()[1:]]
+    reached = [F.coalesce(time >= limit, F.lit(False)) for limit in limits]
+    lower, upper = [F.lit(True), *reached], [*(~limit for limit in reached), F.lit(True)]
     return [after & before for after, before in zip(lower, upper)]

@@ -32,6 +32,13 @@ def test_an_absent_table_is_named(audit_command, capsys):
     assert "pallets" in capsys.readouterr().err
 
 
+def test_a_run_that_breaks_is_told_from_failing_tables(audit_command, tmp_path, store):
+    assert audit_command("depots (depot_code(pk))", "--threshold", "-1") == 2
+    places = ["--parquet", str(tmp_path), "--output", store.path]
+    assert main(["audit", str(tmp_path / "absent.txt"), *places]) == 2
+    assert store.version_count() == 0
+
+
 def test_a_job_stores_its_result(awkward_dir, store):
     assert main(["run", "pk_violation_rows", "--data", awkward_dir, "--output", store.path]) == 0
     assert_matches_sql(store.latest("result"), awkward_dir, PK_VIOLATION_ROWS_SQL)
