@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from keywarden.functions.columns import union_all
 from keywarden.functions.types import same_sql_family
 from keywarden.model import Tables
-from keywarden.operators.graph import longest_walks, shortest_paths
 from keywarden.operators.skew import sized, spread_join
+from keywarden.operators.small_graphs import longest_walks, shortest_paths
 from keywarden.sources.scratch import stage
 
 DATABASE = ("db_name",)
@@ -191,10 +191,7 @@ def declaration_coverage(
 
 
 def _reference_graph(declarations: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The declared tables, numbered as ``node``, and an edge to each one that a table refers to.
-
-    Walks shuffle their rows many times, so they run on these numbers rather than on names.
-    """
+    """The declared tables, numbered as ``node``, and an edge to each that a table refers to."""
     table, named = [*by, "table_name"], _lowered(declarations)
     distinct = named.select(*table).distinct()
     tables = stage(distinct.withColumn("node", F.monotonically_increasing_id())).rows
@@ -203,7 +200,7 @@ def _reference_graph(declarations: DataFrame, by: Sequence[str]) -> tuple[DataFr
     edges = references.select(*table, "parent_table").distinct()
     edges = spread_join(edges, tables, table, "inner", like=references)
     edges = spread_join(edges, parents, [*by, "parent_table"], "inner", like=references)
-    return tables, edges.select("node", "next")
+    return tables, stage(edges.select(*by, "node", "next")).rows
 
 
 def table_load_order(declarations: DataFrame, by: Sequence[str] = DATABASE) -> DataFrame:
@@ -213,9 +210,9 @@ def table_load_order(declarations: DataFrame, by: Sequence[str] = DATABASE) -> D
     References to the table itself and to undeclared tables don't count.
     """
     tables, edges = _reference_graph(declarations, by)
-    edges = stage(edges.where(F.col("node") != F.col("next"))).rows
+    edges = edges.where(F.col("node") != F.col("next"))
     facts = (
-        union_all([edges, longest_walks(edges)])
+        union_all([edges, longest_walks(edges, by)])
         .groupBy("node")
         .agg(F.count("next").alias("parents"), F.max("steps").alias("steps"))
     )
@@ -231,8 +228,8 @@ def table_load_order(declarations: DataFrame, by: Sequence[str] = DATABASE) -> D
 def table_dependents(declarations: DataFrame, by: Sequence[str] = DATABASE) -> DataFrame:
     """Each table with every ``dependent_table`` whose references lead to it, in how many hops."""
     tables, edges = _reference_graph(declarations, by)
-    paths = shortest_paths(edges)
+    paths = stage(shortest_paths(edges, by)).rows
     dependents = tables.select("node", F.col("table_name").alias("dependent_table"))
     named = spread_join(paths, dependents, ["node"])
     named = spread_join(named, tables.withColumnRenamed("node", "next"), ["next"], like=paths)
-    return named.select(*by, "table_name", "dependent_table", "hops")
+    return named.select(*by, "table_name", "dependent_table", F.col("hops").cast("int"))

@@ -13,21 +13,21 @@ Nodes are in a column ``node`` and edges lead from ``node`` to ``next``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keywarden.functions.columns import union_all
+from keywarden.functions.columns import total, union_all
 from keywarden.operators.census import key_census
 from keywarden.operators.skew import spread_join
 from keywarden.session import concurrently
-from keywarden.sources.scratch import Staged, stage
+from keywarden.sources.scratch import Pile, Staged, stage
 
 # A pass may form this many times the rows it starts from, and always at least this many rows.
 PASS_GROWTH = 4
 MIN_PASS_BUDGET = 2_000_000
 
-_MAX_PARTS = 16
-
 
 def _budget(row_count: int) -> int:
     return max(PASS_GROWTH * row_count, MIN_PASS_BUDGET)
@@ -45,11 +45,6 @@ def _advance(previous: Staged, rows: DataFrame, **measures: Column) -> Staged:
     return following
 
 
-def _gathered(parts: list[DataFrame]) -> list[DataFrame]:
-    """The same rows in fewer parts once there are many, so that plans don't grow with each pass."""
-    return parts if len(parts) < _MAX_PARTS else [stage(union_all(parts)).rows]
-
-
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow single links to their end: ``(node, end, hops)``, both null if the walk never ends.
 
@@ -65,19 +60,19 @@ def follow_chains(links: DataFrame) -> DataFrame:
         ),
         walking=F.count_if(walking),
     )
-    arrived = [state.rows.where("arrived")]
+    arrived = Pile(state, "arrived")
     # Distances to an end have no gaps, so after a pass in which no walk ends, none ever will.
     while 0 < state.measures["walking"] < state.row_count:
         walkers = state.rows.where(walking)
-        jumped = _step(walkers, union_all([walkers, *arrived])).select(
+        jumped = _step(walkers, union_all([walkers, arrived.rows])).select(
             "node",
             F.col("then_next").alias("next"),
             (F.col("hops") + F.col("then_hops")).alias("hops"),
             F.col("then_arrived").alias("arrived"),
         )
         state = stage(jumped, walking=F.count_if(walking))
-        arrived.append(state.rows.where("arrived"))
-    ends = union_all(arrived).select("node", F.col("next").alias("end"), "hops")
+        arrived.add(state)
+    ends = arrived.rows.select("node", F.col("next").alias("end"), "hops")
     return union_all([ends, state.rows.where(walking).select("node")])
 
 
@@ -107,45 +102,58 @@ def cycle_members(links: DataFrame) -> DataFrame:
 def longest_walks(edges: DataFrame) -> DataFrame:
     """The length of the longest walk from each node that has edges: ``(node, steps)``.
 
-    Nodes that lie on a cycle or reach one are left out. The state holds the walks that go on, and
-    per node one row without ``next``: its longest walk that has ended, and how many are ``open``.
-    A node is settled once none is.
+    Nodes that lie on a cycle or reach one are left out.
     """
-    is_open, open_walks = F.col("next").isNotNull(), F.col("open")
-
-    def summarized(walks: DataFrame) -> Staged:
-        longest = walks.groupBy("node", "next").agg(F.max("steps").alias("steps"))
-        per_node = longest.groupBy("node").agg(
-            F.max(F.when(~is_open, F.col("steps"))).alias("steps"), F.count("next").alias("open")
-        )
-        return stage(
-            union_all([longest.where(is_open), per_node]),
-            open=F.count("next"),
-            widest=F.max(open_walks),
-            settled=F.count_if(open_walks == 0),
-        )
-
-    # Lengths are doubles because those of endless walks keep doubling and would overflow.
-    state = summarized(edges.select("node", "next", F.lit(1.0).alias("steps")))
-    budget, settled = _budget(state.measures["open"]), [state.rows.limit(0)]
+    is_open, open_walks, is_settled = F.col("next").isNotNull(), F.col("open"), F.col("settled")
+    state = _summarize_walks(edges.select("node", "next", F.lit(1.0).alias("steps")))
+    budget, settled = _budget(state.measures["open"]), Pile(state, is_settled)
     while state.measures["open"]:
-        walks, unsettled = state.rows.where(is_open), state.rows.where(open_walks > 0)
+        walks, unsettled = state.rows.where(is_open), state.rows.where(~is_settled)
+        if state.measures["needless"]:
+            endless = state.rows.where(is_settled & (open_walks > 0)).select("node")
+            walks = spread_join(walks, endless, ["node"], "anti")
         onward, max_width = walks, budget // state.measures["open"]
         if state.measures["widest"] > max_width:
-            wide = state.rows.where(open_walks > max_width).select("node")
+            wide = unsettled.where(open_walks > max_width).select("node")
             halts = wide.withColumns({"next": F.col("node"), "steps": F.lit(0)})
             onward = union_all([spread_join(walks, wide, ["node"], "anti"), halts])
-        longer = _step(walks, union_all([onward, unsettled, *settled]), "left").select(
+        longer = _step(walks, union_all([onward, unsettled, settled.rows]), "left").select(
             "node",
             F.col("then_next").alias("next"),
             (F.col("steps") + F.zeroifnull("then_steps")).alias("steps"),
         )
-        state = summarized(union_all([longer, unsettled]))
-        # As long as any node can be settled, one of them has only settled nodes ahead of it.
-        if not state.measures["settled"]:
+        state = _summarize_walks(union_all([longer, unsettled]))
+        # As long as any node has an end to its walks, one of them has only settled nodes ahead.
+        if not state.measures["finished"]:
             break
-        settled = _gathered([*settled, state.rows.where(open_walks == 0)])
-    return union_all(settled).select("node", F.col("steps").cast("bigint"))
+        settled.add(state)
+    finite = settled.rows.where(F.col("steps") < math.inf)
+    return finite.select("node", F.col("steps").cast("bigint"))
+
+
+def _summarize_walks(walks: DataFrame) -> Staged:
+    """The longest walk between each two nodes, and one more row per node, without ``next``.
+
+    That row has the node's longest walk that has ended, and how many are ``open``. A walk that is
+    back at its start ends with infinite length. A node is ``settled`` once it has such a walk, or
+    no open one.
+    """
+    is_open, is_loop = F.col("next") != F.col("node"), F.col("next") == F.col("node")
+    ended = F.when(is_loop, math.inf).when(F.col("next").isNull(), F.col("steps"))
+    longest = walks.groupBy("node", "next").agg(F.max("steps").alias("steps"))
+    open_walks, is_endless = F.col("open"), F.col("steps").eqNullSafe(math.inf)
+    per_node = (
+        longest.groupBy("node")
+        .agg(F.max(ended).alias("steps"), F.count_if(is_open).alias("open"))
+        .withColumn("settled", is_endless | (open_walks == 0))
+    )
+    return stage(
+        union_all([longest.where(is_open), per_node]),
+        open=total(open_walks, ~is_endless),
+        needless=total(open_walks, is_endless),
+        widest=F.max(F.when(~is_endless, open_walks)),
+        finished=F.count_if(~is_endless & (open_walks == 0)),
+    )
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -156,9 +164,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     pair, hops = ["node", "next"], F.col("hops")
     state = stage(edges.select(*pair).distinct().withColumn("hops", F.lit(1)), far=F.count("*"))
-    parts, known_count, distance = [state.rows], state.row_count, 1
+    found, known_count, distance = Pile(state), state.row_count, 1
     while state.measures["far"]:
-        known, farthest = union_all(parts), state.rows.where(hops == distance)
+        known, farthest = found.rows, state.rows.where(hops == distance)
         stride = 1
         if distance > 1:
             stride = _affordable_stride(farthest, known, _budget(known_count)) or distance
@@ -169,8 +177,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .agg(F.min(hops + F.col("then_hops")).alias("hops"))
         )
         state = stage(extended.join(known, pair, "anti"), far=F.count_if(hops == distance))
-        parts, known_count = _gathered([*parts, state.rows]), known_count + state.row_count
-    return union_all(parts)
+        found.add(state)
+        known_count += state.row_count
+    return found.rows
 
 
 def _affordable_stride(farthest: DataFrame, known: DataFrame, budget: int) -> int | None:
@@ -190,23 +199,26 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
     This is a breadth-first search that adds shortcuts of twice the length in each pass.
     """
-    frontier = stage(seeds.select("node").dropna().distinct())
-    useful = edges.select("node", "next").dropna()
+    # Seeds and both ends of the edges may be numbers of different widths.
+    ends = edges.select(F.coalesce("node", "next"))
+    node_type = seeds.select("node").union(ends).schema[0].dataType
+    frontier = stage(seeds.select(F.col("node").cast(node_type)).dropna().distinct())
+    useful = edges.select(*(F.col(end).cast(node_type) for end in ("node", "next"))).dropna()
     jumps = stage(
         spread_join(useful.distinct(), frontier.rows.toDF("next"), ["next"], "anti", like=useful)
     )
-    reached, links, budget = [frontier.rows], [jumps.rows], _budget(jumps.row_count)
+    reached, links, budget = Pile(frontier), Pile(jumps), _budget(jumps.row_count)
     while frontier.row_count:
-        landed = spread_join(union_all(links), frontier.rows, ["node"], "semi").select("next")
-        new = landed.toDF("node").distinct().join(union_all(reached), "node", "anti")
+        landed = spread_join(links.rows, frontier.rows, ["node"], "semi").select("next")
+        new = landed.toDF("node").distinct().join(reached.rows, "node", "anti")
         if jumps.row_count:
             doubled = _doubled(jumps.rows, max(budget // jumps.row_count // 2, 1))
             frontier, jumps = concurrently(edges.sparkSession, stage, [new, doubled])
-            links = _gathered([*links, jumps.rows])
+            links.add(jumps)
         else:
             frontier = stage(new)
-        reached = _gathered([*reached, frontier.rows])
-    return union_all(reached)
+        reached.add(frontier)
+    return reached.rows
 
 
 def _doubled(edges: DataFrame, max_width: int) -> DataFrame:

@@ -1,0 +1,88 @@
+"""Walks over many separate graphs, most of them small, such as the tables of each database.
+
+A small graph is walked from end to end inside one task, so all of them together take one shuffle
+however long their chains are. Sizes are counted first, and a graph that is too large for that goes
+through the loops of :mod:`keywarden.operators.graph` instead.
+
+Edges are distinct, ``by`` tells the graphs apart, and nodes are numbers that no two graphs share.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import suppress
+from graphlib import CycleError, TopologicalSorter
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keywarden.operators import graph
+from keywarden.operators.skew import spread_join
+from keywarden.sources.scratch import stage
+
+# The executors get this module's code with the task, so Keywarden needn't be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAX_EDGES_IN_TASK = 4_000
+
+Successors = Mapping[int, set[int]]
+
+
+def longest_walks(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """As :func:`graph.longest_walks`."""
+    return _each_graph(edges, by, ["node", "steps"], _peel, graph.longest_walks)
+
+
+def shortest_paths(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """As :func:`graph.shortest_paths`."""
+    return _each_graph(edges, by, ["node", "next", "hops"], _search, graph.shortest_paths)
+
+
+def _peel(successors: Successors) -> Iterator[tuple[int, int]]:
+    order, steps = TopologicalSorter(successors), 0
+    with suppress(CycleError):
+        order.prepare()
+    while ready := order.get_ready():
+        yield from ((node, steps) for node in ready if node in successors)
+        order.done(*ready)
+        steps += 1
+
+
+def _search(successors: Successors) -> Iterator[tuple[int, int, int]]:
+    for start, frontier in successors.items():
+        seen, hops = set(), 1
+        while frontier:
+            yield from ((start, node, hops) for node in frontier)
+            seen |= frontier
+            frontier = {ahead for node in frontier for ahead in successors.get(node, ())} - seen
+            hops += 1
+
+
+def _each_graph(
+    edges: DataFrame,
+    by: Sequence[str],
+    result_columns: Sequence[str],
+    in_task: Callable[[Successors], Iterator[tuple[int, ...]]],
+    distributed: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    def walk(one_graph):
+        successors = {}
+        for node, ahead in zip(one_graph["node"].to_pylist(), one_graph["next"].to_pylist()):
+            successors.setdefault(node, set()).add(ahead)
+        numbers = np.fromiter(chain.from_iterable(in_task(successors)), np.int64)
+        return pa.table(dict(zip(result_columns, numbers.reshape(-1, len(result_columns)).T)))
+
+    # Graphs whose hashes collide are merely walked together.
+    numbered = edges.select(F.xxhash64(F.lit(0), *by).alias("graph"), "node", "next")
+    large = stage(numbered.groupBy("graph").count().where(F.col("count") > MAX_EDGES_IN_TASK))
+    small = spread_join(numbered, large.rows, ["graph"], "anti") if large.row_count else numbered
+    layout = ", ".join(f"{name} bigint" for name in result_columns)
+    walked = small.groupBy("graph").applyInArrow(walk, layout)
+    if not large.row_count:
+        return walked
+    return walked.unionByName(distributed(spread_join(numbered, large.rows, ["graph"], "semi")))

@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MAX_PILE_PARTS = 16
+
 _scope: ContextVar[list[FreshFolder]] = ContextVar("scratch_scope")
 
 
@@ -81,6 +83,24 @@ def stage(rows: DataFrame, *partition_by: str, **measures: Column) -> Staged:
     return Staged(spark.read.schema(rows.schema).parquet(folder.path), row_count, measured, folder)
 
 
+class Pile:
+    """What the passes of a loop have found so far: the ``kept`` rows of several staged tables.
+
+    They are read in a single scan, so the loop's plan doesn't grow from pass to pass.
+    """
+
+    def __init__(self, first: Staged, kept: Column | str = "true") -> None:
+        self._parts, self._kept = [first], kept
+        self.rows = first.rows.where(kept)
+
+    def add(self, part: Staged) -> None:
+        if len(self._parts) >= _MAX_PILE_PARTS:
+            self._parts = [stage(self.rows)]
+        self._parts.append(part)
+        reader = self.rows.sparkSession.read.schema(self.rows.schema)
+        self.rows = reader.parquet(*(each.folder.path for each in self._parts)).where(self._kept)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the tables that the block staged when it ends.

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from keywarden.operators import graph
+from keywarden.operators import graph, small_graphs
 from keywarden.operators.estate import table_dependents
 from tests.helpers import bag, frame
 
@@ -60,6 +60,20 @@ def any_budget(request, monkeypatch):
         monkeypatch.setattr(graph, "PASS_GROWTH", 1)
 
 
+@pytest.fixture(params=[0, 100, 1000], ids=["all large", "one large", "all small"])
+def any_graph_size(request, monkeypatch):
+    monkeypatch.setattr(small_graphs, "MAX_EDGES_IN_TASK", request.param)
+
+
+def longest_steps(edges):
+    following, steps = dict(successors(edges)), {}
+    for _ in following:
+        for node, targets in following.items():
+            if all(target in steps or target not in following for target in targets):
+                steps[node] = 1 + max(steps.get(target, 0) for target in targets)
+    return steps
+
+
 def as_frame(spark, pairs):
     return frame(spark, "node bigint, next bigint", pairs)
 
@@ -92,15 +106,37 @@ def test_cycle_members(spark, seed):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_longest_walks(spark, seed):
     edges = tangled_edges(seed)
-    following, steps = dict(successors(edges)), {}
-    for _ in following:
-        for node, targets in following.items():
-            if all(target in steps or target not in following for target in targets):
-                steps[node] = 1 + max(steps.get(target, 0) for target in targets)
-    assert bag(graph.longest_walks(as_frame(spark, edges))) == bag(steps.items())
+    assert bag(graph.longest_walks(as_frame(spark, edges))) == bag(longest_steps(edges).items())
+
+
+def test_a_dense_cycle_does_not_slow_down_a_chain_beside_it(spark, monkeypatch, caplog):
+    chain = [(n, n - back) for n in range(100) for back in (1, 2) if n >= back]
+    ring = [(1000 + n, 1000 + (n * by + 1) % 300) for n in range(300) for by in (1, 7, 11, 13)]
+    monkeypatch.setattr(graph, "MIN_PASS_BUDGET", 100_000)
+    with caplog.at_level("INFO", "keywarden"):
+        assert bag(graph.longest_walks(as_frame(spark, chain + ring))) == bag(
+            (n, n) for n in range(1, 100)
+        )
+    assert caplog.text.count("Staged") <= 10
 
 
 @pytest.mark.usefixtures("any_budget")
+def test_shortest_paths(spark):
+    edges = tangled_edges(1)
+    following = successors(edges)
+    expected = [(node, *end) for node in dict(edges) for end in distances(node, following).items()]
+    assert bag(graph.shortest_paths(as_frame(spark, edges))) == bag(expected)
+
+
+@pytest.mark.usefixtures("any_graph_size")
+def test_longest_walks_in_graphs_of_any_size(spark):
+    graphs = {1: set(tangled_edges(1)), 2: {(a + 1000, b + 1000) for a, b in tangled_edges(2)[:70]}}
+    rows = [(name, *edge) for name, edges in graphs.items() for edge in edges]
+    found = small_graphs.longest_walks(frame(spark, "g int, node long, next long", rows), ["g"])
+    assert bag(found) == bag(longest_steps(graphs[1] | graphs[2]).items())
+
+
+@pytest.mark.usefixtures("any_graph_size")
 def test_shortest_paths_stay_within_their_own_database(spark):
     graphs = {"a": tangled_edges(1), "b": tangled_edges(1)[::2]}
     rows = [(db, str(a), "fk", str(b)) for db, edges in graphs.items() for a, b in edges]
