@@ -1,4 +1,4 @@
-"""The command line: audit a database from a declaration file, or run a ready-made job."""
+"""The command line: check or repair a database from its declarations, or run a ready-made job."""
 
 from __future__ import annotations
 
@@ -6,14 +6,17 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from keywarden.jobs.catalog import JOBS
-from keywarden.model import DEFAULT_THRESHOLD, AuditError
-from keywarden.plans.audit import audit_catalog, audit_jdbc, run_audit
+from keywarden.model import DEFAULT_THRESHOLD, AuditError, Tables
+from keywarden.operators.checks import violating_keys
+from keywarden.plans.audit import audit_catalog, audit_jdbc, prepare, run_audit
+from keywarden.plans.purge import purge
+from keywarden.plans.repair_plan import plan_repairs
 from keywarden.session import build_session
 from keywarden.sources.jdbc import JdbcDatabase
 from keywarden.sources.scratch import scratch_scope
@@ -22,49 +25,70 @@ from keywarden.sources.tables import CatalogDatabase, ParquetDatabase
 
 log = logging.getLogger("keywarden")
 
-PASSED, TABLES_FAILED, NOT_AUDITED = 0, 1, 2
+SUCCESS, TABLES_FAILED, NOT_RUN = 0, 1, 2
 
-RESULT = "result"
+Command = Callable[[argparse.Namespace], int]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("keywarden", description="Audit primary and foreign keys.")
-    parser.add_argument("--verbose", action="store_true", help="log each table that is written")
-    commands = parser.add_subparsers(required=True)
+def _audit(options: argparse.Namespace) -> int:
+    """audit a database and replace its report QM; exits with 1 if any table fails"""
+    run = audit_catalog if options.catalog else audit_jdbc if options.jdbc else run_audit
+    report = run(_database(options), options.declarations, _store(options), options.threshold)
+    _show_all(report.orderBy("tableName"))
+    return SUCCESS if report.where("OK = 'N'").isEmpty() else TABLES_FAILED
 
-    audit = commands.add_parser(
-        "audit",
-        help="audit a database and replace its report QM",
-        epilog="Exits with 0 if all tables pass, 1 if any fails, and 2 if the audit cannot run.",
-    )
-    audit.set_defaults(command=_audit)
-    audit.add_argument("declarations", help="the file that declares the tables' keys")
-    source = audit.add_mutually_exclusive_group(required=True)
-    source.add_argument("--parquet", metavar="FOLDER", help="a folder of NAME.parquet tables")
-    source.add_argument("--catalog", metavar="DATABASE", help="a database of Spark's catalog")
-    source.add_argument("--jdbc", metavar="URL", help="a relational database")
-    audit.add_argument(
-        "--jdbc-properties",
-        metavar="FILE",
-        type=Path,
-        help="lines of name=value, such as user and password",
-    )
-    audit.add_argument("--output", metavar="FOLDER", required=True, help="where reports are kept")
-    audit.add_argument(
-        "--threshold",
-        type=float,
-        default=DEFAULT_THRESHOLD,
-        help="the share of errors that a table may have (default: %(default)s)",
+
+def _violations(options: argparse.Namespace) -> int:
+    """store the key values that fail each check, as table 'violating_keys'"""
+    store = _store(options)
+    tables, schema = prepare(store.spark, _database(options), options.declarations)
+    return _publish(store, "violating_keys", violating_keys(tables, schema))
+
+
+def _plan(options: argparse.Namespace) -> int:
+    """store few changes that would make every table pass, as table 'repair_plan'"""
+    store, database = _store(options), _database(options)
+    actions = plan_repairs(
+        store.spark, database, options.declarations, options.threshold, options.row_id
     )
+    return _publish(store, "repair_plan", actions)
 
-    run = commands.add_parser("run", help=f"run a ready-made job and store its table '{RESULT}'")
-    run.set_defaults(command=_run)
-    run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--data", metavar="FOLDER", required=True, help="the carrier's tables")
-    run.add_argument("--output", metavar="FOLDER", required=True, help="where results are kept")
 
-    commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
-    return parser
+def _purge(options: argparse.Namespace) -> int:
+    """store a copy of the database on which every key could be enforced"""
+    store = _store(options)
+    tables, schema = prepare(store.spark, _database(options), options.declarations)
+    _show_all(purge(tables, schema, store, options.optional, options.row_id))
+    return SUCCESS
+
+
+def _run(options: argparse.Namespace) -> int:
+    """run a ready-made job and store what it returns, as table 'result'"""
+    store, job = _store(options), JOBS[options.job]
+    stores = "output_dir" in inspect.signature(job).parameters
+    result = job(store.spark, options.data, **({"output_dir": store.path} if stores else {}))
+    return _publish(store, "result", result)
+
+
+def _jobs(_: argparse.Namespace) -> int:
+    """list the ready-made jobs"""
+    width = max(map(len, JOBS))
+    for name, job in JOBS.items():
+        print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")
+    return SUCCESS
+
+
+def _store(options: argparse.Namespace) -> ResultStore:
+    return ResultStore(build_session(), options.output)
+
+
+def _database(options: argparse.Namespace) -> Tables:
+    spark = build_session()
+    if options.catalog:
+        return CatalogDatabase(spark, options.catalog)
+    if options.jdbc:
+        return JdbcDatabase(spark, options.jdbc, _properties(options.jdbc_properties))
+    return ParquetDatabase(spark, options.parquet)
 
 
 def _properties(path: Path | None) -> dict[str, str]:
@@ -73,38 +97,65 @@ def _properties(path: Path | None) -> dict[str, str]:
     return {name.strip(): value.strip() for name, value in pairs}
 
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    common = (options.declarations, ResultStore(spark, options.output), options.threshold)
-    if options.catalog:
-        return audit_catalog(CatalogDatabase(spark, options.catalog), *common)
-    if options.jdbc:
-        database = JdbcDatabase(spark, options.jdbc, _properties(options.jdbc_properties))
-        return audit_jdbc(database, *common)
-    return run_audit(ParquetDatabase(spark, options.parquet), *common)
+def _show_all(per_table: DataFrame) -> None:
+    per_table.show(per_table.count(), truncate=False)
 
 
-def _audit(options: argparse.Namespace) -> int:
-    report = _report(build_session(), options)
-    report.orderBy("tableName").show(report.count(), truncate=False)
-    return PASSED if report.where("OK = 'N'").isEmpty() else TABLES_FAILED
+def _publish(store: ResultStore, name: str, rows: DataFrame) -> int:
+    store.publish({name: rows})
+    store.latest(name).show()
+    print(f"All rows are in {store.location(name)}")
+    return SUCCESS
 
 
-def _run(options: argparse.Namespace) -> int:
-    spark, job = build_session(), JOBS[options.job]
-    stores = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data, **({"output_dir": options.output} if stores else {}))
-    store = ResultStore(spark, options.output)
-    store.publish({RESULT: result})
-    store.latest(RESULT).show()
-    print(f"All rows are in {store.location(RESULT)}")
-    return PASSED
+def _parser() -> argparse.ArgumentParser:
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", metavar="FOLDER", required=True, help="where results are kept")
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("declarations", help="the file that declares the tables' keys")
+    source = database.add_mutually_exclusive_group(required=True)
+    source.add_argument("--parquet", metavar="FOLDER", help="a folder of NAME.parquet tables")
+    source.add_argument("--catalog", metavar="DATABASE", help="a database of Spark's catalog")
+    source.add_argument("--jdbc", metavar="URL", help="a relational database")
+    database.add_argument(
+        "--jdbc-properties", metavar="FILE", type=Path, help="lines of name=value, such as the user"
+    )
+    threshold = argparse.ArgumentParser(add_help=False)
+    threshold.add_argument(
+        "--threshold",
+        type=float,
+        default=DEFAULT_THRESHOLD,
+        help="the share of errors that a table may have (default: %(default)s)",
+    )
+    row_id = argparse.ArgumentParser(add_help=False)
+    row_id.add_argument(
+        "--row-id", default="row_id", help="a column that tells rows apart (default: %(default)s)"
+    )
 
+    parser = argparse.ArgumentParser(
+        "keywarden",
+        description="Audit and repair primary and foreign keys.",
+        epilog="Every command exits with 2 if it cannot run.",
+    )
+    parser.add_argument("--verbose", action="store_true", help="log each table that is written")
+    commands = parser.add_subparsers(required=True)
 
-def _list_jobs(_: argparse.Namespace) -> int:
-    width = max(map(len, JOBS))
-    for name, job in JOBS.items():
-        print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")
-    return PASSED
+    def add(name: str, command: Command, *shared: argparse.ArgumentParser):
+        added = commands.add_parser(name, help=command.__doc__, parents=shared)
+        added.set_defaults(command=command)
+        return added
+
+    add("audit", _audit, database, output, threshold)
+    add("violations", _violations, database, output)
+    add("plan", _plan, database, output, threshold, row_id)
+    add("purge", _purge, database, output, row_id).add_argument(
+        "--optional", metavar="TABLE.COLUMN", nargs="+", default=[], help="keys that may be null"
+    )
+    run = add("run", _run, output)
+    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("--data", metavar="FOLDER", required=True, help="the carrier's tables")
+    add("jobs", _jobs)
+    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -119,4 +170,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except Exception:
         # Python's own exit code would be mistaken for a finished audit with failing tables.
         log.exception("The run failed")
-    return NOT_AUDITED
+    return NOT_RUN

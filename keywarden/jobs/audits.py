@@ -34,7 +34,7 @@ from keywarden.jobs.carrier import (
 from keywarden.model import DEFAULT_THRESHOLD, ForeignKey, TableKeys
 from keywarden.operators import scoring
 from keywarden.operators.changes import live_rows
-from keywarden.operators.checks import check_log, key_counts, table_counts
+from keywarden.operators.checks import check_log, key_counts, table_counts, violating_keys
 from keywarden.operators.declarations import parse_declarations
 from keywarden.operators.estate import catalog_columns, mark_key_columns
 from keywarden.plans import audit as plan
@@ -129,6 +129,18 @@ def audit_check_log(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 AUDIT_CHECK_LOG_SQL = CHECK_RESULTS_SQL
 
+
+def audit_violating_keys(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the key values behind every check of the current audit, with their violations."""
+    lines = declaration_file(spark, data_dir, "current")
+    tables, schema = plan.prepare(spark, ParquetDatabase(spark, data_dir), lines)
+    return stored(violating_keys(tables, schema), "violating_keys", output_dir)
+
+
+AUDIT_VIOLATING_KEYS_SQL = sql.violating_keys(_CURRENT_KEYS)
+
 _ACCOUNT_KEYS = (
     ACCOUNTS,
     *(TableKeys(name, foreign_keys=(TO_ACCOUNT,)) for name in ("agreements", "shipments", "scans")),

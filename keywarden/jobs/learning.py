@@ -78,7 +78,7 @@ def learn_orphan_recovery(
         "has_piece": F.col("piece_no").isNotNull(),
     }
     split = F.when(day_of(loaded_at) < F.lit(FIRST_TEST_DAY), "train").otherwise("test")
-    orphans = triage.arriving_orphans(scans, shipment, "loaded_at", facts)
+    orphans = triage.arriving_orphans(scans.drop("remarks"), shipment, "loaded_at", facts)
     judged = _learn_outcome(orphans.withColumn("split", split), "recovered", output_dir)
     return judged.select("row_id", "split", "recovered", "probability")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from keywarden.model import ForeignKey, Schema, TableKeys
@@ -93,13 +93,12 @@ def union(statements: Iterable[str]) -> str:
     return " UNION ALL ".join(f"({statement})" for statement in statements)
 
 
+def _parent_rows(fk: ForeignKey) -> str:
+    return f"(SELECT count(*) FROM {fk.parent} p WHERE p.{fk.parent_column} = c.{fk.column})"
+
+
 def _failing(table: TableKeys, fk: ForeignKey, matches: str) -> str:
-    return f"""(
-        SELECT count(*) FROM {table.name} c
-        WHERE (
-            SELECT count(*) FROM {fk.parent} p WHERE p.{fk.parent_column} = c.{fk.column}
-        ) {matches}
-    )"""
+    return f"(SELECT count(*) FROM {table.name} c WHERE {_parent_rows(fk)} {matches})"
 
 
 def counts(schema: Schema) -> str:
@@ -151,6 +150,31 @@ def checks(schema: Schema) -> str:
     return union(per_key)
 
 
+def violating_keys(schema: Schema) -> str:
+    """One row per check and key value that fails it."""
+
+    def of_check(table: str, check: str, key: Sequence[str], parent: str, violations: str) -> str:
+        return f"""
+            SELECT '{table}' AS table_name, '{check}' AS check_name,
+                '{",".join(key)}' AS key_columns, '{parent}' AS parent,
+                to_json([{", ".join(f"{name}::VARCHAR" for name in key)}])::VARCHAR AS key_value,
+                {violations} AS violations
+            FROM {table} c GROUP BY {", ".join(key)}
+        """
+
+    per_check = []
+    for table in schema:
+        key = table.primary_key
+        null_rows = f"count(*) FILTER ({' OR '.join(f'{name} IS NULL' for name in key)})"
+        per_check.append(of_check(table.name, "pk_null", key, "", null_rows))
+        per_check.append(of_check(table.name, "pk_duplicate", key, "", "count(*) - 1"))
+        for fk in table.foreign_keys:
+            for check, matches in (("fk_orphan", "= 0"), ("fk_ambiguous", "> 1")):
+                failing = f"count(*) FILTER ({_parent_rows(fk)} {matches})"
+                per_check.append(of_check(table.name, check, [fk.column], fk.target, failing))
+    return f"FROM ({union(per_check)}) WHERE violations > 0"
+
+
 def clean_code(code: str) -> str:
     without_separators = rf"regexp_replace({code}, '[ \t\xA0-]', '', 'g')"
     return f"translate({without_separators}, '{ascii_lowercase}', '{ascii_uppercase}')"

@@ -40,6 +40,9 @@ _MEASURES = {
 }
 KEY_MEASURES = tuple(_MEASURES)
 
+# The columns that name a check in :func:`check_log`.
+CHECK_LABELS = ("table_name", "check_name", "key_columns", "parent")
+
 
 @dataclass
 class KeyDomain:
@@ -198,6 +201,42 @@ def check_log(counts: DataFrame) -> DataFrame:
     )
 
 
+def violating_keys(tables: Tables, schema: Schema) -> DataFrame:
+    """Break each check of :func:`check_log` down into the key values that fail it.
+
+    ``key_value`` is a JSON array with the text of each key column. This needs no row ids and costs
+    no more than the audit.
+    """
+    domains = [domain for domain in key_domains(schema) if domain.key]
+    if not domains:
+        raise AuditError("no key is declared")
+    return union_all(_failing_values(domain, domain.census(tables)) for domain in domains)
+
+
+def _failing_values(domain: KeyDomain, census: DataFrame) -> DataFrame:
+    is_null, holders = any_null(domain.value_columns), F.col("own_rows")
+    findings = []
+    for label, rows in zip(domain.labels, columns(domain.count_columns)):
+        if label is None:
+            continue
+        if label["role"] == "pk":
+            checks = {"pk_null": F.when(is_null, rows), "pk_duplicate": rows - 1}
+        else:
+            matches = ~is_null & (holders > 0)
+            checks = {"fk_orphan": F.when(~matches, rows), "fk_ambiguous": F.when(matches, rows)}
+        for name, violations in checks.items():
+            described = {**label, "check_name": name}
+            check = (F.lit(described[part].lower()).alias(part) for part in CHECK_LABELS)
+            findings.append(F.struct(*check, violations.alias("violations")))
+    as_text = F.array(*(value.cast("string") for value in columns(domain.value_columns)))
+    return (
+        census.where(is_null | (holders != 1))
+        .select(F.to_json(as_text).alias("key_value"), F.inline(F.array(*findings)))
+        .where(F.col("violations") > 0)
+        .select(*CHECK_LABELS, "key_value", "violations")
+    )
+
+
 def entity_error_count(tables: Tables, schema: Schema) -> DataFrame:
     """Per table: its rows, those with a null key, the surplus copies, and the last two together."""
     counts = table_counts(key_counts(tables, [table.only() for table in schema]))

@@ -155,7 +155,7 @@ def with_parent_rows(
     """Check all references of each row side by side.
 
     Returns the ``carried`` and foreign-key columns of the child, and for each reference the column
-    that holds its number of matching parent rows. ``carried`` should include the row id.
+    that holds its number of matching parent rows.
     """
     rows = child.select(*columns([*carried, *(reference.column for reference in references)]))
     names = [f"_parent_rows_{place}" for place in range(len(references))]

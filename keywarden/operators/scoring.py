@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keywarden.functions.columns import columns
 from keywarden.functions.rates import exceeds, percent, truncated, verdict
 from keywarden.model import DEFAULT_THRESHOLD
+from keywarden.operators.checks import CHECK_LABELS
 
 RATES = ("entityError", "referentialError")
 REPORT_COLUMNS = ("tableName", *RATES, "OK")
@@ -94,12 +95,15 @@ def compare_checks(before: DataFrame, after: DataFrame) -> DataFrame:
     ``trend`` goes by the violations per row, so a table that merely grew is not 'worse'. The others
     are 'better', 'same', and 'new' or 'dropped' for a check that only one of the audits ran.
     """
-    check = ["table_name", "check_name", "key_columns", "parent"]
-    rate = percent(F.col("violations"), F.col("row_count"))
-    earlier, later = (
-        log.select(*check, F.col("violations").alias(f"violations_{at}"), rate.alias(f"rate_{at}"))
-        for log, at in ((before, "before"), (after, "after"))
-    )
+
+    def measured(log: DataFrame, when: str) -> DataFrame:
+        return log.select(
+            *CHECK_LABELS,
+            F.col("violations").alias(f"violations_{when}"),
+            percent(F.col("violations"), F.col("row_count")).alias(f"rate_{when}"),
+        )
+
+    both = measured(before, "before").join(measured(after, "after"), list(CHECK_LABELS), "full")
     old, new = F.col("rate_before"), F.col("rate_after")
     trend = (
         F.when(old.isNull(), "new")
@@ -108,4 +112,4 @@ def compare_checks(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(new < old, "better")
         .otherwise("same")
     )
-    return earlier.join(later, check, "full").withColumn("trend", trend)
+    return both.withColumn("trend", trend)

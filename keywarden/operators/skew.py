@@ -95,8 +95,8 @@ def spread_join(
     The result is that of the plain inner, left, semi or anti join, with the columns of ``rows``
     first. If ``other`` is small enough, it is broadcast and the rows stay where they are. Else a
     row with a hot value takes one of several salts, and its partners are repeated for each. The
-    salt is a hash of the row, so a retried task sends it the same way again; ``rows`` should
-    therefore carry a column that tells them apart, such as a row id.
+    salt is a hash of the row and of its partition's number. So even identical copies are spread,
+    yet a retried task sends each row the same way again.
 
     If ``rows`` is costly, pass a cheaper frame with the same key values as ``like``, to be sampled
     in its place.
@@ -112,8 +112,9 @@ def spread_join(
     if fits_broadcast(other):
         other = F.broadcast(other)
     elif hot := find_hot_keys(rows if like is None else like, on):
-        content = F.xxhash64(*columns(f.name for f in rows.schema if has_equality(f.dataType)))
-        salt = F.when(hot.holds(columns(on)), F.pmod(content, hot.salts)).otherwise(0)
+        content = columns(field.name for field in rows.schema if has_equality(field.dataType))
+        drawn = F.pmod(F.xxhash64(F.spark_partition_id(), *content), hot.salts)
+        salt = F.when(hot.holds(columns(on)), drawn).otherwise(0)
         # Equal numbers of different widths hash differently.
         partner_key = [F.col(partners[name]).try_cast(rows.schema[name].dataType) for name in on]
         last_salt = F.when(hot.holds(partner_key), hot.salts - 1).otherwise(0)

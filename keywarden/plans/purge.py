@@ -35,10 +35,7 @@ def purge(
     foreign keys, given as 'table.column'. Dropped rows go to ``NAME_rejected``. The copy is audited
     before it is published. Returns what happened to the rows of each table.
     """
-    primary_keys = {table.name: tuple(table.primary_key) for table in schema}
-    for fk in (fk for table in schema for fk in table.foreign_keys):
-        if primary_keys.get(fk.parent) != (fk.parent_column,):
-            raise AuditError(f"{fk.target} is not a whole primary key, so it cannot be enforced")
+    _require_enforceable(tables, schema, optional, row_id)
     kept: dict[str, DataFrame] = {}
     with store.draft() as draft:
 
@@ -59,6 +56,21 @@ def purge(
     return _count_fates(store, list(kept))
 
 
+def _require_enforceable(
+    tables: Tables, schema: Schema, optional: Collection[str], row_id: str
+) -> None:
+    primary_keys = {table.name: tuple(table.primary_key) for table in schema}
+    for table in schema:
+        if row_id.lower() not in map(str.lower, tables[table.name].columns):
+            raise AuditError(f"{table.name} has no column {row_id} to tell its rows apart")
+        for fk in table.foreign_keys:
+            if primary_keys.get(fk.parent) != (fk.parent_column,):
+                raise AuditError(f"{fk.target} is no whole primary key, so it cannot be enforced")
+    foreign_keys = {f"{table.name}.{name}" for table in schema for name in table.reference_columns}
+    if unknown := set(optional) - foreign_keys:
+        raise AuditError(f"optional foreign keys not found: {', '.join(sorted(unknown))}")
+
+
 def _rejected(table_name: str) -> str:
     return f"{table_name}_rejected"
 

@@ -89,17 +89,21 @@ class ResultStore:
         self.path = str(path).rstrip("/")
         self._published = Folder(spark, f"{self.path}/published")
         self._manifests: dict[int, dict] = {}
-        self._known_versions = len(self._published.names())
+        self._known_versions = 0
 
     def __contains__(self, name: str) -> bool:
         return any(name in manifest["tables"] for manifest in self._newest_first())
 
     def version_count(self) -> int:
-        count = self._known_versions
-        while _label(count) in self._published:
-            count += 1
-        self._known_versions = count
-        return count
+        """How many versions are published. They have no gaps, so a few probes find the last."""
+        leap = 1
+        while leap:
+            if _label(self._known_versions + leap - 1) in self._published:
+                self._known_versions += leap
+                leap *= 2
+            else:
+                leap //= 2
+        return self._known_versions
 
     @contextmanager
     def draft(self) -> Iterator[Draft]:

@@ -12,11 +12,11 @@ from tests.helpers import assert_matches_sql, bag
 
 @pytest.fixture
 def audit_command(tmp_path, awkward_dir, store):
-    def run(declarations, *options):
+    def run(declarations, *options, command="audit"):
         path = tmp_path / "keys.txt"
         path.write_text(declarations)
         places = ["--parquet", awkward_dir, "--output", store.path]
-        return main(["audit", str(path), *places, *options])
+        return main([command, str(path), *places, *options])
 
     return run
 
@@ -39,6 +39,28 @@ def test_a_run_that_breaks_is_told_from_failing_tables(audit_command, tmp_path,
     assert store.version_count() == 0
 
 
+def test_violations_are_listed_by_value(audit_command, store):
+    assert audit_command("Depots (depot_code(pk))", command="violations") == 0
+    listed = store.latest("violating_keys").select("check_name", "key_value", "violations")
+    assert bag(listed) == bag(
+        [("pk_null", "[null]", 2), ("pk_duplicate", "[null]", 1), ("pk_duplicate", '["TW-1"]', 1)]
+    )
+
+
+def test_a_plan_gives_its_reasons(audit_command, store):
+    assert audit_command("depots (depot_code(pk))", "--threshold", "0", command="plan") == 0
+    actions = store.latest("repair_plan").select("action", "reason")
+    assert bag(actions) == bag([("delete_row", "bad_primary_key")] * 3)
+
+
+def test_a_purge_checks_its_options_and_writes_the_copy(audit_command, store):
+    declared = "depots (depot_code(pk))"
+    assert audit_command(declared, "--row-id", "absent", command="purge") == 2
+    assert audit_command(declared, "--optional", "depots.zone_no", command="purge") == 2
+    assert audit_command(declared, command="purge") == 0
+    assert (store.latest("depots").count(), store.latest("depots_rejected").count()) == (7, 3)
+
+
 def test_a_job_stores_its_result(awkward_dir, store):
     assert main(["run", "pk_violation_rows", "--data", awkward_dir, "--output", store.path]) == 0
     assert_matches_sql(store.latest("result"), awkward_dir, PK_VIOLATION_ROWS_SQL)

@@ -49,6 +49,16 @@ def test_a_value_on_a_third_of_the_rows_is_spread_over_the_tasks(spark, hot_valu
     assert max(sizes) < 2 * 60_000 / 16
 
 
+def test_identical_copies_are_spread_too(spark):
+    rows = spark.range(0, 60_000, 1, 60).selectExpr("7L AS key")
+    parents = spark.range(100).groupBy(F.col("id").alias("key")).count()
+    on_a_cluster = {HOT_KEY_ROWS_SETTING: 1000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, {**UNCOALESCED, **on_a_cluster}):
+        joined = spread_join(rows, parents, ["key"]).withColumn("task", F.spark_partition_id())
+        sizes = [size for _, size in joined.groupBy("task").sum("count").collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 60_000 / 5
+
+
 def test_only_a_side_within_the_limit_is_broadcast(spark):
     rows = spark.range(1000)
     assert "BroadcastHashJoin" in physical_plan(spread_join(rows, spark.range(10), ["id"], "semi"))

@@ -145,6 +145,14 @@ def test_a_store_shows_whole_versions_only(spark, store):
         reader.history("c")
 
 
+def test_a_new_reader_finds_the_last_of_many_versions(spark, store):
+    for number in range(12):
+        assert ResultStore(spark, store.path).version_count() == number
+        with store.draft() as draft:
+            draft.notes["number"] = number
+    assert list(ResultStore(spark, store.path).notes("number")) == list(range(11, -1, -1))
+
+
 def test_a_compacted_table_stands_in_for_its_earlier_parts(spark, store, monkeypatch):
     monkeypatch.setattr("keywarden.sources.store.MAX_PARTS", 3)
     for number in (1, 2, 3, 4):
