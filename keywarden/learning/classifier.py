@@ -76,8 +76,8 @@ def fit(examples: DataFrame, label: Column, store: ResultStore, classes: int = 2
     model = PipelineModel([hashing, regression.fit(hashing.transform(training))])
     seen.discard()
     with store.draft() as draft:
-        model.write().save(f"{draft.path}/model")
-        draft.notes["model"] = f"{draft.path.removeprefix(store.path)}/model"
+        draft.notes["model"] = f"{draft.folder}/model"
+        model.write().save(f"{store.path}/{draft.notes['model']}")
     # A freshly fitted model holds on to the session, which cannot be sent to executors.
     return load_model(store)
 
@@ -95,5 +95,5 @@ def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def load_model(store: ResultStore) -> PipelineModel:
     """The model that was published last."""
     for folder in store.notes("model"):
-        return PipelineModel.load(store.path + folder)
+        return PipelineModel.load(f"{store.path}/{folder}")
     raise KeyError(f"no model has been published in {store.path}")

@@ -3,8 +3,8 @@
 Overwriting a Parquet folder first deletes it, so a failed run would lose the previous report.
 Instead each run writes a new version folder and, last of all, one small manifest::
 
-    <path>/versions/0000000003-<id>/stored_table=<name>/   plain Parquet
-    <path>/published/0000000003                            that folder's name, tables and notes
+    <path>/versions/0000000003-<id>/   one folder of plain Parquet per table
+    <path>/published/0000000003        each table's folder and schema, and the run's notes
 
 Readers see only versions that have a manifest. Nothing is overwritten or deleted. A store expects
 one writer at a time.
@@ -16,7 +16,7 @@ import json
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from itertools import chain
+from itertools import chain, islice
 from typing import Any
 from uuid import uuid4
 
@@ -32,31 +32,35 @@ log = logging.getLogger(__name__)
 # State that each run adds to is merged into one part once it has this many.
 MAX_PARTS = 32
 
-_TABLE = "stored_table"
 _COMPACTED = "compacted"
 
+# What a manifest says of one table: its ``folder`` inside the store, and its ``schema``.
+_Entry = dict[str, Any]
+
 
 class Draft:
     """The tables of one version, written but not yet visible to readers.
 
     ``notes`` takes small JSON values that are published with them, such as how far a job has got.
+    No two writes share a folder, so several threads may add tables at once.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, store_path: str, folder: str) -> None:
         self.spark = spark
-        self.path = path
-        self.schemas: dict[str, StructType] = {}
+        self.store_path = store_path
+        self.folder = folder
+        self.tables: dict[str, _Entry] = {}
         self.notes: dict[str, Any] = {}
 
     def create(self, name: str, schema: StructType) -> None:
         """Add a table without rows."""
-        Folder(self.spark, _location(self.path, name)).create()
-        self.schemas[name] = schema
+        self._add_maybe_empty(name, f"{self.folder}/table-{name}", schema)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Add a table, and return it as read back."""
-        rows.write.parquet(_location(self.path, name))
-        self.schemas[name] = rows.schema
+        folder = f"{self.folder}/table-{name}"
+        rows.write.parquet(f"{self.store_path}/{folder}")
+        self.tables[name] = {"folder": folder, "schema": rows.schema.jsonValue()}
         return self.read(name)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -68,13 +72,19 @@ class Draft:
 
         ``tables`` gives the columns of every possible destination.
         """
-        routed = rows.select(*columns(chain(*tables.values())), to.alias(_TABLE))
-        routed.write.mode("append").partitionBy(_TABLE).parquet(self.path)
+        folder = f"{self.folder}/routed-{uuid4().hex[:12]}"
+        routed = rows.select(*columns(chain(*tables.values())), to.alias("stored_table"))
+        routed.write.partitionBy("stored_table").parquet(f"{self.store_path}/{folder}")
         for name, kept in tables.items():
-            self.create(name, StructType([rows.schema[field] for field in kept]))
+            schema = StructType([rows.schema[field] for field in kept])
+            self._add_maybe_empty(name, f"{folder}/stored_table={name}", schema)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schemas[name]).parquet(_location(self.path, name))
+        return _read(self.spark, self.store_path, [self.tables[name]])
+
+    def _add_maybe_empty(self, name: str, folder: str, schema: StructType) -> None:
+        Folder(self.spark, f"{self.store_path}/{folder}").create()
+        self.tables[name] = {"folder": folder, "schema": schema.jsonValue()}
 
 
 class ResultStore:
@@ -92,7 +102,7 @@ class ResultStore:
         self._known_versions = 0
 
     def __contains__(self, name: str) -> bool:
-        return any(name in manifest["tables"] for manifest in self._newest_first())
+        return any(self._entries(name))
 
     def version_count(self) -> int:
         """How many versions are published. They have no gaps, so a few probes find the last."""
@@ -109,40 +119,38 @@ class ResultStore:
     def draft(self) -> Iterator[Draft]:
         """Write the next version. It is published only if the block ends without an error."""
         label = _label(self.version_count())
-        folder = f"versions/{label}-{uuid4().hex[:12]}"
-        draft = Draft(self.spark, f"{self.path}/{folder}")
+        draft = Draft(self.spark, self.path, f"versions/{label}-{uuid4().hex[:12]}")
         yield draft
         if label in self._published:
             raise RuntimeError(f"another writer published to {self.path} in the meantime")
-        tables = {name: schema.jsonValue() for name, schema in draft.schemas.items()}
-        manifest = {"folder": folder, "tables": tables, "notes": draft.notes}
+        manifest = {"tables": draft.tables, "notes": draft.notes}
         self._published.write_text(label, json.dumps(manifest))
-        log.info("Published %s in %s", ", ".join(tables or draft.notes), draft.path)
+        log.info("Published version %s of %s: %s", label, self.path, ", ".join(draft.tables))
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Publish independent tables as the next version."""
         with self.draft() as draft:
             draft.write_all(tables)
 
-    def latest(self, name: str) -> DataFrame:
-        """The table as the newest version that has it left it."""
-        return self.spark.read.schema(self._schema(name)).parquet(self.location(name))
+    def latest(self, name: str, back: int = 0) -> DataFrame:
+        """The table as it was published last, or ``back`` times before that."""
+        return _read(self.spark, self.path, [self._entry(name, back)])
 
     def history(self, name: str) -> DataFrame:
         """The rows that all versions together wrote to the table."""
-        locations = [_location(f"{self.path}/{folder}", name) for folder in self._folders(name)]
-        return self.spark.read.schema(self._schema(name)).parquet(*locations)
+        newest, earlier = self._entry(name), islice(self._entries(name), 1, None)
+        return _read(self.spark, self.path, [newest, *earlier])
 
     def compact(self, name: str, merge: Callable[[DataFrame], DataFrame]) -> None:
         """If a table's history has many parts, let ``merge`` of it stand in for all of them."""
-        if len(self._folders(name)) >= MAX_PARTS:
+        if len(list(self._entries(name))) >= MAX_PARTS:
             with self.draft() as draft:
                 draft.write(name, merge(self.history(name)))
                 draft.notes[_COMPACTED] = name
 
     def location(self, name: str) -> str:
         """The Parquet folder behind :meth:`latest`."""
-        return _location(f"{self.path}/{self._newest_with(name)['folder']}", name)
+        return f"{self.path}/{self._entry(name)['folder']}"
 
     def notes(self, name: str) -> Iterator[Any]:
         """The values that versions noted under ``name``, newest first."""
@@ -154,28 +162,24 @@ class ResultStore:
                 self._manifests[number] = json.loads(self._published.read_text(_label(number)))
             yield self._manifests[number]
 
-    def _newest_with(self, name: str) -> dict:
-        for manifest in self._newest_first():
-            if name in manifest["tables"]:
-                return manifest
-        raise KeyError(f"no table {name!r} has been published in {self.path}")
-
-    def _folders(self, name: str) -> list[str]:
-        folders = []
+    def _entries(self, name: str) -> Iterator[_Entry]:
+        """A table's parts, newest first, back to where it was last compacted."""
         for manifest in self._newest_first():
             if name in manifest["tables"]:
-                folders.append(manifest["folder"])
+                yield manifest["tables"][name]
             if manifest["notes"].get(_COMPACTED) == name:
-                break
-        return folders
+                return
 
-    def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._newest_with(name)["tables"][name])
+    def _entry(self, name: str, back: int = 0) -> _Entry:
+        for entry in islice(self._entries(name), back, None):
+            return entry
+        raise KeyError(f"{self.path} has no such version of table {name!r}")
 
 
 def _label(version: int) -> str:
     return f"{version:010d}"
 
 
-def _location(version_path: str, name: str) -> str:
-    return f"{version_path}/{_TABLE}={name}"
+def _read(spark: SparkSession, store_path: str, entries: Sequence[_Entry]) -> DataFrame:
+    reader = spark.read.schema(StructType.fromJson(entries[0]["schema"]))
+    return reader.parquet(*(f"{store_path}/{entry['folder']}" for entry in entries))

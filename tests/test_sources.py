@@ -24,6 +24,7 @@ from keywarden import (
     audit_exports,
     audit_jdbc,
 )
+from keywarden.session import concurrently
 from keywarden.sources.scratch import scratch_scope, shared_folder, stage
 from keywarden.sources.tables import scan_table
 from keywarden.sources.text import read_lines
@@ -139,6 +140,7 @@ def test_a_store_shows_whole_versions_only(spark, store):
     store.publish({"a": spark.range(1, 2)})
     reader = ResultStore(spark, store.path)
     assert bag(reader.latest("a")) == bag([[1]])
+    assert bag(reader.latest("a", back=1)) == bag([[0]])
     assert bag(reader.history("a")) == bag([[0], [1]])
     assert bag(reader.latest("b")) == bag([[0]])
     with pytest.raises(KeyError):
@@ -174,6 +176,14 @@ def test_routing_also_creates_the_tables_that_get_no_rows(spark, store):
     assert store.latest("bad").columns == ["id", "why"] and store.latest("bad").isEmpty()
 
 
+def test_several_threads_may_route_into_one_draft(spark, store):
+    names = [f"t{number}" for number in range(8)]
+    with store.draft() as draft:
+        rows = spark.range(100)
+        concurrently(spark, lambda name: draft.route(rows, F.lit(name), {name: ["id"]}), names)
+    assert [store.latest(name).count() for name in names] == [100] * 8
+
+
 def test_staged_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     kept = stage(spark.range(1))
     with scratch_scope():
