@@ -114,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("declarations", help="the file that declares the tables' keys")
     source = database.add_mutually_exclusive_group(required=True)
-    source.add_argument("--parquet", metavar="FOLDER", help="a folder of NAME.parquet tables")
+    source.add_argument("--parquet", metavar="FOLDER", help="a folder of Parquet tables")
     source.add_argument("--catalog", metavar="DATABASE", help="a database of Spark's catalog")
     source.add_argument("--jdbc", metavar="URL", help="a relational database")
     database.add_argument(

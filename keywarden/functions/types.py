@@ -44,6 +44,11 @@ def can_compare(left: T.DataType, right: T.DataType) -> bool:
     )
 
 
+def exact_family(data_type: T.DataType) -> str:
+    """A name that two types share if every value keeps its identity in their common type."""
+    return "integer" if isinstance(data_type, T.IntegralType) else data_type.simpleString()
+
+
 def same_sql_family(left: Column, right: Column) -> Column:
     """True if two lower-case SQL type names are both numbers or both text."""
     return any_of(left.isin(*family) & right.isin(*family) for family in SQL_TYPE_FAMILIES)

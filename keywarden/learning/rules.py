@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keywarden.functions.columns import any_of, column, columns, total
-from keywarden.sources.scratch import stage
+from keywarden.sources.scratch import scratch_scope, stage
 
 # The log-likelihood ratio that a rule must reach. Chance alone gets about one candidate in a
 # hundred million this far.
@@ -24,6 +24,8 @@ MIN_EVIDENCE = 16.0
 # failures are explained, as the whole table.
 MIN_LIFT = 1.5
 
+_COUNTS = ("row_count", "failing_rows")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -52,39 +54,59 @@ def _comparison(name: str, value: str | None) -> str:
 def learn_rules(
     cells: DataFrame, attributes: Sequence[str], max_rules: int = 8, max_conditions: int = 2
 ) -> list[Rule]:
-    """Learn rules from ``cells``: the ``row_count`` and ``failing_rows`` per attribute values."""
-    sums = {name: total(name) for name in ("row_count", "failing_rows")}
-    as_text = cells.select(*(column(name).cast("string") for name in attributes), *sums)
-    # Each cell is counted under every subset for every rule, so even few are worth sharing out.
-    staged = stage(as_text.repartition(cells.sparkSession.sparkContext.defaultParallelism), **sums)
-    unexplained, whole, left = staged.rows, staged.measures, staged.measures
+    """Learn rules from ``cells``: the ``row_count`` and ``failing_rows`` per attribute values.
+
+    All candidates are counted once. After that only the cells that a new rule covers are counted
+    again, to be taken off the candidates they belong to.
+    """
+    unexplained = cells.select(*(column(name).cast("string") for name in attributes), *_COUNTS)
+    left = whole = cells.agg(*_sums()).first().asDict()
+    candidates, rules = _candidates(unexplained, attributes, max_conditions), []
+    with scratch_scope():
+        while len(rules) < max_rules and 0 < left["failing_rows"] < left["row_count"]:
+            yardstick = left if 2 * left["failing_rows"] >= whole["failing_rows"] else whole
+            usual = yardstick["failing_rows"] / yardstick["row_count"]
+            staged = stage(candidates.where(F.col("failing_rows") > 0), best=_best(usual))
+            best = staged.measures["best"]
+            if best is None:
+                break
+            rules.append(Rule(dict(best.conditions)))
+            left = {name: left[name] - best[name] for name in _COUNTS}
+            covered = unexplained.where(rules[-1].condition)
+            unexplained = unexplained.where(~rules[-1].condition)
+            negated = covered.withColumns({name: -F.col(name) for name in _COUNTS})
+            corrections = _candidates(negated, attributes, max_conditions)
+            candidates = staged.rows.unionByName(corrections).groupBy("conditions").agg(*_sums())
+    return rules
+
+
+def _sums() -> list[Column]:
+    return [total(name).alias(name) for name in _COUNTS]
+
+
+def _candidates(cells: DataFrame, attributes: Sequence[str], max_conditions: int) -> DataFrame:
+    """The counts of every possible rule. Its ``conditions`` are pairs of attribute and value."""
     subsets = [
         columns(subset)
         for size in range(1, max_conditions + 1)
         for subset in combinations(attributes, size)
     ]
-    is_fixed = F.array(*(F.grouping(name) == 0 for name in columns(attributes))).alias("_fixed")
-    rows, failing = F.col("row_count"), F.col("failing_rows")
-    conditions = F.size(F.array_remove("_fixed", False))
-    rules = []
-    while len(rules) < max_rules and 0 < left["failing_rows"] < left["row_count"]:
-        yardstick = left if 2 * left["failing_rows"] >= whole["failing_rows"] else whole
-        usual = yardstick["failing_rows"] / yardstick["row_count"]
-        evidence = _evidence(rows, failing, usual)
-        best = (
-            unexplained.groupingSets(subsets, *columns(attributes))
-            .agg(is_fixed, *(amount.alias(name) for name, amount in sums.items()))
-            .where((failing >= min(MIN_LIFT * usual, 1.0) * rows) & (evidence >= MIN_EVIDENCE))
-            .orderBy(evidence.desc(), conditions, "_fixed", *attributes)
-            .first()
-        )
-        if best is None:
-            break
-        rules.append(Rule({name: best[name] for name, on in zip(attributes, best["_fixed"]) if on}))
-        unexplained = unexplained.where(~rules[-1].condition)
-        left = {name: amount - best[name] for name, amount in left.items()}
-    staged.discard()
-    return rules
+    fixed = (
+        F.when(F.grouping(value) == 0, F.struct(F.lit(name).alias("name"), value.alias("value")))
+        for name, value in zip(attributes, columns(attributes))
+    )
+    conditions = F.array_compact(F.array(*fixed)).alias("conditions")
+    counted = cells.groupingSets(subsets, *columns(attributes)).agg(conditions, *_sums())
+    return counted.select("conditions", *_COUNTS)
+
+
+def _best(usual: float) -> Column:
+    """The aggregate that picks the most telling candidate; of equals, the shortest."""
+    rows, failing = columns(_COUNTS)
+    evidence = _evidence(rows, failing, usual)
+    stands_out = (failing >= min(MIN_LIFT * usual, 1.0) * rows) & (evidence >= MIN_EVIDENCE)
+    ranked = F.struct(-evidence, F.size("conditions"), "conditions", rows, failing)
+    return F.min(F.when(stands_out, ranked))
 
 
 def _evidence(rows: Column, failing: Column, usual: float) -> Column:

@@ -13,16 +13,25 @@ The rules:
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keywarden.functions.columns import any_null, column, columns, total, union_all
+from keywarden.functions.types import exact_family
 from keywarden.model import AuditError, ForeignKey, Schema, TableKeys, Tables
 from keywarden.operators.census import key_census
 from keywarden.session import concurrently
+from keywarden.sources.scratch import stage
+
+# A census has a count column for each foreign key, so a much-used parent gets several censuses.
+MAX_REFERRERS = 8
+# Spark plans a whole query anew after each shuffle, so a large schema is audited in several.
+MAX_CENSUSES_PER_QUERY = 12
 
 # The columns of :func:`key_counts`: what describes a key, and what is counted for it.
 KEY_LABELS = ("table_name", "foreign_keys", "role", "key_columns", "parent")
@@ -83,19 +92,50 @@ class KeyDomain:
         ]
 
 
-def key_domains(schema: Schema) -> list[KeyDomain]:
-    """Group a schema's checks by the values they look at, so that each is counted only once."""
+Census = tuple[KeyDomain, DataFrame]
+
+
+def key_domains(tables: Tables, schema: Schema) -> list[KeyDomain]:
+    """Group a schema's checks by the values they look at, so that each is counted only once.
+
+    Columns share a census only if no value changes on the way to their common type. Else a foreign
+    key stored as a double could make two large parent keys look like copies of each other.
+    """
     if not schema:
         raise AuditError("no table is declared")
-    domains = {
-        (table.name, tuple(table.primary_key)): KeyDomain(table.name, table.primary_key, table)
-        for table in schema
-    }
+
+    def families(name: str, key: Sequence[str]) -> tuple[str, ...]:
+        types = {stored.name.lower(): stored.dataType for stored in tables[name].schema}
+        return tuple(exact_family(types[part.lower()]) for part in key)
+
+    domains = [KeyDomain(table.name, tuple(table.primary_key), table) for table in schema]
+    joinable = {(each.table, each.key, families(each.table, each.key)): each for each in domains}
     for table in schema:
         for fk in table.foreign_keys:
-            target = (fk.parent, (fk.parent_column,))
-            domains.setdefault(target, KeyDomain(*target)).referrers.append((table, fk))
-    return list(domains.values())
+            values = (fk.parent, (fk.parent_column,), families(table.name, [fk.column]))
+            if values not in joinable or len(joinable[values].referrers) >= MAX_REFERRERS:
+                joinable[values] = KeyDomain(fk.parent, (fk.parent_column,))
+                domains.append(joinable[values])
+            joinable[values].referrers.append((table, fk))
+    return domains
+
+
+def _in_queries(
+    tables: Tables,
+    domains: Sequence[KeyDomain],
+    query: Callable[[list[Census]], DataFrame],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """``query`` over the domains' censuses: a lazy plan, or for many of them computed in parts."""
+    spark, size = tables[domains[0].table].sparkSession, MAX_CENSUSES_PER_QUERY
+
+    def planned(part: Sequence[KeyDomain]) -> DataFrame:
+        return query(concurrently(spark, lambda domain: (domain, domain.census(tables, by)), part))
+
+    if len(domains) <= size:
+        return planned(domains)
+    parts = [domains[start : start + size] for start in range(0, len(domains), size)]
+    return union_all(concurrently(spark, lambda part: stage(planned(part)).rows, parts))
 
 
 def key_counts(tables: Tables, schema: Schema, by: Sequence[str] = ()) -> DataFrame:
@@ -105,12 +145,10 @@ def key_counts(tables: Tables, schema: Schema, by: Sequence[str] = ()) -> DataFr
     ``orphans`` includes ``null_rows``. With ``by``, columns that all tables have, every group of
     rows is audited as a database of its own.
     """
-    domains = key_domains(schema)
-    spark = tables[domains[0].table].sparkSession
-    return tally(concurrently(spark, lambda each: (each, each.census(tables, by)), domains), by)
+    return _in_queries(tables, key_domains(tables, schema), partial(tally, by=by), by)
 
 
-def tally(censuses: Sequence[tuple[KeyDomain, DataFrame]], by: Sequence[str] = ()) -> DataFrame:
+def tally(censuses: Sequence[Census], by: Sequence[str] = ()) -> DataFrame:
     """Reduce censuses to :func:`key_counts`."""
     # One literal for the whole schema keeps the plan small even with hundreds of tables.
     labels = F.from_json(F.lit(json.dumps([domain.labels for domain, _ in censuses])), _LABELS_TYPE)
@@ -128,7 +166,7 @@ def tally(censuses: Sequence[tuple[KeyDomain, DataFrame]], by: Sequence[str] = (
     )
 
 
-def _value_classes(censuses: Sequence[tuple[KeyDomain, DataFrame]], by: Sequence[str]) -> DataFrame:
+def _value_classes(censuses: Sequence[Census], by: Sequence[str]) -> DataFrame:
     """Sum the values of all censuses into at most six classes each.
 
     All that matters about a value is whether it ``is_null`` and whether it has 0, 1 or more
@@ -207,10 +245,10 @@ def violating_keys(tables: Tables, schema: Schema) -> DataFrame:
     ``key_value`` is a JSON array with the text of each key column. This needs no row ids and costs
     no more than the audit.
     """
-    domains = [domain for domain in key_domains(schema) if domain.key]
+    domains = [domain for domain in key_domains(tables, schema) if domain.key]
     if not domains:
         raise AuditError("no key is declared")
-    return union_all(_failing_values(domain, domain.census(tables)) for domain in domains)
+    return _in_queries(tables, domains, lambda part: union_all(starmap(_failing_values, part)))
 
 
 def _failing_values(domain: KeyDomain, census: DataFrame) -> DataFrame:

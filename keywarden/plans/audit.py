@@ -69,12 +69,12 @@ def audit(
     declarations: Declarations,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """The report as one lazy plan. Nothing is stored."""
+    """The report, without publishing anything."""
     return report(table_counts(key_counts(*prepare(spark, database, declarations))), threshold)
 
 
 def check_results(spark: SparkSession, database: Tables, declarations: Declarations) -> DataFrame:
-    """One row per check that an audit runs, with its violations, as one lazy plan."""
+    """One row per check that an audit runs, with its violations."""
     return check_log(key_counts(*prepare(spark, database, declarations)))
 
 

@@ -52,12 +52,12 @@ def audit_load(
     and report are published together, so a run that stops can simply be repeated, and a load that
     was already counted changes nothing.
     """
-    keys = repr(list(schema))
+    domains = {f"census_{place}": each for place, each in enumerate(key_domains(load, schema))}
+    keys = [domain.labels for domain in domains.values()]
     if next(store.notes("keys"), keys) != keys:
         raise AuditError(f"the audit in {store.path} was started with other keys")
     if load_id in store.notes("load_id"):
         return report_history(store)
-    domains = {f"census_{place}": domain for place, domain in enumerate(key_domains(schema))}
     for name, domain in domains.items():
         store.compact(name, partial(_summed, domain))
     with store.draft() as draft:

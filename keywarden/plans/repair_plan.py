@@ -17,6 +17,7 @@ returned is known to work.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,9 @@ from keywarden.sources.scratch import Staged, stage
 
 _KINDS = _ENTITY, _REFERENTIAL = "entity", "referential"
 
+# A parent table and one of its columns.
+_Target = tuple[str, str]
+
 
 def plan_repairs(
     spark: SparkSession,
@@ -93,7 +97,7 @@ class _Search:
         threshold: float,
     ) -> None:
         self.spark, self.schema, self.copies, self.threshold = spark, schema, copies, threshold
-        self.with_unknown_member: set[tuple[str, str]] = set()
+        self.with_unknown_member: set[_Target] = set()
         self.may_correct = True
         self.excess: dict[str, dict[str, float]] = {}
 
@@ -120,7 +124,7 @@ class _Search:
         failing = self._failing(_REFERENTIAL)
         if not failing:
             return
-        referred_to = [domain for domain in key_domains(failing) if domain.referrers]
+        referred_to = [domain for domain in key_domains(self.tables, failing) if domain.referrers]
         domains = {f"value_of_{place}": domain for place, domain in enumerate(referred_to)}
         chosen = self._choose(
             union_all(self._parent_moves(domain, name) for name, domain in domains.items()),
@@ -128,7 +132,7 @@ class _Search:
             grown=F.collect_set("adds_to"),
         )
         grown = [table for table in self.schema if table.name in chosen.measures["grown"]]
-        values = {(each.table, *each.key): chosen.rows.select(n) for n, each in domains.items()}
+        values = [((each.table, *each.key), chosen.rows.select(n)) for n, each in domains.items()]
         self._give_one_parent_each(values, [fk for table in grown for fk in table.foreign_keys])
         for name, mended in _sum_per_table(chosen.rows, "gain").items():
             self.excess[_REFERENTIAL][name] = max(self.excess[_REFERENTIAL][name] - mended, 0)
@@ -178,7 +182,7 @@ class _Search:
             copy.edit(_moves_of(chosen, copy.table), "broken_reference", spellings)
 
         self._for_each(failing, apply)
-        self._give_one_parent_each({}, [fk for keys in corrected.values() for fk in keys])
+        self._give_one_parent_each([], [fk for keys in corrected.values() for fk in keys])
         self._finish(chosen)
 
     def _parent_moves(self, domain: KeyDomain, value_name: str) -> DataFrame:
@@ -239,20 +243,22 @@ class _Search:
         return spellings
 
     def _give_one_parent_each(
-        self, values: Mapping[tuple[str, str], DataFrame], unknown_for: Iterable[ForeignKey]
+        self, values: Iterable[tuple[_Target, DataFrame]], unknown_for: Iterable[ForeignKey]
     ) -> None:
-        """Settle the values of each ``(table, column)``, and the given keys' unknown members.
+        """Settle the values of each target, and the given keys' unknown members.
 
         An unknown member is a row too, so its own references need unknown members in turn.
         """
-        wanted = {target: [rows] for target, rows in values.items()}
+        wanted = defaultdict(list)
+        for target, rows in values:
+            wanted[target].append(rows)
         pending = list(unknown_for)
         while pending:
             fk = pending.pop()
             target, parent = (fk.parent, fk.parent_column), self.copies[fk.parent]
             if target not in self.with_unknown_member:
                 self.with_unknown_member.add(target)
-                wanted.setdefault(target, []).append(parent.unknown_member(fk.parent_column))
+                wanted[target].append(parent.unknown_member(fk.parent_column))
                 pending += parent.table.foreign_keys
 
         def settle(copy: WorkingCopy) -> None:

@@ -13,21 +13,25 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# What has to be set before the session starts.
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One audit generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.ui.enabled": "false",
+}
+
+# What applies only where the cluster or the caller has left the setting open.
+DEFAULTS = {
     # Where every partition of the parent's keys is measured to be this small, children are hashed
     # against it instead of being sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # One audit generates more classes than the default cache holds, and loops reuse theirs.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The passes of a loop can then share their generated classes.
     "spark.sql.codegen.useIdInClassName": "false",
     # Rows that are routed to a few tables can then be written without sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8
@@ -39,8 +43,19 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or reuse a session. Sizing (executors, shuffle partitions) is left to the cluster."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    given = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=given)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark, DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session has left open, and return their names."""
+    open_names = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_names:
+        spark.conf.set(name, settings[name])
+    return open_names
 
 
 def concurrently(

@@ -16,34 +16,30 @@ from keywarden.model import AuditError, MissingTableError, Tables
 from keywarden.session import concurrently
 from keywarden.sources.filesystem import Folder
 
-_SUFFIX = ".parquet"
-
 
 class ParquetDatabase(Mapping[str, DataFrame]):
-    """A folder that holds one file or folder ``NAME.parquet`` per table."""
+    """A folder with one Parquet file or folder per table, called ``NAME`` or ``NAME.parquet``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
     @cached_property
-    def _names(self) -> list[str]:
+    def _entries(self) -> dict[str, str]:
         entries = Folder(self.spark, self.path).names()
-        return [entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX)]
+        return {each.removesuffix(".parquet"): each for each in entries if not each.startswith("_")}
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._names)
+        return iter(self._entries)
 
     def __len__(self) -> int:
-        return len(self._names)
+        return len(self._entries)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._names:
-            raise KeyError(name)
         return self.spark.read.parquet(self.location(name))
 
     def location(self, name: str) -> str:
-        return f"{self.path}/{name}{_SUFFIX}"
+        return f"{self.path}/{self._entries[name]}"
 
 
 class CatalogDatabase(Mapping[str, DataFrame]):

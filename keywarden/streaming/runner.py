@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keywarden.functions.columns import columns
 from keywarden.operators.referential import Reference
+from keywarden.session import apply_defaults
 from keywarden.sources.scratch import scratch_scope, stage
 from keywarden.sources.store import Draft, ResultStore
 
@@ -120,9 +121,7 @@ def _start(
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the block only, those settings that the session has left open."""
-    open_names = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_names:
-        spark.conf.set(name, settings[name])
+    open_names = apply_defaults(spark, settings)
     try:
         yield
     finally:

@@ -142,6 +142,26 @@ def test_tables_without_a_primary_key_have_no_entity_error(spark):
     }
 
 
+def test_a_schema_of_many_tables_around_one_parent(spark):
+    tables = {"hub": frame(spark, "k int", [0, 1, 1])}
+    tables |= {f"t{size}": spark.range(0, size, numPartitions=1) for size in range(1, 21)}
+    declared = ["hub (k(pk))", *(f"t{size} (id(pk)(fk:hub.k))" for size in range(1, 21))]
+    found = check_results(spark, tables, lines(spark, "\n".join(declared)))
+    expected = [("hub", "pk_null", 0), ("hub", "pk_duplicate", 1)]
+    for size in range(1, 21):
+        counts = {"fk_orphan": max(size - 2, 0), "fk_ambiguous": int(size > 1)}
+        counts |= {"pk_null": 0, "pk_duplicate": 0}
+        expected += [(f"t{size}", *check) for check in counts.items()]
+    assert bag(found.select("table_name", "check_name", "violations")) == bag(expected)
+
+
+def test_a_reference_stored_as_a_double_does_not_blur_the_parents_key(spark):
+    parent = frame(spark, "k bigint", [1, 2**60, 2**60 + 1])
+    tables = {"p": parent, "c": child(spark, [1.0, 2.0], "double")}
+    found = scores(spark, tables, "p (k(pk))\nc (id(pk), ref(fk:p.k))")
+    assert found == {"p": (0.0, 0.0, "Y"), "c": (0.0, 50.0, "N")}
+
+
 def test_a_table_may_refer_to_itself(spark):
     tables = {"staff": frame(spark, "id int, boss int", [(1, None), (2, 1), (3, 9)])}
     assert scores(spark, tables, "staff (id(pk), boss(fk:staff.id))") == {"staff": (0.0, 66.6, "N")}

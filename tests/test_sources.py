@@ -18,6 +18,7 @@ from keywarden import (
     Export,
     ForeignKey,
     JdbcDatabase,
+    ParquetDatabase,
     ResultStore,
     TableKeys,
     audit_catalog,
@@ -86,6 +87,13 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
     )
 
 
+def test_a_parquet_table_needs_no_suffix(spark, tmp_path):
+    for entry in ("plain", "named.parquet", "_temporary"):
+        spark.range(2).write.parquet(str(tmp_path / entry))
+    database = ParquetDatabase(spark, tmp_path)
+    assert {name: rows.count() for name, rows in database.items()} == {"named": 2, "plain": 2}
+
+
 def test_table_names_ignore_case_unless_that_is_ambiguous(spark):
     database = {"Trips": spark.range(1), "TRIPS": spark.range(2), "Stops": spark.range(3)}
     assert scan_table(spark, database, "stops").count() == 3
