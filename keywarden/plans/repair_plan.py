@@ -60,7 +60,7 @@ def plan_repairs(
     share a ``row_no``.
 
     ``reason`` is 'bad_primary_key', 'broken_reference', 'missing_parent' or 'repeated_parent'.
-    Review the last kind: where children refer to only a part of a composite key, it deletes sound
+    Check the last kind: where children refer to only a part of a composite key, it deletes sound
     rows, and correcting the declaration is usually the better repair.
     """
     tables, schema = prepare(spark, database, declarations)

@@ -106,14 +106,15 @@ class ResultStore:
 
     def version_count(self) -> int:
         """How many versions are published. They have no gaps, so a few probes find the last."""
-        leap = 1
+        count, leap = self._known_versions, 1
         while leap:
-            if _label(self._known_versions + leap - 1) in self._published:
-                self._known_versions += leap
+            if _label(count + leap - 1) in self._published:
+                count += leap
                 leap *= 2
             else:
                 leap //= 2
-        return self._known_versions
+        self._known_versions = count
+        return count
 
     @contextmanager
     def draft(self) -> Iterator[Draft]:

@@ -157,7 +157,8 @@ def test_a_store_shows_whole_versions_only(spark, store):
 
 def test_a_new_reader_finds_the_last_of_many_versions(spark, store):
     for number in range(12):
-        assert ResultStore(spark, store.path).version_count() == number
+        one_reader = [ResultStore(spark, store.path)] * 8
+        assert concurrently(spark, ResultStore.version_count, one_reader) == [number] * 8
         with store.draft() as draft:
             draft.notes["number"] = number
     assert list(ResultStore(spark, store.path).notes("number")) == list(range(11, -1, -1))
