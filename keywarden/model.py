@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from graphlib import CycleError, TopologicalSorter
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -90,22 +91,37 @@ class TableKeys:
 
 Schema = Sequence[TableKeys]
 
+# Tables that refer to each other, directly or through others. Most rings are a single table.
+Ring = list[TableKeys]
 
-def generations(schema: Schema) -> list[list[TableKeys]]:
-    """Group tables so that the other tables they refer to are all in earlier groups."""
-    order = TopologicalSorter({t.name: [fk.parent for fk in t.outward_keys] for t in schema})
-    try:
-        order.prepare()
-    except CycleError as error:
-        cycle = " -> ".join(error.args[1])
-        raise AuditError(f"tables refer to each other in a cycle: {cycle}") from error
-    groups = []
-    while ready := order.get_ready():
-        groups.append([table for table in schema if table.name in ready])
-        order.done(*ready)
-    return groups
-
-
-def parents_first(schema: Schema) -> list[TableKeys]:
-    """Order tables so that each comes after the other tables it refers to."""
-    return [table for generation in generations(schema) for table in generation]
+
+def targets(schema: Schema, table: TableKeys) -> list[str]:
+    """The columns of a table that the schema's foreign keys point at."""
+    keys = (fk for child in schema for fk in child.foreign_keys)
+    return list(dict.fromkeys(fk.parent_column for fk in keys if fk.parent == table.name))
+
+
+def generations(schema: Schema) -> list[list[Ring]]:
+    """Order a schema's rings parents first, in groups whose rings don't depend on each other."""
+    parents = {table.name: [fk.parent for fk in table.foreign_keys] for table in schema}
+    rings: dict[frozenset[str], Ring] = defaultdict(list)
+    for table in schema:
+        lineage, new = {table.name}, {table.name}
+        while new := {parent for name in new for parent in parents.get(name, ())} - lineage:
+            lineage |= new
+        rings[frozenset(lineage)].append(table)
+    # The tables of a ring share their lineage, and a child's is longer than its parent's.
+    by_length = groupby(sorted(rings, key=len), key=len)
+    return [[rings[lineage] for lineage in lineages] for _, lineages in by_length]
+
+
+def parents_first(schema: Schema) -> list[Ring]:
+    """Order a schema's rings so that each comes after the others it refers to."""
+    return [ring for generation in generations(schema) for ring in generation]
+
+
+def until_settled(ring: Ring, visit: Callable[[TableKeys], object]) -> None:
+    """Go around a ring until ``visit`` returns for every table what it did the time before."""
+    before = None
+    while (now := [visit(table) for table in ring]) != before:
+        before = now

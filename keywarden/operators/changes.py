@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keywarden.functions.columns import column, columns
+from keywarden.functions.columns import column, columns, union_all
 from keywarden.operators.census import key_census
 from keywarden.operators.referential import Reference, match_status
-from keywarden.operators.skew import sized, spread_join
+from keywarden.operators.skew import fits_broadcast, sized, spread_join
 
 LAST_CHANGE = "last_change_id"
 IS_DELETED = "is_deleted"
@@ -56,12 +56,24 @@ class ChangeLog:
         latest = self.latest(changes).select(self.row_id, F.struct(*columns(changed)).alias("_new"))
         new = F.col("_new")
         applies = F.coalesce(new[LAST_CHANGE] > F.col(LAST_CHANGE), new.isNotNull())
-        merged = rows.join(latest, self.row_id, "full").withColumns(
+        merged = _full_join(rows, latest, self.row_id).withColumns(
             {name: F.when(applies, new[name]).otherwise(column(name)) for name in changed}
         )
         return merged.select(*columns(rows.columns))
 
 
+def _full_join(rows: DataFrame, changes: DataFrame, row_id: str) -> DataFrame:
+    """A full join that leaves the rows where they are if the changes are few.
+
+    Spark cannot broadcast either side of a full join, so new row ids are first added as blank rows.
+    """
+    if not fits_broadcast(changes):
+        return rows.join(changes, row_id, "full")
+    existing = rows.select(column(row_id)).join(changes, row_id, "semi")
+    added = changes.select(column(row_id)).join(existing, row_id, "anti")
+    return union_all([rows, added]).join(changes, row_id, "left")
+
+
 def live_rows(merged: DataFrame) -> DataFrame:
     """A merged table without its deleted rows."""
     return merged.where(~F.col(IS_DELETED)).drop(IS_DELETED)

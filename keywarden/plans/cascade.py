@@ -1,18 +1,21 @@
 """What a delete would take with it if it is to leave no new orphans.
 
-Tables are visited once each, parents first, and only a table that refers to itself needs a loop.
+Tables are visited once each, parents first. Only references within a table, or between tables that
+refer to each other, need a loop.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keywarden.functions.columns import column, columns, union_all
-from keywarden.model import AuditError, Schema, Tables, parents_first
+from keywarden.functions.columns import column, columns, total, union_all
+from keywarden.model import Schema, TableKeys, Tables, parents_first, targets, until_settled
 from keywarden.operators.graph import longest_walks
 from keywarden.operators.skew import spread_join
-from keywarden.sources.scratch import stage
+from keywarden.sources.scratch import Staged, stage
 
 
 def cascade_delete(
@@ -23,49 +26,69 @@ def cascade_delete(
     Returns ``table_name``, the row id and ``wave``: 0 for the rows asked for, and for any other
     one more than the wave in which the last of its parent rows goes. So a child stays while any
     copy of its parent does, and existing orphans stay. Nothing is really deleted.
-
-    Of the tables that the delete reaches, only ``origin`` may refer to itself, by one foreign key.
     """
-    wave = F.col("_wave")
+    asked = F.coalesce(condition, F.lit(False))
     marked: dict[str, DataFrame] = {}
     gone: dict[str, DataFrame] = {}
-    for table in parents_first(schema):
-        rows = tables[table.name]
-        if table.name == origin:
-            asked, followed = F.coalesce(condition, F.lit(False)), table.self_keys[:1]
-            for fk in followed:
-                gone[fk.target] = _gone_in_chain(rows, fk.parent_column, fk.column, asked)
+
+    def visit(table: TableKeys, settled_key: str | None = None) -> list:
+        """Mark the table's rows by the keys that are gone, and note which of its own go."""
+        rows = tables[table.name].select(
+            *columns([row_id, *table.reference_columns, *targets(schema, table)]),
+            F.when(asked if table.name == origin else F.lit(False), 0).alias("_wave"),
+        )
+        marked[table.name], progress = _with_parent_waves(rows, table, gone), []
+        for key in targets(schema, table):
+            if key != settled_key:
+                keys = _gone_with_all_copies(marked[table.name], key)
+                gone[f"{table.name}.{key}"] = keys.rows
+                progress.append((keys.row_count, keys.measures))
+        return progress
+
+    for ring in parents_first(schema):
+        first, parents = ring[0], {fk.parent for table in ring for fk in table.foreign_keys}
+        if all(table.name != origin for table in ring) and parents.isdisjoint(marked):
+            continue
+        if len(ring) == 1 and not first.self_keys:
+            visit(first)
+        elif len(ring) == 1 and first.name == origin and len(first.self_keys) == 1:
+            (fk,) = first.self_keys
+            gone[fk.target] = _gone_in_chain(tables[origin], fk.parent_column, fk.column, asked)
+            visit(first, settled_key=fk.parent_column)
         else:
-            asked, followed = F.lit(False), [fk for fk in table.outward_keys if fk.parent in marked]
-            if not followed:
-                continue
-        if any(fk not in followed for fk in table.self_keys):
-            raise AuditError(f"a cascade cannot follow the self-references of {table.name}")
-        waves = rows.select(*columns([row_id, *table.key_columns]), F.when(asked, 0).alias("_wave"))
-        for fk in followed:
-            if fk.target not in gone:
-                gone[fk.target] = _gone_with_all_copies(marked[fk.parent], fk.parent_column)
-            parents = gone[fk.target].toDF(fk.column, "_parent_wave")
-            waves = (
-                spread_join(waves, parents, [fk.column], like=rows)
-                .withColumn("_wave", F.least(wave, F.col("_parent_wave") + 1))
-                .drop("_parent_wave")
-            )
-        marked[table.name] = waves
+            until_settled(ring, visit)
+    wave = F.col("_wave")
     return union_all(
-        waves.where(wave.isNotNull()).select(
+        rows.where(wave.isNotNull()).select(
             F.lit(name).alias("table_name"), column(row_id), wave.cast("int").alias("wave")
         )
-        for name, waves in marked.items()
+        for name, rows in marked.items()
     )
 
 
-def _gone_with_all_copies(waves: DataFrame, key: str) -> DataFrame:
+def _with_parent_waves(
+    rows: DataFrame, table: TableKeys, gone: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Bring each row's wave forward to just after the first of its references is gone."""
+    marked = rows
+    for fk in table.foreign_keys:
+        if fk.target in gone:
+            parents = gone[fk.target].toDF(fk.column, "_parent_wave")
+            marked = (
+                spread_join(marked, parents, [fk.column], like=rows)
+                .withColumn("_wave", F.least("_wave", F.col("_parent_wave") + 1))
+                .drop("_parent_wave")
+            )
+    return marked
+
+
+def _gone_with_all_copies(marked: DataFrame, key: str) -> Staged:
     """Each key all of whose rows go, and the wave of the last."""
-    per_key = waves.groupBy(column(key).alias("value")).agg(
+    per_key = marked.groupBy(column(key).alias("value")).agg(
         F.max("_wave").alias("wave"), F.bool_and(F.col("_wave").isNotNull()).alias("gone")
     )
-    return stage(per_key.where(F.col("gone") & F.col("value").isNotNull()).drop("gone")).rows
+    gone = per_key.where(F.col("gone") & F.col("value").isNotNull()).drop("gone")
+    return stage(gone, waves=total("wave"))
 
 
 def _gone_in_chain(rows: DataFrame, key: str, parent_key: str, asked: Column) -> DataFrame:

@@ -1,6 +1,7 @@
 """A part of a database that is closed under its foreign keys, to reproduce errors in small.
 
 Tables are visited once each, children first, so all that is wanted of a parent is known by then.
+Only tables that refer to each other take turns, until none gains another row.
 """
 
 from __future__ import annotations
@@ -11,11 +12,19 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keywarden.functions.columns import column, union_all
-from keywarden.model import AuditError, Schema, TableKeys, Tables, parents_first
+from keywarden.functions.columns import column, columns, union_all
+from keywarden.model import (
+    ForeignKey,
+    Schema,
+    TableKeys,
+    Tables,
+    parents_first,
+    targets,
+    until_settled,
+)
 from keywarden.operators.graph import reachable
 from keywarden.operators.skew import spread_join
-from keywarden.sources.scratch import scratch_scope
+from keywarden.sources.scratch import scratch_scope, stage
 from keywarden.sources.store import ResultStore
 
 # Per column of a table, the values that extracted children hold, each in a column ``node``.
@@ -35,34 +44,51 @@ def closed_subset(
     rows as in the whole database. Parents never pull in their other children. Returns the
     ``table_name`` and row id of each extracted row.
     """
-    wanted = {table.name: defaultdict(list) for table in schema}
+    held: dict[tuple[str, ForeignKey], DataFrame] = {}
+
+    def select(table: TableKeys) -> DataFrame:
+        rows, wanted = tables[table.name], defaultdict(list)
+        for (_, fk), values in held.items():
+            if fk.parent == table.name:
+                wanted[fk.parent_column].append(values)
+        is_seed = F.coalesce(seeds.get(table.name, F.lit(False)), F.lit(False))
+        for key in {fk.parent_column for fk in table.self_keys}:
+            wanted[key] = [_with_ancestors(rows, table, key, is_seed, wanted[key])]
+        return _selected(rows, is_seed, wanted)
+
+    def ask_for_parents(table: TableKeys, extract: DataFrame) -> None:
+        for fk in table.foreign_keys:
+            held[table.name, fk] = extract.select(column(fk.column).alias("node"))
+
+    def try_out(table: TableKeys) -> int:
+        references = stage(select(table).select(*columns(table.reference_columns)))
+        ask_for_parents(table, references.rows)
+        return references.row_count
+
     with scratch_scope(), store.draft() as draft:
-        for table in reversed(parents_first(schema)):
-            rows, values = tables[table.name], wanted[table.name]
-            is_seed = F.coalesce(seeds.get(table.name, F.lit(False)), F.lit(False))
-            if table.self_keys:
-                values = _with_ancestors(rows, table, is_seed, values)
-            extract = draft.write(table.name, _selected(rows, is_seed, values))
-            for fk in table.outward_keys:
-                held = extract.select(column(fk.column).alias("node"))
-                wanted[fk.parent][fk.parent_column].append(held)
+        for ring in reversed(parents_first(schema)):
+            # A chain can change from one of a table's targets to another only between turns.
+            if len(ring) > 1 or (ring[0].self_keys and len(targets(schema, ring[0])) > 1):
+                until_settled(ring, try_out)
+            for table in ring:
+                ask_for_parents(table, draft.write(table.name, select(table)))
     return union_all(
         store.latest(table.name).select(F.lit(table.name).alias("table_name"), column(row_id))
         for table in schema
     )
 
 
-def _with_ancestors(rows: DataFrame, table: TableKeys, is_seed: Column, wanted: Wanted) -> Wanted:
-    """Add to the wanted values all that they, or the seed rows, lead to within the table."""
-    key, *others = {*wanted, *(fk.parent_column for fk in table.self_keys)}
-    if others:
-        raise AuditError(f"{table.name} refers to itself, so all its children must use one target")
+def _with_ancestors(
+    rows: DataFrame, table: TableKeys, key: str, is_seed: Column, wanted: list[DataFrame]
+) -> DataFrame:
+    """The wanted values of ``key``, and all that they or the seed rows lead to within the table."""
     upward = union_all(
         rows.select(column(key), column(fk.column), is_seed).toDF("node", "next", "is_seed")
         for fk in table.self_keys
+        if fk.parent_column == key
     )
     parents_of_seeds = upward.where("is_seed").select(F.col("next").alias("node"))
-    return {key: [reachable(union_all([parents_of_seeds, *wanted.get(key, [])]), upward)]}
+    return reachable(union_all([parents_of_seeds, *wanted]), upward)
 
 
 def _selected(rows: DataFrame, is_seed: Column, wanted: Wanted) -> DataFrame:

@@ -1,6 +1,7 @@
 """A copy of a database on which every key could be enforced.
 
 Tables are purged once each, parents first, so what a child is checked against is already final.
+Only tables that refer to each other take turns, until none loses another row.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keywarden.functions.columns import column, columns, total, union_all
-from keywarden.model import AuditError, Schema, TableKeys, Tables, generations
+from keywarden.model import AuditError, Ring, Schema, TableKeys, Tables, generations, until_settled
 from keywarden.operators.checks import key_counts
 from keywarden.operators.entity import pk_violation_rows
 from keywarden.operators.graph import reachable
@@ -39,19 +40,19 @@ def purge(
     kept: dict[str, DataFrame] = {}
     with store.draft() as draft:
 
-        def split(table: TableKeys) -> None:
-            rows, rejected = tables[table.name], _rejected(table.name)
+        def split(ring: Ring) -> None:
             with scratch_scope():
-                drops = stage(_dropped_rows(rows, table, kept, optional, row_id)).rows
-                draft.route(
-                    rows.join(drops, row_id, "left"),
-                    to=F.when(F.col("reject_reason").isNull(), table.name).otherwise(rejected),
-                    tables={table.name: rows.columns, rejected: [*rows.columns, "reject_reason"]},
-                )
-
-        for generation in generations(schema):
-            concurrently(store.spark, split, generation)
-            kept.update({table.name: draft.read(table.name) for table in generation})
+                for name, drops in _drops_in(ring, {**tables, **kept}, optional, row_id).items():
+                    rows, rejected = tables[name], _rejected(name)
+                    draft.route(
+                        rows.join(drops, row_id, "left"),
+                        to=F.when(F.col("reject_reason").isNull(), name).otherwise(rejected),
+                        tables={name: rows.columns, rejected: [*rows.columns, "reject_reason"]},
+                    )
+
+        for rings in generations(schema):
+            concurrently(store.spark, split, rings)
+            kept.update({table.name: draft.read(table.name) for ring in rings for table in ring})
         _require_consistent(kept, schema, optional)
     return _count_fates(store, list(kept))
 
@@ -75,6 +76,26 @@ def _rejected(table_name: str) -> str:
     return f"{table_name}_rejected"
 
 
+def _drops_in(
+    ring: Ring, tables: Tables, optional: Collection[str], row_id: str
+) -> dict[str, DataFrame]:
+    """Per table of the ring, its :func:`_dropped_rows`."""
+    remaining, drops = dict(tables), {}
+
+    def visit(table: TableKeys) -> int:
+        rows = tables[table.name]
+        dropped = stage(_dropped_rows(rows, table, remaining, optional, row_id))
+        drops[table.name] = dropped.rows
+        remaining[table.name] = rows.join(dropped.rows, row_id, "anti")
+        return dropped.row_count
+
+    if len(ring) == 1:
+        visit(*ring)
+    else:
+        until_settled(ring, visit)
+    return drops
+
+
 def _dropped_rows(
     rows: DataFrame, table: TableKeys, kept: Tables, optional: Collection[str], row_id: str
 ) -> DataFrame:

@@ -13,7 +13,6 @@ from keywarden.jobs import audits, carrier, dumps, estate, hierarchies, repairs
 from keywarden.plans import cleanup
 from keywarden.plans.audit import REPORT, prepare
 from keywarden.plans.incremental import audit_load
-from keywarden.plans.purge import purge
 from keywarden.plans.repair_plan import plan_repairs
 from keywarden.plans.resumable import resume_audit
 from keywarden.sources.tables import ParquetDatabase
@@ -149,15 +148,6 @@ def test_an_extract_holds_unchanged_rows(spark, awkward_dir, database, store):
         assert bag(store.latest(name)) == bag(originals)
 
 
-def test_tables_that_refer_to_each_other_are_refused(spark, store):
-    schema = [
-        TableKeys("a", ("id",), (ForeignKey("id", "b", "id"),)),
-        TableKeys("b", ("id",), (ForeignKey("id", "a", "id"),)),
-    ]
-    with pytest.raises(AuditError, match="cycle"):
-        purge({"a": spark.range(1), "b": spark.range(1)}, schema, store, row_id="id")
-
-
 def carry_out(spark, tables, schema, actions):
     """The key columns of each table after the plan, worked out from the plan's rows alone."""
     repaired = {}
