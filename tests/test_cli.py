@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from keywarden.cli import main
@@ -70,3 +72,5 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(JOBS)
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name, purpose in listed.items() if f"`{name}` | {purpose}" not in guide] == []
