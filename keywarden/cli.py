@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -27,10 +27,10 @@ log = logging.getLogger("keywarden")
 
 SUCCESS, TABLES_FAILED, NOT_RUN = 0, 1, 2
 
-Command = Callable[[argparse.Namespace], int]
+Command = Callable[[Namespace], int]
 
 
-def _audit(options: argparse.Namespace) -> int:
+def _audit(options: Namespace) -> int:
     """audit a database and replace its report QM; exits with 1 if any table fails"""
     run = audit_catalog if options.catalog else audit_jdbc if options.jdbc else run_audit
     report = run(_database(options), options.declarations, _store(options), options.threshold)
@@ -38,14 +38,14 @@ def _audit(options: argparse.Namespace) -> int:
     return SUCCESS if report.where("OK = 'N'").isEmpty() else TABLES_FAILED
 
 
-def _violations(options: argparse.Namespace) -> int:
+def _violations(options: Namespace) -> int:
     """store the key values that fail each check, as table 'violating_keys'"""
     store = _store(options)
     tables, schema = prepare(store.spark, _database(options), options.declarations)
     return _publish(store, "violating_keys", violating_keys(tables, schema))
 
 
-def _plan(options: argparse.Namespace) -> int:
+def _plan(options: Namespace) -> int:
     """store few changes that would make every table pass, as table 'repair_plan'"""
     store, database = _store(options), _database(options)
     actions = plan_repairs(
@@ -54,7 +54,7 @@ def _plan(options: argparse.Namespace) -> int:
     return _publish(store, "repair_plan", actions)
 
 
-def _purge(options: argparse.Namespace) -> int:
+def _purge(options: Namespace) -> int:
     """store a copy of the database on which every key could be enforced"""
     store = _store(options)
     tables, schema = prepare(store.spark, _database(options), options.declarations)
@@ -62,7 +62,7 @@ def _purge(options: argparse.Namespace) -> int:
     return SUCCESS
 
 
-def _run(options: argparse.Namespace) -> int:
+def _run(options: Namespace) -> int:
     """run a ready-made job and store what it returns, as table 'result'"""
     store, job = _store(options), JOBS[options.job]
     stores = "output_dir" in inspect.signature(job).parameters
@@ -70,7 +70,7 @@ def _run(options: argparse.Namespace) -> int:
     return _publish(store, "result", result)
 
 
-def _jobs(_: argparse.Namespace) -> int:
+def _jobs(_: Namespace) -> int:
     """list the ready-made jobs"""
     width = max(map(len, JOBS))
     for name, job in JOBS.items():
@@ -78,11 +78,11 @@ def _jobs(_: argparse.Namespace) -> int:
     return SUCCESS
 
 
-def _store(options: argparse.Namespace) -> ResultStore:
+def _store(options: Namespace) -> ResultStore:
     return ResultStore(build_session(), options.output)
 
 
-def _database(options: argparse.Namespace) -> Tables:
+def _database(options: Namespace) -> Tables:
     spark = build_session()
     if options.catalog:
         return CatalogDatabase(spark, options.catalog)
@@ -108,10 +108,10 @@ def _publish(store: ResultStore, name: str, rows: DataFrame) -> int:
     return SUCCESS
 
 
-def _parser() -> argparse.ArgumentParser:
-    output = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    output = ArgumentParser(add_help=False)
     output.add_argument("--output", metavar="FOLDER", required=True, help="where results are kept")
-    database = argparse.ArgumentParser(add_help=False)
+    database = ArgumentParser(add_help=False)
     database.add_argument("declarations", help="the file that declares the tables' keys")
     source = database.add_mutually_exclusive_group(required=True)
     source.add_argument("--parquet", metavar="FOLDER", help="a folder of Parquet tables")
@@ -120,19 +120,19 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument(
         "--jdbc-properties", metavar="FILE", type=Path, help="lines of name=value, such as the user"
     )
-    threshold = argparse.ArgumentParser(add_help=False)
+    threshold = ArgumentParser(add_help=False)
     threshold.add_argument(
         "--threshold",
         type=float,
         default=DEFAULT_THRESHOLD,
         help="the share of errors that a table may have (default: %(default)s)",
     )
-    row_id = argparse.ArgumentParser(add_help=False)
+    row_id = ArgumentParser(add_help=False)
     row_id.add_argument(
         "--row-id", default="row_id", help="a column that tells rows apart (default: %(default)s)"
     )
 
-    parser = argparse.ArgumentParser(
+    parser = ArgumentParser(
         "keywarden",
         description="Audit and repair primary and foreign keys.",
         epilog="Every command exits with 2 if it cannot run.",
@@ -140,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--verbose", action="store_true", help="log each table that is written")
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command: Command, *shared: argparse.ArgumentParser):
+    def add(name: str, command: Command, *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, parents=shared)
         added.set_defaults(command=command)
         return added

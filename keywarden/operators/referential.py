@@ -1,7 +1,7 @@
 """Foreign keys of a single child table: how many rows fail, and which.
 
 Parents are always reduced to one row per key value first, so a repeated parent never multiplies a
-child. Counts reduce the child the same way before joining; row listings use a spread join.
+child. Counts reduce the child the same way before joining; row listings use :class:`ParentLookup`.
 """
 
 from __future__ import annotations
@@ -65,7 +65,11 @@ class Reference:
 
     def matched(self, child_keys: DataFrame) -> DataFrame:
         """Add ``parent_rows`` to the result of :meth:`child_keys`, 0 where nothing matches."""
-        return child_keys.join(self.parent_keys, "value", "left").fillna(0, "parent_rows")
+        parents = self.parent_keys
+        if not fits_broadcast(parents) and fits_broadcast(child_keys):
+            # A left join cannot broadcast its left side, so a small batch narrows the parent first.
+            parents = parents.join(child_keys, "value", "semi")
+        return child_keys.join(parents, "value", "left").fillna(0, "parent_rows")
 
 
 class ParentLookup:

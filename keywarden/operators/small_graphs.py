@@ -70,7 +70,7 @@ def _each_graph(
     in_task: Callable[[Successors], Iterator[tuple[int, ...]]],
     distributed: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    def walk(one_graph):
+    def walk(one_graph: pa.Table) -> pa.Table:
         successors = {}
         for node, ahead in zip(one_graph["node"].to_pylist(), one_graph["next"].to_pylist()):
             successors.setdefault(node, set()).add(ahead)

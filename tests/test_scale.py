@@ -13,7 +13,7 @@ from keywarden import Reference
 from keywarden.jobs import audits, diagnosis, foreign_keys, primary_keys
 from keywarden.operators.diagnosis import orphan_key_gaps
 from keywarden.operators.ordered import with_running_sums
-from keywarden.operators.referential import broken_references
+from keywarden.operators.referential import broken_references, reference_counts
 from keywarden.operators.skew import HOT_KEY_ROWS_SETTING, spread_join
 from tests.helpers import bag, frame, physical_plan, settings
 
@@ -82,6 +82,13 @@ def test_children_are_shuffled_only_if_nothing_can_be_broadcast(spark, limit, jo
         )
 
 
+def test_a_small_batch_narrows_a_large_parent_before_it_is_shuffled(spark):
+    parent = Reference("id", spark.range(1, 5_000_000).union(spark.range(2, 3)), "id")
+    counts = reference_counts(spark.range(4), [parent])
+    assert re.search("BroadcastHashJoin .* LeftSemi", physical_plan(counts))
+    assert bag(counts) == bag([("id", 4, 1, 1)])
+
+
 def test_running_sums_carry_across_ranges(spark):
     chance = random.Random(1)
     groups = ["big", "big", "big", "small", None]
