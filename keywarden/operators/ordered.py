@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keywarden.functions.columns import column, columns, total
+from keywarden.operators.skew import sized
 from keywarden.sources.scratch import stage
 
 
@@ -25,8 +26,8 @@ def with_running_sums(
     """
     ranges = rows.repartitionByRange(*columns([*by, *order]))
     # The ranges come from a sample, so they are written down before they are used twice.
-    piece = F.struct(*columns(by), F.spark_partition_id().alias("_range"))
-    pieces = stage(ranges.withColumn("_piece", piece)).rows
+    staged = stage(ranges.withColumn("_range", F.spark_partition_id()), last=F.max("_range"))
+    pieces = staged.rows.withColumn("_piece", F.struct(*columns(by), "_range"))
     group = Window.partitionBy(*(F.col("_piece")[name] for name in by))
     offsets = (
         pieces.groupBy("_piece")
@@ -37,6 +38,9 @@ def with_running_sums(
             F.sum("amount").over(group).alias("sum_overall"),
         )
     )
-    within = _sum_before(column(amount), Window.partitionBy("_piece").orderBy(*columns(order)))
-    placed = pieces.join(offsets, "_piece", "left")
-    return placed.withColumn("sum_before", F.col("sum_before") + within).drop("_piece")
+    placed = pieces.join(sized(offsets), "_piece", "left").drop("_piece")
+    # Hashing the ranges' numbers would give some tasks several ranges and others none.
+    one_per_task = placed.repartitionById((staged.measures["last"] or 0) + 1, "_range")
+    in_piece = Window.partitionBy("_range", *columns(by)).orderBy(*columns(order))
+    before = F.col("sum_before") + _sum_before(column(amount), in_piece)
+    return one_per_task.withColumn("sum_before", before).drop("_range")

@@ -21,14 +21,17 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keywarden.functions.columns import total, union_all
 from keywarden.operators import graph
-from keywarden.operators.skew import spread_join
+from keywarden.operators.skew import sized, spread_join
 from keywarden.sources.scratch import stage
 
 # The executors get this module's code with the task, so Keywarden needn't be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_EDGES_IN_TASK = 4_000
+MAX_SMALL_GRAPH_EDGES = 4_000
+
+_EDGES_PER_TASK = 20_000
 
 Successors = Mapping[int, set[int]]
 
@@ -79,10 +82,19 @@ def _each_graph(
 
     # Graphs whose hashes collide are merely walked together.
     numbered = edges.select(F.xxhash64(F.lit(0), *by).alias("graph"), "node", "next")
-    large = stage(numbered.groupBy("graph").count().where(F.col("count") > MAX_EDGES_IN_TASK))
-    small = spread_join(numbered, large.rows, ["graph"], "anti") if large.row_count else numbered
+    is_large = F.col("count") > MAX_SMALL_GRAPH_EDGES
+    sizes = stage(
+        numbered.groupBy("graph").count(),
+        large_graphs=F.count_if(is_large),
+        other_edges=total("count", ~is_large),
+    )
+    parts = []
+    if sizes.measures["large_graphs"]:
+        large = sized(sizes.rows.where(is_large))
+        parts.append(distributed(spread_join(numbered, large, ["graph"], "semi")))
+        numbered = spread_join(numbered, large, ["graph"], "anti")
+    # Left to itself, Spark would size the tasks by their few bytes and not by their work.
+    tasks = sizes.measures["other_edges"] // _EDGES_PER_TASK + 1
     layout = ", ".join(f"{name} bigint" for name in result_columns)
-    walked = small.groupBy("graph").applyInArrow(walk, layout)
-    if not large.row_count:
-        return walked
-    return walked.unionByName(distributed(spread_join(numbered, large.rows, ["graph"], "semi")))
+    parts.append(numbered.repartition(tasks, "graph").groupBy("graph").applyInArrow(walk, layout))
+    return union_all(parts)

@@ -27,7 +27,7 @@ from pyspark.sql.types import StringType
 from keywarden.functions.columns import any_of, columns, how_many, union_all
 from keywarden.functions.rates import exceeds
 from keywarden.functions.text import clean_code
-from keywarden.model import DEFAULT_THRESHOLD, ForeignKey, Schema, TableKeys, Tables
+from keywarden.model import DEFAULT_THRESHOLD, AuditError, ForeignKey, Schema, TableKeys, Tables
 from keywarden.operators.checks import KeyDomain, key_counts, key_domains, table_counts
 from keywarden.operators.entity import pk_violation_rows
 from keywarden.operators.ordered import with_running_sums
@@ -63,7 +63,10 @@ def plan_repairs(
     Check the last kind: where children refer to only a part of a composite key, it deletes sound
     rows, and correcting the declaration is usually the better repair.
     """
-    tables, schema = prepare(spark, database, declarations)
+    tables, declared = prepare(spark, database, declarations)
+    schema = [table for table in declared if table.key_columns]
+    if not schema:
+        raise AuditError("no key is declared")
     copies = concurrently(
         spark, lambda table: WorkingCopy(tables[table.name], table, row_id), schema
     )

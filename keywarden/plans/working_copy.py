@@ -20,9 +20,9 @@ UNKNOWN_MEMBERS = (
     ((T.DateType, T.TimestampType, T.TimestampNTZType), "1900-01-01"),
 )
 
-# Besides the key columns a copy has a number for each row, the row as it was (null if the plan
-# adds it), and why the plan deletes it (null if it doesn't).
-ROW, _ORIGINAL, _DELETED_FOR = "_row", "_original", "_deleted_for"
+# Besides the key columns a copy has a number for each row, the row's own id, and whether the plan
+# adds it. A corrected row also has its earlier keys, and a deleted row the reason.
+ROW, _OWN_ID, _ADDED, _BEFORE, _DELETED_FOR = "_row", "_id", "_added", "_before", "_deleted_for"
 
 
 class WorkingCopy:
@@ -32,12 +32,14 @@ class WorkingCopy:
         self.table, self.row_id = table, row_id
         self._versions: list[Staged] = []
         own_id = column(row_id) if row_id in rows.columns else F.lit(None).cast("bigint")
-        keys = columns(table.key_columns)
+        self._keys = F.struct(*columns(table.key_columns))
         self._write(
             rows.select(
-                *keys,
+                *columns(table.key_columns),
                 F.monotonically_increasing_id().alias(ROW),
-                F.struct(own_id.alias("_id"), *keys).alias(_ORIGINAL),
+                own_id.alias(_OWN_ID),
+                F.lit(False).alias(_ADDED),
+                F.when(F.lit(False), self._keys).alias(_BEFORE),
                 F.lit(None).cast("string").alias(_DELETED_FOR),
             )
         )
@@ -85,6 +87,7 @@ class WorkingCopy:
             column(key),
             *(self._unknown(name) for name in self.table.key_columns if name != key),
             (F.monotonically_increasing_id() + first_free_row).alias(ROW),
+            F.lit(True).alias(_ADDED),
         )
         self._write(union_all([kept, added]))
 
@@ -99,6 +102,8 @@ class WorkingCopy:
         edits = moves.groupBy(ROW).agg(F.collect_set("column_name").alias("_corrected"))
         corrected = F.col("_corrected")
         rows = _delete(self._rows.join(edits, ROW, "left"), F.array_size(corrected) == 0, reason)
+        before = F.coalesce(_BEFORE, F.when(F.array_size(corrected) > 0, self._keys))
+        rows = rows.withColumn(_BEFORE, before)
         for name, respelled in spellings.items():
             new_value = self._unknown(name)
             if respelled is not None:
@@ -111,40 +116,33 @@ class WorkingCopy:
 
     def actions(self) -> DataFrame:
         """What turns the table into the copy. A row corrected and then deleted is just deleted."""
-        original, names = F.col(_ORIGINAL), self.table.key_columns
-        is_new, deleted = original.isNull(), F.col(_DELETED_FOR).isNotNull()
-        reason = F.when(is_new, "missing_parent").when(deleted, F.col(_DELETED_FOR))
-        before = F.struct(*(original[name].alias(name) for name in names))
-        after = F.struct(*columns(names))
+        before, added, deleted = F.col(_BEFORE), F.col(_ADDED), F.col(_DELETED_FOR).isNotNull()
         action = (
-            F.when(is_new & ~deleted, "add_parent")
-            .when(~is_new & deleted, "delete_row")
-            .when(~deleted & (before != after), "correct_key")
+            F.when(added & ~deleted, "add_parent")
+            .when(~added & deleted, "delete_row")
+            .when(~deleted & (before != self._keys), "correct_key")
         )
-        cells = [
-            F.array(F.lit(name), original[name].cast("string"), column(name).cast("string"))
-            for name in names
-        ]
-        changed = F.filter(
-            F.array(*cells).cast("array<array<string>>"), lambda cell: ~cell[1].eqNullSafe(cell[2])
-        )
-        cell = F.col("_cell")
-        return (
-            self._rows.where(action.isNotNull())
-            .withColumn("_cell", F.explode_outer(F.when(action == "correct_key", changed)))
-            .select(
-                F.lit(self.table.name).alias("table_name"),
-                action.alias("action"),
-                reason.otherwise("broken_reference").alias("reason"),
-                F.col(ROW).alias("row_no"),
-                original["_id"].alias(self.row_id),
-                F.to_json(F.nvl2(original, before, after), {"ignoreNullFields": "false"}).alias(
-                    "row_key"
+        reason = F.when(added, "missing_parent").when(deleted, F.col(_DELETED_FOR))
+        stored_keys = F.coalesce(F.when(~added, before), self._keys)
+        corrections = [
+            F.when(
+                (action == "correct_key") & ~before[name].eqNullSafe(column(name)),
+                F.struct(
+                    F.lit(name).alias("column_name"),
+                    before[name].cast("string").alias("old_value"),
+                    column(name).cast("string").alias("new_value"),
                 ),
-                cell[0].alias("column_name"),
-                cell[1].alias("old_value"),
-                cell[2].alias("new_value"),
             )
+            for name in self.table.key_columns
+        ]
+        return self._rows.where(action.isNotNull()).select(
+            F.lit(self.table.name).alias("table_name"),
+            action.alias("action"),
+            reason.otherwise("broken_reference").alias("reason"),
+            F.col(ROW).alias("row_no"),
+            F.col(_OWN_ID).alias(self.row_id),
+            F.to_json(stored_keys, {"ignoreNullFields": "false"}).alias("row_key"),
+            F.inline_outer(F.array_compact(F.array(*corrections))),
         )
 
 

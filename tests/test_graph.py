@@ -62,7 +62,7 @@ def any_budget(request, monkeypatch):
 
 @pytest.fixture(params=[0, 100, 1000], ids=["all large", "one large", "all small"])
 def any_graph_size(request, monkeypatch):
-    monkeypatch.setattr(small_graphs, "MAX_EDGES_IN_TASK", request.param)
+    monkeypatch.setattr(small_graphs, "MAX_SMALL_GRAPH_EDGES", request.param)
 
 
 def longest_steps(edges):

@@ -102,6 +102,7 @@ def test_running_sums_carry_across_ranges(spark):
     with settings(spark, UNCOALESCED):
         found = with_running_sums(shuffled, "v", ["place"], ["g"])
         assert bag(found) == bag(expected)
+        assert "hashpartitioning(_range" not in physical_plan(found)
 
 
 def test_holes_are_found_across_blocks_of_every_size(spark):

@@ -186,7 +186,8 @@ def test_carrying_out_the_repair_plan_makes_every_table_pass(spark, request, dat
 def test_the_repair_plan_takes_the_best_moves_and_no_more_than_needed(spark):
     values = [1] * 40 + [2] * 30 + [8] * 25 + [9] * 3 + [None] * 2
     tables = family(spark, [1, 2, 2, *range(100, 140)], enumerate(values))
-    plan = plan_repairs(spark, tables, [PARENT, CHILD], threshold=0.05)
+    tables["keyless"] = spark.range(3)
+    plan = plan_repairs(spark, tables, [PARENT, CHILD, TableKeys("keyless")], threshold=0.05)
     assert bag(plan.select("table_name", "action", "row_key")) == bag(
         [("parent", "delete_row", '{"k":2}'), ("parent", "add_parent", '{"k":8}')]
     )
