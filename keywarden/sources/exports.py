@@ -69,6 +69,8 @@ class Export:
             reader = reader.options(
                 **_CSV_DIALECT, lineSep=self.line_end, multiLine=True, nullValue=uuid4().hex
             )
+            # Spark would otherwise ignore the header, and audit swapped columns without a word.
+            reader = reader.option("enforceSchema", False)
         schema = StructType([*self.schema, StructField(RAW_RECORD, StringType())])
         return reader.schema(schema).option("columnNameOfCorruptRecord", RAW_RECORD).load(self.path)
 

@@ -65,13 +65,17 @@ class CatalogDatabase(Mapping[str, DataFrame]):
         """Make an external table show the Parquet files at ``location``, creating it if needed.
 
         For an existing table this is one change in the catalog: readers get the old rows or the
-        new ones, never a mix and never no table.
+        new ones, never a mix and never no table. A managed table, or one with other columns than
+        ``schema``, is somebody else's and is left alone.
         """
         # The catalog would look for a relative path inside the database's own folder.
         table, location = self._qualified(name), Folder(self.spark, location).uri
         if not self.spark.catalog.tableExists(table):
             self.spark.catalog.createTable(table, location, "parquet", schema)
             return
+        is_external = self.spark.catalog.getTable(table).tableType == "EXTERNAL"
+        if not is_external or (schema and schema.names != self.spark.table(table).columns):
+            raise AuditError(f"{self.name}.{name} exists and was not made by an audit")
         self.spark.sql(f"ALTER TABLE {table} SET LOCATION :location", {"location": location})
         self.spark.catalog.refreshTable(table)
 

@@ -76,6 +76,13 @@ def test_records_that_do_not_fit_are_quarantined_and_not_counted(spark, tmp_path
     assert bag(store.latest("b_quarantine")) == bag([['{"id": "x"}'], ['{"id": 2']])
 
 
+def test_a_csv_file_with_swapped_columns_is_refused(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("k,id\n1,2\n")
+    export = Export(str(tmp_path), "csv", StructType.fromDDL("id int, k int"))
+    with pytest.raises(Exception, match="header does not conform"):
+        export.read(spark).collect()
+
+
 def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
     written = {"one": [f"line {n}\r" * (n % 3) for n in range(200)], "two": ["", "x"]}
     for name, lines in written.items():
@@ -110,6 +117,8 @@ def test_the_catalog_report_is_created_and_then_replaced(spark, store):
     assert bag(audit_catalog(database, [PARENT, CHILD], store)) == FAMILY_REPORT
     audit_catalog(database, [PARENT], store, threshold=0.2)
     assert bag(spark.sql("SELECT * FROM shop.QM")) == bag([("parent", 20.0, 0.0, "Y")])
+    with pytest.raises(AuditError, match="not made by an audit"):
+        database.point_at("parent", store.location("QM"))
 
 
 @pytest.fixture
