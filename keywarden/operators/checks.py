@@ -120,22 +120,20 @@ def key_domains(tables: Tables, schema: Schema) -> list[KeyDomain]:
     return domains
 
 
-def _in_queries(
-    tables: Tables,
-    domains: Sequence[KeyDomain],
-    query: Callable[[list[Census]], DataFrame],
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """``query`` over the domains' censuses: a lazy plan, or for many of them computed in parts."""
-    spark, size = tables[domains[0].table].sparkSession, MAX_CENSUSES_PER_QUERY
+def _censuses(tables: Tables, domains: Sequence[KeyDomain], by: Sequence[str] = ()) -> list[Census]:
+    spark = tables[domains[0].table].sparkSession
+    return concurrently(spark, lambda domain: (domain, domain.census(tables, by)), domains)
 
-    def planned(part: Sequence[KeyDomain]) -> DataFrame:
-        return query(concurrently(spark, lambda domain: (domain, domain.census(tables, by)), part))
 
-    if len(domains) <= size:
-        return planned(domains)
-    parts = [domains[start : start + size] for start in range(0, len(domains), size)]
-    return union_all(concurrently(spark, lambda part: stage(planned(part)).rows, parts))
+def _in_queries(
+    censuses: Sequence[Census], query: Callable[[Sequence[Census]], DataFrame]
+) -> DataFrame:
+    """``query`` over the censuses: one lazy plan, or for many of them computed in parts."""
+    spark, size = censuses[0][1].sparkSession, MAX_CENSUSES_PER_QUERY
+    if len(censuses) <= size:
+        return query(censuses)
+    parts = [censuses[start : start + size] for start in range(0, len(censuses), size)]
+    return union_all(concurrently(spark, lambda part: stage(query(part)).rows, parts))
 
 
 def key_counts(tables: Tables, schema: Schema, by: Sequence[str] = ()) -> DataFrame:
@@ -145,12 +143,16 @@ def key_counts(tables: Tables, schema: Schema, by: Sequence[str] = ()) -> DataFr
     ``orphans`` includes ``null_rows``. With ``by``, columns that all tables have, every group of
     rows is audited as a database of its own.
     """
-    return _in_queries(tables, key_domains(tables, schema), partial(tally, by=by), by)
+    return tally(_censuses(tables, key_domains(tables, schema), by), by)
 
 
 def tally(censuses: Sequence[Census], by: Sequence[str] = ()) -> DataFrame:
     """Reduce censuses to :func:`key_counts`."""
-    # One literal for the whole schema keeps the plan small even with hundreds of tables.
+    return _in_queries(censuses, partial(_measure_keys, by=by))
+
+
+def _measure_keys(censuses: Sequence[Census], by: Sequence[str]) -> DataFrame:
+    # One literal holds the labels of all keys, so that they need neither a join nor a long plan.
     labels = F.from_json(F.lit(json.dumps([domain.labels for domain, _ in censuses])), _LABELS_TYPE)
     sums = [
         F.expr(f"zeroifnull(sum({amount}) FILTER (WHERE {condition})) AS {name}")
@@ -248,7 +250,8 @@ def violating_keys(tables: Tables, schema: Schema) -> DataFrame:
     domains = [domain for domain in key_domains(tables, schema) if domain.key]
     if not domains:
         raise AuditError("no key is declared")
-    return _in_queries(tables, domains, lambda part: union_all(starmap(_failing_values, part)))
+    censuses = _censuses(tables, domains)
+    return _in_queries(censuses, lambda part: union_all(starmap(_failing_values, part)))
 
 
 def _failing_values(domain: KeyDomain, census: DataFrame) -> DataFrame:

@@ -93,8 +93,11 @@ def audit_loads(
 
     def split(table: TableKeys) -> Staged:
         rows = keys_only(tables[table.name], table, load_id.alias("_load"))
-        pending = rows.where(~own_load.cast("string").isin(*counted))
-        return stage(pending, "_load", loads=F.collect_set(own_load))
+        pending = rows.where(own_load.isNull() | ~own_load.cast("string").isin(*counted))
+        staged = stage(pending, "_load", loads=F.collect_set(own_load), placed=F.count(own_load))
+        if staged.measures["placed"] < staged.row_count:
+            raise AuditError(f"some rows of {table.name} belong to no load")
+        return staged
 
     with scratch_scope():
         parts = dict(zip((t.name for t in schema), concurrently(store.spark, split, schema)))

@@ -12,7 +12,7 @@ from keywarden import AuditError, ForeignKey, ResultStore, TableKeys, audit
 from keywarden.jobs import audits, carrier, dumps, estate, hierarchies, repairs
 from keywarden.plans import cleanup
 from keywarden.plans.audit import REPORT, prepare
-from keywarden.plans.incremental import audit_load
+from keywarden.plans.incremental import audit_load, audit_loads
 from keywarden.plans.repair_plan import plan_repairs
 from keywarden.plans.resumable import resume_audit
 from keywarden.sources.tables import ParquetDatabase
@@ -72,6 +72,17 @@ def test_each_load_reports_what_a_full_audit_would_and_counts_once(spark, store)
         audit_load(load, "next", [PARENT], store)
 
 
+def test_catching_up_takes_only_new_loads_and_loses_no_row(spark, store):
+    def catch_up(rows):
+        tables = {"parent": frame(spark, "k int, day int", rows)}
+        return audit_loads(tables, F.col("day"), [PARENT], store).select("load_id", "row_count")
+
+    assert bag(catch_up([(1, 9)])) == bag([("9", 1)])
+    assert bag(catch_up([(1, 9), (2, 10)])) == bag([("9", 1), ("10", 2)])
+    with pytest.raises(AuditError, match="belong to no load"):
+        catch_up([(1, 9), (3, None)])
+
+
 def test_the_gate_routes_whole_batches_and_none_twice(spark, data_root, store):
     data_dir = str(data_root / "sf0.001")
     first = bag(audits.gate_load_batches(spark, data_dir, store.path))
