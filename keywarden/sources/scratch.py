@@ -10,9 +10,9 @@ from __future__ import annotations
 import logging
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any
 
@@ -115,3 +115,10 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(outer)
         for folder in staged:
             folder.remove()
+
+
+def stage_outcome(compute: Callable[[], DataFrame]) -> Staged:
+    """Stage what ``compute`` returns, and free all tables that it staged on the way there."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(stage, compute())
