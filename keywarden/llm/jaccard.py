@@ -27,7 +27,7 @@ from keywarden.llm.census import Counter, distinct_texts, map_with_counts
 from keywarden.llm.corpus import computed, digest, one_per_key, packed, text_or_empty, unpacked
 from keywarden.operators.graph import connected_components
 from keywarden.operators.skew import spread_join
-from keywarden.sources.scratch import stage
+from keywarden.sources.scratch import Staged, stage
 
 MAX_MATCHES = 8
 
@@ -94,7 +94,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         sets = _shingle_sets(docs, similarity)
         postings, ids = _postings(sets), sets.select("text_no", "first_doc_id")
         links = _links(sets, postings, postings, F.col("text_no") < _other("text_no"), similarity)
-        named = spread_join(spread_join(links, ids, ["text_no"]), _as_other(ids), ["other_text_no"])
+        named = spread_join(links.rows, ids, ["text_no"])
+        named = spread_join(named, _as_other(ids), ["other_text_no"], like=links.rows)
         ends = F.array_sort(F.array("first_doc_id", _other("first_doc_id")))
         return named.select(ends[0].alias("doc_id"), ends[1].alias("other_doc_id"), "jaccard")
 
@@ -119,20 +120,19 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .select("shingle", "leader.*")
     ).rows
     stars = _links(sets, postings, leaders, F.col("text_no") != _other("text_no"), similarity)
-    early = _roots(stars.select("text_no", "other_text_no"))
+    roots = _roots(stars.rows.drop("jaccard"))
 
-    leading = _regrouped(leaders, "text_no", early).select("shingle", F.col("group").alias("lead"))
-    grouped = _postings(_regrouped(sets.drop("shingles"), "text_no", early), "group")
-    marked = stage(
-        spread_join(grouped, stage(leading).rows, ["shingle"], "inner", like=postings)
-    ).rows
+    leads = _grouped(leaders, roots).select("shingle", F.col("group").alias("lead"))
+    members = _postings(_grouped(sets.where(F.col("matches") > 0).drop("shingles"), roots), "group")
+    marked = stage(spread_join(members, stage(leads).rows, ["shingle"], "inner", like=postings)).rows
     outsiders = stage(marked.where(F.col("group") != F.col("lead"))).rows
     once = (F.col("group") == F.col("lead")) | (F.col("group") < _other("group"))
-    bridges = _links(sets, marked, outsiders, once, similarity, "group", "other_group")
-    late = _roots(bridges.select("group", "other_group"))
+    bridges = _links(sets, marked, outsiders, once, similarity)
+    if bridges.row_count:
+        roots = _roots(roots.union(bridges.rows.drop("jaccard")))
 
     texts = sets.select("text_no", "digest", "size", F.col("first_doc_id").alias("doc_id"))
-    texts = stage(_regrouped(_regrouped(texts, "text_no", early), "group", late)).rows
+    texts = stage(_grouped(texts, roots)).rows
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
     keepers = texts.groupBy("group").agg(
         F.min_by(F.struct("doc_id", "digest"), first).alias("keeper")
@@ -144,10 +144,10 @@ def _roots(links: DataFrame) -> DataFrame:
     return stage(connected_components(links.toDF("node", "next"))).rows
 
 
-def _regrouped(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
-    """Set ``group`` to the root of the column ``node``, or to that node if it has no links."""
-    rooted = spread_join(rows, roots.withColumnRenamed("node", node), [node])
-    return rooted.withColumn("group", F.coalesce("root", node)).drop("root")
+def _grouped(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add ``group``: the root of the row's text, or that text itself if it has no links."""
+    rooted = spread_join(rows, roots.withColumnRenamed("node", "text_no"), ["text_no"])
+    return rooted.withColumn("group", F.coalesce("root", "text_no")).drop("root")
 
 
 def _other(name: str) -> Column:
@@ -166,13 +166,8 @@ def _postings(sets: DataFrame, *carried: str) -> DataFrame:
 
 
 def _links(
-    sets: DataFrame,
-    postings: DataFrame,
-    others: DataFrame,
-    wanted: Column,
-    similarity: Similarity,
-    *carried: str,
-) -> DataFrame:
+    sets: DataFrame, postings: DataFrame, others: DataFrame, wanted: Column, similarity: Similarity
+) -> Staged:
     """Verify the ``wanted`` pairs whose prefixes match often enough, and return those that hold."""
     above, below = similarity.ratio.as_integer_ratio()
     sizes, matches = F.col("size") + _other("size"), F.least("matches", _other("matches"))
@@ -182,10 +177,12 @@ def _links(
 
     left = F.least(F.col("size") - F.col("position"), _other("size") - _other("position"))
     in_reach = suffices(F.least(left + matches - 1, F.col("size"), _other("size")))
+    # A pair may meet either way round on different shingles.
+    pair = ["text_no", "other_text_no"]
     candidates = stage(
         spread_join(postings, _as_other(others), ["shingle"], "inner")
         .where(wanted & in_reach)
-        .groupBy("text_no", "other_text_no", *carried)
+        .groupBy(F.least(*pair).alias(pair[0]), F.greatest(*pair).alias(pair[1]))
         .agg((F.count("*") >= F.min(matches)).alias("enough"))
         .where("enough")
     ).rows
@@ -195,8 +192,7 @@ def _links(
     both = spread_join(both, _as_other(contents), ["other_text_no"], "inner", like=candidates)
     overlap = F.size(F.array_intersect("shingles", _other("shingles"))).cast("bigint")
     jaccard = (overlap / (sizes - overlap)).alias("jaccard")
-    links = both.where(suffices(overlap)).select("text_no", "other_text_no", *carried, jaccard)
-    return stage(links).rows
+    return stage(both.where(suffices(overlap)).select(*pair, jaccard))
 
 
 def _shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -73,6 +73,16 @@ def test_groups_of_borderline_texts(spark, as_on_a_cluster):
     assert bag(jaccard.similar_groups(corpus(spark, rows))) == bag(all_groups(rows))
 
 
+def test_pairs_whose_texts_take_turns_at_leading_a_shingle(spark):
+    texts = []
+    for seed in range(60):
+        words = prose(seed, 69).split()
+        texts += [" ".join(words), " ".join([*words[:63], *prose(-seed - 99, 6).split()])]
+        texts.append(" ".join([*words[6:65], *prose(seed + 999, 200).split()]))
+    rows = numbered(texts)
+    assert bag(jaccard.similar_groups(corpus(spark, rows))) == bag(all_groups(rows))
+
+
 def edge_rows():
     nine = prose(1, 9)
     texts = [nine, nine.rsplit(" ", 1)[0], "Two Words", "two\twords\n", "two words more", "É", "é"]
