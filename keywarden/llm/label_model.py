@@ -59,12 +59,13 @@ def fit_label_model(
 ) -> LabelModel:
     """Fit to patterns of 0/1 ``votes`` that occur ``counts`` times.
 
-    ``signs`` says which label each voter speaks for. The first guess is their majority, in which
-    voters that echo each other share one vote. ``known`` holds the true label of the patterns' rows
-    where there is one, and NaN elsewhere.
+    ``signs`` says which label each voter speaks for. The first guess is as sure as their
+    majority is large, and voters that echo each other share one vote in it. ``known`` holds the
+    true label of the patterns' rows where there is one, and NaN elsewhere.
     """
     outcomes = np.stack([1 - votes, votes], axis=-1).reshape(len(votes), 2 * len(signs)) * 1.0
-    guess = np.where(votes @ (signs / _echoes(votes, counts)) > 0, 1.0, 0.0)
+    margins = (votes @ (signs / _echoes(votes, counts))).clip(0)
+    guess = np.minimum(2 * margins / margins.max(initial=1), 1)
     for _ in range(_MAX_STEPS):
         labels = np.where(np.isnan(known), guess, known)
         model = _most_likely(outcomes, np.stack([1 - labels, labels]) * counts, signs)
