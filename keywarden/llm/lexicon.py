@@ -97,11 +97,13 @@ def learn_lexicon(examples: DataFrame, max_terms: int = 500) -> dict[str, float]
     unexplained = np.full(len(documents), _TELLING_COUNT)
     for_label, against = (candidates[name].to_numpy() for name in ("positive", "negative"))
 
+    # Of terms that explain about as much, the longest is least likely to match harmless words.
+    preference = 1 + pc.utf8_length(vocabulary).to_numpy() / 200
     lexicon, costs = {}, against * 1.0
     while len(lexicon) < min(max_terms, len(vocabulary)):
         explained = np.minimum(counts, unexplained[rows])
         gains = np.bincount(terms, explained, len(vocabulary)) - costs
-        best = gains.argmax()
+        best = (gains * preference).argmax()
         if gains[best] <= _TELLING_COUNT:
             break
         lexicon[vocabulary[best].as_py()] = for_label[best] / (for_label[best] + against[best] + 1)
