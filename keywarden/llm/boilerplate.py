@@ -64,7 +64,8 @@ def remove_boilerplate(
 
 def line_hash(line: Column) -> Column:
     """The hash under which a line is counted; null for a blank one."""
-    return let(F.btrim(line, F.lit(_WHITE_SPACE)), lambda core: F.when(core != "", F.xxhash64(core)))
+    trimmed = F.btrim(line, F.lit(_WHITE_SPACE))
+    return let(trimmed, lambda core: F.when(core != "", F.xxhash64(core)))
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:

@@ -130,7 +130,7 @@ def _search(spark: SparkSession, index: SimpleNamespace) -> Column:
 
 
 def _index(texts: dict[int, str], error_rate: float) -> SimpleNamespace:
-    """An automaton for all pieces, where each lies in its section, and the sections as bit masks."""
+    """An automaton for all pieces, their places in the sections, and the sections' bit masks."""
     items, sections, masks, uses = [], [], [], defaultdict(list)
     for item_no, text in texts.items():
         budget = int(len(text) * error_rate)

@@ -161,5 +161,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. A fifth of them is held out of training, to check it by."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
-    judged = identify_language(docs.select("doc_id", "text"), learn_languages(docs.where(~held_out)))
+    model = learn_languages(docs.where(~held_out))
+    judged = identify_language(docs.select("doc_id", "text"), model)
     return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

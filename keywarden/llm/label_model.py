@@ -3,7 +3,8 @@
 Given the hidden label, the voters form a tree: each fires with a chance that depends on the label
 and on whether its parent fired. So voters that echo each other aren't counted twice. The tree links
 those that say most about each other given the label (Chow and Liu, 1968). Tree and chances are
-fitted together by expectation maximization, which needs only how often each pattern of votes occurs.
+fitted together by expectation maximization, which needs only how often each pattern of votes
+occurs.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ _MAX_STEPS = 200
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``joint[y, i, a, j, b]``: the chance, given label y, that voter i says a and voter j says b."""
+    """``joint[y, i, a, j, b]``: the chance, given label y, that voters i and j say a and b."""
 
     positive_share: float
     joint: np.ndarray
@@ -32,7 +33,7 @@ class LabelModel:
         return self.joint[:, :, 1, 0].sum(axis=-1)
 
     def accuracies(self, signs: np.ndarray) -> np.ndarray:
-        """How often each voter is right when it fires for label 1 (sign +1) or label 0 (sign -1)."""
+        """How often each voter is right when it fires: for label 1 if its sign is +1, else 0."""
         negative, positive = self.fire_rates * [[1 - self.positive_share], [self.positive_share]]
         return np.where(signs > 0, positive, negative) / (negative + positive)
 
@@ -51,7 +52,8 @@ class LabelModel:
         parent_alone = self.joint[:, self.parents, theirs, self.parents, theirs]
         chances = together / np.where(self.parents == voters, 1, parent_alone)
         negative, positive = np.log(chances).sum(axis=-1)
-        return sigmoid(positive - negative + np.log(self.positive_share / (1 - self.positive_share)))
+        prior_odds = self.positive_share / (1 - self.positive_share)
+        return sigmoid(positive - negative + np.log(prior_odds))
 
 
 def fit_label_model(

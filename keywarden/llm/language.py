@@ -141,7 +141,9 @@ def _verdict(spark: SparkSession, model: LanguageFilters) -> Column:
             has_letter = pc.match_substring_regex(texts[part], r"\pL").to_numpy(False)
             choices[part] = np.where(has_letter, shares.argmax(axis=1), len(chance))
             scores[part] = np.where(has_letter, shares.max(axis=1), 0)
-        return pa.StructArray.from_arrays([pa.array(names).take(choices), scores], ["lang", "score"])
+        return pa.StructArray.from_arrays(
+            [pa.array(names).take(choices), scores], ["lang", "score"]
+        )
 
     # Spark would otherwise judge a text again for each place where the verdict is used.
     return judge.asNondeterministic()(valid_text())

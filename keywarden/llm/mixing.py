@@ -49,8 +49,8 @@ def plan_mix(
 
     Null is a source, and comes last. A source without a positive weight takes nothing. Neither does
     a null or wordless text, whose size is 0. Rows equal in ``doc_id``, source and text are one
-    document; otherwise ``doc_id`` may be null or repeat. Other columns are ignored, and no rows give
-    no rows.
+    document; otherwise ``doc_id`` may be null or repeat. Other columns are ignored, and no rows
+    give no rows.
     """
 
     def plan() -> DataFrame:
@@ -58,7 +58,9 @@ def plan_mix(
         sizes = stage(docs.select(row_key("source").alias("key"), size.alias("size")).distinct())
         sized = sizes.rows.withColumn("source", F.col("key.source"))
         sources = stage(
-            sized.groupBy("source").agg(total("size").alias("source_size"), F.count("*").alias("n")),
+            sized.groupBy("source").agg(
+                total("size").alias("source_size"), F.count("*").alias("n")
+            ),
             words=total("source_size"),
             largest=F.max("n"),
         )
@@ -154,7 +156,7 @@ def _pivot(node: pa.Table) -> pa.Table:
 
 
 def pivot(masses: Sequence[int], rooms: Sequence[int], coins: Sequence[float]) -> list[int]:
-    """Move mass between items until all but one are empty or full, keeping each one's expectation."""
+    """Move mass until all items but one are empty or full, keeping each one's expectation."""
     masses, held = list(masses), 0
     for new in range(1, len(masses)):
         gain = min(rooms[held] - masses[held], masses[new])

@@ -158,7 +158,7 @@ def _not_alone(values: Column, key: Callable[[Column], Column]) -> Column:
 
 
 def sketches(counts: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """``(lang, source, n_docs)`` and a sketch per rule, over the rows that aren't ``base_failed``."""
+    """``(lang, source, n_docs)`` and a sketch per rule, over all rows but ``base_failed`` ones."""
     sketched = (
         F.kll_sketch_agg_double(F.expr(rule.signal).cast("double"), SKETCH_SIZE).alias(rule.name)
         for rule in rules

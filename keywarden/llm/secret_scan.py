@@ -1,12 +1,12 @@
 """Finding credentials in documents, with a random forest to weed out the false alarms.
 
-A loose pattern proposes *candidates*: assigned values, and long tokens that aren't plain words. Most
-are checksums, identifiers and placeholders. A forest learns from reviewed findings to tell them from
-secrets, by a candidate's length, its transitions between characters, how much of it a dictionary
-covers, the path of its document, and the words next to it.
+A loose pattern proposes *candidates*: assigned values, and long tokens that aren't plain words.
+Most are checksums, identifiers and placeholders. A forest learns from reviewed findings to tell
+them from secrets, by a candidate's length, its transitions between characters, how much of it a
+dictionary covers, the path of its document, and the words next to it.
 
-Spark ML trains the forest, which is then kept as a SQL expression. So a scan uses built-in functions
-only, and a model can be stored as text.
+Spark ML trains the forest, which is then kept as a SQL expression. So a scan uses built-in
+functions only, and a model can be stored as text.
 """
 
 from __future__ import annotations

@@ -63,7 +63,9 @@ def bpe_tokenizer(spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN)
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         entries = map(bytes.split, shared.value.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        coder = tiktoken.Encoding(version, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        coder = tiktoken.Encoding(
+            version, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+        )
         for texts in batches:
             encoded = (map(coder.encode_ordinary, _encodable(text.as_py())) for text in texts)
             yield pa.array([sum(map(len, parts)) for parts in encoded], pa.int64())

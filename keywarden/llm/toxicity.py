@@ -69,7 +69,9 @@ VOTERS = (
     Voter("contempt", CONTEMPT),
     Voter("profanity", PROFANITY),
     Voter("courtesy", COURTESY, sign=-1),
-    Voter("name_calling", pattern=r"you(?:'re| are)?(?: such)? (?:an? )?(?:idiot|moron|loser|fool)"),
+    Voter(
+        "name_calling", pattern=r"you(?:'re| are)?(?: such)? (?:an? )?(?:idiot|moron|loser|fool)"
+    ),
     Voter("threat", pattern=r"(?:will|'ll|gonna|going to) (?:kill|hurt|beat|destroy) you"),
     Voter("death_wish", pattern=r"kill yourself|(?:hope|wish) you (?:die|rot)|drop dead"),
     Voter("dismissal", pattern=r"shut up|get lost|go to hell|nobody (?:likes|wants) you"),

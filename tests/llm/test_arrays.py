@@ -29,7 +29,9 @@ def test_sort_order_is_stable_and_lexicographic(rows):
 @given(st.text("ab\0", max_size=80), st.integers(1, 30))
 def test_windows_hash_alike_only_if_equal(text, width):
     hashes = arrays.window_hashes(np.frombuffer(text.encode(), np.uint8), width)
-    assert same_classes(hashes, [text[at : at + width].ljust(width, "\0") for at in range(len(text))])
+    assert same_classes(
+        hashes, [text[at : at + width].ljust(width, "\0") for at in range(len(text))]
+    )
 
 
 def test_windows_of_a_thue_morse_string_do_not_collide():
@@ -57,7 +59,9 @@ def test_records_survive_the_trip_in_messages():
     layout = np.dtype([("wide", "<u8"), ("narrow", "u1")])
     records = messages.records_of(layout, np.arange(5) << 40, np.arange(5))
     sent = [messages.send(9, np.array([1, 1, 4]), records[:3])]
-    sent += [messages.send(2, np.array([1, 1]), records[3:]), messages.send(3, np.arange(0), records[:0])]
+    sent += [
+        messages.send(2, np.array([1, 1]), records[3:]), messages.send(3, np.arange(0), records[:0])
+    ]
     assert pa.concat_tables(sent)["to"].to_pylist() == [1, 4, 1]
     senders, received = messages.receive(pa.concat_tables(sent), layout)
     assert senders.tolist() == [2, 2, 9, 9, 9]

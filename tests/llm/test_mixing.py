@@ -42,7 +42,9 @@ def test_a_deep_tree_stays_on_target_and_ignores_the_layout(spark, monkeypatch,
     draw = random.Random(0)
     sizes = {"hot": draw.choices(range(20), k=3000), "cold": [7] * 900, "unweighted": [5]}
     docs = corpus(spark, sized(sizes))
-    weights = frame(spark, "source string, weight double", [("hot", 0.8), ("cold", 0.2), ("x", 1.0)])
+    weights = frame(
+        spark, "source string, weight double", [("hot", 0.8), ("cold", 0.2), ("x", 1.0)]
+    )
     plan = mixing.plan_mix(docs, weights).collect()
     assert_near_targets(plan)
     assert [row.taken for row in plan if row.source == "unweighted"] == [0]

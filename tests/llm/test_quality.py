@@ -30,7 +30,9 @@ def counts_of(text: str | None) -> tuple:
 
 
 def test_counts_of_edges_and_odd_rows(spark):
-    texts = ["a a a", "a a a a", "a b c x a b c", "A b c a b c", "x\nx\n \n \nx\r\nx", "<#> $5 & 7%"]
+    texts = [
+        "a a a", "a a a a", "a b c x a b c", "A b c a b c", "x\nx\n \n \nx\r\nx", "<#> $5 & 7%"
+    ]
     texts += [prose(1, 49), prose(1, 50), prose(2, 400, "ab"), prose(3, 200_000)]
     texts += [f"{prose(4, 20)} {prose(5, between)} {prose(4, 20)}" for between in (39, 40)]
     rows = [*numbered(texts), *ODD_ROWS]
@@ -79,7 +81,9 @@ def test_texts_are_split_once_without_python(spark, sample_dir):
 def test_job_on_the_sample(spark, sample_dir):
     verdicts = jobs.quality_verdicts(spark, sample_dir)
     assert_matches_sql(verdicts.select("doc_id", *COUNTS), sample_dir, jobs.QUALITY_COUNTS_SQL)
-    labelled = verdicts.where("NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labelled = verdicts.where("NOT base_failed").join(
+        read_table(spark, sample_dir, "labels"), "doc_id"
+    )
     outcomes = bag(labelled.select("quality", "kept"))
     assert outcomes[1, False] <= 0.02 * outcomes[1, True]
     assert outcomes[0, False] > outcomes[0, True]

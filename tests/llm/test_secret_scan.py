@@ -1,4 +1,4 @@
-"""The forest keeps secrets and drops false alarms. Every credential here is made up for the test."""
+"""The forest keeps secrets and drops false alarms. All credentials are made up for the test."""
 
 from __future__ import annotations
 
@@ -45,7 +45,9 @@ def findings(seed: int, count: int) -> list[tuple]:
 @pytest.fixture(scope="module")
 def model(spark):
     unusable = [(None, "a", "b", "c", True), ("abc", None, None, None, None)]
-    return secret_scan.train_secret_model(frame(spark, FINDINGS, findings(1, 1500) + unusable), DICTIONARY)
+    return secret_scan.train_secret_model(
+        frame(spark, FINDINGS, findings(1, 1500) + unusable), DICTIONARY
+    )
 
 
 def test_held_out_findings(spark, model):

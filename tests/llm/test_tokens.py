@@ -38,7 +38,9 @@ def test_inserts_deletes_and_revisions_apply_once(spark, store, counted):
     moved = (-908, "now in two more words", "fr", "web")
     assert ledger.commit("load", inserted=counted(ODD_ROWS))
     assert bag(ledger.totals()) == recount(ODD_ROWS)
-    changes = {"deleted": counted(ODD_ROWS[:4]), "revised": (counted(ODD_ROWS[-1:]), counted([moved]))}
+    changes = {
+        "deleted": counted(ODD_ROWS[:4]), "revised": (counted(ODD_ROWS[-1:]), counted([moved]))
+    }
     assert ledger.commit("edit", **changes)
 
     reopened = TokenLedger(ResultStore(spark, store.path))
