@@ -28,6 +28,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MAX_PILE_PARTS = 16
 
 _scope: ContextVar[list[FreshFolder]] = ContextVar("scratch_scope")
+_local_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,8 +39,12 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="keywarden-"))
-    return context.getCheckpointDir()
+    if context.applicationId not in _local_folders:
+        folder = FreshFolder(spark, f"file:{tempfile.gettempdir()}", "keywarden")
+        folder.create()
+        folder.remove_on_exit()
+        _local_folders.setdefault(context.applicationId, folder.path)
+    return _local_folders[context.applicationId]
 
 
 def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
@@ -86,7 +91,8 @@ def stage(rows: DataFrame, *partition_by: str, **measures: Column) -> Staged:
 class Pile:
     """What the passes of a loop have found so far: the ``kept`` rows of several staged tables.
 
-    They are read in a single scan, so the loop's plan doesn't grow from pass to pass.
+    They are read in a single scan, so the loop's plan doesn't grow from pass to pass. Adding a part
+    may merge and free the earlier ones.
     """
 
     def __init__(self, first: Staged, kept: Column | str = "true") -> None:
@@ -95,7 +101,9 @@ class Pile:
 
     def add(self, part: Staged) -> None:
         if len(self._parts) >= _MAX_PILE_PARTS:
-            self._parts = [stage(self.rows)]
+            merged, self._parts = self._parts, [stage(self.rows)]
+            for each in merged:
+                each.discard()
         self._parts.append(part)
         reader = self.rows.sparkSession.read.schema(self.rows.schema)
         self.rows = reader.parquet(*(each.folder.path for each in self._parts)).where(self._kept)

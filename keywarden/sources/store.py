@@ -6,8 +6,8 @@ Instead each run writes a new version folder and, last of all, one small manifes
     <path>/versions/0000000003-<id>/   one folder of plain Parquet per table
     <path>/published/0000000003        each table's folder and schema, and the run's notes
 
-Readers see only versions that have a manifest. Nothing is overwritten or deleted. A store expects
-one writer at a time.
+Readers see only versions that have a manifest. Nothing that was published is overwritten or
+deleted. A store expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from keywarden.functions.columns import columns
 from keywarden.session import concurrently
-from keywarden.sources.filesystem import Folder
+from keywarden.sources.filesystem import Folder, FreshFolder
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +33,11 @@ log = logging.getLogger(__name__)
 MAX_PARTS = 32
 
 _COMPACTED = "compacted"
+_SLICE = "stored_slice"
 
-# What a manifest says of one table: its ``folder`` inside the store, and its ``schema``.
-_Entry = dict[str, Any]
+# What a manifest says of one table: its ``folder`` inside the store and its ``schema``. If it is
+# written in ``slices``, these map each slice's name to whether it has any rows.
+Part = dict[str, Any]
 
 
 class Draft:
@@ -49,7 +51,7 @@ class Draft:
         self.spark = spark
         self.store_path = store_path
         self.folder = folder
-        self.tables: dict[str, _Entry] = {}
+        self.tables: dict[str, Part] = {}
         self.notes: dict[str, Any] = {}
 
     def create(self, name: str, schema: StructType) -> None:
@@ -67,24 +69,40 @@ class Draft:
         """Add several tables that don't depend on each other."""
         concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
 
-    def route(self, rows: DataFrame, to: Column, tables: Mapping[str, Sequence[str]]) -> None:
+    def route(
+        self,
+        rows: DataFrame,
+        to: Column,
+        tables: Mapping[str, Sequence[str]],
+        slice_of: Column | None = None,
+        slices: Sequence[str] = (),
+    ) -> None:
         """In one pass, send each row to the table that ``to`` names for it.
 
-        ``tables`` gives the columns of every possible destination.
+        ``tables`` gives the columns of every possible destination. With ``slice_of``, each row
+        belongs to one of ``slices``, whose names are letters, digits and hyphens. In a table's
+        history, a slice takes the place of any earlier one of that name, even if it is now empty.
         """
         folder = f"{self.folder}/routed-{uuid4().hex[:12]}"
-        routed = rows.select(*columns(chain(*tables.values())), to.alias("stored_table"))
-        routed.write.partitionBy("stored_table").parquet(f"{self.store_path}/{folder}")
+        places = {"stored_table": to} | ({} if slice_of is None else {_SLICE: slice_of})
+        placed = (place.alias(name) for name, place in places.items())
+        routed = rows.select(*columns(chain(*tables.values())), *placed)
+        routed.write.partitionBy(*places).parquet(f"{self.store_path}/{folder}")
         for name, kept in tables.items():
             schema = StructType([rows.schema[field] for field in kept])
-            self._add_maybe_empty(name, f"{folder}/stored_table={name}", schema)
+            written = self._add_maybe_empty(name, f"{folder}/stored_table={name}", schema)
+            if slice_of is not None:
+                filled = {each.removeprefix(f"{_SLICE}="): True for each in written.names()}
+                self.tables[name]["slices"] = dict.fromkeys(slices, False) | filled
 
     def read(self, name: str) -> DataFrame:
         return _read(self.spark, self.store_path, [self.tables[name]])
 
-    def _add_maybe_empty(self, name: str, folder: str, schema: StructType) -> None:
-        Folder(self.spark, f"{self.store_path}/{folder}").create()
+    def _add_maybe_empty(self, name: str, folder: str, schema: StructType) -> Folder:
+        written = Folder(self.spark, f"{self.store_path}/{folder}")
+        written.create()
         self.tables[name] = {"folder": folder, "schema": schema.jsonValue()}
+        return written
 
 
 class ResultStore:
@@ -120,10 +138,15 @@ class ResultStore:
     def draft(self) -> Iterator[Draft]:
         """Write the next version. It is published only if the block ends without an error."""
         label = _label(self.version_count())
-        draft = Draft(self.spark, self.path, f"versions/{label}-{uuid4().hex[:12]}")
-        yield draft
-        if label in self._published:
-            raise RuntimeError(f"another writer published to {self.path} in the meantime")
+        folder = FreshFolder(self.spark, f"{self.path}/versions", label)
+        draft = Draft(self.spark, self.path, folder.path.removeprefix(f"{self.path}/"))
+        try:
+            yield draft
+            if label in self._published:
+                raise RuntimeError(f"another writer published to {self.path} in the meantime")
+        except Exception:
+            folder.remove()
+            raise
         manifest = {"tables": draft.tables, "notes": draft.notes}
         self._published.write_text(label, json.dumps(manifest))
         log.info("Published version %s of %s: %s", label, self.path, ", ".join(draft.tables))
@@ -137,11 +160,21 @@ class ResultStore:
         """The table as it was published last, or ``back`` times before that."""
         return _read(self.spark, self.path, [self._entry(name, back)])
 
+    def latest_slice(self, name: str, slice_name: str) -> DataFrame:
+        """One slice of the table as it was published last; no rows if it had none of that name."""
+        entry = self._entry(name)
+        filled = entry.get("slices", {}).get(slice_name, False)
+        return self.read([entry | {"slices": {slice_name: filled}}])
+
     def history(self, name: str) -> DataFrame:
         """The rows that all versions together wrote to the table."""
         newest, earlier = self._entry(name), islice(self._entries(name), 1, None)
         return _read(self.spark, self.path, [newest, *earlier])
 
+    def read(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows of parts that a job took from ``Draft.tables`` and kept in its notes."""
+        return _read(self.spark, self.path, parts)
+
     def compact(self, name: str, merge: Callable[[DataFrame], DataFrame]) -> None:
         """If a table's history has many parts, let ``merge`` of it stand in for all of them."""
         if len(list(self._entries(name))) >= MAX_PARTS:
@@ -163,7 +196,7 @@ class ResultStore:
                 self._manifests[number] = json.loads(self._published.read_text(_label(number)))
             yield self._manifests[number]
 
-    def _entries(self, name: str) -> Iterator[_Entry]:
+    def _entries(self, name: str) -> Iterator[Part]:
         """A table's parts, newest first, back to where it was last compacted."""
         for manifest in self._newest_first():
             if name in manifest["tables"]:
@@ -171,7 +204,7 @@ class ResultStore:
             if manifest["notes"].get(_COMPACTED) == name:
                 return
 
-    def _entry(self, name: str, back: int = 0) -> _Entry:
+    def _entry(self, name: str, back: int = 0) -> Part:
         for entry in islice(self._entries(name), back, None):
             return entry
         raise KeyError(f"{self.path} has no such version of table {name!r}")
@@ -181,6 +214,14 @@ def _label(version: int) -> str:
     return f"{version:010d}"
 
 
-def _read(spark: SparkSession, store_path: str, entries: Sequence[_Entry]) -> DataFrame:
+def _read(spark: SparkSession, store_path: str, entries: Sequence[Part]) -> DataFrame:
+    folders, seen = [], set()
+    for entry in entries:
+        if "slices" not in entry:
+            folders.append(entry["folder"])
+            continue
+        current = (name for name, filled in entry["slices"].items() if filled and name not in seen)
+        folders += [f"{entry['folder']}/{_SLICE}={name}" for name in current]
+        seen.update(entry["slices"])
     reader = spark.read.schema(StructType.fromJson(entries[0]["schema"]))
-    return reader.parquet(*(f"{store_path}/{entry['folder']}" for entry in entries))
+    return reader.parquet(*(f"{store_path}/{folder}" for folder in folders))
