@@ -77,18 +77,22 @@ class ParentLookup:
 
     A small parent is broadcast. Of a larger one, the values that fail in this child may still be
     few enough, so they are found first and broadcast in its place. Only a child too large for that
-    is shuffled to the parent's keys.
+    is shuffled to the parent's keys. For a ``wide`` child it pays to find them in any case.
     """
 
-    def __init__(self, child: DataFrame, reference: Reference) -> None:
+    def __init__(self, child: DataFrame, reference: Reference, wide: bool = False) -> None:
         self._value = reference.value_in(child).alias("_value")
         self._values = child.select(self._value)
         self._listed, self._unlisted_parent_rows = reference.parent_keys, 0
-        if not fits_broadcast(self._listed) and fits_broadcast(self._values, FAILING_SHARE):
+        if self.shuffles and (wide or fits_broadcast(self._values, FAILING_SHARE)):
             counts = reference.matched(reference.child_keys(child)).select("value", "parent_rows")
             self._listed = stage(counts.where(F.col("parent_rows") != 1)).rows
             self._unlisted_parent_rows = 1
 
+    @property
+    def shuffles(self) -> bool:
+        return not fits_broadcast(self._listed)
+
     def add_count(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of matching parent rows, as column ``name``, to rows of the child."""
         keyed, listed = rows.withColumn("_value", self._value), self._listed.toDF("_value", name)

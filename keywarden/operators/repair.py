@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keywarden.functions.columns import any_null, column, columns, names_where, union_all
+from keywarden.functions.columns import any_null, any_of, column, columns, names_where, union_all
 from keywarden.operators.census import key_census
 from keywarden.operators.entity import pk_violation_rows, with_copies
-from keywarden.operators.referential import Reference, broken_references, with_parent_rows
+from keywarden.operators.referential import (
+    ParentLookup,
+    Reference,
+    broken_references,
+    with_parent_rows,
+)
 from keywarden.operators.skew import spread_join
+from keywarden.session import concurrently
 from keywarden.sources.scratch import stage
 
 
@@ -41,10 +48,23 @@ def with_reasons(
 def with_failed_columns(rows: DataFrame, references: Sequence[Reference]) -> DataFrame:
     """Add ``failed_columns``: the row's failing foreign keys, joined with commas, or '' if none.
 
-    Whole rows pass from parent to parent, so none needs an id. That suits a stream's batches.
+    No row needs an id, which suits a stream's batches. The failing values are found from the key
+    columns alone, and broadcast if they are few. Else they meet the rows in one join for all
+    foreign keys together, so whole rows are shuffled once at most.
     """
-    judged, matches = with_parent_rows(rows, references, rows.columns)
-    fails = {ref.column: parent_rows != 1 for ref, parent_rows in zip(references, matches)}
+    lookups = concurrently(rows.sparkSession, partial(ParentLookup, rows, wide=True), references)
+    counts = {f"_parent_rows_{place}": lookup for place, lookup in enumerate(lookups)}
+    moved = list(dict.fromkeys(r.column for r, each in zip(references, lookups) if each.shuffles))
+    judged, values = rows, rows.select(*columns(moved)).distinct()
+    for name, lookup in counts.items():
+        if lookup.shuffles:
+            values = lookup.add_count(values, name)
+        else:
+            judged = lookup.add_count(judged, name)
+    if moved:
+        failing = values.where(any_of(F.col(name) != 1 for name in values.columns[len(moved) :]))
+        judged = spread_join(judged, stage(failing).rows, moved, null_safe=True, like=rows)
+    fails = {reference.column: F.col(name) != 1 for reference, name in zip(references, counts)}
     return judged.select(*columns(rows.columns), names_where(fails).alias("failed_columns"))
 
 

@@ -8,7 +8,8 @@ usual case here. So hot values are found first and their rows are spread over se
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,32 +22,36 @@ from keywarden.sources.scratch import stage
 HOT_KEY_ROWS_SETTING = "spark.keywarden.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
-# A value outside the top thousand holds under 0.1% of the rows; Spark splits what skew remains.
-MAX_HOT_KEYS = 1000
-
 _SAMPLED_ROWS_PER_HOT_KEY = 40
+
+# A hot value is split into this many parts per task that it should fill.
 _SALTS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a key's most frequent values, and into how many parts to split each."""
+    """The hashes of a key's hot values, by the number of parts to split them into."""
 
-    hashes: tuple[int, ...]
-    salts: int
+    hashes: Mapping[int, Sequence[int]]
 
-    def holds(self, key: Sequence[Column]) -> Column:
-        return F.xxhash64(*key).isin(*self.hashes)
+    def salts(self, key: Sequence[Column]) -> Column:
+        """The number of parts for a value; 1 if it isn't hot."""
+        hashed = F.xxhash64(*key)
+        classes = (F.when(hashed.isin(*own), count) for count, own in self.hashes.items())
+        return F.coalesce(*classes, F.lit(1))
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
     """Find the values of ``key`` that are too frequent for one task, null included.
 
     This runs one small job over a sample of the key columns. The answer decides only where rows
-    are joined, never what they are joined to.
+    are joined, never what they are joined to. The n-th most frequent value holds at most one n-th
+    of the rows. So beyond eight values per shuffle partition, none fills an eighth of an average
+    task, and none needs splitting.
     """
     settings = rows.sparkSession.conf
     hot_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     hottest = (
         rows.select(*columns(key))
@@ -55,21 +60,24 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
         .agg((F.count("*") / fraction).alias("rows"))
         .where(F.col("rows") >= hot_rows)
         .orderBy(F.desc("rows"))
-        .take(MAX_HOT_KEYS)
+        .take(_SALTS_PER_TASK * partitions)
     )
-    if not hottest:
-        return None
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    tasks = min(math.ceil(hottest[0].rows / hot_rows), partitions)
-    return HotKeys(tuple(value.hash for value in hottest), tasks * _SALTS_PER_TASK)
+    hashes = defaultdict(list)
+    for value in hottest:
+        tasks = min(2 ** math.ceil(math.log2(value.rows / hot_rows)), partitions)
+        hashes[tasks * _SALTS_PER_TASK].append(value.hash)
+    return HotKeys(hashes) if hashes else None
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """How large Spark takes the rows to be, without computing them."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(rows: DataFrame, share: float = 1.0) -> bool:
     """Whether a ``share`` of the rows is, by Spark's estimate, within the broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit < 0:
-        return False
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit / share
+    return limit >= 0 and estimated_bytes(rows) <= limit / share
 
 
 def sized(rows: DataFrame) -> DataFrame:
@@ -113,11 +121,11 @@ def spread_join(
         other = F.broadcast(other)
     elif hot := find_hot_keys(rows if like is None else like, on):
         content = columns(field.name for field in rows.schema if has_equality(field.dataType))
-        drawn = F.pmod(F.xxhash64(F.spark_partition_id(), *content), hot.salts)
-        salt = F.when(hot.holds(columns(on)), drawn).otherwise(0)
+        salts, drawn = hot.salts(columns(on)), F.xxhash64(F.spark_partition_id(), *content)
+        salt = F.when(salts > 1, F.pmod(drawn, salts)).otherwise(0)
         # Equal numbers of different widths hash differently.
         partner_key = [F.col(partners[name]).try_cast(rows.schema[name].dataType) for name in on]
-        last_salt = F.when(hot.holds(partner_key), hot.salts - 1).otherwise(0)
+        last_salt = hot.salts(partner_key) - 1
         rows = rows.withColumn("_salt", salt.cast("int"))
         other = other.withColumn("_partner_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         matches.append(F.col("_salt") == F.col("_partner_salt"))
