@@ -123,7 +123,8 @@ VALIDATE_FK_TARGETS_SQL = f"""
 def suggest_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each declared key column that no longer exists, suggest the name it has now."""
     (catalog,) = read(spark, data_dir, "estate_columns")
-    return estate.renamed_columns(stage(resolve_keys(spark, data_dir)).rows, catalog)
+    mentioned = declarations.mentioned_columns(estate_lines(spark, data_dir))
+    return estate.renamed_columns(stage(resolve_keys(spark, data_dir)).rows, mentioned, catalog)
 
 
 SUGGEST_RENAMED_COLUMNS_SQL = f"""
@@ -132,7 +133,10 @@ SUGGEST_RENAMED_COLUMNS_SQL = f"""
         SELECT DISTINCT db_name, table_name, column_name FROM ({RESOLVE_KEYS_SQL})
         WHERE status = 'missing_column'
     ),
-    undeclared AS (FROM listed ANTI JOIN keys USING (db_name, table_name, column_name))
+    mentioned AS (
+        SELECT db_name, lower(table_name) AS table_name, lower(token) AS column_name FROM tokens
+    ),
+    undeclared AS (FROM listed ANTI JOIN mentioned USING (db_name, table_name, column_name))
     SELECT m.*, count(u.column_name) AS candidates, min(u.column_name) AS suggestion
     FROM missing m LEFT JOIN undeclared u ON u.db_name = m.db_name AND u.table_name = m.table_name
         AND regexp_full_match(u.column_name, format('[^_]*_{{0}}|{{0}}_[^_]*', m.column_name))

@@ -42,6 +42,12 @@ def _table_of(line: Column) -> Column:
     return F.btrim(F.substring_index(line, "(", 1), F.lit(" \t\r"))
 
 
+def _entries_of(line: Column) -> Column:
+    """A well-formed line's entries, without spaces and closing brackets: "a(pk(fk:t.k" or "b"."""
+    entries = F.regexp_replace(F.substr(line, F.instr(line, "(") + 1), r"[ \t\r)]+", "")
+    return F.split(entries, ",")
+
+
 def _tags_of(line: Column) -> Column:
     """The ``(column_name, tag)`` pairs of a well-formed line, left to right."""
 
@@ -50,9 +56,7 @@ def _tags_of(line: Column) -> Column:
         tags = F.filter(F.split(entry, r"\("), lambda _, place: place > 0)
         return F.transform(tags, lambda tag: F.struct(name.alias("column_name"), tag.alias("tag")))
 
-    # Without spaces and closing brackets, the entries read like "a(pk(fk:t.k,b".
-    entries = F.regexp_replace(F.substr(line, F.instr(line, "(") + 1), r"[ \t\r)]+", "")
-    return F.flatten(F.transform(F.split(entries, ","), tags_of_entry))
+    return F.flatten(F.transform(_entries_of(line), tags_of_entry))
 
 
 def parse_declarations(lines: DataFrame) -> DataFrame:
@@ -80,6 +84,15 @@ def parse_declarations(lines: DataFrame) -> DataFrame:
     )
 
 
+def mentioned_columns(lines: DataFrame) -> DataFrame:
+    """``table_name`` and ``column_name`` of every entry on the well-formed lines, tagged or not."""
+    line = F.col("line_text")
+    parts = F.struct(_table_of(line).alias("table_name"), _entries_of(line).alias("_entries"))
+    parsed = lines.select("*", F.inline(F.when(is_well_formed(line), F.array(parts))))
+    names = F.transform("_entries", lambda entry: F.substring_index(entry, "(", 1))
+    return parsed.withColumn("column_name", F.explode(names)).drop("line_text", "_entries")
+
+
 def load_declarations(spark: SparkSession, path: str) -> DataFrame:
     """Parse a declaration file, or a folder of them, keeping ``file_name`` and ``line_id``."""
     return parse_declarations(read_lines(spark, path))

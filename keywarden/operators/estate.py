@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from keywarden.functions.columns import union_all
 from keywarden.functions.types import same_sql_family
 from keywarden.model import Tables
+from keywarden.operators.graph import longest_walks, shortest_paths
 from keywarden.operators.skew import sized, spread_join
-from keywarden.operators.small_graphs import longest_walks, shortest_paths
 from keywarden.sources.scratch import stage
 
 DATABASE = ("db_name",)
@@ -116,19 +116,20 @@ def validate_fk_targets(resolved: DataFrame, by: Sequence[str] = DATABASE) -> Da
 
 
 def renamed_columns(
-    resolved: DataFrame, catalog: DataFrame, by: Sequence[str] = DATABASE
+    resolved: DataFrame, mentioned: DataFrame, catalog: DataFrame, by: Sequence[str] = DATABASE
 ) -> DataFrame:
     """For each column that :func:`resolve_keys` misses, what it was probably renamed to.
 
     Its ``candidates`` are the table's undeclared columns whose name is the same but for one word
     added in front or behind, as in ``new_plan_id`` or ``plan_id_v2``. The lowest is the
-    ``suggestion``.
+    ``suggestion``. ``mentioned`` has every column that the declarations list, tagged or not. Such
+    a column stood beside the missing one, so it cannot be its new name.
     """
     table, named, name = [*by, "table_name"], [*by, *_COLUMN], F.col("column_name")
     missing = resolved.where(F.col("status") == "missing_column").select(*named).distinct()
     affected = sized(missing.select(*table).distinct())
     listed = listed_columns(spread_join(_lowered(catalog), affected, table, "semi"), by)
-    undeclared = listed.join(resolved.select(*named).distinct(), named, "anti")
+    undeclared = listed.join(_lowered(mentioned).select(*named).distinct(), named, "anti")
     shortened = [F.regexp_extract(name, kept, 1) for kept in ("(?s)_(.*)", "(?s)(.*)_")]
     candidates = (
         undeclared.withColumn("_shorter", F.explode(F.array_distinct(F.array(*shortened))))
@@ -200,7 +201,7 @@ def _reference_graph(declarations: DataFrame, by: Sequence[str]) -> tuple[DataFr
     edges = references.select(*table, "parent_table").distinct()
     edges = spread_join(edges, tables, table, "inner", like=references)
     edges = spread_join(edges, parents, [*by, "parent_table"], "inner", like=references)
-    return tables, stage(edges.select(*by, "node", "next")).rows
+    return tables, stage(edges.select("node", "next")).rows
 
 
 def table_load_order(declarations: DataFrame, by: Sequence[str] = DATABASE) -> DataFrame:
@@ -212,7 +213,7 @@ def table_load_order(declarations: DataFrame, by: Sequence[str] = DATABASE) -> D
     tables, edges = _reference_graph(declarations, by)
     edges = edges.where(F.col("node") != F.col("next"))
     facts = (
-        union_all([edges, longest_walks(edges, by)])
+        union_all([edges, longest_walks(edges)])
         .groupBy("node")
         .agg(F.count("next").alias("parents"), F.max("steps").alias("steps"))
     )
@@ -228,7 +229,7 @@ def table_load_order(declarations: DataFrame, by: Sequence[str] = DATABASE) -> D
 def table_dependents(declarations: DataFrame, by: Sequence[str] = DATABASE) -> DataFrame:
     """Each table with every ``dependent_table`` whose references lead to it, in how many hops."""
     tables, edges = _reference_graph(declarations, by)
-    paths = stage(shortest_paths(edges, by)).rows
+    paths = shortest_paths(edges)
     dependents = tables.select("node", F.col("table_name").alias("dependent_table"))
     named = spread_join(paths, dependents, ["node"])
     named = spread_join(named, tables.withColumnRenamed("node", "next"), ["next"], like=paths)

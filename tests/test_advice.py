@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keywarden import Reference
-from keywarden.operators.declarations import parse_declarations
+from keywarden.operators.declarations import mentioned_columns, parse_declarations
 from keywarden.operators.entity import numbering_gaps
 from keywarden.operators.estate import renamed_columns, resolve_keys
 from keywarden.operators.hierarchy import duplicate_clusters, surviving_keys
@@ -64,11 +64,11 @@ def test_children_move_to_the_lowest_unique_key_of_their_entity(spark, store):
 
 
 def test_a_missing_column_is_matched_to_undeclared_ones_with_one_more_word(spark):
-    declared = "t (ID(pk), plan_id(fk:p.id), old_id(fk:p.id), x(pk))"
+    declared = "t (ID(pk), plan_id(fk:p.id), old_id(fk:p.id), x(pk), Tax_Id)"
     lines = frame(spark, "line_text string", [declared])
-    names = ["old_id", "New_Plan_Id", "plan_id_v2", "a_b_plan_id", "id_id"]
+    names = ["old_id", "New_Plan_Id", "plan_id_v2", "a_b_plan_id", "id_id", "tax_id"]
     catalog = frame(spark, "table_name string, column_name string", [("T", n) for n in names])
     resolved = resolve_keys(parse_declarations(lines), catalog, by=())
-    assert bag(renamed_columns(resolved, catalog, by=())) == bag(
+    assert bag(renamed_columns(resolved, mentioned_columns(lines), catalog, by=())) == bag(
         [("t", "id", 1, "id_id"), ("t", "plan_id", 2, "new_plan_id"), ("t", "x", 0, None)]
     )

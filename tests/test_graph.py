@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from keywarden.operators import graph, small_graphs
+from keywarden.operators import graph
 from keywarden.operators.estate import table_dependents
 from tests.helpers import bag, frame
 
@@ -60,11 +60,6 @@ def any_budget(request, monkeypatch):
         monkeypatch.setattr(graph, "PASS_GROWTH", 1)
 
 
-@pytest.fixture(params=[0, 100, 1000], ids=["all large", "one large", "all small"])
-def any_graph_size(request, monkeypatch):
-    monkeypatch.setattr(small_graphs, "MAX_SMALL_GRAPH_EDGES", request.param)
-
-
 def longest_steps(edges):
     following, steps = dict(successors(edges)), {}
     for _ in following:
@@ -128,15 +123,12 @@ def test_shortest_paths(spark):
     assert bag(graph.shortest_paths(as_frame(spark, edges))) == bag(expected)
 
 
-@pytest.mark.usefixtures("any_graph_size")
-def test_longest_walks_in_graphs_of_any_size(spark):
+def test_longest_walks_in_several_graphs_at_once(spark):
     graphs = {1: set(tangled_edges(1)), 2: {(a + 1000, b + 1000) for a, b in tangled_edges(2)[:70]}}
-    rows = [(name, *edge) for name, edges in graphs.items() for edge in edges]
-    found = small_graphs.longest_walks(frame(spark, "g int, node long, next long", rows), ["g"])
+    found = graph.longest_walks(as_frame(spark, graphs[1] | graphs[2]))
     assert bag(found) == bag(longest_steps(graphs[1] | graphs[2]).items())
 
 
-@pytest.mark.usefixtures("any_graph_size")
 def test_shortest_paths_stay_within_their_own_database(spark):
     graphs = {"a": tangled_edges(1), "b": tangled_edges(1)[::2]}
     rows = [(db, str(a), "fk", str(b)) for db, edges in graphs.items() for a, b in edges]
