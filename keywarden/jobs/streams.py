@@ -1,7 +1,8 @@
 """The streaming checks, backfilled from the stored tables.
 
-Each job works off its table in several batches and can be run again on the same ``output_dir``. To
-run a check on live data, pass your own stream to the function in :mod:`keywarden.streaming`.
+Each job works off its table in several batches. Run again on the same ``output_dir``, it takes the
+files that were added since. To run a check on live data, pass your own stream to the function in
+:mod:`keywarden.streaming`.
 """
 
 from __future__ import annotations
@@ -130,16 +131,17 @@ def stream_enforce_unique_key(
 def stream_wait_for_parent(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """With parcels and shipments both streaming, alert when a shipment is over a day late."""
-    parcels, shipments = read(spark, data_dir, "parcels", "shipments")
-    store = output_store(spark, output_dir)
+    """With parcels and shipments both streaming, alert when a shipment is over a day late.
+
+    The streams end with the tables. So a later run refuses files that were added since.
+    """
+    database, store = ParquetDatabase(spark, data_dir), output_store(spark, output_dir)
 
     def start(parcel_stream: DataFrame, shipment_stream: DataFrame) -> StreamingQuery:
         shipment = Reference("shipment_no", shipment_stream, "shipment_no")
         return parents.await_parents(parcel_stream, shipment, "loaded_at", GRACE_PERIOD, store)
 
-    arrivals = [rows.select("row_id", "shipment_no", "loaded_at") for rows in (parcels, shipments)]
-    replay(arrivals, "loaded_at", start, store)
+    replay(database, ["parcels", "shipments"], "loaded_at", start, store, ["row_id", "shipment_no"])
     return parents.settle_waiting(store)
 
 
@@ -164,7 +166,7 @@ def stream_parent_changes(
         return parents.track_parent_changes(stream, ACCOUNT_CHANGES, shipments, account, store)
 
     backfill(database, "account_changes", "changed_at", start, store)
-    return store.latest(parents.VIOLATIONS)
+    return parents.open_violations(store)
 
 
 STREAM_PARENT_CHANGES_SQL = f"""

@@ -6,7 +6,7 @@ and in :mod:`keywarden.sources.jdbc`, which open a table only when it is asked f
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,23 @@ class ParquetDatabase(Mapping[str, DataFrame]):
     def location(self, name: str) -> str:
         return f"{self.path}/{self._entries[name]}"
 
+    def files(self, name: str) -> dict[str, int]:
+        """The sizes of a table's files, by their paths inside the database's folder."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listed = reader.load(self.location(name)).select("path", "length").collect()
+        root = f"{Folder(self.spark, self.path).uri}/"
+        return {path.removeprefix(root): size for path, size in listed}
+
+    def read_files(self, name: str, files: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's :meth:`files`."""
+        whole = self[name]
+        if list(files) == [self._entries[name]]:
+            return whole
+        if not files:
+            return whole.limit(0)
+        reader = self.spark.read.schema(whole.schema).option("basePath", self.location(name))
+        return reader.parquet(*(f"{self.path}/{each}" for each in files))
+
 
 class CatalogDatabase(Mapping[str, DataFrame]):
     """One database (namespace) of the session's catalog, named as in SQL."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,9 @@ from keywarden.functions.columns import column, total, union_all
 from keywarden.operators.census import key_census
 from keywarden.operators.changes import IS_DELETED, LAST_CHANGE, ChangeLog
 from keywarden.operators.referential import Reference, match_status
-from keywarden.operators.skew import sized, spread_join
+from keywarden.operators.skew import spread_join
+from keywarden.sources.keyed_state import KeyedState
+from keywarden.sources.scratch import stage
 from keywarden.sources.store import Draft, ResultStore
 from keywarden.streaming.runner import start_job, start_keyed_job
 
@@ -83,27 +86,34 @@ def track_parent_changes(
     store: ResultStore,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep 'violations' current while ``changes`` alter the parent and the child stays as it is.
+    """Keep :func:`open_violations` current while ``changes`` alter the parent, but not the child.
 
-    It lists each non-null value of the child that matches no parent row or several. The job keeps
-    two tables that it only appends to: the key that each parent row has had, and a ledger of what
-    each batch added to or took from a value's count. A batch re-judges only the values it touched.
+    The job only ever appends to its state: the key that each parent row has had, and a ledger of
+    what each batch added to or took from a value's count. A batch looks up, re-judges and upserts
+    just the values it touched, so what it shuffles and writes doesn't grow with the state.
     """
     row_id, target = column(log.row_id), column(reference.parent_column)
+    keys = {_PARENT_VERSIONS: [log.row_id], _KEY_LEDGER: ["value"]}
+
+    def state(name: str, draft: Draft, merge: Callable[[DataFrame], DataFrame]) -> KeyedState:
+        stored = KeyedState(store, keys[name], next(store.notes(name), ()))
+        return stored.compacted(draft, f"{name}_merged", merge)
+
+    def append(name: str, before: KeyedState, draft: Draft, rows: DataFrame) -> DataFrame:
+        part = before.write_part(draft, name, rows)
+        draft.notes[name] = [*before.parts, part]
+        return before.read_part(part)
 
     def apply(batch: DataFrame, draft: Draft) -> None:
+        versions = state(_PARENT_VERSIONS, draft, lambda rows: _current(rows, log.row_id))
+        ledger = state(_KEY_LEDGER, draft, _balances)
         new_value = F.when(~F.col(IS_DELETED), target).alias("value")
-        newest = sized(log.latest(batch).select(row_id, new_value, LAST_CHANGE))
-        effective = _effective(newest, store.history(_PARENT_VERSIONS), log.row_id)
-        ledger = draft.write(_KEY_LEDGER, _ledger_entries(draft.write(_PARENT_VERSIONS, effective)))
-        rejudged = ledger.unionByName(store.history(_KEY_LEDGER).join(ledger, "value", "semi"))
-        moved = ledger.select(F.col("value").alias(reference.column))
-        untouched = store.latest(VIOLATIONS).join(moved, reference.column, "anti")
-        draft.write(VIOLATIONS, untouched.unionByName(_violations(rejudged, reference.column)))
-
-    def compact() -> None:
-        store.compact(_PARENT_VERSIONS, lambda versions: _current(versions, log.row_id))
-        store.compact(_KEY_LEDGER, _balances)
+        newest = stage(log.latest(batch).select(row_id, new_value, LAST_CHANGE)).rows
+        effective = stage(_effective(newest, versions.matching(newest), log.row_id)).rows
+        append(_PARENT_VERSIONS, versions, draft, effective.drop("old_value"))
+        entries = append(_KEY_LEDGER, ledger, draft, _ledger_entries(effective))
+        rejudged = entries.unionByName(ledger.matching(entries))
+        draft.write(VIOLATIONS, _judged(rejudged, reference.column, store.version_count()))
 
     if VIOLATIONS not in store:
         sides = {
@@ -113,12 +123,26 @@ def track_parent_changes(
         stored_rows = reference.parent.select(
             row_id, target.alias("value"), F.lit(None).cast("bigint").alias(LAST_CHANGE)
         )
+        first = {_KEY_LEDGER: key_census(sides, ["value"]).dropna(), _PARENT_VERSIONS: stored_rows}
         with store.draft() as opening:
-            opening.write_all(
-                {_KEY_LEDGER: key_census(sides, ["value"]).dropna(), _PARENT_VERSIONS: stored_rows}
+            counts, _ = (
+                append(name, KeyedState(store, keys[name]), opening, rows)
+                for name, rows in first.items()
             )
-            opening.write(VIOLATIONS, _violations(opening.read(_KEY_LEDGER), reference.column))
-    return start_job(changes, store, apply, every, after_batch=compact)
+            opening.write(VIOLATIONS, _judged(counts, reference.column, 0).where("status != 'ok'"))
+    return start_job(changes, store, apply, every, lambda: store.compact(VIOLATIONS, _still_open))
+
+
+def open_violations(store: ResultStore) -> DataFrame:
+    """Each non-null value of the child that now matches no parent row or several."""
+    return _still_open(store.history(VIOLATIONS)).drop("version")
+
+
+def _still_open(judgements: DataFrame) -> DataFrame:
+    """The newest judgement of each value, unless it says that the value is mended."""
+    newest = F.max_by(F.struct("*"), "version").alias("_newest")
+    per_value = judgements.groupBy(column(judgements.columns[0])).agg(newest)
+    return per_value.select("_newest.*").where("status != 'ok'")
 
 
 def _current(versions: DataFrame, row_id: str) -> DataFrame:
@@ -129,7 +153,7 @@ def _current(versions: DataFrame, row_id: str) -> DataFrame:
 
 def _effective(changes: DataFrame, versions: DataFrame, row_id: str) -> DataFrame:
     """The changes that are newer than their row's version, with the ``old_value`` they replace."""
-    before = _current(versions.join(changes, row_id, "semi"), row_id)
+    before = _current(versions, row_id)
     compared = changes.join(before.toDF(row_id, "_old_change", "old_value"), row_id, "left")
     is_newer = F.coalesce(F.col(LAST_CHANGE) > F.col("_old_change"), F.lit(True))
     return compared.where(is_newer).drop("_old_change")
@@ -149,7 +173,7 @@ def _balances(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("value").agg(*(total(n).alias(n) for n in ("parent_rows", "child_rows")))
 
 
-def _violations(ledger: DataFrame, fk: str) -> DataFrame:
-    parent_rows = F.col("parent_rows")
-    broken = _balances(ledger).where((F.col("child_rows") > 0) & (parent_rows != 1))
-    return broken.withColumnRenamed("value", fk).withColumn("status", match_status(parent_rows))
+def _judged(ledger: DataFrame, fk: str, version: int) -> DataFrame:
+    referred_to = _balances(ledger).where(F.col("child_rows") > 0).withColumnRenamed("value", fk)
+    status = match_status(F.col("parent_rows"))
+    return referred_to.withColumns({"status": status, "version": F.lit(version)})

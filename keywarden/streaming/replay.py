@@ -1,18 +1,35 @@
-"""Run a streaming job over stored tables, to backfill its results or to rehearse it."""
+"""Run a streaming job over stored tables, to backfill its results or to rehearse it.
+
+Every run takes the tables' files that no earlier run took, however many or few they are. In one
+pass their rows are cut into *deliveries* of about ``spark.keywarden.batchBytes`` by time, oldest
+first. The deliveries and the list of files are published together inside the job's store, so a run
+that stops and is repeated neither loses a row nor delivers one twice.
+
+Tables may only grow by new files. If a file that was taken has changed or gone, its rows can no
+longer be told from new ones, and the run stops.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections import ChainMap
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from keywarden.functions.columns import column, columns, union_all
-from keywarden.sources.store import ResultStore
+from keywarden.model import AuditError
+from keywarden.sources.store import Draft, Part, ResultStore
 from keywarden.sources.tables import ParquetDatabase
 
-BATCHES = 3
+BATCH_BYTES_SETTING = "spark.keywarden.batchBytes"
+DEFAULT_BATCH_BYTES = 64 << 30
+
+# Even a small table comes in several deliveries, so that a rehearsal includes a restart.
+MIN_DELIVERIES = 2
 
 
 def backfill(
@@ -22,73 +39,123 @@ def backfill(
     start: Callable[[DataFrame], StreamingQuery],
     store: ResultStore,
     needed: Sequence[str] | None = None,
-    batches: int = BATCHES,
 ) -> None:
-    """Stream a table, or its ``needed`` columns, through a job to which order doesn't matter.
+    """Stream a table's new rows, or their ``needed`` columns, through a job that takes any order.
 
-    The table's files are read where they lie, a part of them per batch, and a later run picks up
-    the files added since. Only a table with too few files for the batches is copied, by
-    :func:`replay`.
+    For each delivery ``start`` is called with a file stream. It must start a job that publishes to
+    ``store`` and ends once it has caught up.
     """
-    rows = database[table]
-    if needed is not None:
-        rows = rows.select(*columns([time_column, *needed]))
-    files_per_batch = len(rows.inputFiles()) // batches
-    if files_per_batch and not _landing(store).version_count():
-        reader = store.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        start(reader.schema(rows.schema).parquet(database.location(table))).awaitTermination()
-    else:
-        replay([rows], time_column, start, store, batches)
+    landing = _landing(store)
+    _land(_new_files(database, [table], landing), database, time_column, needed, landing)
+    _work_off(landing, start, {"maxBytesPerTrigger": str(_batch_bytes(store))})
 
 
 def replay(
-    tables: Sequence[DataFrame],
+    database: ParquetDatabase,
+    tables: Sequence[str],
     time_column: str,
     start: Callable[..., StreamingQuery],
     store: ResultStore,
-    deliveries: int = BATCHES,
+    needed: Sequence[str] | None = None,
 ) -> None:
-    """Deliver the tables as files, in stretches of ``time_column``, oldest first.
-
-    After each delivery ``start`` is called with one file stream per table, and must start a job
-    that publishes to ``store`` and ends once it has caught up. Each delivery is thus worked off by
-    a restarted job that knows only what it stored. Rows without a time come first.
+    """As :func:`backfill`, for a job that needs one stream per table, in order of time.
 
-    The deliveries are kept inside the store, so a replay that is run again makes none twice.
+    Rows of the same time stay in one batch, and rows without a time come first. Files that are
+    added after the first run could hold rows of any time, so they are refused.
     """
     landing = _landing(store)
-    if not landing.version_count():
-        stretches = _stretches(tables, time_column, deliveries)
-        landing.publish(
-            {
-                f"input_{place}_{number}": rows.where(is_due)
-                for place, rows in enumerate(tables)
-                for number, is_due in enumerate(stretches)
-            }
-        )
-
-    def delivered(place: int, count: int) -> DataFrame:
-        prefix = landing.location(f"input_{place}_0").removesuffix("0")
-        any_number = "{" + ",".join(map(str, range(count))) + "}"
-        return store.spark.readStream.schema(tables[place].schema).parquet(prefix + any_number)
-
-    for count in range(1, deliveries + 1):
-        start(*(delivered(place, count) for place in range(len(tables)))).awaitTermination()
+    new = _new_files(database, tables, landing)
+    if landing.version_count() and (grown := [table for table in tables if new[table]]):
+        raise AuditError(f"{', '.join(grown)} grew after the replay into {store.path} began")
+    _land(new, database, time_column, needed, landing)
+    _work_off(landing, start, {})
 
 
 def _landing(store: ResultStore) -> ResultStore:
     return ResultStore(store.spark, f"{store.path}/deliveries")
 
 
-def _stretches(tables: Sequence[DataFrame], time_column: str, count: int) -> list[Column]:
-    """Conditions that cut the tables' whole time span into ``count`` stretches of equal length."""
-    time = column(time_column)
-    times = union_all(rows.select(time) for rows in tables)
-    first, length = F.min(time), (F.max(time) - F.min(time)) / count
+def _batch_bytes(store: ResultStore) -> int:
+    return int(store.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+
+
+def _new_files(
+    database: ParquetDatabase, tables: Sequence[str], landing: ResultStore
+) -> dict[str, dict[str, int]]:
+    """By table, the sizes of the files that haven't been taken."""
+    new = {}
+    for table in tables:
+        present = database.files(table)
+        taken = dict(ChainMap(*(files[table] for files in landing.notes("files"))))
+        for name, size in taken.items():
+            if present.get(name) != size:
+                raise AuditError(f"{name} has changed or gone since {landing.path} took its rows")
+        new[table] = {name: size for name, size in present.items() if name not in taken}
+    return new
+
+
+def _land(
+    new: Mapping[str, Mapping[str, int]],
+    database: ParquetDatabase,
+    time_column: str,
+    needed: Sequence[str] | None,
+    landing: ResultStore,
+) -> None:
+    if not any(new.values()):
+        return
+    tables = [database.read_files(table, list(files)) for table, files in new.items()]
+    if needed is not None:
+        tables = [rows.select(*columns([*needed, time_column])) for rows in tables]
+    size = sum(size for files in new.values() for size in files.values())
+    count = max(math.ceil(size / _batch_bytes(landing)), MIN_DELIVERIES)
+    cuts = _even_cuts(tables, time_column, count)
+    with landing.draft() as draft:
+        parts = [_deliver(draft, *each, time_column, cuts) for each in zip(new, tables)]
+        draft.notes.update(files=new, deliveries=list(zip(*parts)))
+
+
+def _even_cuts(tables: Sequence[DataFrame], time_column: str, count: int) -> list[Column]:
+    """Times that cut all rows into about equal parts; none if no row has a time."""
+    times = union_all(rows.select(column(time_column).alias("time")) for rows in tables)
+    shares = [step / count for step in range(1, count)]
+    quantiles = F.percentile_approx("time", shares, accuracy=100 * count)
     # The cuts travel as text, which no time zone of this machine can shift.
-    cuts = times.agg(*((first + length * step).cast("string") for step in range(count)))
-    time_type = times.schema[0].dataType
-    limits = [F.lit(cut).cast(time_type) for cut in cuts.first()[1:]]
-    reached = [F.coalesce(time >= limit, F.lit(False)) for limit in limits]
-    lower, upper = [F.lit(True), *reached], [*(~limit for limit in reached), F.lit(True)]
-    return [after & before for after, before in zip(lower, upper)]
+    (cuts,) = times.agg(quantiles.cast("array<string>")).first()
+    return [F.lit(cut).cast(times.schema[0].dataType) for cut in dict.fromkeys(cuts or ())]
+
+
+def _deliver(
+    draft: Draft, table: str, rows: DataFrame, time_column: str, cuts: Sequence[Column]
+) -> list[Part]:
+    names = [f"{table}_{number}" for number in range(len(cuts) + 1)]
+
+    def among(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(names[first])
+        middle = (first + last) // 2
+        is_later = column(time_column) > cuts[middle]
+        return F.when(is_later, among(middle + 1, last)).otherwise(among(first, middle))
+
+    if cuts:
+        draft.route(rows, among(0, len(cuts)), dict.fromkeys(names, rows.columns))
+    else:
+        # This leaves a file even without rows, so the job runs and publishes its empty result.
+        draft.write(names[0], rows)
+    return [draft.tables[name] for name in names]
+
+
+def _work_off(
+    landing: ResultStore, start: Callable[..., StreamingQuery], options: Mapping[str, str]
+) -> None:
+    """Start the job anew for each delivery that it hasn't finished."""
+
+    def stream(part: Part) -> DataFrame:
+        reader = landing.spark.readStream.schema(StructType.fromJson(part["schema"]))
+        # Given a plain folder, a restarted job would expect its last batch's files inside it too.
+        return reader.options(**options).parquet(f"{landing.path}/{part['folder']}/part-*")
+
+    deliveries = [each for run in reversed(list(landing.notes("deliveries"))) for each in run]
+    for number in range(next(landing.notes("finished"), 0), len(deliveries)):
+        start(*map(stream, deliveries[number])).awaitTermination()
+        with landing.draft() as draft:
+            draft.notes["finished"] = number + 1

@@ -14,7 +14,9 @@ from keywarden.jobs import audits, diagnosis, foreign_keys, primary_keys
 from keywarden.operators.diagnosis import orphan_key_gaps
 from keywarden.operators.ordered import with_running_sums
 from keywarden.operators.referential import broken_references, reference_counts
-from keywarden.operators.skew import HOT_KEY_ROWS_SETTING, spread_join
+from keywarden.operators.repair import with_failed_columns
+from keywarden.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, spread_join
+from keywarden.sources import keyed_state
 from tests.helpers import bag, frame, physical_plan, settings
 
 UNCOALESCED = {
@@ -59,6 +61,38 @@ def test_identical_copies_are_spread_too(spark):
     assert sum(sizes) == 60_000 and max(sizes) < 60_000 / 5
 
 
+def test_every_one_of_many_hot_values_is_split(spark):
+    rows = spark.range(1200 * 200).selectExpr("id", "id % 1200 AS key")
+    with settings(spark, {HOT_KEY_ROWS_SETTING: 20, "spark.sql.shuffle.partitions": 6000}):
+        salt = F.pmod(F.xxhash64("id"), find_hot_keys(rows, ["key"]).salts([F.col("key")]))
+    per_task = rows.groupBy(F.pmod(F.hash("key", salt), 6000)).count()
+    assert per_task.agg(F.max("count")).first()[0] < 2.5 * 1200 * 200 / 6000
+
+
+def test_searching_stored_state_shuffles_only_the_wanted_keys(
+    spark, store, as_on_a_cluster, monkeypatch
+):
+    monkeypatch.setattr(keyed_state, "BUCKET_BYTES", 5000)
+    stored = spark.range(1000).selectExpr("nullif(id, 0) AS k", "id AS payload")
+    with store.draft() as draft:
+        part = keyed_state.KeyedState(store, ["k"]).write_part(draft, "state", stored)
+    found = keyed_state.KeyedState(store, ["k"], [part]).matching(
+        frame(spark, "k int", [None, 5, -1])
+    )
+    assert physical_plan(found).count("Exchange") == 1
+    assert bag(found) == bag([(None, 0), (5, 5)])
+    assert not [table for table in spark.catalog.listTables() if "keywarden" in table.name]
+
+
+def test_wide_rows_meet_all_their_parents_in_one_join(spark, as_on_a_cluster):
+    rows = frame(spark, "note string, a int, b int", [("x", 1, 1), ("y", 1, 9), ("z", None, 9)])
+    judged = with_failed_columns(rows, [Reference(name, spark.range(3), "id") for name in "ab"])
+    assert len(re.findall(r"\w+Join", physical_plan(judged))) == 1
+    assert bag(
+        judged.select("note", "failed_columns")
+    ) == bag([("x", ""), ("y", "b"), ("z", "a,b")])
+
+
 def test_only_a_side_within_the_limit_is_broadcast(spark):
     rows = spark.range(1000)
     assert "BroadcastHashJoin" in physical_plan(spread_join(rows, spark.range(10), ["id"], "semi"))

@@ -9,12 +9,12 @@ from pathlib import Path
 
 import pytest
 
-from keywarden import ParquetDatabase, Reference, TableKeys
+from keywarden import AuditError, ParquetDatabase, Reference, TableKeys
 from keywarden.jobs import carrier, streams
 from keywarden.operators.changes import ChangeLog
 from keywarden.streaming import monitors, parents, routing
-from keywarden.streaming.replay import backfill
-from tests.helpers import bag, frame
+from keywarden.streaming.replay import BATCH_BYTES_SETTING, backfill
+from tests.helpers import bag, frame, settings
 
 
 def at(hours):
@@ -70,15 +70,45 @@ def test_a_job_can_also_keep_running(spark, tmp_path, store, references):
     assert bag(store.latest("reference_counts")) == bag([("k", 2, 1, 0, 50.0)])
 
 
-def test_a_table_of_many_files_is_backfilled_in_place(spark, tmp_path, store, references):
+@pytest.fixture
+def counted_backfill(spark, tmp_path, store, references):
+    """A table of four files, and a function that backfills it and returns the rows counted."""
     table = Feed(spark, tmp_path / "t.parquet", "k int, seen timestamp_ntz")
-    start = partial(monitors.monitor_references, references=references, store=store)
-    for values, expected in [([1, 2, 9], (3, 1, 1, 66.6)), ([1], (4, 1, 1, 50.0))]:
-        for value in values:
-            table.deliver([(value, at(0))])
+    for hour in range(4):
+        table.deliver([(1, at(hour)), (9, at(hour + 0.5))])
+
+    def run(start=partial(monitors.monitor_references, references=references, store=store)):
         backfill(ParquetDatabase(spark, tmp_path), "t", "seen", start, store)
-        assert bag(store.latest("reference_counts")) == bag([("k", *expected)])
-    assert store.version_count() == 4 and not Path(store.path, "deliveries").exists()
+        return store.latest("reference_counts").first().row_count
+
+    return run
+
+
+def test_a_backfill_sizes_its_batches_in_bytes(spark, tmp_path, store, counted_backfill):
+    file_size = max(ParquetDatabase(spark, tmp_path).files("t").values())
+    with settings(spark, {BATCH_BYTES_SETTING: file_size}):
+        assert counted_backfill() == 8
+    counts = [store.latest("reference_counts", back).first().row_count for back in range(4)]
+    assert counts == [8, 6, 4, 2]
+
+
+def test_a_stopped_backfill_goes_on_where_it_was(store, references, counted_backfill):
+    def start_once(stream):
+        if "reference_counts" in store:
+            raise InterruptedError
+        return monitors.monitor_references(stream, references, store)
+
+    with pytest.raises(InterruptedError):
+        counted_backfill(start_once)
+    assert counted_backfill() == counted_backfill() == 8
+
+
+def test_a_backfill_refuses_a_table_whose_files_were_rewritten(spark, tmp_path, counted_backfill):
+    counted_backfill()
+    rewritten = frame(spark, "k int, seen timestamp_ntz", [(1, at(0))] * 9)
+    rewritten.write.parquet(str(tmp_path / "t.parquet"), "overwrite")
+    with pytest.raises(AuditError, match="changed or gone"):
+        counted_backfill()
 
 
 def test_late_rows_correct_their_own_hour(spark, tmp_path, store, references):
@@ -173,4 +203,4 @@ def test_violations_open_and_close_as_the_parent_changes(spark, tmp_path, store)
         run_with_crash(
             lambda: parents.track_parent_changes(feed.stream, log, child, reference, store), store
         )
-        assert bag(store.latest("violations")) == bag(expected)
+        assert bag(parents.open_violations(store)) == bag(expected)
