@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from keywarden.functions.columns import column, columns
 from keywarden.functions.times import day_of
-from keywarden.model import DEFAULT_THRESHOLD
+from keywarden.model import DEFAULT_THRESHOLD, AuditError
 from keywarden.operators.arrivals import batch_counts
 from keywarden.operators.referential import Reference
 from keywarden.operators.scoring import report
 from keywarden.operators.skew import spread_join
+from keywarden.sources.scratch import scratch_scope, stage
 from keywarden.sources.store import ResultStore
 
 PUBLISHED = "published"
@@ -30,24 +31,38 @@ def gate_batches(
     store: ResultStore,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Append whole passing batches to 'published' and whole failing ones to 'held'.
+    """Add whole passing batches to 'published' and whole failing ones to 'held'.
 
-    A batch is the rows of one ``source`` and day, so pass only days that are complete. Rows and
-    verdicts are published together, and a batch that has a verdict is never looked at again, so a
-    rerun publishes nothing twice. Returns the verdicts of all runs.
+    A batch is the rows of one ``source`` and day. ``rows`` may hold any days, but of each day all
+    rows so far. A day is written again only if one of its verdicts has changed, as when rows or
+    parents came late, and then replaces its earlier self. So in the two tables' ``history`` every
+    row stands exactly once. Returns the current verdicts of all days ever judged.
     """
     batch = [source, "load_date"]
-    pending = rows.withColumn("load_date", day_of(column(loaded_at)))
-    if VERDICTS in store:
-        judged = store.history(VERDICTS).select(*columns(batch))
-        pending = spread_join(pending, judged, batch, "anti", null_safe=True)
-    counts = batch_counts(pending, key, references, source, loaded_at)
-    with store.draft() as draft:
-        verdicts = draft.write(VERDICTS, report(counts, threshold, [*batch, "row_count"]))
-        outcomes = verdicts.select(*columns(batch), (F.col("OK") == "Y").alias("_passes"))
+    day = F.coalesce(F.col("load_date").cast("string"), F.lit("undated"))
+    dated = rows.withColumn("load_date", day_of(column(loaded_at)))
+    counts = batch_counts(dated, key, references, source, loaded_at)
+    with scratch_scope(), store.draft() as draft:
+        judged = stage(report(counts, threshold, [*batch, "row_count"])).rows
+        stored = store.latest(VERDICTS) if VERDICTS in store else judged.limit(0)
+        days = [name for (name,) in judged.subtract(stored).select(day).distinct().collect()]
+        is_due = day.isin(days)
+        _refuse_lost_rows(stored.where(is_due), judged, batch)
+        draft.write(VERDICTS, judged.where(is_due).unionByName(stored.where(~is_due)))
+        outcomes = judged.select(*columns(batch), (F.col("OK") == "Y").alias("_passes"))
         draft.route(
-            spread_join(pending, outcomes, batch, null_safe=True),
+            spread_join(dated.where(is_due), outcomes, batch, null_safe=True),
             to=F.when(F.col("_passes"), PUBLISHED).otherwise(HELD),
             tables={PUBLISHED: rows.columns, HELD: rows.columns},
+            slice_of=day,
+            slices=days,
         )
-    return store.history(VERDICTS)
+    return store.latest(VERDICTS)
+
+
+def _refuse_lost_rows(replaced: DataFrame, judged: DataFrame, batch: Sequence[str]) -> None:
+    sizes = judged.select(*columns(batch), F.col("row_count").alias("_now"))
+    compared = spread_join(replaced, sizes, batch, null_safe=True)
+    if shrunk := compared.where(F.zeroifnull("_now") < F.col("row_count")).first():
+        named = ", ".join(str(shrunk[part]) for part in batch)
+        raise AuditError(f"batch ({named}) had {shrunk.row_count} rows before; pass whole days")

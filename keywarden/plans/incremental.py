@@ -3,17 +3,22 @@
 Each load leaves its key census behind. A new load can change the errors of only the values it
 holds, so the stored censuses are searched for just those, and the running counts are corrected by
 the difference. That is how a late parent mends the orphans of earlier loads.
+
+The state after every load is kept. So when a load comes again with more rows, the audit goes back
+to the state before it, and counts the loads after it anew from their stored censuses.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keywarden.functions.columns import total, union_all
-from keywarden.model import DEFAULT_THRESHOLD, AuditError, Schema, TableKeys, Tables
+from keywarden.model import DEFAULT_THRESHOLD, AuditError, Schema, Tables
 from keywarden.operators.checks import (
     KEY_LABELS,
     KEY_MEASURES,
@@ -24,11 +29,12 @@ from keywarden.operators.checks import (
 )
 from keywarden.operators.scoring import report
 from keywarden.operators.sketches import estimate_entity_errors, key_summaries, merge_key_summaries
-from keywarden.operators.skew import fits_broadcast, spread_join
 from keywarden.plans.audit import KEY_COUNTS, keys_only
+from keywarden.plans.loads import LOAD, Load, changed_loads, single_load
 from keywarden.session import concurrently
-from keywarden.sources.scratch import Staged, scratch_scope, stage
-from keywarden.sources.store import ResultStore
+from keywarden.sources.keyed_state import KeyedState
+from keywarden.sources.scratch import scratch_scope
+from keywarden.sources.store import Draft, Part, ResultStore
 
 REPORT_HISTORY = "report_history"
 KEY_SUMMARIES = "key_summaries"
@@ -39,6 +45,16 @@ _HISTORY_COLUMNS = (
 )
 
 
+class _Counted(NamedTuple):
+    """A load's own censuses by name, and the censuses and counts of everything up to it."""
+
+    load_id: str
+    checksum: str
+    own: Mapping[str, Part]
+    state: Mapping[str, Sequence[Part]] | None = None
+    counts: Part | None = None
+
+
 def audit_load(
     load: Tables,
     load_id: str,
@@ -46,35 +62,15 @@ def audit_load(
     store: ResultStore,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Add one load's new rows to the audit in ``store``, and return the reports of all loads.
+    """Add one load's rows to the audit in ``store``, and return the reports of all loads.
 
-    The load's report, under its ``load_id``, equals a full audit of everything loaded so far. State
-    and report are published together, so a run that stops can simply be repeated, and a load that
-    was already counted changes nothing.
+    The load's report, under its ``load_id``, equals a full audit of everything loaded up to it.
+    State and report are published together, so a run that stops can simply be repeated. A load that
+    comes again unchanged counts once. With other rows it replaces its earlier delivery.
     """
-    domains = {f"census_{place}": each for place, each in enumerate(key_domains(load, schema))}
-    keys = [domain.labels for domain in domains.values()]
-    if next(store.notes("keys"), keys) != keys:
-        raise AuditError(f"the audit in {store.path} was started with other keys")
-    if load_id in store.notes("load_id"):
-        return report_history(store)
-    for name, domain in domains.items():
-        store.compact(name, partial(_summed, domain))
-    with store.draft() as draft:
-        draft.notes.update(load_id=load_id, keys=keys)
-        draft.write_all({name: domain.census(load) for name, domain in domains.items()})
-        if KEY_COUNTS in store:
-            censuses = [
-                (domain, _with_and_without(domain, store.history(name), draft.read(name)))
-                for name, domain in domains.items()
-            ]
-            counts = _corrected(store.latest(KEY_COUNTS), tally(censuses, ["sign"]))
-        else:
-            counts = tally([(domain, draft.read(name)) for name, domain in domains.items()])
-        counts = draft.write(KEY_COUNTS, counts).coalesce(1)
-        labelled = table_counts(counts).withColumn("load_id", F.lit(load_id))
-        leading = ["load_id", "tableName", "row_count"]
-        draft.write(REPORT_HISTORY, report(labelled, threshold, leading))
+    delivered = single_load(load_id, _keys(load, schema))
+    if _checksums(store, load, schema).get(load_id) != delivered.checksum:
+        _take(delivered, schema, store, threshold)
     return report_history(store)
 
 
@@ -87,45 +83,108 @@ def audit_loads(
 ) -> DataFrame:
     """Catch up on tables that hold many loads, taking them in the order of their ``load_id``.
 
-    The key columns are split by load in one pass, so that no load's audit reads another's rows.
+    Loads that are new or have changed since they were counted go through :func:`audit_load`.
     """
-    own_load, counted = F.col("_load"), list(store.notes("load_id"))
-
-    def split(table: TableKeys) -> Staged:
-        rows = keys_only(tables[table.name], table, load_id.alias("_load"))
-        pending = rows.where(own_load.isNull() | ~own_load.cast("string").isin(*counted))
-        staged = stage(pending, "_load", loads=F.collect_set(own_load), placed=F.count(own_load))
-        if staged.measures["placed"] < staged.row_count:
-            raise AuditError(f"some rows of {table.name} belong to no load")
-        return staged
-
     with scratch_scope():
-        parts = dict(zip((t.name for t in schema), concurrently(store.spark, split, schema)))
-        for due in sorted({due for part in parts.values() for due in part.measures["loads"]}):
-            load = {name: part.rows.where(own_load == due) for name, part in parts.items()}
-            audit_load(load, str(due), schema, store, threshold)
+        known = _checksums(store, tables, schema)
+        for load in changed_loads(_keys(tables, schema, load_id.alias(LOAD)), known):
+            _take(load, schema, store, threshold)
     return report_history(store)
 
 
 def report_history(store: ResultStore) -> DataFrame:
-    """The report as it stood after each load; no rows before the first."""
+    """The report as of each load; no rows before the first."""
     if REPORT_HISTORY in store:
-        return store.history(REPORT_HISTORY)
+        return store.latest(REPORT_HISTORY)
     return store.spark.createDataFrame([], _HISTORY_COLUMNS)
 
 
-def _with_and_without(domain: KeyDomain, earlier: DataFrame, new: DataFrame) -> DataFrame:
+def _keys(tables: Tables, schema: Schema, *extra: Column) -> Tables:
+    return {table.name: keys_only(tables[table.name], table, *extra) for table in schema}
+
+
+def _signature(tables: Tables, schema: Schema) -> list:
+    types = [rows.schema.simpleString() for rows in _keys(tables, schema).values()]
+    return [*(domain.labels for domain in key_domains(tables, schema)), types]
+
+
+def _checksums(store: ResultStore, tables: Tables, schema: Schema) -> dict[str, str]:
+    """The checksum of each counted load, after making sure that it was counted by the same keys."""
+    signature = _signature(tables, schema)
+    if next(store.notes("keys"), signature) != signature:
+        raise AuditError(f"the audit in {store.path} was started with other keys")
+    return {each.load_id: each.checksum for each in _counted_loads(store)}
+
+
+def _counted_loads(store: ResultStore) -> list[_Counted]:
+    loads = []
+    for kept, added in reversed(list(store.notes("loads"))):
+        loads[kept:] = [_Counted(*each) for each in added]
+    return loads
+
+
+def _take(load: Load, schema: Schema, store: ResultStore, threshold: float) -> None:
+    """Count a load at its place and all loads after it, and upsert their reports."""
+    domains = {f"census_{n}": each for n, each in enumerate(key_domains(load.tables, schema))}
+    loads, moving = _counted_loads(store), {load.load_id, *load.later_ids}
+    kept = next((n for n, each in enumerate(loads) if each.load_id in moving), len(loads))
+    later = [each for each in loads[kept:] if each.load_id != load.load_id]
+    del loads[kept:]
+
+    def write_census(name: str) -> Part:
+        state = KeyedState(store, domains[name].value_columns)
+        return state.write_part(draft, name, domains[name].census(load.tables))
+
+    with scratch_scope(), store.draft() as draft:
+        own = dict(zip(domains, concurrently(store.spark, write_census, domains)))
+        for each in [_Counted(load.load_id, load.checksum, own), *later]:
+            loads.append(_count(each, loads, domains, store, draft))
+        reports = [_report(each, store, threshold) for each in loads[kept:]]
+        if kept:
+            renewed = [each.load_id for each in loads[kept:]]
+            reports.append(report_history(store).where(~F.col("load_id").isin(renewed)))
+        draft.write(REPORT_HISTORY, union_all(reports).coalesce(1))
+        draft.notes.update(keys=_signature(load.tables, schema), loads=[kept, loads[kept:]])
+
+
+def _count(
+    load: _Counted,
+    earlier: Sequence[_Counted],
+    domains: Mapping[str, KeyDomain],
+    store: ResultStore,
+    draft: Draft,
+) -> _Counted:
+    censuses, state = [], {}
+    for name, domain in domains.items():
+        before = KeyedState(store, domain.value_columns, earlier[-1].state[name] if earlier else ())
+        before = before.compacted(draft, f"{name}_before_{len(earlier)}", partial(_summed, domain))
+        new = before.read_part(load.own[name])
+        censuses.append((domain, _with_and_without(domain, before, new) if earlier else new))
+        state[name] = [*before.parts, load.own[name]]
+    if earlier:
+        counts = _corrected(store.read([earlier[-1].counts]), tally(censuses, ["sign"]))
+    else:
+        counts = tally(censuses)
+    draft.write(f"{KEY_COUNTS}_{len(earlier)}", counts)
+    return load._replace(state=state, counts=draft.tables[f"{KEY_COUNTS}_{len(earlier)}"])
+
+
+def _report(load: _Counted, store: ResultStore, threshold: float) -> DataFrame:
+    counts = table_counts(store.read([load.counts]).coalesce(1))
+    labelled = counts.withColumn("load_id", F.lit(load.load_id))
+    return report(labelled, threshold, ["load_id", "tableName", "row_count"])
+
+
+def _with_and_without(domain: KeyDomain, before: KeyedState, new: DataFrame) -> DataFrame:
     """The census of the load's values with the load (``sign`` 1) and without it (``sign`` -1)."""
     values, is_new = domain.value_columns, F.col("is_new")
-    if values and fits_broadcast(new):
-        earlier = spread_join(earlier, new, values, "semi", null_safe=True)
 
     def counts(sign: int, where: Column | None) -> Column:
         sums = (total(name, where).alias(name) for name in domain.count_columns)
         return F.struct(F.lit(sign).alias("sign"), *sums)
 
     both = F.when(F.bool_or(is_new), F.array(counts(1, None), counts(-1, is_new.isNull())))
-    stacked = union_all([earlier, new.withColumn("is_new", F.lit(True))])
+    stacked = union_all([before.matching(new), new.withColumn("is_new", F.lit(True))])
     return stacked.groupBy(*values).agg(both.alias("both")).select(*values, F.inline("both"))
 
 
