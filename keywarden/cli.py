@@ -48,9 +48,8 @@ def _violations(options: Namespace) -> int:
 def _plan(options: Namespace) -> int:
     """store few changes that would make every table pass, as table 'repair_plan'"""
     store, database = _store(options), _database(options)
-    actions = plan_repairs(
-        store.spark, database, options.declarations, options.threshold, options.row_id
-    )
+    choices = options.threshold, options.row_id, options.optional
+    actions = plan_repairs(store.spark, database, options.declarations, *choices)
     return _publish(store, "repair_plan", actions)
 
 
@@ -131,6 +130,10 @@ def _parser() -> ArgumentParser:
     row_id.add_argument(
         "--row-id", default="row_id", help="a column that tells rows apart (default: %(default)s)"
     )
+    optional = ArgumentParser(add_help=False)
+    optional.add_argument(
+        "--optional", metavar="TABLE.COLUMN", nargs="+", default=[], help="keys that may be null"
+    )
 
     parser = ArgumentParser(
         "keywarden",
@@ -147,10 +150,8 @@ def _parser() -> ArgumentParser:
 
     add("audit", _audit, database, output, threshold)
     add("violations", _violations, database, output)
-    add("plan", _plan, database, output, threshold, row_id)
-    add("purge", _purge, database, output, row_id).add_argument(
-        "--optional", metavar="TABLE.COLUMN", nargs="+", default=[], help="keys that may be null"
-    )
+    add("plan", _plan, database, output, threshold, row_id, optional)
+    add("purge", _purge, database, output, row_id, optional)
     run = add("run", _run, output)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", metavar="FOLDER", required=True, help="the carrier's tables")

@@ -5,11 +5,12 @@ columns, always takes the moves that mend the most errors per changed row, and t
 as a table's excess over the threshold calls for:
 
 1. Mend parents. Adding a missing parent, or deleting the extra copies of a repeated one, mends all
-   rows that refer to it at once.
+   rows that refer to it at once. Rows that share only a part of their primary key are no copies.
 2. Delete rows with a null or surplus primary key.
 3. Mend single references: respell them where exactly one parent fits, else point them at the
    parent's "unknown" member. A row is deleted instead if the reference is part of its primary key,
-   or if that mends several references and nothing refers to the row.
+   or if that mends several references and nothing refers to the row. A reference that is ambiguous
+   only because it targets a part of a key is touched last, if nothing else is left.
 
 The copies are then audited, and the last two steps repeat until all tables pass, so a plan that is
 returned is known to work.
@@ -18,13 +19,13 @@ returned is known to work.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from keywarden.functions.columns import any_of, columns, how_many, union_all
+from keywarden.functions.columns import any_of, column, columns, how_many, union_all
 from keywarden.functions.rates import exceeds
 from keywarden.functions.text import clean_code
 from keywarden.model import DEFAULT_THRESHOLD, AuditError, ForeignKey, Schema, TableKeys, Tables
@@ -51,6 +52,8 @@ def plan_repairs(
     declarations: Declarations,
     threshold: float = DEFAULT_THRESHOLD,
     row_id: str = "row_id",
+    optional: Collection[str] = (),
+    thin_partial_keys: bool = False,
 ) -> DataFrame:
     """One row per action. The database itself is not changed.
 
@@ -60,26 +63,34 @@ def plan_repairs(
     share a ``row_no``.
 
     ``reason`` is 'bad_primary_key', 'broken_reference', 'missing_parent' or 'repeated_parent'.
-    Check the last kind: where children refer to only a part of a composite key, it deletes sound
-    rows, and correcting the declaration is usually the better repair.
+
+    In the ``optional`` foreign keys, named as 'table.column', null is no error and is left alone.
+    Where children refer to only a part of a composite key, the parent's rows are sound. They are
+    deleted down to one per value only with ``thin_partial_keys``.
     """
     tables, declared = prepare(spark, database, declarations)
     schema = [table for table in declared if table.key_columns]
     if not schema:
         raise AuditError("no key is declared")
+    foreign_keys = {f"{table.name}.{fk.column}" for table in schema for fk in table.foreign_keys}
+    if unknown := set(optional) - foreign_keys:
+        raise AuditError(f"optional foreign keys not found: {', '.join(sorted(unknown))}")
     copies = concurrently(
         spark, lambda table: WorkingCopy(tables[table.name], table, row_id), schema
     )
-    search = _Search(spark, schema, {copy.table.name: copy for copy in copies}, threshold)
+    by_name = {copy.table.name: copy for copy in copies}
+    search = _Search(spark, schema, by_name, threshold, optional, thin_partial_keys)
     search.audit()
     search.mend_parents()
     while any(search.excess.values()):
-        before = search.excess
+        before = search.standing
         search.delete_bad_keys()
         search.mend_references()
         search.audit()
-        if search.excess == before:
-            # Where no unknown member can be made unique, only deletions help. They always do.
+        if search.standing == before:
+            if not search.may_correct:
+                raise AuditError(f"the repair plan has stalled with these errors: {search.excess}")
+            # Where no unknown member can be made unique, only deletions help.
             search.may_correct = False
     return union_all(copy.actions() for copy in copies)
 
@@ -98,21 +109,46 @@ class _Search:
         schema: Schema,
         copies: Mapping[str, WorkingCopy],
         threshold: float,
+        optional: Collection[str],
+        thin_partial_keys: bool,
     ) -> None:
         self.spark, self.schema, self.copies, self.threshold = spark, schema, copies, threshold
+        self.optional, self.thin_partial_keys = optional, thin_partial_keys
         self.with_unknown_member: set[_Target] = set()
         self.may_correct = True
         self.excess: dict[str, dict[str, float]] = {}
+        self._audits: dict[tuple, Row] = {}
 
     @property
     def tables(self) -> Tables:
         return {name: copy.live for name, copy in self.copies.items()}
 
+    @property
+    def standing(self) -> tuple:
+        """What any progress changes."""
+        return self.excess, [copy.row_count for copy in self.copies.values()]
+
     def audit(self) -> None:
-        """Find out which tables fail as the copies now stand, and by how many errors."""
-        rates = error_rates(table_counts(key_counts(self.tables, self.schema)))
-        failed = {kind: exceeds(F.col(f"{kind}Error"), self.threshold) for kind in _KINDS}
-        per_table = rates.withColumns(failed).collect()
+        """Find out which tables fail as the copies now stand, and by how many errors.
+
+        A table is counted again only if it or one of its parents has changed.
+        """
+
+        def state(table: TableKeys) -> tuple:
+            names = [table.name, *(fk.parent for fk in table.foreign_keys)]
+            return table.name, *(self.copies[name].revision for name in names)
+
+        stale = {table.name: table for table in self.schema if state(table) not in self._audits}
+        if stale:
+            is_optional = F.concat_ws(".", "table_name", "key_columns").isin(*self.optional)
+            blank = F.when(is_optional & (F.col("role") == "fk"), F.col("null_rows")).otherwise(0)
+            counts = key_counts(self.tables, list(stale.values()))
+            counts = counts.withColumn("orphans", F.col("orphans") - blank)
+            rates = error_rates(table_counts(counts))
+            failed = {kind: exceeds(F.col(f"{kind}Error"), self.threshold) for kind in _KINDS}
+            for row in rates.withColumns(failed).collect():
+                self._audits[state(stale[row.table_name])] = row
+        per_table = [self._audits[state(table)] for table in self.schema]
         self.excess = {
             kind: {
                 row.table_name: row[f"{kind}_errors"] - self._allowance(row.table_name, kind)
@@ -204,12 +240,19 @@ class _Search:
         moves = values.where(parent_rows != 1).select(
             F.inline(F.array(*gains)),
             F.abs(parent_rows - 1).alias("cost"),
+            F.lit(False).alias("last_resort"),
             F.xxhash64(value).alias(ROW),
             F.when(parent_rows == 0, domain.table).alias("adds_to"),
             value,
         )
+        if self._is_protected(domain.table, *domain.key):
+            moves = moves.where(F.col("adds_to").isNotNull())
         return moves.where(F.col("gain") >= F.col("cost"))
 
+    def _is_protected(self, parent: str, target: str) -> bool:
+        """Whether rows that share a value of the target are sound, and must stay."""
+        return not self.thin_partial_keys and self.copies[parent].table.primary_key != (target,)
+
     def _deletion_moves(self, table: TableKeys) -> DataFrame:
         errors = how_many(columns(["is_null_key", "is_surplus"]))
         rows = pk_violation_rows(self.tables[table.name], table.primary_key, ROW)
@@ -219,7 +262,12 @@ class _Search:
     def _reference_moves(self, table: TableKeys) -> DataFrame:
         references = bind(table.foreign_keys, self.tables)
         rows, matches = with_parent_rows(self.tables[table.name], references, [ROW])
-        fails = [(ref.column, parent_rows != 1) for ref, parent_rows in zip(references, matches)]
+        fails, excused = [], []
+        for fk, parent_rows in zip(table.foreign_keys, matches):
+            is_blank = column(fk.column).isNull() & (f"{table.name}.{fk.column}" in self.optional)
+            fails.append((fk.column, ~is_blank & (parent_rows != 1)))
+            if self._is_protected(fk.parent, fk.parent_column):
+                excused.append(parent_rows > 1)
         failures = how_many(failed for _, failed in fails)
         deletion_gain = failures - self.threshold * table.foreign_key_count
         fixed = table.primary_key if self.may_correct else table.key_columns
@@ -233,6 +281,7 @@ class _Search:
             errors=F.when(goes, failures).otherwise(1),
             gain=F.when(goes, deletion_gain).otherwise(1.0),
             corrected=F.explode_outer(F.when(~goes, corrections)),
+            last_resort=how_many(excused) == failures,
         )
 
     def _spellings(self, name: str, keys: Sequence[ForeignKey]) -> dict[str, DataFrame | None]:
@@ -267,7 +316,8 @@ class _Search:
         def settle(copy: WorkingCopy) -> None:
             for (name, key), parts in wanted.items():
                 if name == copy.table.name:
-                    copy.keep_one_row_each(key, union_all(part.toDF("value") for part in parts))
+                    values = union_all(part.toDF("value") for part in parts)
+                    copy.keep_one_row_each(key, values, not self._is_protected(name, key))
 
         self._for_each(self.schema, settle)
 
@@ -289,7 +339,7 @@ class _Search:
         needed = F.coalesce(*(F.when(name == n, errors) for n, errors in excess.items()), F.lit(0))
         useful = moves.where((gain > 0) & name.isin(*excess))
         ranked = useful.withColumn("rank", -gain / F.col("cost"))
-        summed = with_running_sums(ranked, "gain", ["rank", ROW], ["table_name"])
+        summed = with_running_sums(ranked, "gain", ["last_resort", "rank", ROW], ["table_name"])
         return stage(summed.where((earlier < needed) | (earlier == 0)), **measures)
 
     def _base(self, name: str, kind: str) -> int:
@@ -313,7 +363,12 @@ class _Search:
 
 
 def _row_moves(
-    rows: DataFrame, table: TableKeys, errors: Column, gain: Column, corrected: Column | None = None
+    rows: DataFrame,
+    table: TableKeys,
+    errors: Column,
+    gain: Column,
+    corrected: Column | None = None,
+    last_resort: Column | bool = False,
 ) -> DataFrame:
     """Moves that each correct one column of a row or, without a column, delete it."""
     corrected = F.lit(None).cast("string") if corrected is None else corrected
@@ -322,6 +377,7 @@ def _row_moves(
         errors.alias("errors"),
         gain.alias("gain"),
         F.lit(1).alias("cost"),
+        F.lit(last_resort).alias("last_resort"),
         ROW,
         corrected.alias("column_name"),
     )

@@ -26,37 +26,52 @@ ROW, _OWN_ID, _ADDED, _BEFORE, _DELETED_FOR = "_row", "_id", "_added", "_before"
 
 
 class WorkingCopy:
-    """Each change writes a new version of the copy to the shared folder."""
+    """The key columns are written once. The rows that the plan touches lie in a table beside them.
+
+    ``revision`` counts the changes.
+    """
 
     def __init__(self, rows: DataFrame, table: TableKeys, row_id: str) -> None:
-        self.table, self.row_id = table, row_id
+        self.table, self.row_id, self.revision = table, row_id, 0
         self._versions: list[Staged] = []
         own_id = column(row_id) if row_id in rows.columns else F.lit(None).cast("bigint")
         self._keys = F.struct(*columns(table.key_columns))
-        self._write(
-            rows.select(
-                *columns(table.key_columns),
-                F.monotonically_increasing_id().alias(ROW),
-                own_id.alias(_OWN_ID),
-                F.lit(False).alias(_ADDED),
-                F.when(F.lit(False), self._keys).alias(_BEFORE),
-                F.lit(None).cast("string").alias(_DELETED_FOR),
-            )
+        numbered = rows.select(
+            *columns(table.key_columns),
+            F.monotonically_increasing_id().alias(ROW),
+            own_id.alias(_OWN_ID),
+            F.lit(False).alias(_ADDED),
+            F.when(F.lit(False), self._keys).alias(_BEFORE),
+            F.lit(None).cast("string").alias(_DELETED_FOR),
+        )
+        self._original = stage(numbered, last_row=F.max(ROW))
+        self._last_row = self._original.measures["last_row"] or 0
+        self._touched = self._original.rows.limit(0)
+        self.live, self.row_count = self._original.rows, self._original.row_count
+
+    def _change(self, rows: DataFrame) -> None:
+        """Record new versions of some rows, or added rows."""
+        stacked = union_all([self._touched, rows.withColumn("_is_new", F.lit(True))])
+        newest = F.max_by(F.struct(*columns(self._touched.columns)), F.col("_is_new").isNotNull())
+        added, deleted = F.col(_ADDED), F.col(_DELETED_FOR).isNotNull()
+        version = stage(
+            stacked.groupBy(ROW).agg(newest.alias("_newest")).select("_newest.*"),
+            last_row=F.max(ROW),
+            growth=F.count_if(added) - F.count_if(deleted),
         )
-
-    def _write(self, rows: DataFrame) -> None:
-        is_live = F.col(_DELETED_FOR).isNull()
-        version = stage(rows, last_row=F.max(ROW), live=F.count_if(is_live))
         self._versions.append(version)
-        self._rows = version.rows
-        self.live, self.row_count = version.rows.where(is_live), version.measures["live"]
+        self._touched, self.revision = version.rows, self.revision + 1
+        self._last_row = max(self._last_row, version.measures["last_row"] or 0)
+        untouched = self._original.rows.join(version.rows.select(ROW), ROW, "anti")
+        self.live = version.rows.where(~deleted).unionByName(untouched)
+        self.row_count = self._original.row_count + version.measures["growth"]
 
     def discard_earlier_versions(self) -> None:
         while len(self._versions) > 1:
             self._versions.pop(0).discard()
 
     def _unknown(self, name: str) -> Column:
-        data_type = self._rows.schema[name].dataType
+        data_type = self.live.schema[name].dataType
         for family, text in UNKNOWN_MEMBERS:
             if isinstance(data_type, family):
                 return F.lit(text).cast(data_type).alias(name)
@@ -64,32 +79,31 @@ class WorkingCopy:
 
     def unknown_member(self, key: str) -> DataFrame:
         """One row that holds the value of ``key`` that stands for "unknown"."""
-        return self._rows.sparkSession.range(1, numPartitions=1).select(self._unknown(key))
+        return self.live.sparkSession.range(1, numPartitions=1).select(self._unknown(key))
 
-    def keep_one_row_each(self, key: str, values: DataFrame) -> None:
-        """Make each ``value`` occur on exactly one row, adding it or deleting its later copies.
+    def keep_one_row_each(self, key: str, values: DataFrame, may_delete: bool) -> None:
+        """Add a row for each ``value`` that has none and, if allowed, delete its later copies.
 
         The other key columns of an added row are unknown.
         """
         wanted = values.dropna().select(F.col("value").alias(key), F.lit(True).alias("_wanted"))
-        keepers = (
+        keepers = stage(
             union_all([self.live.select(column(key), ROW), wanted])
             .groupBy(column(key))
             .agg(F.min(ROW).alias("_keeper"), F.bool_or("_wanted").alias("_wanted"))
             .where("_wanted")
             .drop("_wanted")
-        )
+        ).rows
         keeper = F.col("_keeper")
-        matched = spread_join(self._rows, keepers, [key])
-        kept = _delete(matched, F.col(ROW) != keeper, "repeated_parent").drop("_keeper")
-        first_free_row = (self._versions[-1].measures["last_row"] or 0) + 1
+        matched = spread_join(self.live, keepers, [key], "inner", like=self._original.rows)
+        copies = matched.where((F.col(ROW) != keeper) & may_delete).drop("_keeper")
         added = keepers.where(keeper.isNull()).select(
             column(key),
             *(self._unknown(name) for name in self.table.key_columns if name != key),
-            (F.monotonically_increasing_id() + first_free_row).alias(ROW),
+            (F.monotonically_increasing_id() + self._last_row + 1).alias(ROW),
             F.lit(True).alias(_ADDED),
         )
-        self._write(union_all([kept, added]))
+        self._change(union_all([_delete(copies, F.lit(True), "repeated_parent"), added]))
 
     def edit(
         self, moves: DataFrame, reason: str, spellings: Mapping[str, DataFrame | None]
@@ -101,18 +115,18 @@ class WorkingCopy:
         """
         edits = moves.groupBy(ROW).agg(F.collect_set("column_name").alias("_corrected"))
         corrected = F.col("_corrected")
-        rows = _delete(self._rows.join(edits, ROW, "left"), F.array_size(corrected) == 0, reason)
+        rows = _delete(self.live.join(edits, ROW), F.array_size(corrected) == 0, reason)
         before = F.coalesce(_BEFORE, F.when(F.array_size(corrected) > 0, self._keys))
         rows = rows.withColumn(_BEFORE, before)
         for name, respelled in spellings.items():
             new_value = self._unknown(name)
             if respelled is not None:
                 known = respelled.select("value", "new_value").dropna().toDF(name, "_respelled")
-                rows = spread_join(rows, known, [name], like=self._rows)
+                rows = spread_join(rows, known, [name], like=self._original.rows)
                 new_value = F.coalesce("_respelled", new_value)
             value = F.when(F.array_contains(corrected, name), new_value).otherwise(column(name))
             rows = rows.withColumn(name, value).drop("_respelled")
-        self._write(rows.drop("_corrected"))
+        self._change(rows.drop("_corrected"))
 
     def actions(self) -> DataFrame:
         """What turns the table into the copy. A row corrected and then deleted is just deleted."""
@@ -135,7 +149,7 @@ class WorkingCopy:
             )
             for name in self.table.key_columns
         ]
-        return self._rows.where(action.isNotNull()).select(
+        return self._touched.where(action.isNotNull()).select(
             F.lit(self.table.name).alias("table_name"),
             action.alias("action"),
             reason.otherwise("broken_reference").alias("reason"),

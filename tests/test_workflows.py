@@ -206,3 +206,37 @@ def test_the_repair_plan_takes_the_best_moves_and_no_more_than_needed(spark):
 
 def test_a_sound_database_needs_no_repairs(spark, empty_dir):
     assert repairs.cheapest_repair_plan(spark, empty_dir).isEmpty()
+
+
+def test_the_repair_plan_spares_rows_that_share_only_a_part_of_their_key(spark):
+    rates = frame(spark, "k int, zone int", [(1, 1), (2, 1), (2, 2)])
+    child = frame(spark, "id int, k int", enumerate([1] * 90 + [2] * 5 + [None] * 5))
+    tables, schema = {"parent": rates, "child": child}, [TableKeys("parent", ("k", "zone")), CHILD]
+
+    def planned(**choices):
+        plan = plan_repairs(spark, tables, schema, threshold=0.05, **choices)
+        return bag(plan.select("table_name", "action", "old_value"))
+
+    assert planned() == {("child", "correct_key", None): 5, ("parent", "add_parent", None): 1}
+    assert planned(thin_partial_keys=True) == {("parent", "delete_row", None): 1}
+    assert not planned(optional=["child.k"])
+
+
+def test_a_repair_plan_that_stalls_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("keywarden.plans.working_copy.WorkingCopy.edit", lambda *_: None)
+    with pytest.raises(AuditError, match="stalled"):
+        plan_repairs(spark, family(spark, [1, 1], []), [PARENT])
+
+
+def test_an_earlier_load_that_grows_or_comes_late_corrects_all_later_reports(spark, store):
+    def catch_up(rows):
+        tables = {"parent": frame(spark, "k int, day int", rows)}
+        history = audit_loads(tables, F.col("day"), [PARENT], store)
+        return bag(history.select("load_id", "row_count", "entityError"))
+
+    rows = [(1, 1), (2, 9), (3, 10)]
+    assert catch_up(rows) == bag([("1", 1, 0.0), ("9", 2, 0.0), ("10", 3, 0.0)])
+    expected = bag([("1", 1, 0.0), ("2", 2, 0.0), ("9", 4, 25.0), ("10", 5, 40.0)])
+    assert catch_up([*rows, (3, 2), (1, 9)]) == expected
+    versions = store.version_count()
+    assert catch_up([*rows, (3, 2), (1, 9)]) == expected and store.version_count() == versions
