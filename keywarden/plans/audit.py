@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keywarden.functions.columns import columns
 from keywarden.model import DEFAULT_THRESHOLD, Schema, TableKeys, Tables, check_threshold
@@ -23,7 +24,7 @@ from keywarden.sources.exports import Export, land_exports
 from keywarden.sources.jdbc import JdbcDatabase
 from keywarden.sources.scratch import scratch_scope, stage
 from keywarden.sources.store import Draft, ResultStore
-from keywarden.sources.tables import CatalogDatabase, open_tables, scan_table
+from keywarden.sources.tables import CatalogDatabase, open_tables
 from keywarden.sources.text import read_lines
 
 log = logging.getLogger(__name__)
@@ -142,8 +143,19 @@ def audit_jdbc(
         )
         snapshot = {table.name: copy for table, copy in zip(schema, copies)}
         _write_audit(draft, key_counts(snapshot, schema), threshold)
-    database.replace_table(REPORT, store.latest(REPORT), "tableName VARCHAR(255), OK VARCHAR(1)")
-    return scan_table(spark, database, REPORT).toDF(*REPORT_COLUMNS)
+    return write_database_report(store.latest(REPORT), database)
+
+
+def write_database_report(report_rows: DataFrame, database: JdbcDatabase) -> DataFrame:
+    """Make the report a database's table QM, whatever shape that had, or leave it as it was.
+
+    Returns what the database then gives for QM and its columns, all named without quotes.
+    """
+    (longest,) = report_rows.agg(F.max(F.octet_length("tableName"))).first()
+    types = f"tableName VARCHAR({max(longest or 0, 255)}), OK VARCHAR(1)"
+    database.replace_table(REPORT, report_rows.select(*REPORT_COLUMNS), types)
+    statement = f"SELECT {', '.join(REPORT_COLUMNS)} FROM {database.unquoted(REPORT)}"
+    return database.query(statement).toDF(*REPORT_COLUMNS)
 
 
 def keys_only(rows: DataFrame, table: TableKeys, *extra: Column) -> DataFrame:

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from keywarden.functions.columns import column
 from keywarden.sources.store import Draft
 
 RAW_RECORD = "raw_record"
 
+LONE_NULL = "\\N"
+
 # Spark's default would write milliseconds only.
 _TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -35,6 +38,9 @@ class Export:
 
     ``line_end`` is what ends a CSV record. It is stated because detecting it would also rewrite
     the line breaks inside quoted text.
+
+    In a CSV file of one column an empty field would be a blank line, which is no record. There
+    null is ``\\N``, and text made of backslashes and an N has one more backslash in front.
     """
 
     path: str
@@ -50,9 +56,22 @@ class Export:
     def is_text(self) -> bool:
         return self.file_format in ("csv", "json")
 
+    @property
+    def _marks_nulls(self) -> bool:
+        return self.file_format == "csv" and len(self.schema) == 1
+
+    def _escaped(self, rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
+        lone = self.schema[0]
+        if not self._marks_nulls or not isinstance(lone.dataType, StringType):
+            return rows
+        return rows.withColumn(lone.name, F.regexp_replace(column(lone.name), pattern, replacement))
+
     def write(self, rows: DataFrame) -> None:
         """Write the folder, which must not exist yet, so that :meth:`read` gives ``rows`` back."""
-        writer = rows.to(self.schema).write.format(self.file_format)
+        rows = self._escaped(rows.to(self.schema), r"\A(\\)\\*+N\z", "$1$0")
+        writer = rows.write.format(self.file_format)
+        if self._marks_nulls:
+            writer = writer.option("nullValue", LONE_NULL)
         if self.is_text:
             writer = writer.options(**_TIME_FORMATS)
         if self.file_format == "csv":
@@ -66,13 +85,15 @@ class Export:
             return reader.schema(self.schema).load(self.path)
         if self.file_format == "csv":
             # With a null marker that no field holds, only an unquoted empty field reads as null.
+            marker = LONE_NULL if self._marks_nulls else uuid4().hex
             reader = reader.options(
-                **_CSV_DIALECT, lineSep=self.line_end, multiLine=True, nullValue=uuid4().hex
+                **_CSV_DIALECT, lineSep=self.line_end, multiLine=True, nullValue=marker
             )
             # Spark would otherwise ignore the header, and audit swapped columns without a word.
             reader = reader.option("enforceSchema", False)
         schema = StructType([*self.schema, StructField(RAW_RECORD, StringType())])
-        return reader.schema(schema).option("columnNameOfCorruptRecord", RAW_RECORD).load(self.path)
+        reader = reader.schema(schema).option("columnNameOfCorruptRecord", RAW_RECORD)
+        return self._escaped(reader.load(self.path), r"\A\\(\\++N)\z", "$1")
 
 
 def land_exports(exports: Mapping[str, Export], draft: Draft) -> dict[str, DataFrame]:

@@ -61,6 +61,16 @@ def test_exports_give_back_exactly_what_was_written(spark, tmp_path, file_format
     assert bag(export.read(spark).select(*table.columns)) == bag(table)
 
 
+@pytest.mark.parametrize(
+    ("layout", "values"), [("k int", [1, None, 2]), ("k string", [*TEXTS, "\\\\N", "N", None])]
+)
+def test_a_csv_file_of_one_column_keeps_its_nulls(spark, tmp_path, layout, values):
+    table = frame(spark, layout, values)
+    export = Export(str(tmp_path / "table"), "csv", table.schema)
+    export.write(table)
+    assert bag(export.read(spark)) == bag((value, None) for value in values)
+
+
 def test_records_that_do_not_fit_are_quarantined_and_not_counted(spark, tmp_path, store):
     # Made-up deliveries with damaged records.
     (tmp_path / "a.csv").write_text('id,note\n1,"two\nlines"\nx,bad number\n2\n3,too,many\n1,\n')
@@ -141,14 +151,60 @@ def test_the_database_report_is_created_and_then_replaced(spark, store, embedded
 
 def test_a_failed_replacement_leaves_the_database_as_it_was(spark, embedded_database):
     embedded_database.replace_table("QM", frame(spark, "ok string", ["Y"]), "ok VARCHAR(1)")
-    for room in (1, 9):
+    embedded_database.execute("CREATE VIEW verdicts AS SELECT ok FROM QM")
+    for room, failure in ((1, "truncation"), (9, "VERDICTS")):
         too_long = frame(spark, "ok string", ["N", "too long"])
-        with pytest.raises(Exception, match="truncation"):
+        with pytest.raises(Exception, match=failure):
             embedded_database.replace_table("QM", too_long, f"ok VARCHAR({room})")
     assert bag(embedded_database["QM"]) == bag([["Y"]])
+    assert sorted(embedded_database) == ["QM", "VERDICTS", "child", "parent"]
+    embedded_database.replace_table("QM", frame(spark, "ok string", ["N"]), "ok VARCHAR(1)")
+    assert bag(embedded_database["VERDICTS"]) == bag([["N"]])
+
+
+def test_a_report_of_another_shape_is_replaced_whole_or_not_at_all(
+    store, embedded_database, monkeypatch
+):
+    execute = embedded_database.execute
+    execute("CREATE TABLE QM (entityError REAL, n INT NOT NULL)", "INSERT INTO QM VALUES (0.5, 7)")
+
+    def failing_at_the_end(*steps):
+        execute(*steps, *(["DROP TABLE absent"] if steps[-1].startswith("INSERT") else []))
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ABSENT"):
+        patch.setattr(embedded_database, "execute", failing_at_the_end)
+        audit_jdbc(embedded_database, [PARENT, CHILD], store)
+    assert bag(embedded_database["QM"]) == bag([(0.5, 7)])
+    assert bag(audit_jdbc(embedded_database, [PARENT, CHILD], store)) == FAMILY_REPORT
+    unquoted = embedded_database.query("SELECT entityError FROM QM")
+    assert unquoted.dtypes == [("ENTITYERROR", "double")]
     assert sorted(embedded_database) == ["QM", "child", "parent"]
 
 
+@pytest.mark.parametrize(
+    "values",
+    [
+        ["if(id = 0, -1, id + 4000000000) AS k"],
+        ["""if(id < 9, NULL, concat("it's ", id)) AS k"""],
+        ["if(id < 250, 7, NULL) AS k", "string(id) AS note"],
+    ],
+    ids=["far outlier", "only text", "hot value"],
+)
+def test_a_database_table_is_read_in_even_parts(spark, embedded_database, values):
+    rows = spark.range(300, numPartitions=1).selectExpr(*values)
+    embedded_database.create_table("uneven", rows)
+    read = embedded_database["uneven"]
+    sizes = bag(read.select(F.spark_partition_id())).values()
+    assert bag(read) == bag(rows) and len(sizes) == 3 and max(sizes) <= 101
+
+
+def test_a_failed_draft_leaves_no_files(spark, store):
+    with pytest.raises(ZeroDivisionError), store.draft() as draft:
+        draft.write("rows", spark.range(3))
+        draft.notes["share"] = 1 / 0
+    assert list(Path(store.path, "versions").iterdir()) == []
+
+
 def test_a_store_shows_whole_versions_only(spark, store):
     store.publish({"a": spark.range(1), "b": spark.range(1)})
     with pytest.raises(RuntimeError), store.draft() as draft:
