@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Mapping, Sequence
+from itertools import chain, combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keywarden.functions.columns import any_of, column, columns, total, union_all
+from keywarden.functions.columns import any_null, column, columns, total, union_all
 from keywarden.functions.rates import exceeds, percent
 from keywarden.model import DEFAULT_THRESHOLD, Tables
 from keywarden.operators.census import key_census
+from keywarden.operators.skew import find_hot_keys
+from keywarden.session import concurrently
 
 TableColumn = tuple[str, str]
 
@@ -25,30 +28,34 @@ def candidate_keys(
 ) -> DataFrame:
     """Audit every set of up to ``max_size`` of the ``candidates`` as the table's primary key.
 
-    A set ``passes`` at the threshold, and ``is_minimal`` if no smaller part of it does. The table
-    is read once, but each row is counted under every set, so the work grows with their number.
+    A set ``passes`` at the threshold, and ``is_minimal`` if no smaller part of it does.
+
+    Nulls are counted in one plain aggregate. For the copies, each set is led by its most varied
+    column, and all sets with the same leader share one shuffle.
     """
     keys = [key for size in range(1, max_size + 1) for key in combinations(candidates, size)]
-    copies, parts = F.col("_copies"), columns(candidates)
-    has_null = any_of((F.grouping(part) == 0) & part.isNull() for part in parts)
-    values = (
-        rows.groupingSets([columns(key) for key in keys], *parts)
-        .agg(F.grouping_id().alias("_set"), has_null.alias("_null"), F.count("*").alias("_copies"))
-        .select("_set", "_null", copies)
-    )
-    # A grouping id has a 1 for each column that is left out, the first column highest.
-    bits = {name: 1 << place for place, name in enumerate(reversed(candidates))}
-    set_ids = [sum(bit for name, bit in bits.items() if name not in key) for key in keys]
-    every_set = rows.sparkSession.tvf.explode(F.lit(set_ids)).toDF("_set")
-    members = [F.when(F.col("_set").bitwiseAND(bits[name]) == 0, name) for name in candidates]
+    row_count, null_rows, variety = rows.agg(
+        F.count("*"),
+        F.array(*(F.count_if(any_null(key)) for key in keys)),
+        F.array(*map(F.approx_count_distinct, columns(candidates))),
+    ).first()
+    led_by = defaultdict(dict)
+    for number, key in enumerate(keys):
+        led_by[max(key, key=dict(zip(candidates, variety)).get)][number] = key
+    surplus = concurrently(rows.sparkSession, lambda led: _surplus(rows, *led), led_by.items())
+    every_set = rows.sparkSession.range(len(keys), numPartitions=1).selectExpr("int(id) AS _set")
+
+    def listed_by_set(values: Sequence, element_type: str) -> Column:
+        return F.get(F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>"), "_set")
+
     audited = (
-        union_all([values, every_set])
+        union_all([*surplus, every_set])
         .groupBy("_set")
         .agg(
-            F.array_compact(F.array(*members)).alias("key"),
-            total(copies).alias("row_count"),
-            total(copies, F.col("_null")).alias("null_rows"),
-            total(copies - 1).alias("surplus_rows"),
+            listed_by_set(keys, "array<string>").alias("key"),
+            F.lit(row_count).alias("row_count"),
+            listed_by_set(null_rows, "bigint").alias("null_rows"),
+            total("_surplus").alias("surplus_rows"),
         )
     )
     rate = percent(F.col("null_rows") + F.col("surplus_rows"), F.col("row_count"))
@@ -71,6 +78,32 @@ def candidate_keys(
     )
 
 
+def _surplus(rows: DataFrame, leader: str, keys: Mapping[int, Sequence[str]]) -> DataFrame:
+    """``(_set, _surplus)`` for each repeated value of the numbered keys, which all hold ``leader``.
+
+    Rows are shuffled by the leader alone. One that is unique on it is unique on every key, and is
+    dropped. The others are counted under each key in the task where they are. Only the leader's hot
+    values are instead counted by key first, and shuffled afterwards.
+    """
+    lead, used = column(leader), list(dict.fromkeys(chain([leader], *keys.values())))
+    rows = rows.select(*columns(used))
+
+    def under_key(number: int) -> Column:
+        parts = (F.when(F.lit(name in keys[number]), column(name)).alias(name) for name in used[1:])
+        return F.struct(F.lit(number).alias("_set"), *parts)
+
+    def counted(part: DataFrame) -> DataFrame:
+        values = part.select(lead, F.inline(under_every_key))
+        groups = values.groupBy("_set", *columns(used)).agg((F.count("*") - 1).alias("_surplus"))
+        return groups.select("_set", "_surplus")
+
+    under_every_key, hot = F.array(*map(under_key, keys)), find_hot_keys(rows, [leader])
+    is_hot = hot.salts([lead]) > 1 if hot else F.lit(False)
+    sharing = F.count("*").over(Window.partitionBy(lead))
+    repeated = rows.where(~is_hot).withColumn("_rows", sharing).where("_rows > 1")
+    return union_all([counted(repeated), counted(rows.where(is_hot))])
+
+
 def candidate_foreign_keys(
     tables: Tables,
     candidates: Sequence[TableColumn],
