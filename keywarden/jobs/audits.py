@@ -40,6 +40,7 @@ from keywarden.operators.estate import catalog_columns, mark_key_columns
 from keywarden.plans import audit as plan
 from keywarden.plans.gate import gate_batches
 from keywarden.plans.incremental import audit_loads
+from keywarden.plans.inference import audit_undeclared
 from keywarden.plans.resumable import resume_audit
 from keywarden.sources.scratch import stage
 from keywarden.sources.tables import ParquetDatabase
@@ -335,3 +336,12 @@ GATE_LOAD_BATCHES_SQL = sql.report(
     """,
     leading="feed, load_date, row_count",
 )
+
+
+def audit_undeclared_database(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Infer the carrier's keys from its tables alone, write them to a file, and audit by that."""
+    names = [table.name for table in CARRIER_SCHEMA]
+    tables = dict(zip(names, read(spark, data_dir, *names)))
+    return audit_undeclared(tables, output_store(spark, output_dir), ignored=["row_id"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from keywarden.functions.columns import union_all
 from keywarden.jobs import sql
 from keywarden.jobs.carrier import (
     ACCOUNTS,
@@ -20,7 +21,7 @@ from keywarden.jobs.carrier import (
     stored,
 )
 from keywarden.model import TableKeys
-from keywarden.operators import checks, referential
+from keywarden.operators import checks, referential, versions
 from keywarden.operators.discovery import candidate_foreign_keys
 from keywarden.operators.periods import period_fk_violations
 from keywarden.operators.scoring import score_optional_references
@@ -285,3 +286,31 @@ DISCOVER_FOREIGN_KEYS_SQL = f"""
     FROM cells c JOIN targets t USING (type, value) WHERE child <> parent
     GROUP BY child, parent, filled_rows HAVING matched_rows * 10 >= filled_rows * 9
 """
+
+
+def closed_parent_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find shipments and scans that were booked on an account while it was closed."""
+    times = {"shipments": "booked_at", "scans": "scanned_at"}
+    accounts, *tables = read(spark, data_dir, "accounts", *times)
+    children = union_all(
+        rows.selectExpr(f"'{name}' AS table_name", "row_id", "account_no", f"{time} AS referred_at")
+        for rows, (name, time) in zip(tables, times.items())
+    )
+    parent = versions.Versions(accounts, "account_no", "loaded_at")
+    is_closed = F.col("status") == "closed"
+    return versions.closed_parent_references(
+        children, "account_no", "referred_at", parent, is_closed
+    )
+
+
+CLOSED_PARENT_REFERENCES_SQL = """
+    SELECT c.*, a.row_id AS closed_row_id, a.loaded_at AS closed_at
+    FROM (
+        SELECT 'scans' AS table_name, row_id, account_no, scanned_at AS referred_at FROM scans
+        UNION ALL SELECT 'shipments', row_id, account_no, booked_at FROM shipments
+    ) c
+    JOIN accounts a ON a.account_no = c.account_no AND a.loaded_at <= c.referred_at
+    QUALIFY a.status = 'closed' AND 1 = row_number() OVER (
+        PARTITION BY table_name, c.row_id ORDER BY a.loaded_at DESC, a.row_id DESC
+    )
+"""

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keywarden.functions.times import month_of
 from keywarden.jobs import sql
 from keywarden.jobs.carrier import (
     ACCOUNT_CHANGES,
@@ -11,6 +15,8 @@ from keywarden.jobs.carrier import (
     PARCELS,
     SCANS,
     SHIPMENTS,
+    TO_ACCOUNT,
+    TO_SHIPMENT,
     declaration_file,
     output_store,
     read,
@@ -22,8 +28,9 @@ from keywarden.operators.entity import with_key_status
 from keywarden.operators.referential import Reference
 from keywarden.operators.repair import recover_references
 from keywarden.operators.spelling import one_edit_suggestions
-from keywarden.plans import cleanup
+from keywarden.plans import cleanup, key_updates
 from keywarden.plans.repair_plan import plan_repairs
+from keywarden.plans.surrogates import SurrogateLoader
 from keywarden.sources.tables import ParquetDatabase
 
 
@@ -216,9 +223,81 @@ VIOLATIONS_AFTER_CHANGES_SQL = f"""
 
 
 def cheapest_repair_plan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    optional: Collection[str] = (),
 ) -> DataFrame:
-    """Store few deletions, corrections and added parents that would make every table pass."""
+    """Store few deletions, corrections and added parents that would make every table pass.
+
+    The audit counts an account without an owner as an orphan. To leave such accounts alone, pass
+    'accounts.parent_account_no' as ``optional``.
+    """
     lines = declaration_file(spark, data_dir, "current")
-    actions = plan_repairs(spark, ParquetDatabase(spark, data_dir), lines)
+    actions = plan_repairs(spark, ParquetDatabase(spark, data_dir), lines, optional=optional)
     return stored(actions, "repair_plan", output_dir)
+
+
+def cascade_key_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply the account changes, and move all references to a renumbered account along with it."""
+    referrers = {"accounts": "parent_account_no"}
+    referrers |= dict.fromkeys(["agreements", "shipments", "scans"], "account_no")
+    changes, *rows = read(spark, data_dir, "account_changes", *referrers)
+    tables, store = dict(zip(referrers, rows)), output_store(spark, output_dir)
+    updates = key_updates.cascade_key_updates(
+        tables, "accounts", "account_no", referrers, changes, ACCOUNT_CHANGES, store
+    )
+    return updates.withColumnsRenamed({"old_key": "old_account_no", "new_key": "new_account_no"})
+
+
+CASCADE_KEY_UPDATES_SQL = f"""
+    WITH changed AS ({sql.CHANGED_ACCOUNTS}),
+    referring AS (
+        SELECT account_no FROM agreements UNION ALL SELECT account_no FROM shipments
+        UNION ALL SELECT account_no FROM scans UNION ALL SELECT parent_account_no FROM changed
+    )
+    SELECT row_id, a.account_no AS old_account_no, c.account_no AS new_account_no,
+        CASE
+            WHEN c.account_no IS NULL THEN 'null_key'
+            WHEN (SELECT count(*) FROM accounts WHERE account_no = a.account_no) > 1
+                THEN 'shared_old'
+            WHEN (SELECT count(*) FROM changed WHERE account_no = c.account_no) > 1
+                THEN 'shared_new'
+            ELSE 'cascaded'
+        END AS outcome,
+        (SELECT count(*) FROM referring WHERE account_no = a.account_no) AS child_rows
+    FROM accounts a JOIN changed c USING (row_id)
+    WHERE a.account_no IS NOT NULL AND a.account_no IS DISTINCT FROM c.account_no
+"""
+
+
+def load_with_surrogate_keys(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the scans month by month, under stable surrogate keys for accounts and shipments."""
+    names, store = ["accounts", "shipments", "scans"], output_store(spark, output_dir)
+    loader = SurrogateLoader(
+        store, "scans", {"account_key": TO_ACCOUNT, "shipment_key": TO_SHIPMENT}
+    )
+    loader.catch_up(dict(zip(names, read(spark, data_dir, *names))), month_of(F.col("loaded_at")))
+    return loader.facts().select("row_id", *loader.keys)
+
+
+LOAD_WITH_SURROGATE_KEYS_SQL = """
+    WITH numbers AS (
+        SELECT 'account' AS kind, account_no AS number, loaded_at FROM accounts
+        UNION ALL SELECT 'shipment', shipment_no, loaded_at FROM shipments
+    ),
+    keys AS (
+        SELECT kind, number, row_number() OVER (
+            PARTITION BY kind ORDER BY date_trunc('month', min(loaded_at)), number
+        ) AS key
+        FROM numbers WHERE number IS NOT NULL GROUP BY kind, number
+    )
+    SELECT row_id, coalesce(a.key, 0) AS account_key, coalesce(s.key, 0) AS shipment_key
+    FROM scans
+    LEFT JOIN keys a ON a.kind = 'account' AND a.number = account_no
+    LEFT JOIN keys s ON s.kind = 'shipment' AND s.number = shipment_no
+"""

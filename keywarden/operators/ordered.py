@@ -1,25 +1,44 @@
-"""Running sums over an order that is too long for one task."""
+"""Running sums and maxima over an order that is too long for one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keywarden.functions.columns import column, columns, total
+from keywarden.functions.columns import column, columns
 from keywarden.operators.skew import sized
 from keywarden.sources.scratch import stage
 
-
-def _sum_before(amount: Column, ordered: WindowSpec) -> Column:
-    return F.zeroifnull(F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
+_PARTIALS = ("_in_earlier_ranges", "_in_own_range", "_overall")
 
 
 def with_running_sums(
     rows: DataFrame, amount: str, order: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``sum_before``, the ``amount`` of the group's earlier rows, and its ``sum_overall``.
+    """Add ``sum_before``, the ``amount`` of the group's earlier rows, and its ``sum_overall``."""
+    before = F.zeroifnull("_in_earlier_ranges") + F.zeroifnull("_in_own_range")
+    sums = {"sum_before": before, "sum_overall": F.zeroifnull("_overall")}
+    return _running(rows, F.sum, amount, order, by).withColumns(sums).drop(*_PARTIALS)
+
+
+def with_running_max(
+    rows: DataFrame, value: str, order: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``max_before``, the highest ``value`` of the group's earlier rows, or null."""
+    highest = {"max_before": F.greatest("_in_earlier_ranges", "_in_own_range")}
+    return _running(rows, F.max, value, order, by).withColumns(highest).drop(*_PARTIALS)
+
+
+def _running(
+    rows: DataFrame,
+    aggregate: Callable[[Column], Column],
+    value: str,
+    order: Sequence[str],
+    by: Sequence[str],
+) -> DataFrame:
+    """Add the ``aggregate`` of the group's earlier rows, in two parts, and that of all its rows.
 
     The rows are cut into ranges of about equal size, however uneven the ``by`` groups are. Each
     range is summed up on its own, and only one row per range is passed along to the others.
@@ -29,18 +48,20 @@ def with_running_sums(
     staged = stage(ranges.withColumn("_range", F.spark_partition_id()), last=F.max("_range"))
     pieces = staged.rows.withColumn("_piece", F.struct(*columns(by), "_range"))
     group = Window.partitionBy(*(F.col("_piece")[name] for name in by))
+    combined, earlier = aggregate(column(value)), (Window.unboundedPreceding, -1)
+    earlier_ranges = group.orderBy("_piece._range").rowsBetween(*earlier)
     offsets = (
         pieces.groupBy("_piece")
-        .agg(total(amount).alias("amount"))
+        .agg(combined.alias(value))
         .select(
             "_piece",
-            _sum_before(F.col("amount"), group.orderBy("_piece._range")).alias("sum_before"),
-            F.sum("amount").over(group).alias("sum_overall"),
+            combined.over(earlier_ranges).alias("_in_earlier_ranges"),
+            combined.over(group).alias("_overall"),
         )
     )
     placed = pieces.join(sized(offsets), "_piece", "left").drop("_piece")
     # Hashing the ranges' numbers would give some tasks several ranges and others none.
     one_per_task = placed.repartitionById((staged.measures["last"] or 0) + 1, "_range")
     in_piece = Window.partitionBy("_range", *columns(by)).orderBy(*columns(order))
-    before = F.col("sum_before") + _sum_before(column(amount), in_piece)
-    return one_per_task.withColumn("sum_before", before).drop("_range")
+    own = combined.over(in_piece.rowsBetween(*earlier))
+    return one_per_task.withColumn("_in_own_range", own).drop("_range")
