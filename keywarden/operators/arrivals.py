@@ -127,7 +127,8 @@ def late_parent_lag(
     """Per group, the rows whose parent came on time, late or never, and how long late ones waited.
 
     The percentiles are exact, in whole seconds. They are read off a distributed running count, as
-    Spark's exact percentile would gather all of a group's waits in one task.
+    Spark's exact percentile would gather all of a group's waits in one task. Rows with a null
+    reference wait for nothing, and are left out.
     """
     rows = child.select(*columns([row_id, reference.column, loaded_at, *by]))
     own, parents = column(loaded_at), F.col("parent_loaded_at")
