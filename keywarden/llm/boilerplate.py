@@ -39,9 +39,10 @@ def remove_boilerplate(
 ) -> DataFrame:
     """Every row of ``docs``, with the :func:`boilerplate_lines` taken out of its ``text``.
 
-    The remaining lines stay as they were. A column named ``count_as`` is set to the number of lines
-    removed. A null text stays null, and one that loses all its lines becomes empty. Repeated rows
-    all come back and add no sites; ``doc_id`` may be null. No rows give no rows.
+    The remaining lines stay as they were, however long or many. A column named ``count_as`` is set
+    to the number of lines removed. A null text stays null, and one that loses all its lines becomes
+    empty. Repeated rows all come back and add no sites; ``doc_id`` may be null. No rows give no
+    rows.
     """
 
     def removals() -> DataFrame:

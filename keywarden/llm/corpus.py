@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keywarden.operators.skew import spread_join
 from keywarden.session import apply_defaults
-from keywarden.sources.scratch import stage_outcome
+from keywarden.sources.scratch import stage, stage_outcome
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -86,4 +86,7 @@ def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def hash_sample(rows: DataFrame, count: int, *by: str) -> DataFrame:
     """At most ``count`` rows to fit a model on: the same ones however the rows are laid out."""
-    return rows.orderBy(F.xxhash64(*by), *by).limit(count)
+    listed, draw = stage(rows), F.shiftrightunsigned(F.xxhash64(*by), 11) / 2.0**53
+    # Thinned out first, or every task would send its own best rows to the one that picks.
+    likely = listed.rows.where(draw * listed.row_count < 2 * count)
+    return likely.orderBy(draw, *by).limit(count)

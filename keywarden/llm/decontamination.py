@@ -66,8 +66,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """``(doc_id, item_id, distance)``: each item in each document, with its fewest edits there.
 
     ``benchmark`` is ``(item_id, text)``; its repeated rows count once. Every row of ``docs`` is
-    searched on its own, whatever its ``doc_id``. Null and empty texts hold nothing, other columns
-    are ignored, and an empty table on either side gives no rows.
+    searched on its own and to its end, whatever its ``doc_id`` and length. Null and empty texts
+    hold nothing, other columns are ignored, and an empty table on either side gives no rows.
     """
     items, searches = _searches(benchmark, matching)
     listed = union_all(docs.select("doc_id", search.alias("matches")) for search in searches)

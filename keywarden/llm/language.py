@@ -30,6 +30,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
 _PROBES = 3
+_POINTS_AT_ONCE = 1 << 19
 
 # The 64-bit FNV prime.
 _MULTIPLIER = np.uint64(0x100000001B3)
@@ -106,9 +107,9 @@ def learn_languages(
 def identify_language(docs: DataFrame, model: LanguageFilters) -> DataFrame:
     """Every row with ``lang_pred``, and as ``score`` the share of its n-grams in that language.
 
-    Only the text is read. A null text, one without a letter, and any text under a model without
-    languages get ``und`` and 0. A tie goes to the language with more training text. Input columns
-    with the two names are replaced, and no rows give no rows.
+    Only the text is read, and all of it. A null text, one without a letter, and any text under a
+    model without languages get ``und`` and 0. A tie goes to the language with more training text.
+    Input columns with the two names are replaced, and no rows give no rows.
     """
     verdict = _verdict(docs.sparkSession, model)
     rows = docs.select(F.struct("*").alias("row"), verdict.alias("verdict"))
@@ -150,25 +151,31 @@ def _verdict(spark: SparkSession, model: LanguageFilters) -> Column:
 
 
 def _ngrams(texts: pa.Array, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, all texts' n-gram hashes, and the offsets at which each text's start."""
+    """All n-gram hashes in parts of bounded size, each with the offsets of the texts inside it."""
     points = np.frombuffer(f" {' '.join(texts.to_pylist())} ".encode("utf-32-le"), np.uint32)
     offsets = np.cumsum(np.append(0, pc.utf8_length(texts).to_numpy() + 1))
+    for first in range(0, len(points), _POINTS_AT_ONCE):
+        letters = _letters(points[first : first + _POINTS_AT_ONCE + max(orders)])
+        in_word = letters > 0
+        for order in orders:
+            count, middle = np.clip(len(letters) - order + 1, 0, _POINTS_AT_ONCE), order // 2
+            hashes, inside = letters[:count].copy(), in_word[middle : middle + count].copy()
+            for ahead in range(1, order):
+                hashes *= _MULTIPLIER
+                hashes += letters[ahead : ahead + count]
+            for ahead in range(1, order - 1):
+                inside &= in_word[ahead : ahead + count]
+            starts = np.flatnonzero(inside)
+            yield hashes.take(starts), np.searchsorted(starts, offsets - first - middle)
+
+
+def _letters(points: np.ndarray) -> np.ndarray:
+    """Letters and their marks in lower case, and 0 for every other code point."""
     table = np.bincount(points).astype(np.uint64)
     for point in np.flatnonzero(table):
         is_letter = unicodedata.category(chr(point))[0] in "LM"
         table[point] = ord(chr(point).lower()[0]) if is_letter else 0
-    letters = table.take(points)
-    in_word = letters > 0
-    for order in orders:
-        count, middle = max(len(letters) - order + 1, 0), order // 2
-        hashes, inside = letters[:count].copy(), in_word[middle : middle + count].copy()
-        for ahead in range(1, order):
-            hashes *= _MULTIPLIER
-            hashes += letters[ahead : ahead + count]
-        for ahead in range(1, order - 1):
-            inside &= in_word[ahead : ahead + count]
-        starts = np.flatnonzero(inside)
-        yield hashes.take(starts), np.searchsorted(starts, offsets - middle)
+    return table.take(points)
 
 
 def _count_ngrams(texts: pa.Array, orders: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:

@@ -47,10 +47,10 @@ def plan_mix(
     What a source takes is off its target by less than one of its documents. The same rows and
     ``seed`` give the same mix, however they are partitioned.
 
-    Null is a source, and comes last. A source without a positive weight takes nothing. Neither does
-    a null or wordless text, whose size is 0. Rows equal in ``doc_id``, source and text are one
-    document; otherwise ``doc_id`` may be null or repeat. Other columns are ignored, and no rows
-    give no rows.
+    A text of any length is taken whole or not at all. Null is a source, and comes last. A source
+    without a positive weight takes nothing. Neither does a null or wordless text, whose size is 0.
+    Rows equal in ``doc_id``, source and text are one document; otherwise ``doc_id`` may be null or
+    repeat. Other columns are ignored, and no rows give no rows.
     """
 
     def plan() -> DataFrame:

@@ -58,9 +58,10 @@ def judge_quality(
     """The counts of :func:`measure` for each row, with ``failed_rules`` and the verdict ``kept``.
 
     A row is kept unless it is ``base_failed`` or lies beyond one of its group's :func:`thresholds`;
-    a value exactly on a threshold passes. A null text has no words and fails. A null language or
-    source is a group like any other. Every row is judged and counted, repeated or not, whatever
-    its ``doc_id``. Other columns are ignored, and no rows give no rows.
+    a value exactly on a threshold passes. Texts of any length are measured whole; a null one has no
+    words and fails. A null language or source is a group like any other. Every row is judged and
+    counted, repeated or not, whatever its ``doc_id``. Other columns are ignored, and no rows give
+    no rows.
     """
     counts = stage(measure(docs)).rows
     limits = stage(thresholds(sketches(counts, rules), rules, spreads, min_docs)).rows

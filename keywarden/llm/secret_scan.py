@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keywarden.functions.columns import column
+from keywarden.functions.columns import column, total
 from keywarden.llm.corpus import attach, hash_sample, let, row_key, unpacked, valid_text
 from keywarden.sources.scratch import scratch_scope, stage
 
@@ -68,11 +68,16 @@ class SecretModel:
 
 
 def common_words(docs: DataFrame, count: int = 5_000) -> list[str]:
-    """The ``count`` most frequent ASCII words of the whole corpus, to serve as a dictionary."""
+    """The ``count`` most frequent ASCII words of the whole corpus, to serve as a dictionary.
+
+    Each makes up at least a millionth of all such words, which bounds the rows to be ranked.
+    """
     pattern = rf"(?<![\w+/=-])[a-z]{{{_PIECE_CHARS},20}}+(?![\w+/=-])"
     found = F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("word")
-    counted = docs.select(found).groupBy("word").count()
-    return [row.word for row in counted.orderBy(F.desc("count"), "word").take(count)]
+    with scratch_scope():
+        counted = stage(docs.select(found).groupBy("word").count(), words=total("count"))
+        common = counted.rows.where(F.col("count") >= counted.measures["words"] / 1e6)
+        return [row.word for row in common.orderBy(F.desc("count"), "word").take(count)]
 
 
 def train_secret_model(
@@ -120,9 +125,9 @@ def scan_secrets(
     The preview shows only the first characters, so the result can be shared. ``path`` names the
     column that says where a document is from.
 
-    Null and empty texts have no candidates, and a null path suggests nothing. Rows equal in
-    ``doc_id``, path and text are reported once; ``doc_id`` may be null. Other columns are ignored,
-    and no rows give no rows.
+    Texts of any length are scanned whole. Null and empty ones have no candidates, and a null path
+    suggests nothing. Rows equal in ``doc_id``, path and text are reported once; ``doc_id`` may be
+    null. Other columns are ignored, and no rows give no rows.
     """
     found = stage(find_candidates(docs, path).select("*", _features(model.dictionary))).rows
     votes = F.array(*map(F.expr, model.trees))

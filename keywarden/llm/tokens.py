@@ -83,8 +83,9 @@ def _encodable(text: str) -> Iterator[str]:
 def count_tokens(docs: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataFrame:
     """``(doc_id, source, lang, tokenizer, n_tokens)`` for every row and tokenizer, in one scan.
 
-    A null text has no tokens but is still a document. Repeated rows count each time, whatever their
-    ``doc_id``. Other columns are ignored, and no rows give no rows.
+    Texts of any length are counted whole. A null or empty one has no tokens but is still a
+    document. Repeated rows count each time, whatever their ``doc_id``. Other columns are ignored,
+    and no rows give no rows.
     """
     counts = (
         F.struct(

@@ -137,8 +137,9 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row with ``score``, the chance from 0 to 1 that its whole text is toxic.
 
-    A null text scores as the empty one, and equal texts score alike. An input column named
-    ``score`` is replaced, and no rows give no rows.
+    Texts of any length are read to the end, and no other column is read. A null text scores as the
+    empty one, and repeated rows score alike. An input column named ``score`` is replaced, and no
+    rows give no rows.
     """
 
     @F.arrow_udf("double")

@@ -32,10 +32,8 @@ def test_sites_count_and_repeats_do_not(spark, as_on_a_cluster):
 
 def test_lines_near_a_high_threshold_are_counted_exactly(spark):
     spreads = [500, *range(1990, 2010), 3500]
-    rows = [
-        (site, "\n".join(f"line {n}" for n in spreads if (site + 97 * n) % 4000 < n), "en", str(site))
-        for site in range(4000)
-    ]
+    pages = ([f"line {n}" for n in spreads if (site + 97 * n) % 4000 < n] for site in range(4000))
+    rows = [(site, "\n".join(page), "en", str(site)) for site, page in enumerate(pages)]
     lines = boilerplate_lines(corpus(spark, rows), min_sites=2000).collect()
     assert sorted(line.sites for line in lines if line.is_exact) == list(range(2000, 2010))
     assert [3200 < line.sites < 3800 for line in lines if not line.is_exact] == [True]

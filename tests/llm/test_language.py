@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from keywarden.llm import jobs
+from keywarden.llm import jobs, language
 from keywarden.llm.corpus import read_table
 from keywarden.llm.language import identify_language, keep_identified, learn_languages
 from tests.helpers import bag
@@ -55,6 +55,13 @@ def test_odd_rows(spark, model):
             assert (row.lang_pred, row.score) == ("und", 0)
 
 
+def test_a_long_text_scores_the_same_in_parts(spark, model, monkeypatch):
+    docs = corpus(spark, numbered([prose(1, 300), "", prose(2, 900, ALPHABETS["l3"] + "z")]))
+    whole = bag(identify_language(docs, model))
+    monkeypatch.setattr(language, "_POINTS_AT_ONCE", 7)
+    assert bag(identify_language(docs, model)) == whole
+
+
 def test_a_tie_goes_to_the_commonest_language(spark, model):
     judged = identify_language(corpus(spark, numbered(["жж"])), model).first()
     assert (judged.lang_pred, judged.score) == (model.languages[0], 0)
