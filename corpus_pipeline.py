@@ -1,8 +1,8 @@
 """From raw documents to a training mix, with the operators of :mod:`keywarden.llm`.
 
 Each stage takes what the one before it kept, and is written as Parquet before the next one starts.
-All stages hand on the columns they were given. What they do with nulls, repeated rows and empty
-tables is what their operators do.
+All stages read whole texts, hand on the columns they were given under whatever names, and make no
+rows of no rows. ``doc_id`` may be null or repeat.
 """
 
 from __future__ import annotations
@@ -23,27 +23,44 @@ from keywarden.sources.scratch import stage_outcome
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages that the corpus is labelled with."""
+    """Drop the documents that are in none of the languages that the corpus is labelled with.
+
+    Null, empty and letterless texts go. A row with a null ``lang`` teaches nothing, but is judged
+    like any other. Repeated rows stay or go together.
+    """
     return keep_identified(docs, learn_languages(docs))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many sources share, and drop the documents left without a word."""
+    """Cut the lines that many sources share, and drop the documents left without a word.
+
+    Null is one more source. Repeated rows all stay, and add no sources to their lines.
+    """
     return remove_boilerplate(docs).where(F.col("text").rlike(WORD))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the lowest id."""
+    """Of each group of exact and near copies, keep the document with the lowest id.
+
+    A null id comes last, and of equal ids the text's digest decides. One of repeated rows stays.
+    Texts without words are in no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``."""
+    """Drop the documents that hold an item of the table ``benchmark``.
+
+    Null and empty texts hold none. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, as its source's weight asks; ``copy_no`` tells them apart."""
+    """Take each document up to twice, as its source's weight asks; ``copy_no`` tells them apart.
+
+    Null is a source, and the last one. Repeated rows count as one, and texts without words go.
+    """
     return apply_mix(docs, plan_mix(docs, MIX_WEIGHTS, MIX_BUDGET_SHARE))
 
 
