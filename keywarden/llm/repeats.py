@@ -36,13 +36,16 @@ from keywarden.sources.scratch import Pile, stage, stage_outcome
 
 MAX_PIECE_WINDOWS = 1 << 14
 
-# Splitting less than this into passes would cost more time than the disk space is worth.
-MIN_PASS_BYTES = 1 << 25
+# The scratch space that the largest sort of a suffix array takes for each byte of its strings.
+_SCRATCH_PER_BYTE = 28
+
+# Saving less space than this isn't worth the time of another pass.
+FREE_SCRATCH_BYTES = 1 << 29
 
 _PIECE = "digest binary, offset bigint, pass bigint, content binary"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200, pass_share: float = 0.1) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 200, scratch_share: float = 2.0) -> DataFrame:
     """Cut out every byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
     Texts are UTF-8 bytes, and matches never cross documents. Every occurrence goes, the first too,
@@ -53,13 +56,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, pass_share: float = 0.
     A null text is empty. Repeated rows are copies of each other, and ``doc_id`` plays no part.
     Input columns named ``spans`` or ``kept`` are replaced. No rows give no rows.
 
-    A suffix array takes about twenty times its strings' size in scratch space. So it is built in
-    passes, each over strings that make up about ``pass_share`` of the corpus. Equal windows fall
+    A suffix array takes many times its strings' size in scratch space. So it is built in as many
+    passes as keep that within ``scratch_share`` times the size of the texts. Equal windows fall
     into the same pass, so the number of passes never changes the result.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
-    found = computed(docs.sparkSession, lambda: _repeated_spans(docs, min_bytes, pass_share))
+    found = computed(docs.sparkSession, lambda: _repeated_spans(docs, min_bytes, scratch_share))
     spans = F.coalesce("spans", F.array())
     rows = attach(docs, digest(text_or_empty()), found)
     content = F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
@@ -73,7 +76,7 @@ def _without(spans: Column, content: Column) -> Column:
     return F.array_join(parts.cast("array<string>"), "").cast("binary")
 
 
-def _repeated_spans(docs: DataFrame, width: int, pass_share: float) -> DataFrame:
+def _repeated_spans(docs: DataFrame, width: int, scratch_share: float) -> DataFrame:
     """``(key, spans)`` for each distinct text that loses bytes."""
     texts = distinct_texts(docs)
     copied = texts.rows.where((F.col("copies") > 1) & (F.length("text") >= width))
@@ -84,8 +87,9 @@ def _repeated_spans(docs: DataFrame, width: int, pass_share: float) -> DataFrame
     )
     texts.discard()
 
-    pass_bytes = max(pass_share * texts.measures["bytes"], MIN_PASS_BYTES)
-    passes = math.ceil(passages.measures["bytes"] / min(pass_bytes, suffix_array.MAX_BYTES / 4))
+    scratch_bytes = max(scratch_share * texts.measures["bytes"], FREE_SCRATCH_BYTES)
+    pass_bytes = min(scratch_bytes / _SCRATCH_PER_BYTE, suffix_array.MAX_BYTES / 4)
+    passes = math.ceil(passages.measures["bytes"] / pass_bytes)
     if not passes:
         return _merged(whole.rows)
     cut = _deal_into_passes(passages.rows, width, passes)

@@ -65,13 +65,13 @@ def test_suffix_array_across_many_blocks(spark, monkeypatch, width):
 
 
 def test_several_passes_over_short_pieces(spark, monkeypatch, as_on_a_cluster):
-    monkeypatch.setattr(repeats, "MIN_PASS_BYTES", 1)
+    monkeypatch.setattr(repeats, "FREE_SCRATCH_BYTES", 1)
     monkeypatch.setattr(repeats, "MAX_PIECE_WINDOWS", 50)
     monkeypatch.setattr(census, "BLOCK_BYTES", 2000)
     monkeypatch.setattr(census, "BUCKET_FINGERPRINTS", 300)
     monkeypatch.setattr(suffix_array, "BLOCK_BYTES", 1500)
     rows = numbered(spliced_texts(2, 150, 40))
-    assert_as_brute_force(corpus(spark, rows), rows, 40, pass_share=0.3)
+    assert_as_brute_force(corpus(spark, rows), rows, 40, scratch_share=8)
 
 
 def test_edges_and_odd_rows(spark):
