@@ -101,7 +101,10 @@ def train_secret_model(
         if not 0 < sample.measures["secrets"] < sample.row_count:
             return SecretModel(dictionary, ("1",))
         examples = stage(sample.rows.select(_features(dictionary), label.alias("label"))).rows
-        learner = RandomForestClassifier(numTrees=trees, maxDepth=10, seed=seed)
+        # Many features are flags that seldom vary, and a branch ends where it draws only those.
+        learner = RandomForestClassifier(
+            numTrees=trees, maxDepth=10, featureSubsetStrategy="0.5", seed=seed
+        )
         forest = learner.fit(examples.withColumn("features", array_to_vector("features")))
     outlines = (iter(tree.toDebugString.splitlines()[1:]) for tree in forest.trees)
     return SecretModel(dictionary, tuple(map(_as_sql, outlines)))
