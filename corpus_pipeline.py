@@ -7,6 +7,7 @@ rows of no rows. ``doc_id`` may be null or repeat.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from keywarden.llm.jaccard import drop_near_duplicates
 from keywarden.llm.jobs import MIX_BUDGET_SHARE, MIX_WEIGHTS
 from keywarden.llm.language import keep_identified, learn_languages
 from keywarden.llm.mixing import apply_mix, plan_mix
+from keywarden.session import build_session
 from keywarden.sources.scratch import stage_outcome
 
 
@@ -82,3 +84,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = written.rows, written
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
