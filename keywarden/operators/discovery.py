@@ -9,6 +9,7 @@ from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from keywarden.functions.columns import any_null, column, columns, total, union_all
 from keywarden.functions.rates import exceeds, percent
@@ -19,6 +20,8 @@ from keywarden.session import concurrently
 
 TableColumn = tuple[str, str]
 
+_DIGEST_CHARS = 64
+
 
 def candidate_keys(
     rows: DataFrame,
@@ -132,14 +135,20 @@ def candidate_foreign_keys(
     ).withColumn("containment", matched / filled)
 
 
+def _short_values(rows: DataFrame, name: str) -> DataFrame:
+    """A column's non-null values. A long text is replaced by a digest that no short text equals."""
+    value = column(name)
+    filled = rows.where(value.isNotNull())
+    if isinstance(rows.schema[name].dataType, StringType):
+        value = F.when(F.length(value) < _DIGEST_CHARS, value).otherwise(F.sha2(value, 256))
+    return filled.select(value)
+
+
 def _containment(
     tables: Tables, alike: Sequence[TableColumn], targets: Sequence[TableColumn]
 ) -> DataFrame:
     """For each of some columns of one type and each target among them: the rows it matches."""
-    sources = {
-        f"{table}.{name}": tables[table].select(column(name)).where(column(name).isNotNull())
-        for table, name in alike
-    }
+    sources = {f"{table}.{name}": _short_values(tables[table], name) for table, name in alike}
     target_names = [".".join(target) for target in targets]
     found_in = F.array(*(count > 0 for count in columns(target_names))).alias("found_in")
     per_mix_of_targets = (

@@ -112,7 +112,7 @@ def _checksums(store: ResultStore, tables: Tables, schema: Schema) -> dict[str,
     """The checksum of each counted load, after making sure that it was counted by the same keys."""
     signature = _signature(tables, schema)
     if next(store.notes("keys"), signature) != signature:
-        raise AuditError(f"the audit in {store.path} was started with other keys")
+        raise AuditError(f"the audit in {store.path} was started with other keys or types")
     return {each.load_id: each.checksum for each in _counted_loads(store)}
 
 

@@ -21,10 +21,10 @@ from keywarden.functions.columns import column, union_all
 from keywarden.operators.skew import estimated_bytes, fits_broadcast, spread_join
 from keywarden.sources import store as stores
 from keywarden.sources.filesystem import Folder
+from keywarden.sources.scratch import stage
 from keywarden.sources.store import Draft, Part, ResultStore
 
 BUCKET_BYTES = 32 << 20
-MAX_BUCKETS = 1 << 16
 
 # Unlike the key, its hash is never null, so a plain equi-join can use the buckets.
 _HASH = "stored_hash"
@@ -41,7 +41,10 @@ class KeyedState:
     def write_part(self, draft: Draft, name: str, rows: DataFrame) -> Part:
         """Add ``rows`` to a draft as table ``name``, laid out to be a part of this state."""
         spark, rows = rows.sparkSession, self._aligned(rows)
-        buckets = min(1 << (estimated_bytes(rows) // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
+        if estimated_bytes(rows) > BUCKET_BYTES:
+            # An estimate can be far too high, so the rows are measured before they are split up.
+            rows = stage(rows).rows
+        buckets = 1 << (estimated_bytes(rows) // BUCKET_BYTES).bit_length()
         draft.create(name, rows.schema)
         part = draft.tables[name] | {"buckets": buckets}
         writer = rows.withColumn(_HASH, self._hash).repartition(buckets, _HASH).write

@@ -15,7 +15,7 @@ from keywarden.operators.changes import IS_DELETED, LAST_CHANGE, ChangeLog
 from keywarden.operators.referential import Reference, match_status
 from keywarden.operators.skew import spread_join
 from keywarden.sources.keyed_state import KeyedState
-from keywarden.sources.scratch import stage
+from keywarden.sources.scratch import scratch_scope, stage
 from keywarden.sources.store import Draft, ResultStore
 from keywarden.streaming.runner import start_job, start_keyed_job
 
@@ -124,7 +124,7 @@ def track_parent_changes(
             row_id, target.alias("value"), F.lit(None).cast("bigint").alias(LAST_CHANGE)
         )
         first = {_KEY_LEDGER: key_census(sides, ["value"]).dropna(), _PARENT_VERSIONS: stored_rows}
-        with store.draft() as opening:
+        with scratch_scope(), store.draft() as opening:
             counts, _ = (
                 append(name, KeyedState(store, keys[name]), opening, rows)
                 for name, rows in first.items()
