@@ -6,6 +6,11 @@ A longer prefix makes the join larger, but a pair must then match m times to be
 picks the m with the lowest estimated cost, after Wang, Li and Feng, "Can We Beat the Prefix
 Filtering?" (2012).
 
+Texts that are edits of one original, but too far apart to be linked, still share their prefixes. So
+each also carries a short signature, the XOR of one bit per shingle. Two sets differ in at least as
+many shingles as their signatures do in bits (Sandes, Teodoro and Melo, "Bitmap Filter", 2020), and
+the join turns such pairs down before they become rows.
+
 A text's set holds its distinct runs of ``shingle_words`` words, with A-Z in lower case, as 64-bit
 hashes. Fewer words make one shingle. A null text or one without words has the empty set, and is
 linked with nothing, not even with its copies.
@@ -31,9 +36,16 @@ from keywarden.sources.scratch import Staged, stage
 
 MAX_MATCHES = 8
 
+_SIGNATURE_WORDS = 8
+
 # Verifying a pair costs about as much as one row of the prefix join per this many shingles.
 _SHINGLES_PER_JOIN_ROW = 16
 
+_DESCRIPTION = pa.struct(
+    dict.fromkeys(["size", "unshared", "matches"], pa.int64())
+    | dict.fromkeys(["prefix", "signature", "shingles"], pa.list_(pa.int64()))
+)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -124,7 +136,9 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     leads = _grouped(leaders, roots).select("shingle", F.col("group").alias("lead"))
     members = _postings(_grouped(sets.where(F.col("matches") > 0).drop("shingles"), roots), "group")
-    marked = stage(spread_join(members, stage(leads).rows, ["shingle"], "inner", like=postings)).rows
+    marked = stage(
+        spread_join(members, stage(leads).rows, ["shingle"], "inner", like=postings)
+    ).rows
     outsiders = stage(marked.where(F.col("group") != F.col("lead"))).rows
     once = (F.col("group") == F.col("lead")) | (F.col("group") < _other("group"))
     bridges = _links(sets, marked, outsiders, once, similarity)
@@ -161,8 +175,8 @@ def _as_other(rows: DataFrame) -> DataFrame:
 def _postings(sets: DataFrame, *carried: str) -> DataFrame:
     """A row for each prefix shingle that another text may have too, with its place in the set."""
     entries = F.posexplode("prefix").alias("position", "shingle")
-    rows = sets.select("text_no", "size", "matches", "unshared", *carried, entries)
-    return rows.withColumn("position", F.col("position") + F.col("unshared")).drop("unshared")
+    rows = sets.select("text_no", "size", "matches", "unshared", "signature", *carried, entries)
+    return rows.withColumn("position", F.col("position") + F.col("unshared"))
 
 
 def _links(
@@ -177,11 +191,14 @@ def _links(
 
     left = F.least(F.col("size") - F.col("position"), _other("size") - _other("position"))
     in_reach = suffices(F.least(left + matches - 1, F.col("size"), _other("size")))
+    differing = F.col("unshared") + _other("unshared")
+    for word in range(_SIGNATURE_WORDS):
+        differing += F.bit_count(F.col("signature")[word].bitwiseXOR(_other("signature")[word]))
     # A pair may meet either way round on different shingles.
     pair = ["text_no", "other_text_no"]
     candidates = stage(
         spread_join(postings, _as_other(others), ["shingle"], "inner")
-        .where(wanted & in_reach)
+        .where(wanted & in_reach & suffices(F.shiftright(sizes - differing, 1)))
         .groupBy(F.least(*pair).alias(pair[0]), F.greatest(*pair).alias(pair[1]))
         .agg((F.count("*") >= F.min(matches)).alias("enough"))
         .where("enough")
@@ -198,7 +215,8 @@ def _links(
 def _shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each distinct text's set ``size`` and, if it can have links, its ``prefix`` and ``shingles``.
 
-    The prefix leaves out the ``unshared`` shingles, which come first and match nothing.
+    Prefix and ``signature`` leave out the ``unshared`` shingles, which come first and match
+    nothing.
     """
     width, ratio = similarity.shingle_words, similarity.ratio
 
@@ -207,24 +225,14 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def describe(part: pa.RecordBatch, count: Counter) -> pa.Table:
         sets = shingle_sets(part["text"], width)
-        unshared, matches, prefixes = zip(*(_prefix(each, count(each), ratio) for each in sets))
-        linkable = (each if needed else each[:0] for each, needed in zip(sets, matches))
-        hashes = pa.list_(pa.int64())
-        return pa.table(
-            {
-                **{name: part[name] for name in kept},
-                "size": [len(each) for each in sets],
-                "unshared": unshared,
-                "matches": matches,
-                "prefix": pa.array([each.view(np.int64) for each in prefixes], hashes),
-                "shingles": pa.array([each.view(np.int64) for each in linkable], hashes),
-            }
-        )
+        described = pa.array([_described(each, count(each), ratio) for each in sets], _DESCRIPTION)
+        columns = [*part.select(kept).columns, *described.flatten()]
+        return pa.table(columns, [*kept, *_DESCRIPTION.names])
 
     texts, kept = distinct_texts(docs), ["text_no", "digest", "first_doc_id"]
     schema = (
         f"{texts.rows.select(kept).schema.toDDL()}, size bigint, unshared bigint, matches bigint, "
-        "prefix array<bigint>, shingles array<bigint>"
+        "prefix array<bigint>, signature array<bigint>, shingles array<bigint>"
     )
     word_count = texts.measures["bytes"] // 6
     sets = stage(map_with_counts(texts.rows, all_shingles, word_count, describe, schema))
@@ -246,18 +254,19 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [each[starts_run(each)] for each in map(np.sort, np.split(hashes, counts.cumsum()[:-1]))]
 
 
-def _prefix(
-    shingles: np.ndarray, text_counts: np.ndarray, ratio: Fraction
-) -> tuple[int, int, np.ndarray]:
-    """How many shingles are unshared, how many matches to ask for, and the shared prefix."""
-    overlap = math.ceil(ratio * len(shingles))
-    shared = np.flatnonzero(text_counts > 1)
-    unshared, shortest = len(shingles) - len(shared), len(shared) - overlap + 1
+def _described(shingles: np.ndarray, text_counts: np.ndarray, ratio: Fraction) -> tuple:
+    """One set as a row of ``_DESCRIPTION``, given how many texts have each of its shingles."""
+    size, overlap = len(shingles), math.ceil(ratio * len(shingles))
+    shingles, shared = shingles.view(np.int64), np.flatnonzero(text_counts > 1)
+    unshared, shortest = size - len(shared), len(shared) - overlap + 1
     if shortest < 1 or not overlap:
-        return unshared, 0, shingles[:0]
+        return size, unshared, 0, None, None, None
     rarest = shared[np.argsort(text_counts[shared], kind="stable")][: shortest + MAX_MATCHES - 1]
-    matches = cheapest_matches(text_counts[rarest], shortest, len(shingles))
-    return unshared, matches, shingles[rarest[: shortest + matches - 1]]
+    matches = cheapest_matches(text_counts[rarest], shortest, size)
+    bit_count = 64 * _SIGNATURE_WORDS
+    signature = np.packbits(np.bincount(shingles[shared] % bit_count, minlength=bit_count) & 1)
+    prefix = shingles[rarest[: shortest + matches - 1]]
+    return size, unshared, matches, prefix, signature.view(np.int64), shingles
 
 
 def cheapest_matches(text_counts: np.ndarray, shortest: int, size: int) -> int:
