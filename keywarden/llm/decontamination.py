@@ -90,6 +90,16 @@ def drop_contaminated(
     return docs.where(F.size(last) == 0)
 
 
+def with_long_lines(benchmark: DataFrame, min_chars: int = 40) -> DataFrame:
+    """The items and, under the same ids, each of their lines that is long enough to identify them.
+
+    Search for these in documents that have lost lines, and may hold only the rest of an item.
+    """
+    lines = F.filter(F.split("text", "\n"), lambda line: F.length(F.trim(line)) >= min_chars)
+    texts = F.array_append(lines, F.col("text"))
+    return benchmark.select("item_id", F.explode(texts).alias("text"))
+
+
 def normalized(text: str) -> str:
     return " ".join(text.lower().split())
 
