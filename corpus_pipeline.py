@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keywarden.llm.boilerplate import remove_boilerplate
 from keywarden.llm.corpus import WORD, read_table
-from keywarden.llm.decontamination import drop_contaminated
+from keywarden.llm.decontamination import drop_contaminated, with_long_lines
 from keywarden.llm.jaccard import drop_near_duplicates
 from keywarden.llm.jobs import MIX_BUDGET_SHARE, MIX_WEIGHTS
 from keywarden.llm.language import keep_identified, learn_languages
@@ -53,9 +53,10 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the table ``benchmark``.
 
+    A much-quoted item has lost its inner lines as boilerplate by now, so one long line is enough.
     Null and empty texts hold none. Repeated rows stay or go together.
     """
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, with_long_lines(read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
