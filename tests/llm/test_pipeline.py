@@ -6,8 +6,8 @@ import corpus_pipeline
 from tests.helpers import bag, frame
 from tests.llm.corpora import ODD_ROWS, corpus, prose, with_clashing_columns
 
-ITEM = prose(500, 40)
 FOOTER = prose(501, 6)
+ITEM = f"{prose(500, 9)}\n{FOOTER}\n{prose(502, 9)}"
 
 
 def write_tables(spark, folder, docs) -> str:
