@@ -33,6 +33,7 @@ log = logging.getLogger(__name__)
 MAX_PARTS = 32
 
 _COMPACTED = "compacted"
+_EARLIER = "earlier_folders"
 _SLICE = "stored_slice"
 
 # What a manifest says of one table: its ``folder`` inside the store and its ``schema``. If it is
@@ -182,6 +183,15 @@ class ResultStore:
                 draft.write(name, merge(self.history(name)))
                 draft.notes[_COMPACTED] = name
 
+    def carry_history(self, draft: Draft, *names: str) -> None:
+        """Every so often, list in ``draft`` all earlier folders of tables that it only adds to.
+
+        Reading their history then opens a few manifests, however many versions there are.
+        """
+        if self.version_count() % MAX_PARTS == 0:
+            folders = {name: [entry["folder"] for entry in self._entries(name)] for name in names}
+            draft.notes[_EARLIER] = folders
+
     def location(self, name: str) -> str:
         """The Parquet folder behind :meth:`latest`."""
         return f"{self.path}/{self._entry(name)['folder']}"
@@ -201,7 +211,9 @@ class ResultStore:
         for manifest in self._newest_first():
             if name in manifest["tables"]:
                 yield manifest["tables"][name]
-            if manifest["notes"].get(_COMPACTED) == name:
+            earlier = manifest["notes"].get(_EARLIER, {})
+            yield from (manifest["tables"][name] | {"folder": at} for at in earlier.get(name, ()))
+            if name in earlier or manifest["notes"].get(_COMPACTED) == name:
                 return
 
     def _entry(self, name: str, back: int = 0) -> Part:

@@ -65,6 +65,7 @@ def await_parents(
             to=F.when(deadline < F.lit(clock).cast(time_type), ALERTS).otherwise(WAITING),
             tables={ALERTS: batch.columns, WAITING: batch.columns},
         )
+        store.carry_history(draft, ALERTS)
 
     return start_keyed_job(arrivals, seen, store, decide, every)
 

@@ -35,6 +35,7 @@ def quarantine_stream(
             to=F.when(F.col("failed_columns") == "", ACCEPTED).otherwise(QUARANTINE),
             tables={ACCEPTED: batch.columns, QUARANTINE: judged.columns},
         )
+        store.carry_history(draft, ACCEPTED, QUARANTINE)
 
     return start_job(stream, store, route, every)
 
@@ -71,6 +72,7 @@ def enforce_unique_key(
             to=F.when(F.col("reject_reason").isNull(), ACCEPTED).otherwise(REJECTED),
             tables={ACCEPTED: batch.columns, REJECTED: [*batch.columns, "reject_reason"]},
         )
+        store.carry_history(draft, ACCEPTED, REJECTED)
 
     return start_keyed_job(stream, ever, store, route, every)
 

@@ -198,6 +198,17 @@ def test_a_database_table_is_read_in_even_parts(spark, embedded_database, values
     assert bag(read) == bag(rows) and len(sizes) == 3 and max(sizes) <= 101
 
 
+def test_a_long_history_is_read_from_its_last_few_manifests(spark, store, monkeypatch):
+    monkeypatch.setattr("keywarden.sources.store.MAX_PARTS", 2)
+    for number in range(6):
+        with store.draft() as draft:
+            draft.write("rows", spark.range(number, number + 1, numPartitions=1))
+            store.carry_history(draft, "rows")
+    for early in sorted(Path(store.path, "published").glob("0*"))[:4]:
+        early.write_text("damaged on purpose")
+    assert bag(ResultStore(spark, store.path).history("rows")) == bag(zip(range(6)))
+
+
 def test_a_failed_draft_leaves_no_files(spark, store):
     with pytest.raises(ZeroDivisionError), store.draft() as draft:
         draft.write("rows", spark.range(3))
