@@ -5,7 +5,8 @@ columns, always takes the moves that mend the most errors per changed row, and t
 as a table's excess over the threshold calls for:
 
 1. Mend parents. Adding a missing parent, or deleting the extra copies of a repeated one, mends all
-   rows that refer to it at once. Rows that share only a part of their primary key are no copies.
+   rows that refer to it at once. Rows that share only a part of their primary key are no copies:
+   they stay, and all but the first get a value of their own.
 2. Delete rows with a null or surplus primary key.
 3. Mend single references: respell them where exactly one parent fits, else point them at the
    parent's "unknown" member. A row is deleted instead if the reference is part of its primary key,
@@ -62,11 +63,12 @@ def plan_repairs(
     without ``row_id``, any one row with those values is meant. Actions on the same row of a table
     share a ``row_no``.
 
-    ``reason`` is 'bad_primary_key', 'broken_reference', 'missing_parent' or 'repeated_parent'.
+    ``reason`` is 'bad_primary_key', 'broken_reference', 'missing_parent', 'repeated_parent' or
+    'shared_target'. Check the last kind. Where children refer to only a part of a composite key,
+    it renames sound rows so that none has to go, and correcting the declaration is usually the
+    better repair. With ``thin_partial_keys`` those rows are deleted instead.
 
     In the ``optional`` foreign keys, named as 'table.column', null is no error and is left alone.
-    Where children refer to only a part of a composite key, the parent's rows are sound. They are
-    deleted down to one per value only with ``thin_partial_keys``.
     """
     tables, declared = prepare(spark, database, declarations)
     schema = [table for table in declared if table.key_columns]
@@ -245,7 +247,8 @@ class _Search:
             F.when(parent_rows == 0, domain.table).alias("adds_to"),
             value,
         )
-        if self._is_protected(domain.table, *domain.key):
+        spare = self.copies[domain.table].spare_value(*domain.key)
+        if self._is_protected(domain.table, *domain.key) and spare is None:
             moves = moves.where(F.col("adds_to").isNotNull())
         return moves.where(F.col("gain") >= F.col("cost"))
 

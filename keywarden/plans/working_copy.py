@@ -81,10 +81,26 @@ class WorkingCopy:
         """One row that holds the value of ``key`` that stands for "unknown"."""
         return self.live.sparkSession.range(1, numPartitions=1).select(self._unknown(key))
 
+    def spare_value(self, key: str) -> Column | None:
+        """A value of ``key`` for this row alone, unless the column must match another table's.
+
+        Text spells out the whole primary key. A number is a hash of it, below the unknown member.
+        """
+        data_type = self.live.schema[key].dataType
+        if key in self.table.reference_columns:
+            return None
+        if isinstance(data_type, T.StringType):
+            return F.concat_ws("/", *columns([key, *self.table.primary_key]))
+        if isinstance(data_type, T.NumericType):
+            drawn = F.pmod(F.xxhash64(*columns(self.table.primary_key)), 1 << 30)
+            return F.coalesce((-2 - drawn).try_cast(data_type), column(key))
+        return None
+
     def keep_one_row_each(self, key: str, values: DataFrame, may_delete: bool) -> None:
-        """Add a row for each ``value`` that has none and, if allowed, delete its later copies.
+        """Add a row for each ``value`` that has none, and leave it to the first of several.
 
-        The other key columns of an added row are unknown.
+        The later ones are deleted if that is allowed, and else get a :meth:`spare_value` if there
+        is one. The other key columns of an added row are unknown.
         """
         wanted = values.dropna().select(F.col("value").alias(key), F.lit(True).alias("_wanted"))
         keepers = stage(
@@ -96,14 +112,18 @@ class WorkingCopy:
         ).rows
         keeper = F.col("_keeper")
         matched = spread_join(self.live, keepers, [key], "inner", like=self._original.rows)
-        copies = matched.where((F.col(ROW) != keeper) & may_delete).drop("_keeper")
+        later, spare = matched.where(F.col(ROW) != keeper).drop("_keeper"), self.spare_value(key)
+        if may_delete:
+            later = _delete(later, F.lit(True), "repeated_parent")
+        elif spare is not None:
+            later = later.withColumns({_BEFORE: F.coalesce(_BEFORE, self._keys), key: spare})
         added = keepers.where(keeper.isNull()).select(
             column(key),
             *(self._unknown(name) for name in self.table.key_columns if name != key),
             (F.monotonically_increasing_id() + self._last_row + 1).alias(ROW),
             F.lit(True).alias(_ADDED),
         )
-        self._change(union_all([_delete(copies, F.lit(True), "repeated_parent"), added]))
+        self._change(union_all([later, added]))
 
     def edit(
         self, moves: DataFrame, reason: str, spellings: Mapping[str, DataFrame | None]
@@ -149,15 +169,18 @@ class WorkingCopy:
             )
             for name in self.table.key_columns
         ]
-        return self._touched.where(action.isNotNull()).select(
+        listed = self._touched.where(action.isNotNull()).select(
             F.lit(self.table.name).alias("table_name"),
             action.alias("action"),
-            reason.otherwise("broken_reference").alias("reason"),
+            reason.alias("reason"),
             F.col(ROW).alias("row_no"),
             F.col(_OWN_ID).alias(self.row_id),
             F.to_json(stored_keys, {"ignoreNullFields": "false"}).alias("row_key"),
             F.inline_outer(F.array_compact(F.array(*corrections))),
         )
+        is_reference = F.col("column_name").isin(self.table.reference_columns)
+        corrected_for = F.when(is_reference, "broken_reference").otherwise("shared_target")
+        return listed.withColumn("reason", F.coalesce("reason", corrected_for))
 
 
 def _delete(rows: DataFrame, condition: Column, reason: str) -> DataFrame:

@@ -190,6 +190,8 @@ def test_carrying_out_the_repair_plan_makes_every_table_pass(spark, request, dat
     tables, schema = prepare(spark, ParquetDatabase(spark, data_dir), declarations)
     actions = repairs.cheapest_repair_plan(spark, data_dir).collect()
     assert {action.action for action in actions} == {"add_parent", "correct_key", "delete_row"}
+    deletions = {(each.table_name, each.reason) for each in actions if each.action == "delete_row"}
+    assert ("tariffs", "repeated_parent") not in deletions
     report = audit(spark, carry_out(spark, tables, schema, actions), schema)
     assert [row.OK for row in report.collect()] == ["Y"] * 7
 
@@ -217,7 +219,7 @@ def test_the_repair_plan_spares_rows_that_share_only_a_part_of_their_key(spark):
         plan = plan_repairs(spark, tables, schema, threshold=0.05, **choices)
         return bag(plan.select("table_name", "action", "old_value"))
 
-    assert planned() == {("child", "correct_key", None): 5, ("parent", "add_parent", None): 1}
+    assert planned() == {("parent", "correct_key", "2"): 1}
     assert planned(thin_partial_keys=True) == {("parent", "delete_row", None): 1}
     assert not planned(optional=["child.k"])
 
