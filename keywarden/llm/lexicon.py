@@ -5,7 +5,7 @@ A *term* is a whole word in lower case, such as ``idiot``, or a word's start, su
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -112,13 +112,21 @@ def learn_lexicon(examples: DataFrame, max_terms: int = 500) -> dict[str, float]
     return lexicon
 
 
-def _significant_terms(examples: DataFrame) -> pa.Table:
-    """``(term, positive, negative)``: the terms most unlikely to favour label 1 by chance."""
+def occurrences_by_label(examples: DataFrame, terms: Iterable[str]) -> dict[str, tuple[int, int]]:
+    """How often each term occurs under label 1 and under label 0, if it occurs at all."""
+    counted = _counts_by_label(examples, pa.array(terms, pa.string())).collect()
+    return {
+        row.term: (row.positive, row.negative) for row in counted if row.positive + row.negative
+    }
+
+
+def _counts_by_label(examples: DataFrame, vocabulary: pa.Array | None = None) -> DataFrame:
+    """``(term, documents, positive, negative)``; the documents are those with label 1."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], 1 << 21):
-                found, terms = count_terms(batch["text"][part])
+                found, terms = count_terms(batch["text"][part], vocabulary)
                 labels = batch["label"][part].to_numpy()[found.rows]
                 counts = np.minimum(found.counts, _TELLING_COUNT)
                 amounts = (labels, counts * labels, counts * (1 - labels))
@@ -127,14 +135,14 @@ def _significant_terms(examples: DataFrame) -> pa.Table:
 
     measures = ["documents", "positive", "negative"]
     schema = ", ".join(["term string", *(f"{name} bigint" for name in measures)])
-    summed = stage(
-        examples.select("text", "label")
-        .mapInArrow(summarize, schema)
-        .groupBy("term")
-        .agg(*(F.sum(name).alias(name) for name in measures)),
-        positive=total("positive"),
-        negative=total("negative"),
-    )
+    partial = examples.select("text", "label").mapInArrow(summarize, schema)
+    return partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in measures))
+
+
+def _significant_terms(examples: DataFrame) -> pa.Table:
+    """``(term, positive, negative)``: the terms most unlikely to favour label 1 by chance."""
+    sums = {name: total(name) for name in ("positive", "negative")}
+    summed = stage(_counts_by_label(examples), **sums)
     usual = (summed.measures["positive"] + 1) / (sum(summed.measures.values()) + 2)
     positive, negative = F.col("positive"), F.col("negative")
     share = positive / (positive + negative + 1)

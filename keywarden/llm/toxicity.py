@@ -5,13 +5,14 @@ from the whole corpus how far to trust each and which ones echo each other. Its
 train a logistic regression, which also picks up terms that no voter knew.
 
 Hand labels are optional. If there are some, they add lexicons for the languages and slang that the
-built-in English ones lack, and anchor the label model. A score depends on the text alone.
+built-in English ones lack, strike out terms that prove harmless, and anchor the label model. A
+score depends on the text alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from keywarden.llm.arrays import slices
 from keywarden.llm.corpus import hash_sample, unpacked, valid_text
 from keywarden.llm.label_model import LabelModel, fit_label_model, sigmoid
-from keywarden.llm.lexicon import count_terms, learn_lexicon
+from keywarden.llm.lexicon import count_terms, learn_lexicon, occurrences_by_label
 from keywarden.sources.scratch import scratch_scope, stage
 
 # This bounds the patterns of votes that are collected to about a million.
@@ -41,11 +42,14 @@ PROFANITY = ("asshole*", "bastard*", "bitch*", "bullshit*", "dickhead*", "fuck*"
 COURTESY = ("appreciate", "grateful", "kindly", "please", "regards", "thank*", "welcome")
 
 _CHUNK_BYTES = 1 << 21
-_PRECISE = 0.9
 _RIDGE = 0.05
 _FIT_STEPS = 1000
 _SUMMARY_FEATURES = 8
 
+# A voter's own term counts as this precise, with the weight of that many labelled occurrences.
+_PRECISE = 0.9
+_TRUSTED_COUNT = 4
+
 
 @dataclass(frozen=True)
 class Voter:
@@ -109,8 +113,11 @@ def train_toxicity(
     texts = docs.select("doc_id", valid_text().alias("text"))
     with scratch_scope():
         labelled = None if labels is None else _labelled_sample(texts, labels, max_examples)
-        learned = {} if labelled is None else learn_lexicon(labelled)
-        stated = {term: _PRECISE for voter in voters if voter.sign > 0 for term in voter.terms}
+        learned = {}
+        if labelled is not None:
+            voters, confirmed = _held_to_labels(voters, labelled)
+            learned = learn_lexicon(labelled) | confirmed
+        stated = dict.fromkeys(_abusive_terms(voters), _PRECISE)
         voters = (*voters, *_lexicon_voters(stated, learned))
         if len(voters) > MAX_VOTERS:
             raise ValueError(f"{len(voters)} voters; the label model takes {MAX_VOTERS}")
@@ -155,6 +162,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return unpacked(docs.select(F.struct("*").alias("row"), once.alias("it")), score=F.col("it"))
 
 
+def _abusive_terms(voters: Sequence[Voter]) -> list[str]:
+    return sorted({term for voter in voters if voter.sign > 0 for term in voter.terms})
+
+
+def _held_to_labels(
+    voters: Sequence[Voter], labelled: DataFrame
+) -> tuple[list[Voter], dict[str, float]]:
+    """The voters without the terms that labels contradict, and the precision of those confirmed.
+
+    An English insult may be a harmless word in another language of the corpus.
+    """
+    seen = occurrences_by_label(labelled, _abusive_terms(voters))
+    precisions = {
+        term: (toxic + _TRUSTED_COUNT * _PRECISE) / (toxic + harmless + _TRUSTED_COUNT)
+        for term, (toxic, harmless) in sorted(seen.items())
+    }
+    refuted = {term for term, precision in precisions.items() if precision < 0.5}
+    kept = [
+        replace(v, terms=tuple(term for term in v.terms if term not in refuted)) for v in voters
+    ]
+    return kept, {term: precision for term, precision in precisions.items() if precision > _PRECISE}
+
+
 def _lexicon_voters(stated: Mapping[str, float], learned: Mapping[str, float]) -> list[Voter]:
     """Voters on the learnt terms, and on how many abusive terms of any kind a text has."""
     precise = tuple(term for term, precision in learned.items() if precision >= _PRECISE)

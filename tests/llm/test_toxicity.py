@@ -77,6 +77,12 @@ def test_labels_teach_an_unknown_stem(spark):
     assert_flags_every_tenth(docs, model)
 
 
+def test_labels_overrule_a_built_in_term(spark):
+    docs = abusive_corpus(spark, lambda draw: "vile")
+    model = train_toxicity(docs, frame(spark, LABELS, [(number, 0) for number in range(300)]))
+    assert score_toxicity(docs, model).where("score > 0.1").count() == 0
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS])
 def test_nothing_toxic_to_learn_from(spark, rows):
     docs = corpus(spark, rows)
