@@ -2,7 +2,7 @@
 
 Every parent gets a key table with one row per distinct value, and row 0 for "unknown". Fact rows
 whose parent hasn't come yet hold 0 and lie in a slice of their own. A load rewrites only that
-slice, never the rows that are settled.
+slice, never the rows that are settled, and looks up only the keys that it uses.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from keywarden.operators.ordered import with_running_sums
 from keywarden.operators.skew import spread_join
 from keywarden.plans.loads import LOAD, Load, changed_loads, single_load
 from keywarden.session import concurrently
-from keywarden.sources.scratch import scratch_scope
+from keywarden.sources.keyed_state import KeyedState
+from keywarden.sources.scratch import scratch_scope, stage
 from keywarden.sources.store import Draft, ResultStore
 
 UNKNOWN = 0
@@ -73,15 +74,13 @@ class SurrogateLoader:
         if self.fact in self.store:
             return
         unknown = {name: F.lit(UNKNOWN).cast("bigint") for name in self.keys}
-
-        def unknown_parent(name: str, fk: ForeignKey) -> DataFrame:
-            value = F.lit(None).cast(tables[fk.parent].schema[fk.parent_column].dataType)
-            one_row = self.store.spark.range(1, numPartitions=1)
-            return one_row.select(unknown[name].alias(name), value.alias(fk.column))
-
+        one_row = self.store.spark.range(1, numPartitions=1)
         with self.store.draft() as draft:
             draft.create(self.fact, tables[self.fact].withColumns(unknown).schema)
-            draft.write_all({name: unknown_parent(name, fk) for name, fk in self.keys.items()})
+            for name, fk in self.keys.items():
+                value = F.lit(None).cast(tables[fk.parent].schema[fk.parent_column].dataType)
+                first = one_row.select(unknown[name].alias(name), value.alias(fk.column))
+                _append(KeyedState(self.store, [fk.column]), draft, name, first, UNKNOWN + 1)
 
     def _take(self, load: Load) -> None:
         rows = load.tables[self.fact]
@@ -94,7 +93,7 @@ class SurrogateLoader:
         )
         with scratch_scope(), self.store.draft() as draft:
             key_tables = concurrently(
-                self.store.spark, lambda name: self._extended(name, load, draft), self.keys
+                self.store.spark, lambda name: self._extended(name, load, rows, draft), self.keys
             )
             keyed, settled = rows, f"settled-{self.store.version_count()}"
             for key_table, fk in zip(key_tables, self.keys.values()):
@@ -108,15 +107,22 @@ class SurrogateLoader:
             )
             draft.notes["load"] = [load.load_id, load.checksum]
 
-    def _extended(self, name: str, load: Load, draft: Draft) -> DataFrame:
-        """Number the parent's new values, and return the whole key table."""
-        fk, known = self.keys[name], self.key_table(name)
+    def _extended(self, name: str, load: Load, facts: DataFrame, draft: Draft) -> DataFrame:
+        """Number the parent's new values, and return the part of its key table that a load uses."""
+        fk, noted = self.keys[name], next(self.store.notes(f"key_table_{name}"))
+        state = KeyedState(self.store, [fk.column], noted["parts"])
+        state = state.compacted(draft, f"{name}_merged", lambda rows: rows)
         values = load.tables[fk.parent].select(column(fk.parent_column).alias(fk.column))
+        used = values.union(facts.select(column(fk.column))).dropna().distinct()
+        known = stage(state.matching(used)).rows
         new = values.dropna().distinct().join(known, fk.column, "anti").withColumn("_one", F.lit(1))
-        first_free = next(self.store.notes(f"first_free_{name}"), UNKNOWN + 1)
-        numbered = with_running_sums(new, "_one", [fk.column]).select(
-            (F.col("sum_before") + first_free).alias(name), column(fk.column)
-        )
-        added = draft.write(name, numbered)
-        draft.notes[f"first_free_{name}"] = first_free + added.count()
-        return union_all([known, added])
+        numbered = with_running_sums(new, "_one", [fk.column])
+        number = F.col("sum_before") + noted["first_free"]
+        added = stage(numbered.select(number.alias(name), column(fk.column)))
+        _append(state, draft, name, added.rows, noted["first_free"] + added.row_count)
+        return union_all([known, added.rows])
+
+
+def _append(state: KeyedState, draft: Draft, name: str, rows: DataFrame, first_free: int) -> None:
+    parts = [*state.parts, state.write_part(draft, name, rows)]
+    draft.notes[f"key_table_{name}"] = {"parts": parts, "first_free": first_free}

@@ -57,7 +57,7 @@ class KeyedState:
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows of all parts whose key is on a row of ``wanted``. Null equals null."""
-        keys = self._aligned(wanted.select(*map(column, self.key)))
+        keys = self._aligned(wanted.select(*map(column, self.key)), lenient=True)
         if not self.key:
             return self.store.read(self.parts)
         if fits_broadcast(keys):
@@ -83,10 +83,14 @@ class KeyedState:
     def _hash(self) -> Column:
         return F.xxhash64(F.lit(0), *map(column, self.key))
 
-    def _aligned(self, rows: DataFrame) -> DataFrame:
-        """The rows with the state's own types, since equal numbers of two widths hash apart."""
+    def _aligned(self, rows: DataFrame, lenient: bool = False) -> DataFrame:
+        """The rows with the state's own types, since equal numbers of two widths hash apart.
+
+        If ``lenient``, a value that doesn't fit becomes null.
+        """
         stored = StructType.fromJson(self.parts[0]["schema"]) if self.parts else rows.schema
-        return rows.select(*(column(name).cast(stored[name].dataType) for name in rows.columns))
+        typed = ((column(name), stored[name].dataType) for name in rows.columns)
+        return rows.select(*(each.try_cast(to) if lenient else each.cast(to) for each, to in typed))
 
     def _uri(self, part: Part) -> str:
         return Folder(self.store.spark, f"{self.store.path}/{part['folder']}").uri
