@@ -26,7 +26,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from keywarden.llm.arrays import sort_order, starts_run, true_runs, window_hashes, window_starts
@@ -39,6 +39,7 @@ BLOCK_BYTES = 1 << 19
 MAX_BYTES = 1 << 34
 
 _SAMPLES_PER_RANGE = 32
+_BLOCKS_PER_TASK = 8
 
 # The recursion ends at the level where this many symbols span a window.
 _LAST_LEVEL_SYMBOLS = 8
@@ -85,10 +86,9 @@ def repeated_windows(strings: DataFrame, width: int, byte_count: int) -> DataFra
         )
 
     matches = _sort(*_merge_step(text, _rank_suffixes(_name_triples(text))), _equal_neighbours)
-    layouts = blocks.rows.select("block", "ids", "lengths").groupBy("block")
-    return layouts.cogroup(matches.groupBy("to")).applyInArrow(
-        runs, "id binary, start bigint, stop bigint"
-    )
+    layouts = _grouped(blocks.rows.select("block", "ids", "lengths"), "block", block_count)
+    answered = layouts.cogroup(_grouped(matches, "to", block_count))
+    return answered.applyInArrow(runs, "id binary, start bigint, stop bigint")
 
 
 @dataclass(frozen=True)
@@ -282,7 +282,14 @@ def _sort(blocks: DataFrame, step: _Step, answer: Callable[[_Range], pa.Table])
         number = messages["to"][0].as_py()
         return answer(_Range(number, *receive(messages, step.layout), *shared.value, step.order))
 
-    return _each_block(blocks, deal).groupBy("to").applyInArrow(reply, MESSAGE)
+    return _grouped(_each_block(blocks, deal), "to", step.block_count).applyInArrow(reply, MESSAGE)
+
+
+def _grouped(rows: DataFrame, key: str, block_count: int) -> GroupedData:
+    """Rows by block or range, in as many tasks as their known number calls for."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(block_count // _BLOCKS_PER_TASK, min(block_count, cores))
+    return rows.repartition(tasks, key).groupBy(key)
 
 
 def _splitters(blocks: DataFrame, step: _Step) -> tuple[np.ndarray, np.ndarray]:
@@ -337,8 +344,9 @@ def _number(
         block = block.append_column("values", pa.array([numbers.tobytes()]))
         return block.append_column("last_place", pa.array([int(numbers["place"].max())]))
 
-    layouts = level.table.rows.select("block", "lengths").groupBy("block")
-    assembled = layouts.cogroup(_sort(blocks, step, answer).groupBy("to")).applyInArrow(
+    layouts = _grouped(level.table.rows.select("block", "lengths"), "block", shape.block_count)
+    replies = _grouped(_sort(blocks, step, answer), "to", shape.block_count)
+    assembled = layouts.cogroup(replies).applyInArrow(
         assemble, "block bigint, lengths array<int>, values binary, last_place bigint"
     )
     table = stage(assembled, last_place=F.max("last_place"))
