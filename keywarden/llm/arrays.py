@@ -137,8 +137,11 @@ def _eight_bytes_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
-def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of the ``width`` bytes at each position, reading zeros past the end."""
+def window_hashes(data: np.ndarray, width: int, rough: bool = False) -> np.ndarray:
+    """A 64-bit hash of the ``width`` bytes at each position, reading zeros past the end.
+
+    A ``rough`` hash is a plain polynomial. It is quicker, but very regular strings can collide.
+    """
     loads = _eight_bytes_at(np.concatenate([data, np.zeros(width, np.uint8)]))
     result = np.empty(len(data), np.uint64)
     for start in range(0, len(data), _CACHED_VALUES):
@@ -146,10 +149,13 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
         hashes = loads[start : start + len(target) + width - covered] << 8 * (8 - covered)
         while covered < width:
             step = min(covered, width - covered)
-            hashes = chained(hashes[:-step], hashes[step:])
-            # Unless the sum is mixed too, two parts of a window could trade places unnoticed.
-            hashes ^= hashes >> 29
-            hashes *= _SECOND
+            if rough and covered > 8:
+                hashes = hashes[:-step] * (_GOLDEN + 2 * covered) + hashes[step:]
+            else:
+                hashes = chained(hashes[:-step], hashes[step:])
+                # Unless the sum is mixed too, two parts of a window could trade places unnoticed.
+                hashes ^= hashes >> 29
+                hashes *= _SECOND
             covered += step
         target[:] = hashes
     return result

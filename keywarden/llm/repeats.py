@@ -1,9 +1,9 @@
 """Removal of long byte strings that occur more than once in a corpus, found with a suffix array.
 
-Sorting a suffix moves about a hundred bytes through shuffles, so two lossless steps come first.
+Sorting a suffix moves about fifty bytes through shuffles, so two lossless steps come first.
 Identical strings are indexed once. And a window is left out if its *anchor*, the slightly shorter
-string inside it with the lowest hash, is the only one of its kind: equal windows have equal anchors.
-All other windows are judged by :mod:`keywarden.llm.suffix_array`.
+string inside it with the lowest hash, is the only one of its kind: equal windows have equal
+anchors. All other windows are judged by :mod:`keywarden.llm.suffix_array`.
 """
 
 from __future__ import annotations
@@ -140,7 +140,7 @@ def _anchor_runs(
     """
     data, offsets = flat_bytes(texts)
     fits = window_starts(np.diff(offsets), width)
-    hashes = window_hashes(data, anchor_width)
+    hashes = window_hashes(data, anchor_width, rough=True)
     lowest = sliding_min(hashes, width - anchor_width + 1)
     is_start = starts_run(lowest) | starts_run(fits)
     is_start[1:] |= hashes[:-1] == lowest[:-1]

@@ -26,9 +26,9 @@ def test_sort_order_is_stable_and_lexicographic(rows):
 
 
 @quick
-@given(st.text("ab\0", max_size=80), st.integers(1, 30))
-def test_windows_hash_alike_only_if_equal(text, width):
-    hashes = arrays.window_hashes(np.frombuffer(text.encode(), np.uint8), width)
+@given(st.text("ab\0", max_size=80), st.integers(1, 30), st.booleans())
+def test_windows_hash_alike_only_if_equal(text, width, rough):
+    hashes = arrays.window_hashes(np.frombuffer(text.encode(), np.uint8), width, rough)
     assert same_classes(
         hashes, [text[at : at + width].ljust(width, "\0") for at in range(len(text))]
     )

@@ -32,7 +32,9 @@ def brute_force(contents: list[bytes], width: int) -> list[tuple[tuple, bytes]]:
 
 def assert_as_brute_force(docs, rows, width, **options):
     result = repeats.remove_repeats(docs, width, **options)
-    found = [(row.doc_id, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in result.collect()]
+    found = [
+        (row.doc_id, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in result.collect()
+    ]
     expected = brute_force([(row[1] or "").encode() for row in rows], width)
     assert bag(found) == bag((row[0], *each) for row, each in zip(rows, expected))
     return result
