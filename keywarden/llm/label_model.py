@@ -16,6 +16,9 @@ import numpy as np
 # Every outcome counts as seen this often before any data, so that none is impossible.
 _PRIOR_COUNT = 0.05
 
+# Each label also gets this share of further rows on which the voters act independently.
+_PRIOR_SHARE = 0.02
+
 _MAX_STEPS = 200
 
 
@@ -64,12 +67,21 @@ def fit_label_model(
     ``signs`` says which label each voter speaks for. The first guess is as sure as their
     majority is large, and voters that echo each other share one vote in it. ``known`` holds the
     true label of the patterns' rows where there is one, and NaN elsewhere.
+
+    Likelihood alone would use the spare branches of label 0's tree for any pattern that label 1's
+    fits badly. So known labels also speak for the other rows of their pattern, and the prior of
+    independent voters grows with the data.
     """
     outcomes = np.stack([1 - votes, votes], axis=-1).reshape(len(votes), 2 * len(signs)) * 1.0
     margins = (votes @ (signs / _echoes(votes, counts))).clip(0)
     guess = np.minimum(2 * margins / margins.max(initial=1), 1)
+    _, pattern = np.unique(votes, axis=0, return_inverse=True)
+    positive, labelled = (
+        np.bincount(pattern, counts * rows)[pattern] for rows in (known == 1, ~np.isnan(known))
+    )
     for _ in range(_MAX_STEPS):
-        labels = np.where(np.isnan(known), guess, known)
+        likely = (positive + guess) / (labelled + 1)
+        labels = np.where(np.isnan(known), likely, known)
         model = _most_likely(outcomes, np.stack([1 - labels, labels]) * counts, signs)
         guess, before = model.posterior(votes), guess
         if np.abs(guess - before).max(initial=0) < 1e-4:
@@ -93,8 +105,9 @@ def _most_likely(outcomes: np.ndarray, weights: np.ndarray, signs: np.ndarray) -
     prior[:, voters, :, voters, :] = np.einsum("yia,ab->iyab", alone, np.eye(2))
 
     seen = np.stack([(outcomes.T * each) @ outcomes for each in weights]).reshape(prior.shape)
-    totals = weights.sum(axis=1) + 4 * _PRIOR_COUNT
-    joint = (seen + 4 * _PRIOR_COUNT * prior) / totals[:, None, None, None, None]
+    assumed = 4 * _PRIOR_COUNT + _PRIOR_SHARE * weights.sum(axis=1)
+    totals, per_label = weights.sum(axis=1) + assumed, (2, 1, 1, 1, 1)
+    joint = (seen + assumed.reshape(per_label) * prior) / totals.reshape(per_label)
     independent = joint.sum(axis=2, keepdims=True) * joint.sum(axis=4, keepdims=True)
     surprise = joint * np.log(np.where(joint > 0, joint / independent, 1))
     information = np.average(surprise.sum(axis=(2, 4)), 0, totals)

@@ -96,3 +96,33 @@ def test_job_on_held_out_labels(spark, data_root):
     labelled = held_out.join(read_table(spark, data_dir, "labels"), "doc_id")
     outcomes = bag(labelled.select("toxic", "predicted"))
     assert outcomes[1, 1] > 9 * max(outcomes[1, 0], outcomes[0, 1]), outcomes
+
+
+@pytest.mark.parametrize("scale", [1, 1000])
+def test_a_rare_pattern_of_agreeing_voters_stays_positive(scale):
+    # Two lexicons, five voters on the number of their hits, and two on their absence.
+    seen = {
+        "000000011": 230336,
+        "111111100": 11936,
+        "001111100": 7909,
+        "001110100": 2233,
+        "111110100": 2161,
+        "011110100": 567,
+        "101110100": 526,
+        "101111100": 293,
+        "011111100": 250,
+        "111111000": 75,
+        "001111000": 68,
+        "111111100": 36,
+        "000000011": 7,
+        "101111000": 6,
+        "011111000": 3,
+        "101111100": 2,
+        "111110100": 1,
+        "111111100": 1,
+    }
+    votes = np.array([list(map(int, pattern)) for pattern in seen])
+    counts, signs = scale * np.array(list(seen.values())), np.array([1] * 7 + [-1] * 2)
+    model = fit_label_model(votes, counts, signs, np.full(len(counts), np.nan))
+    assert (model.posterior(votes[votes @ signs >= 4]) > 0.9).all()
+    assert (model.posterior(votes[votes @ signs < 0]) < 0.1).all()
