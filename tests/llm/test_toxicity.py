@@ -102,24 +102,19 @@ def test_job_on_held_out_labels(spark, data_root):
 def test_a_rare_pattern_of_agreeing_voters_stays_positive(scale):
     # Two lexicons, five voters on the number of their hits, and two on their absence.
     seen = {
-        "000000011": 230336,
-        "111111100": 11936,
+        "000000011": 230343,
+        "111111100": 11973,
         "001111100": 7909,
         "001110100": 2233,
-        "111110100": 2161,
+        "111110100": 2162,
         "011110100": 567,
         "101110100": 526,
-        "101111100": 293,
+        "101111100": 295,
         "011111100": 250,
         "111111000": 75,
         "001111000": 68,
-        "111111100": 36,
-        "000000011": 7,
         "101111000": 6,
         "011111000": 3,
-        "101111100": 2,
-        "111110100": 1,
-        "111111100": 1,
     }
     votes = np.array([list(map(int, pattern)) for pattern in seen])
     counts, signs = scale * np.array(list(seen.values())), np.array([1] * 7 + [-1] * 2)
