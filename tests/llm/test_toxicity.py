@@ -100,24 +100,30 @@ def test_job_on_held_out_labels(spark, data_root):
 
 @pytest.mark.parametrize("scale", [1, 1000])
 def test_a_rare_pattern_of_agreeing_voters_stays_positive(scale):
-    # Two lexicons, five voters on the number of their hits, and two on their absence.
+    # Four lexicons, five patterns, five voters on the number of hits, and two on their absence.
     seen = {
-        "000000011": 230343,
-        "111111100": 11973,
-        "001111100": 7909,
-        "001110100": 2233,
-        "111110100": 2162,
-        "011110100": 567,
-        "101110100": 526,
-        "101111100": 295,
-        "011111100": 250,
-        "111111000": 75,
-        "001111000": 68,
-        "101111000": 6,
-        "011111000": 3,
+        "0000000000000011": 230336,
+        "1100000001111100": 11936,
+        "0000000001111100": 7909,
+        "0000000001110100": 2233,
+        "1100000001110100": 2161,
+        "0100000001110100": 567,
+        "1000000001110100": 526,
+        "1000000001111100": 293,
+        "0100000001111100": 250,
+        "1100000001111000": 75,
+        "0000000001111000": 68,
+        "1100100001111100": 36,
+        "0001000000000011": 7,
+        "1000000001111000": 6,
+        "0100000001111000": 3,
+        "1000100001111100": 2,
+        "1100100001110100": 1,
+        "1101000001111100": 1,
     }
     votes = np.array([list(map(int, pattern)) for pattern in seen])
-    counts, signs = scale * np.array(list(seen.values())), np.array([1] * 7 + [-1] * 2)
+    counts = scale * np.array(list(seen.values()))
+    signs = np.array([1, 1, 1, -1] + [1] * 10 + [-1, -1])
     model = fit_label_model(votes, counts, signs, np.full(len(counts), np.nan))
     assert (model.posterior(votes[votes @ signs >= 4]) > 0.9).all()
     assert (model.posterior(votes[votes @ signs < 0]) < 0.1).all()
