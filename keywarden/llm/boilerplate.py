@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keywarden.functions.columns import column, union_all
-from keywarden.llm.corpus import attach, computed, let, row_key, unpacked
+from keywarden.llm.corpus import attach, computed, let, rewritten, row_key
 from keywarden.operators.skew import spread_join
 from keywarden.sources.scratch import stage
 
@@ -40,9 +40,9 @@ def remove_boilerplate(
     """Every row of ``docs``, with the :func:`boilerplate_lines` taken out of its ``text``.
 
     The remaining lines stay as they were, however long or many. A column named ``count_as`` is set
-    to the number of lines removed. A null text stays null, and one that loses all its lines becomes
-    empty. Repeated rows all come back and add no sites; ``doc_id`` may be null. No rows give no
-    rows.
+    to the number of lines removed, and ``n_chars`` follows a changed text. A null text stays null,
+    and one that loses all its lines becomes empty. Repeated rows all come back and add no sites;
+    ``doc_id`` may be null. No rows give no rows.
     """
 
     def removals() -> DataFrame:
@@ -58,9 +58,9 @@ def remove_boilerplate(
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    cleaned = F.when(removed.isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
+    cleaned = F.when(removed.isNotNull(), let(F.split(text, "\n"), remaining))
     counted = {count_as: F.zeroifnull(F.array_size(removed))} if count_as else {}
-    return unpacked(rows, text=cleaned, **counted)
+    return rewritten(rows, cleaned, **counted)
 
 
 def line_hash(line: Column) -> Column:

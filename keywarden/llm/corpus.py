@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from keywarden.operators.skew import spread_join
 from keywarden.session import apply_defaults
@@ -13,6 +14,8 @@ from keywarden.sources.scratch import stage, stage_outcome
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+LENGTH = "n_chars"
+
 # Once a table is written, the shuffles that made it are never read again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -84,6 +87,18 @@ def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def rewritten(rows: DataFrame, new_text: Column, **columns: Column) -> DataFrame:
+    """As :func:`unpacked`, with ``new_text`` as the text wherever it isn't null.
+
+    If the documents state their length in a column ``n_chars``, it follows the new text.
+    """
+    columns["text"] = F.coalesce("new_text", "row.text")
+    length_type = {field.name: field.dataType for field in rows.schema["row"].dataType}.get(LENGTH)
+    if isinstance(length_type, IntegralType):
+        columns[LENGTH] = F.coalesce(F.length("new_text"), f"row.{LENGTH}").try_cast(length_type)
+    return unpacked(rows.withColumn("new_text", new_text), **columns)
+
+
 def hash_sample(rows: DataFrame, count: int, *by: str) -> DataFrame:
     """At most ``count`` rows to fit a model on: the same ones however the rows are laid out."""
     listed, draw = stage(rows), F.shiftrightunsigned(F.xxhash64(*by), 11) / 2.0**53

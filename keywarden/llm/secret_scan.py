@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keywarden.functions.columns import column, total
-from keywarden.llm.corpus import attach, hash_sample, let, row_key, unpacked, valid_text
+from keywarden.llm.corpus import attach, hash_sample, let, rewritten, row_key, valid_text
 from keywarden.sources.scratch import scratch_scope, stage
 
 # A value after "=" or ": ", perhaps quoted; or a long token with more than a capital at its start.
@@ -147,7 +147,10 @@ def scan_secrets(
 
 
 def redact_secrets(docs: DataFrame, findings: DataFrame, marker: str = "[SECRET]") -> DataFrame:
-    """Every row of ``docs``, with ``marker`` in place of each secret from :func:`scan_secrets`."""
+    """Every row of ``docs``, with ``marker`` in place of each secret from :func:`scan_secrets`.
+
+    A column ``n_chars`` follows a changed text.
+    """
     span = F.struct("start", (F.col("start") + F.col("length")).alias("stop"))
     per_text = findings.where("is_secret").groupBy("key")
     secrets = stage(per_text.agg(F.sort_array(F.collect_set(span)).alias("spans"))).rows
@@ -158,10 +161,8 @@ def redact_secrets(docs: DataFrame, findings: DataFrame, marker: str = "[SECRET]
         parts = F.zip_with(starts, stops, lambda at, stop: F.substring(text, at + 1, stop - at))
         return F.array_join(parts, marker)
 
-    original = F.col("row.text")
-    text = F.when(F.col("spans").isNull(), original)
-    rows = attach(docs, row_key(), secrets)
-    return unpacked(rows, text=text.otherwise(let(F.make_valid_utf8(original), redacted)))
+    text = F.when(F.col("spans").isNotNull(), let(F.make_valid_utf8("row.text"), redacted))
+    return rewritten(attach(docs, row_key(), secrets), text)
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:

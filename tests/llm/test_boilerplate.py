@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from keywarden.llm import jobs
 from keywarden.llm.boilerplate import boilerplate_lines, remove_boilerplate
-from tests.helpers import assert_matches_sql, bag
+from tests.helpers import assert_matches_sql, bag, frame
 from tests.llm.corpora import ODD_ROWS, corpus, with_clashing_columns
 
 
@@ -39,6 +39,14 @@ def test_lines_near_a_high_threshold_are_counted_exactly(spark):
     assert [3200 < line.sites < 3800 for line in lines if not line.is_exact] == [True]
 
 
+def test_the_stated_length_follows_only_a_changed_text(spark):
+    rows = [(1, "Menu\nsüß", "a", 8), (2, "Menu", "b", None), (3, "own", "c", 99), (4, None, "d", 0)]
+    docs = frame(spark, "doc_id bigint, text string, source string, n_chars bigint", rows)
+    result = remove_boilerplate(docs, min_sites=2)
+    assert result.dtypes == docs.dtypes
+    assert bag(result.select("doc_id", "n_chars")) == bag([(1, 3), (2, 0), (3, 99), (4, 0)])
+
+
 def test_odd_rows_come_back_unchanged(spark):
     docs = with_clashing_columns(corpus(spark, ODD_ROWS))
     result = remove_boilerplate(docs, min_sites=2)
