@@ -212,5 +212,6 @@ def estimate_load(load: Tables, load_id: str, schema: Schema, store: ResultStore
             summaries = merge_key_summaries(summaries.unionByName(store.latest(KEY_SUMMARIES)))
         with store.draft() as draft:
             draft.notes["load_id"] = load_id
+            store.carry_notes(draft, "load_id")
             draft.write(KEY_SUMMARIES, summaries)
     return estimate_entity_errors(store.latest(KEY_SUMMARIES))

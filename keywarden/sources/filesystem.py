@@ -31,6 +31,10 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._system.exists(self._path_class(self._root, name))
 
+    def byte_count(self) -> int:
+        """The size of all files inside, at any depth."""
+        return self._system.getContentSummary(self._root).getLength()
+
     def create(self) -> None:
         self._system.mkdirs(self._root)
 

@@ -32,8 +32,12 @@ log = logging.getLogger(__name__)
 # State that each run adds to is merged into one part once it has this many.
 MAX_PARTS = 32
 
+# Parts of a history that are smaller than this are merged, into files of about this size.
+SMALL_PART_BYTES = 128 << 20
+
 _COMPACTED = "compacted"
 _EARLIER = "earlier_folders"
+_EARLIER_NOTES = "earlier_notes"
 _SLICE = "stored_slice"
 
 # What a manifest says of one table: its ``folder`` inside the store and its ``schema``. If it is
@@ -186,11 +190,16 @@ class ResultStore:
     def carry_history(self, draft: Draft, *names: str) -> None:
         """Every so often, list in ``draft`` all earlier folders of tables that it only adds to.
 
-        Reading their history then opens a few manifests, however many versions there are.
+        Small parts are merged on the way, and large ones are never written again. Reading a
+        history then opens a few manifests and few small files, however many versions there are.
         """
         if self.version_count() % MAX_PARTS == 0:
-            folders = {name: [entry["folder"] for entry in self._entries(name)] for name in names}
-            draft.notes[_EARLIER] = folders
+            draft.notes[_EARLIER] = {name: self._merge_small_parts(draft, name) for name in names}
+
+    def carry_notes(self, draft: Draft, *names: str) -> None:
+        """Every so often, list in ``draft`` all that was noted under these names before it."""
+        if self.version_count() % MAX_PARTS == 0:
+            draft.notes[_EARLIER_NOTES] = {name: list(self.notes(name)) for name in names}
 
     def location(self, name: str) -> str:
         """The Parquet folder behind :meth:`latest`."""
@@ -198,7 +207,28 @@ class ResultStore:
 
     def notes(self, name: str) -> Iterator[Any]:
         """The values that versions noted under ``name``, newest first."""
-        return (each["notes"][name] for each in self._newest_first() if name in each["notes"])
+        for manifest in self._newest_first():
+            if name in manifest["notes"]:
+                yield manifest["notes"][name]
+            if name in (earlier := manifest["notes"].get(_EARLIER_NOTES, {})):
+                yield from earlier[name]
+                return
+
+    def _merge_small_parts(self, draft: Draft, name: str) -> list[str]:
+        """The folders of a table's history, of which only the first may still be small."""
+        entries, small, large, small_bytes = self._entries(name), [], [], 0
+        for entry in islice(entries, MAX_PARTS + 1):
+            size = Folder(self.spark, f"{self.path}/{entry['folder']}").byte_count()
+            if size < SMALL_PART_BYTES:
+                small.append(entry)
+                small_bytes += size
+            else:
+                large.append(entry)
+        if len(small) > 1:
+            merged = f"{name}_merged"
+            draft.write(merged, self.read(small).coalesce(small_bytes // SMALL_PART_BYTES + 1))
+            small = [draft.tables[merged]]
+        return [entry["folder"] for entry in chain(small, large, entries)]
 
     def _newest_first(self) -> Iterator[dict]:
         for number in reversed(range(self.version_count())):

@@ -209,6 +209,31 @@ def test_a_long_history_is_read_from_its_last_few_manifests(spark, store, monkey
     assert bag(ResultStore(spark, store.path).history("rows")) == bag(zip(range(6)))
 
 
+def test_small_parts_of_a_history_are_merged_and_large_ones_stay(spark, store, monkeypatch):
+    monkeypatch.setattr("keywarden.sources.store.MAX_PARTS", 3)
+    monkeypatch.setattr("keywarden.sources.store.SMALL_PART_BYTES", 10_000)
+    sizes, written = [2, 9_000, 0, 2, 1, 3, 8_000, 2, 2, 1], []
+    for size in sizes:
+        with store.draft() as draft:
+            written += draft.write("rows", spark.range(size, numPartitions=1)).inputFiles()
+            store.carry_history(draft, "rows")
+    history = ResultStore(spark, store.path).history("rows")
+    assert bag(history) == bag((number,) for size in sizes for number in range(size))
+    files = set(history.inputFiles())
+    assert len(files) == 4 and files > {written[1], written[6], written[9]}
+
+
+def test_many_notes_are_read_from_the_last_few_manifests(spark, store, monkeypatch):
+    monkeypatch.setattr("keywarden.sources.store.MAX_PARTS", 2)
+    for number in range(6):
+        with store.draft() as draft:
+            draft.notes["number"] = number
+            store.carry_notes(draft, "number")
+    for early in sorted(Path(store.path, "published").glob("0*"))[:4]:
+        early.write_text("damaged on purpose")
+    assert list(ResultStore(spark, store.path).notes("number")) == [5, 4, 3, 2, 1, 0]
+
+
 def test_a_failed_draft_leaves_no_files(spark, store):
     with pytest.raises(ZeroDivisionError), store.draft() as draft:
         draft.write("rows", spark.range(3))
