@@ -4,6 +4,9 @@ Each run adds a part, written as a bucketed table. A search shuffles only the wa
 same buckets, and each task streams its bucket of the state past them. Spark knows about buckets
 only through the catalog, so a part is registered there for the moment in which it is written or
 opened.
+
+Buckets are sorted by key. Numbered keys mostly rise with time, so a search for them names a few
+ranges, and Parquet skips the pages outside of these.
 """
 
 from __future__ import annotations
@@ -11,13 +14,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from keywarden.functions.columns import column, union_all
+from keywarden.functions.columns import any_of, column, union_all
 from keywarden.operators.skew import estimated_bytes, fits_broadcast, spread_join
 from keywarden.sources import store as stores
 from keywarden.sources.filesystem import Folder
@@ -26,6 +30,10 @@ from keywarden.sources.store import Draft, Part, ResultStore
 
 BUCKET_BYTES = 32 << 20
 
+# A search names at most this many ranges, and finds the gaps between them on a grid of this size.
+MAX_RANGES = 32
+_GRID_CELLS = 4096
+
 # Unlike the key, its hash is never null, so a plain equi-join can use the buckets.
 _HASH = "stored_hash"
 
@@ -48,6 +56,8 @@ class KeyedState:
         draft.create(name, rows.schema)
         part = draft.tables[name] | {"buckets": buckets}
         writer = rows.withColumn(_HASH, self._hash).repartition(buckets, _HASH).write
+        if self.key:
+            writer = writer.sortBy(self.key[0])
         with _passing_name(spark) as table:
             writer.bucketBy(buckets, _HASH).saveAsTable(table, "parquet", path=self._uri(part))
         return part
@@ -58,16 +68,19 @@ class KeyedState:
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The rows of all parts whose key is on a row of ``wanted``. Null equals null."""
         keys = self._aligned(wanted.select(*map(column, self.key)), lenient=True)
+        stored = self.store.read(self.parts)
         if not self.key:
-            return self.store.read(self.parts)
+            return stored
+        # Finding the ranges takes longer than reading a single bucket.
+        is_near = _near(keys, self.key[0]) if estimated_bytes(stored) > BUCKET_BYTES else "true"
         if fits_broadcast(keys):
-            return spread_join(self.store.read(self.parts), keys, self.key, "semi", null_safe=True)
+            return spread_join(stored.where(is_near), keys, self.key, "semi", null_safe=True)
         # The struct is compared inside a wider condition, or Spark would want buckets by it too.
         packed = F.struct(*map(column, self.key))
         probes = keys.select(self._hash.alias("_hash"), packed.alias("_key"))
         is_wanted = (F.col(_HASH) == F.col("_hash")) & F.array_contains(F.array("_key"), packed)
-        found = (self._bucketed(part).join(probes, is_wanted, "semi") for part in self.parts)
-        return union_all(found).drop(_HASH)
+        nearby = (self._bucketed(part).where(is_near) for part in self.parts)
+        return union_all(rows.join(probes, is_wanted, "semi") for rows in nearby).drop(_HASH)
 
     def compacted(
         self, draft: Draft, name: str, merge: Callable[[DataFrame], DataFrame]
@@ -106,6 +119,23 @@ class KeyedState:
             return spark.table(table)
 
 
+def _near(keys: DataFrame, name: str) -> Column:
+    """A condition that all values of a column meet: its span without the widest gaps, or null."""
+    if not isinstance(keys.schema[name].dataType, IntegralType):
+        return F.lit(True)
+    key = column(name)
+    ends = F.min(key).alias("low"), F.max(key).alias("high")
+    span = keys.agg(*ends).first()
+    if span.low is None:
+        return key.isNull()
+    cell = F.shiftright(key.cast("bigint"), ((span.high - span.low) // _GRID_CELLS).bit_length())
+    cells = sorted(keys.where(key.isNotNull()).groupBy(cell).agg(*ends).collect())
+    widest_first = sorted(range(1, len(cells)), key=lambda n: cells[n - 1].high - cells[n].low)
+    cuts = [0, *sorted(widest_first[: MAX_RANGES - 1]), len(cells)]
+    ranges = (key.between(cells[first].low, cells[stop - 1].high) for first, stop in pairwise(cuts))
+    return key.isNull() | any_of(ranges)
+
+
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     """A name for an external table. Dropping it afterwards leaves the files where they are."""

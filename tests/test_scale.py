@@ -123,6 +123,33 @@ def test_a_small_batch_narrows_a_large_parent_before_it_is_shuffled(spark):
     assert bag(counts) == bag([("id", 4, 1, 1)])
 
 
+@pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
+def test_a_search_skips_stored_keys_far_from_the_wanted(spark, store, monkeypatch, broadcast_limit):
+    odd = [None, -1, -(2**63), 2**63 - 1]
+    numbers = spark.range(1_000_000).select((F.col("id") * 7919 % 1_000_000).alias("k"))
+    with store.draft() as draft:
+        stored = numbers.union(frame(spark, "k bigint", odd))
+        part = keyed_state.KeyedState(store, ["k"]).write_part(draft, "state", stored)
+    state = keyed_state.KeyedState(store, ["k"], [part])
+    monkeypatch.setattr(keyed_state, "BUCKET_BYTES", 0)
+    monkeypatch.setattr(keyed_state, "MAX_RANGES", 3)
+
+    def rows_read(wanted: list) -> int:
+        found = state.matching(frame(spark, "k bigint", wanted))
+        assert bag(found) == bag(zip(wanted))
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    fixed_plans = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+    }
+    with settings(spark, fixed_plans):
+        assert 500 < rows_read([None, -1, 400_000, *range(999_000, 1_000_000, 2)]) < 150_000
+        assert rows_read(odd) < 150_000 and rows_read([None]) < 150_000
+        assert rows_read(list(range(0, 1_000_000, 10_001))) > 900_000
+
+
 def test_running_sums_carry_across_ranges(spark):
     chance = random.Random(1)
     groups = ["big", "big", "big", "small", None]
