@@ -124,7 +124,8 @@ def spread_join(
         salts, drawn = hot.salts(columns(on)), F.xxhash64(F.spark_partition_id(), *content)
         salt = F.when(salts > 1, F.pmod(drawn, salts)).otherwise(0)
         # Equal numbers of different widths hash differently.
-        partner_key = [F.col(partners[name]).try_cast(rows.schema[name].dataType) for name in on]
+        fields = rows.schema.toNullable()
+        partner_key = [F.col(partners[name]).try_cast(fields[name].dataType) for name in on]
         last_salt = hot.salts(partner_key) - 1
         rows = rows.withColumn("_salt", salt.cast("int"))
         other = other.withColumn("_partner_salt", F.explode(F.sequence(F.lit(0), last_salt)))

@@ -123,6 +123,11 @@ def test_a_small_batch_narrows_a_large_parent_before_it_is_shuffled(spark):
     assert bag(counts) == bag([("id", 4, 1, 1)])
 
 
+def test_a_hot_key_may_be_a_struct_with_a_required_field(spark, as_on_a_cluster):
+    rows = spark.range(20).select(F.struct(F.xxhash64(F.col("id") > 0).alias("hash")).alias("k"))
+    assert spread_join(rows, rows.distinct(), ["k"], "inner").count() == 20
+
+
 @pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
 def test_a_search_skips_stored_keys_far_from_the_wanted(spark, store, monkeypatch, broadcast_limit):
     odd = [None, -1, -(2**63), 2**63 - 1]
