@@ -7,6 +7,10 @@ estimate is too near the threshold to trust have their sites counted exactly.
 
 Lines end at ``\\n``, and are compared by a 64-bit hash without the white space around them. Blank
 lines are never boilerplate. Rows with a null site together count as one more site.
+
+An article that many sites mirror is as widespread as any footer, and would go from all of them.
+With ``mirrors_once``, texts that have the same lines count for just one of their sites. The article
+then stays, for a later removal of copies to keep one.
 """
 
 from __future__ import annotations
@@ -29,13 +33,20 @@ _TRUSTED_ERRORS = 6
 _WHITE_SPACE = " \t\x0b\x0c\r"
 
 
-def boilerplate_lines(docs: DataFrame, min_sites: int = 5, site: str = "source") -> DataFrame:
+def boilerplate_lines(
+    docs: DataFrame, min_sites: int = 5, site: str = "source", mirrors_once: bool = False
+) -> DataFrame:
     """The lines on at least ``min_sites`` sites: ``(line_hash, sites, is_exact)``."""
-    return computed(docs.sparkSession, lambda: _widespread(_lines(docs, site), min_sites))
+    spark = docs.sparkSession
+    return computed(spark, lambda: _widespread(_pages(docs, site), min_sites, mirrors_once))
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = 5, site: str = "source", count_as: str | None = None
+    docs: DataFrame,
+    min_sites: int = 5,
+    site: str = "source",
+    mirrors_once: bool = False,
+    count_as: str | None = None,
 ) -> DataFrame:
     """Every row of ``docs``, with the :func:`boilerplate_lines` taken out of its ``text``.
 
@@ -46,9 +57,9 @@ def remove_boilerplate(
     """
 
     def removals() -> DataFrame:
-        lines = _lines(docs, site)
-        widespread = stage(_widespread(lines, min_sites).select("line_hash")).rows
-        doomed = spread_join(lines.drop("site"), widespread, ["line_hash"], "semi")
+        pages = _pages(docs, site)
+        widespread = stage(_widespread(pages, min_sites, mirrors_once).select("line_hash")).rows
+        doomed = spread_join(_lines(pages, "key"), widespread, ["line_hash"], "semi")
         return doomed.groupBy("key").agg(F.collect_set("line_no").alias("removed"))
 
     rows = attach(docs, row_key(), computed(docs.sparkSession, removals))
@@ -69,20 +80,26 @@ def line_hash(line: Column) -> Column:
     return let(trimmed, lambda core: F.when(core != "", F.xxhash64(core)))
 
 
-def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """``(key, site, line_no, line_hash)``, from a table that holds no text."""
+def _pages(docs: DataFrame, site: str) -> DataFrame:
+    """``(key, site, lines)``, as a table that holds hashes and no text."""
     hashed = docs.select(
         row_key().alias("key"),
         F.xxhash64(column(site)).alias("site"),
         F.transform(F.split("text", "\n"), line_hash).alias("lines"),
     )
+    return stage(hashed).rows
+
+
+def _lines(pages: DataFrame, carried: str) -> DataFrame:
     entries = F.posexplode("lines").alias("line_no", "line_hash")
-    return stage(hashed).rows.select("key", "site", entries).where("line_hash IS NOT NULL")
+    return pages.select(carried, entries).where("line_hash IS NOT NULL")
 
 
-def _widespread(lines: DataFrame, min_sites: int) -> DataFrame:
+def _widespread(pages: DataFrame, min_sites: int, mirrors_once: bool) -> DataFrame:
+    if mirrors_once:
+        pages = stage(pages.groupBy("lines").agg(F.min("site").alias("site"))).rows
     margin = math.ceil(min_sites * _TRUSTED_ERRORS * 1.04 / math.sqrt(2**SKETCH_BITS))
-    sites, sightings = F.col("sites"), lines.select("line_hash", "site")
+    sites, sightings = F.col("sites"), _lines(pages, "site").select("line_hash", "site")
     estimates = stage(
         sightings.groupBy("line_hash")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))

@@ -39,8 +39,18 @@ def test_lines_near_a_high_threshold_are_counted_exactly(spark):
     assert [3200 < line.sites < 3800 for line in lines if not line.is_exact] == [True]
 
 
+def test_a_mirrored_article_can_stay_while_its_footer_goes(spark, as_on_a_cluster):
+    sites = ["a", "b", "c", None]
+    rows = [(0, "article\nfooter", "en", site) for site in sites]
+    rows += [(1, f"own of {site}\nfooter", "en", site) for site in sites]
+    docs, own = corpus(spark, rows), [f"own of {site}" for site in sites]
+    for mirrors_once, left in ((False, ""), (True, "article")):
+        result = remove_boilerplate(docs, min_sites=3, mirrors_once=mirrors_once)
+        assert bag(result.select("text")) == bag(zip([left] * 4 + own))
+
+
 def test_the_stated_length_follows_only_a_changed_text(spark):
-    rows = [(1, "Menu\nsüß", "a", 8), (2, "Menu", "b", None), (3, "own", "c", 99), (4, None, "d", 0)]
+    rows = [(1, "Nav\nsüß", "a", 7), (2, "Nav", "b", None), (3, "own", "c", 99), (4, None, "d", 0)]
     docs = frame(spark, "doc_id bigint, text string, source string, n_chars bigint", rows)
     result = remove_boilerplate(docs, min_sites=2)
     assert result.dtypes == docs.dtypes
