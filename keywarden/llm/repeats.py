@@ -30,7 +30,7 @@ from keywarden.llm.arrays import (
     window_starts,
 )
 from keywarden.llm.census import Counter, distinct_texts, map_with_counts
-from keywarden.llm.corpus import attach, computed, digest, let, text_or_empty, unpacked
+from keywarden.llm.corpus import attach, computed, digest, let, rewritten, text_or_empty, unpacked
 from keywarden.operators.skew import spread_join
 from keywarden.sources.scratch import Pile, stage, stage_outcome
 
@@ -60,13 +60,48 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, scratch_share: float =
     passes as keep that within ``scratch_share`` times the size of the texts. Equal windows fall
     into the same pass, so the number of passes never changes the result.
     """
+    rows, spans = _with_spans(docs, min_bytes, scratch_share), F.coalesce("spans", F.array())
+    content = F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
+    return unpacked(rows, spans=spans, kept=let(content, partial(_without, spans)))
+
+
+def without_repeats(docs: DataFrame, min_bytes: int = 200, scratch_share: float = 2.0) -> DataFrame:
+    """Every row of ``docs``, with what :func:`remove_repeats` keeps as its ``text``.
+
+    A character that a cut would split goes whole, so a valid text stays valid. A null text stays
+    null, and a column ``n_chars`` follows a changed text.
+    """
+
+    def kept(content: Column) -> Column:
+        return let(_widened(F.col("spans"), content), lambda spans: _without(spans, content))
+
+    text = F.when(F.col("spans").isNotNull(), let(F.col("row.text").cast("binary"), kept))
+    return rewritten(_with_spans(docs, min_bytes, scratch_share), text.cast("string"))
+
+
+def _with_spans(docs: DataFrame, min_bytes: int, scratch_share: float) -> DataFrame:
+    """The packed documents with their ``spans``, which are null where nothing repeats."""
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
     found = computed(docs.sparkSession, lambda: _repeated_spans(docs, min_bytes, scratch_share))
-    spans = F.coalesce("spans", F.array())
-    rows = attach(docs, digest(text_or_empty()), found)
-    content = F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
-    return unpacked(rows, spans=spans, kept=let(content, partial(_without, spans)))
+    return attach(docs, digest(text_or_empty()), found)
+
+
+def _widened(spans: Column, content: Column) -> Column:
+    """The spans with their ends moved outwards past the continuation bytes of UTF-8."""
+
+    def boundary(at: Column, step: int) -> Column:
+        def if_boundary(place: Column) -> Column:
+            return F.when(~F.substring(content, place + 1, 1).between(b"\x80", b"\xbf"), place)
+
+        nearest = F.coalesce(*(if_boundary(at + step * count) for count in range(4)), at)
+        return F.greatest(nearest, F.lit(0))
+
+    def widen(span: Column) -> Column:
+        ends = (("start", -1), ("stop", 1))
+        return F.struct(*(boundary(span[end], step).alias(end) for end, step in ends))
+
+    return F.transform(spans, widen)
 
 
 def _without(spans: Column, content: Column) -> Column:

@@ -100,3 +100,12 @@ def test_job_on_the_sample(spark, sample_dir):
         for doc, old, (spans, new) in zip(docs, contents, brute_force(contents, 200))
     ]
     assert bag(jobs.repeated_bytes(spark, sample_dir)) == bag(expected)
+
+
+def test_characters_that_a_cut_would_split_go_whole(spark):
+    # In UTF-8, ä and Ĥ end alike, and the two faces differ only in their last byte.
+    texts = ["1ä shared 😀2", "3Ĥ shared 😁", "other", None]
+    docs = with_clashing_columns(corpus(spark, numbered(texts)))
+    result = repeats.without_repeats(docs, min_bytes=8)
+    assert result.columns == docs.columns
+    assert bag(result.select("doc_id", "text")) == bag(enumerate(["12", "3", "other", None]))
