@@ -132,6 +132,8 @@ class TokenLedger:
             if overdrawn := totals.where("n_docs <= 0 OR n_tokens < 0").first():
                 raise ValueError(f"batch {batch_id} removes what was never added: {overdrawn}")
             draft.notes["batch_id"] = batch_id
+            self.store.carry_notes(draft, "batch_id")
+            self.store.carry_history(draft, "deltas")
         return True
 
     def totals(self) -> DataFrame:

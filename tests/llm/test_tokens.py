@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -61,6 +62,17 @@ def test_a_failed_batch_changes_nothing_and_can_be_sent_again(store, counted):
     assert ledger.totals().count() == 0
 
 
+def test_old_batches_are_known_without_their_manifests(spark, store, counted, monkeypatch):
+    monkeypatch.setattr("keywarden.sources.store.MAX_PARTS", 2)
+    for batch_id in "abcd":
+        TokenLedger(store).commit(batch_id, inserted=counted(numbered(["one two"])))
+    for early in sorted(Path(store.path, "published").glob("0*"))[:2]:
+        early.write_text("damaged on purpose")
+    reopened = TokenLedger(ResultStore(spark, store.path))
+    assert not reopened.commit("a") and reopened.commit("e")
+    assert bag(reopened.deltas().select("batch_id", "n_tokens")) == bag(zip("abcd", [2] * 4))
+
+
 def test_empty_batches(store, counted):
     ledger = TokenLedger(store)
     assert ledger.totals().count() == 0
