@@ -7,8 +7,10 @@ rows of no rows. ``doc_id`` may be null or repeat.
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,10 @@ from keywarden.llm.jobs import MIX_BUDGET_SHARE, MIX_WEIGHTS
 from keywarden.llm.language import keep_identified, learn_languages
 from keywarden.llm.mixing import apply_mix, plan_mix
 from keywarden.session import build_session
-from keywarden.sources.scratch import stage_outcome
+from keywarden.sources.scratch import scratch_scope, stage_outcome
+from keywarden.sources.store import ResultStore
+
+log = logging.getLogger(__name__)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +41,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that many sources share, and drop the documents left without a word.
 
-    Null is one more source. Repeated rows all stay, and add no sources to their lines.
+    The copies of a text count as one source, so that the next stage has one of them to keep. Null
+    is one more source. Repeated rows all stay, and ``n_chars`` follows a changed text.
     """
-    return remove_boilerplate(docs).where(F.col("text").rlike(WORD))
+    return remove_boilerplate(docs, mirrors_once=True).where(F.col("text").rlike(WORD))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,12 +93,47 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, store: ResultStore) -> DataFrame:
+    """As :func:`run`, but each stage's documents stay in ``store`` under the stage's name.
+
+    A later run goes on after the last finished stage. It starts over if an input file has been
+    added, removed or rewritten since.
+    """
+    inputs = [_file_stamp(read_table(spark, sf_dir, name)) for name in ("documents", "benchmark")]
+    current = takewhile(lambda note: note["inputs"] == inputs, store.notes("stage"))
+    finished = {note["name"] for note in current}
+    docs = read_table(spark, sf_dir, "documents")
+    for name, apply in STAGES:
+        if name not in finished:
+            with scratch_scope(), store.draft() as draft:
+                draft.write(name, apply(spark, docs, sf_dir))
+                draft.notes["stage"] = {"name": name, "inputs": inputs}
+        docs = store.latest(name)
+        log.info("%s leaves %d documents in %s", name, docs.count(), store.location(name))
+    return docs
+
+
+def _file_stamp(table: DataFrame) -> int | None:
+    """A hash of the names, sizes and times of a table's files, for which no column is read."""
+    file = table.metadataColumn("_metadata")
+    stamp = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
+    return table.select(stamp.alias("stamp")).distinct().agg(F.bit_xor("stamp")).first()[0]
+
+
 def main() -> None:
     parser = ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the mix")
+    parser.add_argument("--stages", help="a folder to keep each stage in, and to resume from")
     options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
+    spark = build_session("corpus-pipeline")
+    if options.stages:
+        mix = run_resumably(spark, options.data, ResultStore(spark, options.stages))
+    else:
+        mix = run(spark, options.data)
+    mix.write.parquet(options.output)
 
 
 if __name__ == "__main__":
