@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 from tests.helpers import bag, frame
-from tests.llm.corpora import ODD_ROWS, corpus, prose, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, corpus, numbered, prose, with_clashing_columns
 
 FOOTER = prose(501, 6)
 ITEM = f"{prose(500, 9)}\n{FOOTER}\n{prose(502, 9)}"
@@ -25,6 +27,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
         (42, prose(1, 150), "en", "site0"),
         (43, f"{prose(2, 150)} and more", "en", "site0"),
         (44, f"{prose(44, 90)} {ITEM}", "en", "site0"),
+        *((50 + n, f"{prose(50, 150)}\n{FOOTER}", "en", f"site{n}") for n in range(6)),
     ]
     docs = with_clashing_columns(corpus(spark, rows + ODD_ROWS))
     data_dir, columns, dropped = write_tables(spark, tmp_path, docs), docs.columns, {}
@@ -36,7 +39,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert dropped == {
         "language_id": bag(zip([40, 900, 901, 902, None])),
         "line_dedup": bag(zip([41])),
-        "near_duplicates": bag(zip([42, 43, 905])),
+        "near_duplicates": bag(zip([42, 43, 51, 52, 53, 54, 55, 905])),
         "decontamination": bag(zip([44])),
     }
 
@@ -44,7 +47,32 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert mix.columns == [*columns, "copy_no"]
     taken = bag(mix.select("doc_id", "text"))
     assert set(taken) <= set(bag(docs.select("doc_id", "text")))
-    assert all(taken[n, prose(n, 150)] == 2 for n in range(30))
+    assert all(taken[n, prose(n, 150)] == 2 for n in [*range(30), 50])
+
+
+def test_a_stopped_run_resumes_and_a_grown_input_starts_over(spark, tmp_path, store, monkeypatch):
+    calls = []
+
+    def stage_named(name: str) -> tuple:
+        def apply(spark, docs, sf_dir):
+            calls.append(name)
+            if len(calls) == 2:
+                raise InterruptedError
+            return docs.where(docs.text != name)
+
+        return name, apply
+
+    def texts() -> list[str]:
+        result = corpus_pipeline.run_resumably(spark, data_dir, store)
+        return sorted(row.text for row in result.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage_named("a"), stage_named("b")])
+    data_dir = write_tables(spark, tmp_path, corpus(spark, numbered("abc")))
+    with pytest.raises(InterruptedError):
+        texts()
+    assert texts() == texts() == ["c"] and calls == list("abb")
+    corpus(spark, numbered("bd")).write.parquet(f"{data_dir}/documents.parquet", mode="append")
+    assert texts() == ["c", "d"] and calls == list("abbab")
 
 
 def test_no_documents(spark, tmp_path):
