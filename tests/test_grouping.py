@@ -10,6 +10,9 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from keywarden.model import TableKeys
+from keywarden.operators.census import key_census
+from keywarden.operators.checks import entity_error_count
 from keywarden.operators.discovery import candidate_keys
 from keywarden.operators.grouping import TASK_GROUPS_SETTING, aggregate_by
 from keywarden.operators.skew import HOT_KEY_ROWS_SETTING
@@ -64,3 +67,31 @@ def test_a_dealt_aggregate_equals_the_plain_one(spark, key):
     with settings(spark, {TASK_GROUPS_SETTING: 100, HOT_KEY_ROWS_SETTING: 20}):
         found = bag(aggregate_by(rows, ["k"], *facts).drop("k"))
     assert found == bag(rows.groupBy("k").agg(*facts).drop("k"))
+
+
+@pytest.mark.parametrize("size", [6_000, 30_000])
+def test_a_census_task_holds_no_more_values_as_the_tables_grow(spark, size):
+    child = spark.range(size).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 1 END")
+    with settings(spark, {TASK_GROUPS_SETTING: 500, HOT_KEY_ROWS_SETTING: 200}):
+        census = key_census({"own": spark.range(size), "child": child}, ["k"])
+        placed = census.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(n, 1, size // 3 if n == 1 else int(n % 3 == 0)) for n in range(size)]
+    assert bag(row[:3] for row in placed) == bag([*expected, (None, 0, size // 3)])
+    assert max(Counter(row.task for row in placed).values()) < 1.5 * 500
+
+
+def test_a_census_with_hot_values_can_be_joined_on_its_key(spark, as_on_a_cluster):
+    values = spark.range(1000).selectExpr("greatest(id, 300) AS k")
+    cores = spark.sparkContext.defaultParallelism
+    with settings(spark, {TASK_GROUPS_SETTING: 400, "spark.sql.shuffle.partitions": cores}):
+        joined = key_census({"n": values}, ["k"]).join(spark.range(299, 302).toDF("k"), "k")
+        assert bag(joined) == bag([(300, 301), (301, 1)])
+
+
+def test_entity_errors_are_counted_in_tasks_of_bounded_size(spark):
+    tables = {"t": spark.range(0, 12_000, 1, 2).selectExpr("nullif(id % 10000, 0) AS k")}
+    with settings(spark, {TASK_GROUPS_SETTING: 200}):
+        counts = entity_error_count(tables, [TableKeys("t", ("k",))])
+        found, tasks = with_widest_stage(spark, lambda: bag(counts))
+    assert found == bag([("t", 12_000, 2, 2000, 2002)])
+    assert tasks >= 0.8 * 10_000 / 200
