@@ -16,6 +16,7 @@ from keywarden.operators.checks import entity_error_count
 from keywarden.operators.discovery import candidate_keys
 from keywarden.operators.grouping import TASK_GROUPS_SETTING, aggregate_by
 from keywarden.operators.skew import HOT_KEY_ROWS_SETTING
+from keywarden.plans.inference import audit_undeclared
 from tests.helpers import bag, settings
 
 
@@ -95,3 +96,16 @@ def test_entity_errors_are_counted_in_tasks_of_bounded_size(spark):
         found, tasks = with_widest_stage(spark, lambda: bag(counts))
     assert found == bag([("t", 12_000, 2, 2000, 2002)])
     assert tasks >= 0.8 * 10_000 / 200
+
+
+def test_keys_are_inferred_and_audited_in_tasks_of_bounded_size(spark, store):
+    tables = {
+        "orders": spark.range(0, 2000, 1, 2).selectExpr("id AS order_no"),
+        "lines": spark.range(0, 4000, 1, 2).selectExpr(
+            "100 + id DIV 2 AS order_no", "id % 2 AS line_no"
+        ),
+    }
+    with settings(spark, {TASK_GROUPS_SETTING: 200}):
+        report, tasks = with_widest_stage(spark, lambda: bag(audit_undeclared(tables, store)))
+    assert report == bag([("orders", 0.0, 0.0, "Y"), ("lines", 0.0, 5.0, "N")])
+    assert tasks >= (2000 + 4000) / 200
