@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keywarden.functions.columns import any_of, column, union_all
+from keywarden.functions.columns import any_of, column, columns, union_all
 from keywarden.model import ForeignKey, Tables
 from keywarden.operators.ordered import with_running_sums
 from keywarden.operators.skew import spread_join
@@ -26,6 +26,7 @@ from keywarden.sources.store import Draft, ResultStore
 UNKNOWN = 0
 
 _WAITING = "waiting"
+_FACT_ROWS = "_fact_rows"
 
 
 @dataclass(frozen=True)
@@ -92,12 +93,13 @@ class SurrogateLoader:
             for name, fk in self.keys.items()
         )
         with scratch_scope(), self.store.draft() as draft:
+            used = self._used_values(load, rows)
             key_tables = concurrently(
-                self.store.spark, lambda name: self._extended(name, load, rows, draft), self.keys
+                self.store.spark, lambda name: self._extended(name, load, used[name], draft), used
             )
             keyed, settled = rows, f"settled-{self.store.version_count()}"
-            for key_table, fk in zip(key_tables, self.keys.values()):
-                keyed = spread_join(keyed, key_table, [fk.column], like=rows)
+            for key_table, (name, fk) in zip(key_tables, self.keys.items()):
+                keyed = _with_key(keyed, key_table, fk, used[name])
             draft.route(
                 keyed.fillna(UNKNOWN, list(self.keys)),
                 to=F.lit(self.fact),
@@ -107,14 +109,37 @@ class SurrogateLoader:
             )
             draft.notes["load"] = [load.load_id, load.checksum]
 
-    def _extended(self, name: str, load: Load, facts: DataFrame, draft: Draft) -> DataFrame:
+    def _used_values(self, load: Load, facts: DataFrame) -> dict[str, DataFrame]:
+        """For each key, the values in the facts or in the load's parent, with their fact rows.
+
+        One pass counts all keys, and serves both the lookups and the search for hot values.
+        """
+        keys = self.keys.items()
+        references = (column(fk.column).alias(name) for name, fk in keys)
+        parents = (
+            load.tables[fk.parent].select(column(fk.parent_column).alias(name)) for name, fk in keys
+        )
+        stacked = union_all([facts.select(*references, F.lit(True).alias("_is_fact")), *parents])
+        values = columns(self.keys)
+        places = (F.when(F.grouping(value) == 0, place) for place, value in enumerate(values))
+        counts = stacked.groupingSets([[value] for value in values], *values).agg(
+            F.count("_is_fact").alias(_FACT_ROWS), F.coalesce(*places).alias("_place")
+        )
+        staged = stage(counts, "_place").rows
+        return {
+            name: staged.where(F.col("_place") == place).select(
+                column(name).alias(fk.column), _FACT_ROWS
+            )
+            for place, (name, fk) in enumerate(keys)
+        }
+
+    def _extended(self, name: str, load: Load, used: DataFrame, draft: Draft) -> DataFrame:
         """Number the parent's new values, and return the part of its key table that a load uses."""
         fk, noted = self.keys[name], next(self.store.notes(f"key_table_{name}"))
         state = KeyedState(self.store, [fk.column], noted["parts"])
         state = state.compacted(draft, f"{name}_merged", lambda rows: rows)
         values = load.tables[fk.parent].select(column(fk.parent_column).alias(fk.column))
-        used = values.union(facts.select(column(fk.column))).dropna().distinct()
-        known = stage(state.matching(used)).rows
+        known = stage(state.matching(used.where(column(fk.column).isNotNull()))).rows
         new = values.dropna().distinct().join(known, fk.column, "anti").withColumn("_one", F.lit(1))
         numbered = with_running_sums(new, "_one", [fk.column])
         number = F.col("sum_before") + noted["first_free"]
@@ -123,6 +148,13 @@ class SurrogateLoader:
         return union_all([known, added.rows])
 
 
+def _with_key(facts: DataFrame, key_table: DataFrame, fk: ForeignKey, used: DataFrame) -> DataFrame:
+    # Hot values are known by their hash, which differs between equal numbers of two widths.
+    (own,) = facts.select(column(fk.column)).schema.toNullable()
+    counts = used.withColumn(fk.column, column(fk.column).try_cast(own.dataType))
+    return spread_join(facts, key_table, [fk.column], like=counts, counted_in=_FACT_ROWS)
+
+
 def _append(state: KeyedState, draft: Draft, name: str, rows: DataFrame, first_free: int) -> None:
     parts = [*state.parts, state.write_part(draft, name, rows)]
     draft.notes[f"key_table_{name}"] = {"parts": parts, "first_free": first_free}

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from keywarden import AuditError, ForeignKey, Reference, TableKeys
 from keywarden.jobs import audits, carrier, sql
+from keywarden.operators import skew
 from keywarden.operators.changes import ChangeLog
 from keywarden.operators.nested import PathKey, audit_paths
 from keywarden.operators.versions import Versions, closed_parent_references
 from keywarden.plans import key_updates
 from keywarden.plans.inference import infer_schema
 from keywarden.plans.surrogates import SurrogateLoader
-from tests.helpers import assert_matches_sql, bag, frame, settings
+from tests.helpers import assert_matches_sql, bag, frame, settings, work_done
 
 
 def test_the_carriers_keys_are_inferred_from_its_tables(spark, sample_dir, store):
@@ -117,3 +118,46 @@ def test_surrogate_keys_are_stable_and_reach_early_children(spark, store):
         assert facts == bag([(1, 50, 2), (2, 10, 3), (3, None, 0), (4, 40, 1), (5, 99, 0)])
         assert keys == bag([(0, None), (1, 40), (2, 50), (3, 10)])
     assert store.version_count() == 3
+
+
+TWO_KEYS = {"a_key": ForeignKey("a", "parent", "k"), "b_key": ForeignKey("b", "parent", "k")}
+
+
+def test_a_load_reads_its_facts_three_times_however_many_keys_they_have(spark, store, tmp_path):
+    path = str(tmp_path / "facts")
+    spark.range(10_000).selectExpr("id AS row_id", "id % 9 AS a", "id % 7 AS b").write.parquet(path)
+    tables = {"parent": frame(spark, "k bigint", range(8)), "fact": spark.read.parquet(path)}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), work_done(spark) as work:
+        SurrogateLoader(store, "fact", TWO_KEYS).load(tables, "first")
+    # For the checksum, for the values in use, and to store them.
+    assert work["scanned"] // 10_000 == 3
+
+
+def test_null_repeated_and_missing_rows_under_two_surrogate_keys(spark, store, as_on_a_cluster):
+    loader = SurrogateLoader(store, "fact", TWO_KEYS)
+    early = [(1, None, None), (2, 5, None), (2, 5, None), (3, None, 7), (4, 7, 9)]
+    loads = [([], []), ([5, 5, None, 2**40], early), ([7, 5], []), ([], [(5, 7, 5)])]
+    for number, (parents, facts) in enumerate(loads):
+        fact = frame(spark, "row_id int, a int, b bigint", facts)
+        loader.load({"parent": frame(spark, "k bigint", parents), "fact": fact}, str(number))
+    assert bag(loader.facts().drop("a", "b")) == bag(
+        [(1, 0, 0), (2, 1, 0), (2, 1, 0), (3, 0, 3), (4, 3, 0), (5, 3, 1)]
+    )
+    for name in TWO_KEYS:
+        assert bag(loader.key_table(name)) == bag([(0, None), (1, 5), (2, 2**40), (3, 7)])
+
+
+def test_a_load_spreads_the_hot_values_of_each_key(spark, store, as_on_a_cluster, monkeypatch):
+    found, find = [], skew.find_hot_keys
+
+    def recording(*args, **options):
+        found.append(find(*args, **options))
+        return found[-1]
+
+    monkeypatch.setattr(skew, "find_hot_keys", recording)
+    rows = [(1, 5, None), (2, 5, None), (3, 5, None), (4, 6, 5)]
+    facts = frame(spark, "row_id int, a int, b int", rows)
+    tables = {"parent": frame(spark, "k bigint", [5, 6, 6, 6]), "fact": facts}
+    SurrogateLoader(store, "fact", TWO_KEYS).load(tables, "first")
+    for name, hot, value in zip("ab", found, [5, None], strict=True):
+        assert bag(facts.where(hot.salts([F.col(name)]) > 1).select(name)) == bag([(value,)] * 3)
