fk_type_mismatches: shuffle the catalog once

Symptom: The whole catalog was shuffled three times: to drop repeats, to type the child columns and to type their targets.
Evidence: On 5.9 MB of input the query wrote 122 MB of shuffle and read 147 MB; the catalog made up 88 MB of what was written.
Fix: One join types both ends of every foreign key, and each side drops its repeats in that join's sort; only referenced columns go on to the second join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 316 -> 310 s, shuffle 1.32 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.20 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 1008 -> 819 s, shuffle 8.24 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.29 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 470 -> 210 MB; with hot keys, at 1 GB of input CPU 375 -> 336 s, shuffle 1.58 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.19 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -18,6 +18,7 @@ from keywarden.functions.columns import union_all
 from keywarden.functions.types import same_sql_family
 from keywarden.model import Tables
 from keywarden.operators.graph import longest_walks, shortest_paths
+from keywarden.operators.grouping import distinct_for_join
 from keywarden.operators.skew import sized, spread_join
 from keywarden.sources.scratch import stage
 
@@ -38,7 +39,8 @@ def _as_target(rows: DataFrame) -> DataFrame:
 
 def declared_keys(declarations: DataFrame, by: Sequence[str] = DATABASE) -> DataFrame:
     """Each distinct declaration once. A row with a null ``role`` only declares its table."""
-    return _lowered(declarations).select(*by, *_COLUMN, "role", *_TARGET).distinct()
+    named = [*by, *_COLUMN]
+    return distinct_for_join(_lowered(declarations).select(*named, "role", *_TARGET), named)
 
 
 def listed_columns(catalog: DataFrame, by: Sequence[str] = DATABASE) -> DataFrame:
@@ -148,11 +150,16 @@ def fk_type_mismatches(
     ``comparable`` says that both are numbers or both are text. A column that the catalog lists
     with several types takes each of them, and one without a type gives nothing.
     """
-    types = _lowered(catalog).select(*by, *_COLUMN, "data_type").distinct()
-    foreign_keys = declared_keys(declarations, by).where(F.col("role") == "fk").drop("role")
-    typed = foreign_keys.join(types.withColumnRenamed("data_type", "child_type"), [*by, *_COLUMN])
-    targets = _as_target(types).withColumnRenamed("data_type", "parent_type")
-    both = spread_join(typed, targets, [*by, *_TARGET], "inner", like=_lowered(declarations))
+    named, is_fk, data_type = [*by, *_COLUMN], F.col("role") == "fk", F.col("data_type")
+    types = _lowered(catalog).select(*named, data_type).where(data_type.isNotNull())
+    foreign_keys = declarations.where(is_fk)
+    referenced = stage(foreign_keys.select(*by, *_TARGET).distinct().toDF(*named)).rows
+    # Targets go along as rows without a role, so that one join with the catalog types both ends.
+    ends = declared_keys(union_all([foreign_keys, referenced]), by)
+    typed = stage(ends.join(distinct_for_join(types, named), named)).rows
+    children = typed.where(is_fk).select(*named, *_TARGET, data_type.alias("child_type"))
+    targets = typed.where(F.col("role").isNull()).select(*named, data_type.alias("parent_type"))
+    both = spread_join(children, _as_target(targets), [*by, *_TARGET], "inner")
     child_type, parent_type = F.col("child_type"), F.col("parent_type")
     differing = both.where(child_type != parent_type)
     return differing.withColumn("comparable", same_sql_family(child_type, parent_type))

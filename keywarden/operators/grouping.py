@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -47,6 +47,18 @@ def aggregate_by(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> Da
     return grouped(dealt) if hot is None else grouped(dealt).union(grouped(hot))
 
 
+def distinct_for_join(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The result of ``rows.distinct()``, already shuffled and sorted for a join on ``key``.
+
+    Copies are dropped in the sort that the join needs anyway, so they take neither a shuffle nor a
+    hash table of their own. A sample finds the hot values, whose copies are dropped beforehand.
+    """
+    rows, hot = deal_out(rows, key, groups=1)
+    dealt = (rows if hot is None else rows.union(hot.distinct())).repartition(*columns(key))
+    copies = Window.partitionBy(*columns([*key, *rows.columns])).orderBy(*columns(key))
+    return dealt.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+
+
 def deal_out(
     rows: DataFrame, key: Sequence[str], groups: int
 ) -> tuple[DataFrame, DataFrame | None]:
