@@ -82,13 +82,16 @@ def resolve_keys(
     matched = declared_keys(declarations, by).join(
         listed.withColumn("_has_column", F.lit(True)), [*by, *_COLUMN], "left"
     )
-    matched = spread_join(matched, tables, table, like=_lowered(declarations))
+    # A listed column proves that its table exists, so only the other rows are joined again.
+    matched, has_column = stage(matched).rows, F.col("_has_column").isNotNull()
+    found = matched.where(has_column).withColumn("status", F.lit("ok"))
     status = (
         F.when(F.col("_has_table").isNull(), "missing_table")
-        .when(F.col("_has_column") | F.col("role").isNull(), "ok")
+        .when(F.col("role").isNull(), "ok")
         .otherwise("missing_column")
     )
-    return matched.withColumn("status", status).drop("_has_table", "_has_column")
+    others = spread_join(matched.where(~has_column), tables, table).withColumn("status", status)
+    return union_all([found, others]).drop("_has_table", "_has_column")
 
 
 def validate_fk_targets(resolved: DataFrame, by: Sequence[str] = DATABASE) -> DataFrame:

@@ -75,3 +75,28 @@ def test_copies_of_a_hot_row_are_dropped_before_they_meet_in_one_task(spark):
     with work_done(spark) as work:
         assert bag(distinct_for_join(rows, ["k"])) == bag((k, "a") for k in range(100))
     assert 100 <= work["shuffled"] < 1000
+
+
+def test_keys_are_resolved_among_null_and_repeated_rows(odd_estate, as_on_a_cluster):
+    declared, catalog = odd_estate
+    expected = [
+        ("d", "c", "x", "fk", "p", "k", "ok"),
+        ("d", "c", "x", "pk", None, None, "ok"),
+        ("d", "c", "x", "fk", "c", "untyped", "ok"),
+        ("d", "c", "gone", "fk", "p", "k", "missing_column"),
+        ("d", "p", "k", "fk", "p", "k", "ok"),
+        ("d", "p", None, None, None, None, "ok"),
+        ("D", "p", None, None, None, None, "missing_table"),
+        (None, "c", "x", "fk", "p", "k", "missing_table"),
+    ]
+    assert bag(estate.resolve_keys(declared, catalog)) == bag(expected)
+    assert bag(estate.resolve_keys(declared, catalog.limit(0))) == bag(
+        (*row[:-1], "missing_table") for row in expected
+    )
+    assert estate.resolve_keys(declared.limit(0), catalog).isEmpty()
+
+
+def test_declarations_of_listed_columns_are_shuffled_once(spark, wide_estate):
+    with settings(spark, NO_BROADCASTS), work_done(spark) as work:
+        assert bag(estate.resolve_keys(*wide_estate).select("status")) == {("ok",): 500}
+    assert (work["shuffled"] - 2000) // 500 == 1
